@@ -35,6 +35,12 @@ class FileSystem:
         store, location = self._resolve(path)
         return store.exists(location)
 
+    def existing(self, path: str) -> str:
+        """The absolute form of a path that must exist."""
+        if not self.exists(path):
+            raise FileNotFoundError(f"no such file or folder: {path}")
+        return self.absolute(path)
+
     def is_folder(self, path: str) -> bool:
         store, location = self._resolve(path)
         return store.exists(location) and store.getFileStatus(location).isDirectory()

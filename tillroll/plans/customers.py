@@ -19,7 +19,7 @@ from tillroll.functions.times import utc_month
 from tillroll.operators.dedup import ONE_SECOND, RepeatRule, deduplicate
 from tillroll.operators.enrich import enrich
 from tillroll.operators.items import unique_items
-from tillroll.plans.ingest import REFUSED, LoadReport, load_each, load_file
+from tillroll.plans.ingest import LoadReport, load_each, load_file
 from tillroll.quality.duplicate_audit import DuplicateAudit, audit_duplicates
 from tillroll.quality.enrichment import EnrichmentAudit, audit_enrichment, category_coverage
 from tillroll.quality.row_counts import count_each
@@ -235,6 +235,6 @@ def build_from_files(
         return load_file(warehouse, path, schema, table=target, skip_existing=True)
 
     loads = load_each(warehouse, [*event_files, item_file], load)
-    if problems := [report.problem for report in loads if report.status == REFUSED]:
+    if problems := [report.problem for report in loads if not report.passed]:
         raise RefusedFileError(f"{table} was not published: {'; '.join(problems)}")
     return loads, build_customers(warehouse, [report.table for report in loads[:-1]], ITEMS, table, rule)

@@ -48,6 +48,10 @@ class LoadReport:
     bad_by_reason: dict[str, int] = field(default_factory=dict)
     problem: str | None = None
 
+    @property
+    def passed(self) -> bool:
+        return self.status != REFUSED
+
 
 class _LineTally:
     """Counts a file's lines while they pass on their way into a table, which saves a second read."""

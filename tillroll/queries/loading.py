@@ -25,7 +25,7 @@ def _no_rows(spark: SparkSession, schema: FileSchema) -> DataFrame:
 
 
 def _stored_rows(warehouse: Warehouse, report: ingest.LoadReport, schema: FileSchema) -> DataFrame:
-    return _no_rows(warehouse.spark, schema) if report.status == ingest.REFUSED else warehouse.read(report.table)
+    return warehouse.read(report.table) if report.passed else _no_rows(warehouse.spark, schema)
 
 
 def _event_and_item_text(spark: SparkSession, data_dir: str) -> tuple[CsvText, CsvText]:
@@ -68,7 +68,7 @@ def ingest_event_folder(spark: SparkSession, data_dir: str) -> DataFrame:
         ((stem(report.path), report.status, report.csv_lines, report.table_rows) for report in reports),
         "table_name string, status string, csv_lines bigint, table_rows bigint",
     )
-    stored = {stem(r.path): warehouse.read(r.table) for r in reports if r.status != ingest.REFUSED}
+    stored = {stem(report.path): warehouse.read(report.table) for report in reports if report.passed}
     if not stored:
         return outcomes.withColumn("price_total", F.lit(None).cast(MONEY))
     totals = tagged(stored, "table_name").groupBy("table_name").agg(F.sum("price").cast(MONEY).alias("price_total"))

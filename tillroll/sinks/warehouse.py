@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.errors import MissingTableError
+from tillroll.filesystem import FileSystem
 from tillroll.frames import quoted
 from tillroll.scratch import scratch_folder
 
@@ -54,7 +55,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         self.spark = spark
         self.database = database
-        place = f" LOCATION {_literal(location)}" if location else ""
+        place = f" LOCATION {_literal(FileSystem(spark).absolute(location))}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}{place}")
 
     @classmethod
@@ -75,6 +76,8 @@ class Warehouse:
         return sorted(table.tableName for table in listed if not table.isTemporary)
 
     def read(self, name: str) -> DataFrame:
+        """The table as it is now. Read it again after it has been replaced."""
+        self.require(name)
         self.spark.catalog.refreshTable(self.qualified(name))
         return self.spark.table(self.qualified(name))
 
@@ -91,9 +94,11 @@ class Warehouse:
         if missing:
             raise MissingTableError(f"missing in {self.database}: {', '.join(missing)}")
 
-    def attach(self, name: str, path: str, schema: str) -> None:
+    def attach(self, name: str, path: str, schema: str | None = None) -> None:
         """Register existing Parquet data as a table. Replacing the table leaves those files alone."""
-        self.spark.sql(f"CREATE TABLE {self.qualified(name)} ({schema}) USING parquet LOCATION {_literal(path)}")
+        columns = f"({schema})" if schema else ""
+        location = FileSystem(self.spark).existing(path)
+        self.spark.sql(f"CREATE TABLE {self.qualified(name)} {columns} USING parquet LOCATION {_literal(location)}")
 
     def ensure(self, name: str, like: DataFrame, partition_by: str | None = None) -> None:
         """Create an empty table with the columns of ``like``, unless the table exists."""

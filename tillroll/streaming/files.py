@@ -25,7 +25,7 @@ def start_file_ingest(
     """
     spark, quarantine = warehouse.spark, f"{table}_quarantine"
     files = FileSystem(spark)
-    folder = files.absolute(folder)
+    folder = files.existing(folder)
 
     no_lines = parse_lines(read_text(spark, []), schema)
     warehouse.ensure_batched(table, good_rows(no_lines, source_name()))
