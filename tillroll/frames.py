@@ -1,7 +1,6 @@
 """Small helpers for putting DataFrames together."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +14,17 @@ def union_all(frames: Iterable[DataFrame], *, fill_missing: bool = False) -> Dat
     frames = list(frames)
     if not frames:
         raise ValueError("a union needs at least one input")
-    return reduce(lambda left, right: left.unionByName(right, fill_missing), frames)
+    if len(frames) == 1:
+        return frames[0]
+    # Halving keeps planning fast for the thousands of inputs that a folder can have.
+    middle = len(frames) // 2
+    left, right = (union_all(half, fill_missing=fill_missing) for half in (frames[:middle], frames[middle:]))
+    return left.unionByName(right, allowMissingColumns=fill_missing)
+
+
+def tagged(tables: Mapping[str, DataFrame], column: str = "source_table") -> DataFrame:
+    """All rows of all ``tables``, each with its table's name in ``column``."""
+    return union_all(rows.select(F.lit(name).alias(column), "*") for name, rows in tables.items())
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -26,10 +35,10 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 
 def quoted(name: str) -> str:
-    """A column or table name as an identifier, whatever characters it holds."""
+    """A column or table name as a SQL identifier, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"
 
 
-def tagged(tables: Mapping[str, DataFrame], column: str = "source_table") -> DataFrame:
-    """All rows of all ``tables``, each with its table's name in ``column``."""
-    return union_all(rows.select(F.lit(name).alias(column), "*") for name, rows in tables.items())
+def literal(text: str) -> str:
+    """Any text as a SQL string."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"

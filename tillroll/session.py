@@ -2,10 +2,15 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
+_AT_START = {
+    "spark.app.name": "tillroll",
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_UNLESS_SET = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike Spark's legacy default, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -13,10 +18,9 @@ DEFAULTS = {
 
 
 def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. What ``settings`` or ``spark-submit`` set wins over the defaults."""
-    conf = SparkConf().setAll([("spark.ui.enabled", "false"), *(settings or {}).items()])
-    spark = SparkSession.builder.appName("tillroll").config(conf=conf).getOrCreate()
-    for key, value in DEFAULTS.items():
+    """Start or join a session. ``settings`` win over the defaults above."""
+    spark = SparkSession.builder.config(map={**_AT_START, **(settings or {})}).getOrCreate()
+    for key, value in _UNLESS_SET.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

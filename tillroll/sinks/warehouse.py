@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tillroll.errors import MissingTableError
 from tillroll.filesystem import FileSystem
-from tillroll.frames import quoted
+from tillroll.frames import literal, quoted
 from tillroll.scratch import scratch_folder
 
 STAGED, READY, BACKUP = "__staged", "__ready", "_old"
@@ -41,10 +41,6 @@ def table_name_for(label: str) -> str:
     return f"{plain or 'table'}_{hashlib.sha256(label.encode()).hexdigest()[:8]}"
 
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 class Warehouse:
     """The tables of one database, which is created if it does not exist.
 
@@ -55,7 +51,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         self.spark = spark
         self.database = database
-        place = f" LOCATION {_literal(FileSystem(spark).absolute(location))}" if location else ""
+        place = f" LOCATION {literal(FileSystem(spark).absolute(location))}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}{place}")
 
     @classmethod
@@ -98,7 +94,7 @@ class Warehouse:
         """Register existing Parquet data as a table. Replacing the table leaves those files alone."""
         columns = f"({schema})" if schema else ""
         location = FileSystem(self.spark).existing(path)
-        self.spark.sql(f"CREATE TABLE {self.qualified(name)} {columns} USING parquet LOCATION {_literal(location)}")
+        self.spark.sql(f"CREATE TABLE {self.qualified(name)} {columns} USING parquet LOCATION {literal(location)}")
 
     def ensure(self, name: str, like: DataFrame, partition_by: str | None = None) -> None:
         """Create an empty table with the columns of ``like``, unless the table exists."""
@@ -164,7 +160,7 @@ class Warehouse:
         self._require_partitions(name)
         table = self.qualified(name)
         rows = self._in_column_order(name, rows.withColumn(BATCH, F.lit(batch)))
-        if self.spark.sql(f"SHOW PARTITIONS {table} PARTITION ({BATCH} = {_literal(batch)})").collect():
+        if self.spark.sql(f"SHOW PARTITIONS {table} PARTITION ({BATCH} = {literal(batch)})").collect():
             return False
         rows.write.insertInto(table, overwrite=True)
         return True
@@ -216,11 +212,11 @@ class Warehouse:
         ready, table = name + READY, self.qualified(name)
         self.read(ready).write.insertInto(table, overwrite=True)
         filled = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.qualified(ready)}").collect()}
-        emptied = [f"PARTITION ({quoted(column)} = {_literal(v)})" for v in values if f"{column}={v}" not in filled]
+        emptied = [f"PARTITION ({quoted(column)} = {literal(v)})" for v in values if f"{column}={v}" not in filled]
         if emptied:
             self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(emptied)}")
-        notes = _literal(self._properties(ready)[_NOTES])
-        self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({_literal(_NOTES)} = {notes})")
+        notes = literal(self._properties(ready)[_NOTES])
+        self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({literal(_NOTES)} = {notes})")
         self._drop(ready)
 
     def _create(self, name: str, like: DataFrame, partition_by: str | None, properties: Mapping) -> None:
@@ -228,7 +224,7 @@ class Warehouse:
         if partition_by:
             clauses.append(f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({quoted(partition_by)})")
         if properties:
-            pairs = (f"{_literal(key)} = {_literal(json.dumps(value))}" for key, value in properties.items())
+            pairs = (f"{literal(key)} = {literal(json.dumps(value))}" for key, value in properties.items())
             clauses.append(f"TBLPROPERTIES ({', '.join(pairs)})")
         self.spark.sql(" ".join(clauses))
 

@@ -1,7 +1,7 @@
 """Finding CSV files and reading them as physical lines, many tasks to a file.
 
 A file is normally just that. One that is too large to be written by a single task may instead come
-in pieces: a folder ``name.csv`` of ``part-*`` files that, put end to end, are the file.
+in pieces: a folder ``name.csv`` of files ``part-<number>`` that, put end to end, are the file.
 """
 
 import csv
@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from tillroll.errors import RefusedFileError
 from tillroll.filesystem import FileSystem, escape_glob
-from tillroll.frames import small_table, union_all
+from tillroll.frames import literal, small_table, union_all
 
 CSV_SUFFIX = ".csv"
 
-_PIECE_NAME = re.compile(r"part-[\w.-]+", re.ASCII)
+_PIECE_NUMBER = "^part-([0-9]{1,9})"
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _LINE_SCHEMA = "file_path string, line_id decimal(38,0), line_text string"
 _ROW_IN_TASK = 2**33 - 1  # The bits of monotonically_increasing_id() that count rows within a task.
@@ -54,8 +54,12 @@ def pieces_of(files: FileSystem, path: str) -> list[str]:
     """The physical files that make up ``path``, in order; none if it is missing."""
     if not files.is_folder(path):
         return [path] if files.exists(path) else []
-    names = [e.name for e in files.list(path) if _PIECE_NAME.fullmatch(e.name) and not e.is_folder]
-    return [f"{path}/{name}" for name in sorted(names, key=lambda name: (len(name), name))]
+    pieces = {}
+    for entry in files.list(path):
+        if not entry.is_folder and (match := re.match(_PIECE_NUMBER, entry.name)):
+            if pieces.setdefault(int(match[1]), entry.name) != entry.name:
+                raise RefusedFileError(f"{path} has two pieces with the number {match[1]}")
+    return [f"{path}/{pieces[number]}" for number in sorted(pieces)]
 
 
 def list_csv_files(spark: SparkSession, folder: str) -> list[str]:
@@ -69,44 +73,55 @@ def list_csv_files(spark: SparkSession, folder: str) -> list[str]:
 
 
 def read_text(spark: SparkSession, paths: Sequence[str]) -> CsvText:
-    """Open the files at ``paths``. Only their headers are read now."""
+    """Open the files at ``paths``. Only their headers are read now.
+
+    Lines end in a line feed or, if a file's header does, in a carriage return and a line feed.
+    """
+    if not paths:
+        return CsvText({}, small_table(spark, [], _LINE_SCHEMA))
     files = FileSystem(spark)
-    headers, lines = {}, []
+    headers, scans = {}, []
     for path in paths:
-        pieces = pieces_of(files, path)
-        if not pieces:
-            raise RefusedFileError(f"{path} does not exist")
-        if basename(pieces[0]).startswith(("_", ".")):
-            raise RefusedFileError(f"{path} has a hidden file's name, which Spark does not read")
-        header_line = files.first_line(pieces[0]) or ""
+        first, *others = _readable_pieces(files, path)
+        header_line = files.first_line(first) or ""
         headers[path] = header_names(header_line)
-        lines.append(_lines_after_header(spark, path, pieces, crlf=header_line.endswith("\r")))
-    return CsvText(headers, union_all(lines) if lines else small_table(spark, [], _LINE_SCHEMA))
+        crlf = header_line.endswith("\r")
+        scans.append(_scan(spark, path, [first], crlf, has_header=True))
+        if others:
+            scans.append(_scan(spark, path, others, crlf, has_header=False))
+    return CsvText(headers, _lines_after_headers(union_all(scans)))
+
+
+def _readable_pieces(files: FileSystem, path: str) -> list[str]:
+    pieces = pieces_of(files, path)
+    if not pieces:
+        raise RefusedFileError(f"{path} does not exist")
+    if basename(pieces[0]).startswith(("_", ".")):
+        raise RefusedFileError(f"{path} has a hidden file's name, which Spark does not read")
+    return pieces
+
+
+def _scan(spark: SparkSession, path: str, pieces: Sequence[str], crlf: bool, has_header: bool) -> DataFrame:
+    return spark.read.text([escape_glob(piece) for piece in pieces], lineSep="\n").selectExpr(
+        f"{literal(path)} AS file_path",
+        f"{crlf} AS crlf",
+        f"{has_header} AS has_header",
+        "_metadata.file_name AS piece",
+        "_metadata.file_block_start AS split_start",
+        "value",
+    )
 
 
-def _lines_after_header(spark: SparkSession, path: str, pieces: Sequence[str], crlf: bool) -> DataFrame:
-    """The header is dropped by position, because a later line may have the same text.
+def _lines_after_headers(scans: DataFrame) -> DataFrame:
+    """Headers are dropped by position, because a later line may have the same text.
 
-    The first piece gets a scan of its own, in which the split at byte 0 is the first of its task.
+    A piece with a header has a scan of its own, in which the split at byte 0 is the first of its task.
     """
-
-    def scan(paths: Sequence[str]) -> DataFrame:
-        return spark.read.text([escape_glob(piece) for piece in paths], lineSep="\n").select(
-            "value",
-            F.col("_metadata.file_name").alias("piece_name"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK).alias("row"),
-        )
-
-    is_header = (F.col("split_start") == 0) & (F.col("row") == 0)
-    lines = scan(pieces[:1]).where(~is_header).withColumn("piece_no", F.lit(0))
-    if pieces[1:]:
-        numbers = small_table(spark, enumerate(map(basename, pieces)), "piece_no int, piece_name string")
-        lines = lines.unionByName(scan(pieces[1:]).join(numbers, "piece_name"))
-
-    split = F.col("piece_no").cast("decimal(9,0)") * 10**15 + F.col("split_start")
-    return lines.select(
-        F.lit(path).alias("file_path"),
-        (split * 10**10 + F.col("row")).cast("decimal(38,0)").alias("line_id"),
-        (F.regexp_replace("value", r"\r\z", "") if crlf else F.col("value")).alias("line_text"),
+    rows = scans.withColumn("row", F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK))
+    piece = f"try_cast(regexp_extract(piece, {literal(_PIECE_NUMBER)}) AS decimal(9, 0))"
+    split = f"if(has_header, 0, {piece}) * {10**15} + split_start"
+    return rows.where("NOT (has_header AND split_start = 0 AND row = 0)").selectExpr(
+        "file_path",
+        f"CAST(({split}) * {10**10} + row AS decimal(38, 0)) AS line_id",
+        r"if(crlf AND endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
     )

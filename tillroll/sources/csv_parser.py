@@ -2,8 +2,9 @@
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import values
@@ -39,34 +40,41 @@ def parse_lines(text: CsvText, schema: FileSchema) -> DataFrame:
     and an undeclared one is ignored. A bad line's reason is ``SHAPE`` for broken quoting or a wrong
     number of fields, else the first column, in header order, with an invalid value.
     """
-    names = list(schema)
-    slots = range(len(names))
     line = text.lines.columns
+    steps, verdict = _parsing_steps(text.lines.sparkSession, tuple(schema.items()))
+    rows = text.lines.withColumn("layout", _layout(text.headers, list(schema)))
+    for step in steps:
+        rows = rows.withColumns(step)
+    return rows.select(*line, verdict)
 
-    # Each step is a projection of its own, so that Spark computes its columns once per line.
-    cut = text.lines.select(
-        *line, split_fields(F.col("line_text")).alias("fields"), _layout(text.headers, names).alias("layout")
-    )
-    position = [F.col("layout.positions")[slot] for slot in slots]
-    cut = cut.withColumns({f"text{s}": unquote(F.get("fields", position[s])) for s in slots})
-    cut = cut.withColumns({f"text{s}": values.without_null_words(F.col(f"text{s}")) for s in slots})
-    cut = cut.withColumns({f"value{s}": schema[names[s]](F.col(f"text{s}")) for s in slots})
-
-    misshapen = F.isnull("fields") | (F.size("fields") != F.col("layout.width"))
-    faults = [F.when(misshapen, _fault(F.lit(-1), SHAPE))] + [
-        F.when(F.isnotnull(f"text{s}") & F.isnull(f"value{s}"), _fault(position[s], names[s])) for s in slots
-    ]
-    is_blank = F.col("line_text") == ""
-    cut = cut.withColumn("reason", F.when(~is_blank, F.least(*faults)["reason"]))
 
-    verdict = F.struct(
-        F.when(is_blank, BLANK).when(F.isnull("reason"), GOOD).otherwise(BAD).alias("status"),
-        "reason",
-        F.struct(*(F.col(f"value{s}").alias(names[s]) for s in slots)).alias("record"),
-    )
+@lru_cache(maxsize=16)
+def _parsing_steps(
+    _session: SparkSession, schema: tuple[tuple[str, values.Parser], ...]
+) -> tuple[list[dict[str, Column]], Column]:
+    """The projections that take a line apart, and the generator of its verdict.
+
+    Each step is a projection of its own, so that Spark computes its columns once per line. Building
+    them takes longer than loading a small file, so they are kept for the session.
+    """
+    texts, cells, typed, record = {}, {}, {}, []
+    faults = [F.when(F.isnull("fields") | (F.size("fields") != F.col("layout.width")), _fault(F.lit(-1), SHAPE))]
+    for slot, (name, parse) in enumerate(schema):
+        text, value, position = f"text{slot}", f"value{slot}", F.col("layout.positions")[slot]
+        texts[text] = unquote(F.get("fields", position))
+        cells[text] = values.without_null_words(F.col(text))
+        typed[value] = parse(F.col(text))
+        faults.append(F.when(F.isnotnull(text) & F.isnull(value), _fault(position, name)))
+        record.append(F.col(value).alias(name))
+
+    is_blank = F.col("line_text") == ""
+    fields = {"fields": split_fields(F.col("line_text"))}
+    reason = {"reason": F.when(~is_blank, F.least(*faults)["reason"])}
+    status = F.when(is_blank, BLANK).when(F.isnull("reason"), GOOD).otherwise(BAD)
+    verdict = F.struct(status.alias("status"), "reason", F.struct(*record).alias("record"))
     # Filters do not pass a generator. Pushed further down, one on the status would parse every
     # line again for each of its fields.
-    return cut.select(*line, F.inline(F.array(verdict)))
+    return [fields, texts, cells, typed, reason], F.inline(F.array(verdict))
 
 
 def _fault(position: Column, reason: str) -> Column:
@@ -77,8 +85,8 @@ def _layout(headers: Mapping[str, tuple[str, ...]], names: Sequence[str]) -> Col
     """The ``width`` of a line's header, and the ``positions`` of ``names`` in it; -1 if absent."""
 
     def layout_of(header: tuple[str, ...]) -> Column:
-        positions = [header.index(name) if name in header else -1 for name in names]
-        return F.struct(F.lit(len(header)).alias("width"), F.lit(positions).alias("positions"))
+        positions = ", ".join(str(header.index(name) if name in header else -1) for name in names)
+        return F.expr(f"struct({len(header)} AS width, array({positions}) AS positions)")
 
     paths = defaultdict(list)
     for path, header in headers.items():

@@ -32,9 +32,11 @@ def start_hourly_match_rate(
     rows dated ahead is counted in several parts, which ``<table>_parts`` keeps and ``table`` sums up.
     """
     listings = materialize(product_listings(catalog).where("categorized").select("product_id", "categorized"))
+    # A watermark starts at 1970, so no row's clock may show less.
+    clock = F.greatest(F.least("event_time", "received_at"), F.timestamp_seconds(F.lit(0)))
     parts = (
         lookup(feed.where(in_time(max_delay)), listings, ["product_id"])
-        .withColumn("clock", F.least("event_time", "received_at"))
+        .withColumn("clock", clock)
         .withWatermark("clock", f"{micros(max_delay)} microseconds")
         .groupBy(F.window("clock", "1 hour"), utc_hour("event_time").alias("hour_start"))
         .agg(F.count("*").alias("event_rows"), F.count("categorized").alias("categorized_rows"))
