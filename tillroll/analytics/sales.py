@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.measures import MONEY, money_total
 from tillroll.functions.times import utc_day, utc_month
-from tillroll.operators.dedup import COPIES, ONE_SECOND, clean_events, counted_with_previous_time
-from tillroll.operators.enrich import enrich
+from tillroll.operators.dedup import COPIES, ONE_SECOND, clean_events, counted_with_previous_time, with_time
+from tillroll.operators.enrich import deduplicate_and_enrich
 from tillroll.operators.items import unique_items
 from tillroll.operators.ranking import top_per_key
 from tillroll.schemas import PURCHASE
@@ -32,7 +32,7 @@ def revenue_by_day(events: DataFrame) -> DataFrame:
     """Clean purchases, buyers and revenue per day, beside the ``raw_revenue`` that counts repeats."""
     is_clean = ONE_SECOND.is_new
     days = (
-        counted_with_previous_time(purchases_in(events).where(F.isnotnull("event_time")))
+        counted_with_previous_time(with_time(purchases_in(events)))
         .groupBy(utc_day("event_time").alias("event_day"))
         .agg(
             F.count_if(is_clean).alias("purchases"),
@@ -50,9 +50,8 @@ def revenue_by_category_path(events: DataFrame, catalog: DataFrame) -> DataFrame
 
     Purchases without a code form one row with a null path and depth 0.
     """
-    purchases = purchases_in(events)
     by_buyer = (
-        enrich(clean_events(purchases), catalog, skewed_like=purchases)
+        deduplicate_and_enrich(with_time(purchases_in(events)), catalog)
         .groupBy("category_code", "user_id")
         .agg(F.count("*").alias("purchases"), F.sum("price").alias("revenue"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.measures import money_total
 from tillroll.operators.dedup import summarize_clean_events
 from tillroll.operators.items import unique_items
-from tillroll.operators.ordered import LookBack, greatest_before
+from tillroll.operators.ordered import LookBack, greatest_before, look_back_whole
 from tillroll.schemas import CART, PURCHASE, REMOVAL, VIEW
 
 _TYPE_COUNTS = {"view_count": VIEW, "cart_count": CART, "removal_count": REMOVAL, "purchase_count": PURCHASE}
@@ -16,15 +16,21 @@ def _is(event_type: str) -> Column:
     return F.col("event_type") == event_type
 
 
+def _count_in_small_group(column: str) -> Column:
+    return F.size(F.collect_set(column)).cast("bigint")
+
+
 def summarize_sessions(events: DataFrame) -> DataFrame:
     """Per session of the clean events: its span, users, products, actions and revenue."""
 
-    def summarize(rows: DataFrame, _look_back: LookBack) -> DataFrame:
+    def summarize(rows: DataFrame, look_back: LookBack) -> DataFrame:
+        # Two distinct counts would shuffle every row three more times. Only hot sessions need that.
+        count_distinct = _count_in_small_group if look_back is look_back_whole else F.count_distinct
         return rows.groupBy("user_session").agg(
             F.min("event_time").alias("first_time"),
             F.max("event_time").alias("last_time"),
-            F.count_distinct("user_id").alias("user_count"),
-            F.count_distinct("product_id").alias("product_count"),
+            count_distinct("user_id").alias("user_count"),
+            count_distinct("product_id").alias("product_count"),
             F.count("*").alias("event_count"),
             *(F.count_if(_is(event_type)).alias(name) for name, event_type in _TYPE_COUNTS.items()),
             money_total(F.when(_is(PURCHASE), F.col("price"))).alias("revenue"),

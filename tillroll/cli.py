@@ -47,6 +47,7 @@ def _command(name: str, *arguments: Argument) -> Callable[[Command], Command]:
 
 
 _FILE = _argument("path", "a CSV file")
+_FILES = _argument("paths", "CSV files", nargs="+")
 _FOLDER = _argument("folder", "a folder of event CSV files")
 _PARQUET = _argument("path", "a Parquet file or folder")
 _SOURCES = _argument("sources", "the event tables", nargs="+")
@@ -190,10 +191,10 @@ def _merge_late(warehouse: Warehouse, args: Namespace):
     return dict(warehouse.read(table.changes).groupBy("change_type").count().collect())
 
 
-@_command("replace-source", _argument("source", "the event table to replace"), _FILE, _CUSTOMERS)
+@_command("replace-source", _argument("source", "the event table to replace"), _FILES, _CUSTOMERS)
 def _replace_source(warehouse: Warehouse, args: Namespace):
-    """Replace one source by a re-delivered file, and repair the table of clean events."""
-    return {"bad_by_reason": CleanEventTable(warehouse, args.table).replace_source_from_file(args.source, args.path)}
+    """Replace one source by re-delivered files, and repair the table of clean events."""
+    return {"bad_by_reason": CleanEventTable(warehouse, args.table).replace_source_from_files(args.source, args.paths)}
 
 
 @_command("build-items", _TARGET, _ITEMS, _argument("--shards", "parts to store", type=int, default=DEFAULT_SHARDS))
@@ -278,7 +279,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tillroll", description=__doc__)
     parser.add_argument("--database", default="shop", help="the catalog database of the tables (default: shop)")
     parser.add_argument("--location", help="where to keep its files, if the database is new")
-    parser.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+    parser.add_argument(
+        "--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (run, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=inspect.getdoc(run), description=inspect.getdoc(run))

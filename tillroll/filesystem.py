@@ -1,6 +1,7 @@
 """File operations on any storage that Spark can read (local, HDFS, object stores)."""
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -77,13 +78,14 @@ class FileSystem:
         if not store.rename(self._path(source), destination):
             raise OSError(f"could not move {source} to {target}")
 
-    def make_temporary_folder(self, folder: str) -> None:
-        """Create a folder that does not exist yet, and remove it when the application ends."""
+    def make_temporary_folder(self, folder: str) -> Callable[[], object]:
+        """Create a folder that does not exist yet. The returned function, or else the application's end, removes it."""
         store, location = self._resolve(folder)
         if store.exists(location):
             raise FileExistsError(folder)
         self.make_folder(folder)
         store.deleteOnExit(location)
+        return lambda: store.delete(location, True) and store.cancelDeleteOnExit(location)
 
 
 def escape_glob(path: str) -> str:

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.times import SECONDS_PER_HOUR, gap_seconds, utc_day, utc_hour
+from tillroll.functions.times import gap_seconds, utc_day, utc_hour
 from tillroll.operators.dedup import ONE_SECOND
 from tillroll.operators.ordered import LookBack, per_key, previous
 from tillroll.schemas import EVENT_COLUMNS
@@ -83,7 +83,9 @@ def _pace(rows: DataFrame, look_back: LookBack) -> DataFrame:
 def _endurance(timed: DataFrame) -> DataFrame:
     """Active hours, not spans, so that one wrongly dated row does not make a session look endless."""
     hours = timed.select("user_id", "user_session", utc_hour("event_time").alias("hour")).distinct()
-    days = hours.groupBy("user_id", utc_day("hour").alias("day")).agg(F.count_distinct("hour").alias("busiest_day_hours"))
+    days = hours.groupBy("user_id", utc_day("hour").alias("day")).agg(
+        F.count_distinct("hour").alias("busiest_day_hours")
+    )
     sessions = hours.groupBy("user_id", "user_session").agg(F.count("user_session").alias("longest_session_hours"))
     return (
         days.unionByName(sessions, allowMissingColumns=True)

@@ -38,21 +38,22 @@ class CategoryPredictions:
 
 def predict_categories(events: DataFrame, catalog: DataFrame, held_out: Column) -> CategoryPredictions:
     """Predict for the items without a category and, to measure accuracy, for the ``held_out`` ones."""
-    prices = events.where(F.col("price") > 0).groupBy("product_id").agg(F.round(F.avg(F.ln("price")), 6).alias("log_price"))
+    log_price = F.round(F.avg(F.ln("price")), 6).alias("log_price")
+    prices = events.where(F.col("price") > 0).groupBy("product_id").agg(log_price)
+    trains = (F.isnotnull("category_id") & ~held_out).alias("trains")
     items = materialize(
         unique_items(catalog)
         .where(F.isnotnull("product_id"))
         .join(prices, "product_id", "left")
-        .select("product_id", "category_id", "brand", "log_price", (F.isnotnull("category_id") & ~held_out).alias("trains"))
+        .select("product_id", "category_id", "brand", "log_price", trains)
     )
     targets = items.where(~F.col("trains"))
     guesses = _classify(targets.drop("category_id"), items.where("trains"), events, fits_broadcast(items))
-    rows = materialize(
-        targets.select("product_id", F.col("category_id").alias("known_category_id")).join(guesses, "product_id", "left")
-    )
+    known = targets.select("product_id", F.col("category_id").alias("known_category_id"))
+    rows = materialize(known.join(guesses, "product_id", "left"))
 
-    is_right = F.col("known_category_id").eqNullSafe(F.col("predicted_category_id"))
-    tested, accuracy = rows.where(F.isnotnull("known_category_id")).agg(F.count("*"), F.avg(is_right.cast("int"))).first()
+    is_right = F.col("known_category_id").eqNullSafe(F.col("predicted_category_id")).cast("int")
+    tested, accuracy = rows.where(F.isnotnull("known_category_id")).agg(F.count("*"), F.avg(is_right)).first()
     log.info("accuracy on %d held-out items: %s", tested, accuracy)
     return CategoryPredictions(rows, tested, accuracy)
 

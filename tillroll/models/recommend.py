@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.analytics.products import transitions
-from tillroll.frames import union_all
+from tillroll.frames import tagged, union_all
 from tillroll.functions.measures import total
 from tillroll.operators.lookup import lookup
 from tillroll.operators.ordered import look_back_in_blocks, total_before
@@ -97,7 +97,8 @@ def _neighbours(past: DataFrame, products: DataFrame) -> DataFrame:
     nearest = top_per_key(links, ["product_id"], [F.desc("weight"), F.asc("neighbour")], NEIGHBOURS, "nearness")
     # Decimals add up to the same sum in any order.
     affinity = F.least(F.col("weight") / (F.col("users") + AFFINITY_SHRINKAGE), F.lit(1.0)).cast("decimal(8,7)")
-    return materialize(nearest.join(products, "product_id").select("product_id", "neighbour", affinity.alias("affinity")))
+    weighed = nearest.join(products, "product_id").select("product_id", "neighbour", affinity.alias("affinity"))
+    return materialize(weighed)
 
 
 def _popular_offers(history: DataFrame, users: DataFrame, products: DataFrame, count: int) -> DataFrame:
@@ -118,11 +119,9 @@ def _popular_offers(history: DataFrame, users: DataFrame, products: DataFrame, c
 def _hits(picks: DataFrame, history: DataFrame, products: DataFrame, future: DataFrame) -> tuple[int, int]:
     pair = ["user_id", "product_id"]
     later = lookup(future.select(*pair), products, ["product_id"]).where(F.isnotnull("place"))
-    marked = union_all(
-        (rows.select(*pair, F.lit(True).alias(name)) for name, rows in (("known", history), ("picked", picks), ("met", later))),
-        fill_missing=True,
-    )
-    pairs = marked.groupBy(*pair).agg(*((F.count(name) > 0).alias(name) for name in ("known", "picked", "met")))
+    kinds = {"known": history, "picked": picks, "met": later}
+    marked = tagged({kind: rows.select(*pair) for kind, rows in kinds.items()}, "kind")
+    pairs = marked.groupBy(*pair).agg(*(F.some(F.col("kind") == kind).alias(kind) for kind in kinds))
     users = pairs.groupBy("user_id").agg(
         (F.some("known") & F.some(F.col("met") & ~F.col("known"))).alias("testable"),
         F.some(F.col("met") & F.col("picked")).alias("hit"),

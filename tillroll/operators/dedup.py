@@ -9,7 +9,7 @@ counted before they are shuffled and then compared in blocks of time.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from tillroll.functions.times import gap_micros, micros
 from tillroll.operators.lookup import lookup
 from tillroll.operators.ordered import Step, look_back_in_blocks, look_back_whole, previous
-from tillroll.operators.skew import find_hot_keys, repeat_rows, split_by_key_size
+from tillroll.operators.skew import HotKeys, find_hot_keys, repeat_rows, split_by_key_size
 from tillroll.schemas import EVENT_KEY
 from tillroll.scratch import materialize
 
-COPIES = "copies"
+COPIES = "_copies"
 
 _AFTER_ALL_TIMES = 2**63 - 1
 
@@ -65,39 +65,54 @@ class RepeatRule:
 ONE_SECOND = RepeatRule()
 
 
-def with_previous_time(events: DataFrame, rule: RepeatRule = ONE_SECOND) -> DataFrame:
-    """Every row, with the time of the preceding row of its key as ``rule.previous_time``."""
+def with_previous_time(
+    events: DataFrame, rule: RepeatRule = ONE_SECOND, hot_keys: HotKeys | None = None
+) -> DataFrame:
+    """Every row, with the time of the preceding row of its key as ``rule.previous_time``.
+
+    Pass ``hot_keys`` if they are known, also from a larger table; otherwise ``events`` is sampled.
+    """
     return split_by_key_size(
         events,
-        find_hot_keys(events, rule.keys),
+        find_hot_keys(events, rule.keys) if hot_keys is None else hot_keys,
         ordinary=lambda rows: _compare_in_window(rows, rule),
         hot=lambda rows: repeat_rows(_compare_in_blocks(rows, rule), COPIES),
     )
 
 
 def counted_with_previous_time(
-    events: DataFrame, rule: RepeatRule = ONE_SECOND, *, skewed_like: DataFrame | None = None
+    events: DataFrame, rule: RepeatRule = ONE_SECOND, hot_keys: HotKeys | None = None
 ) -> DataFrame:
-    """As :func:`with_previous_time`, for reports that only count: a row stands for ``COPIES`` rows.
-
-    ``skewed_like`` is sampled for hot keys in place of ``events``, if those are costly to compute.
-    """
+    """As :func:`with_previous_time`, for reports that only count: a row stands for ``COPIES`` rows."""
     return split_by_key_size(
         events,
-        find_hot_keys(skewed_like or events, rule.keys),
+        find_hot_keys(events, rule.keys) if hot_keys is None else hot_keys,
         ordinary=lambda rows: _compare_in_window(rows, rule).withColumn(COPIES, F.lit(1).cast("bigint")),
         hot=lambda rows: _compare_in_blocks(rows, rule),
     )
 
 
-def deduplicate(events: DataFrame, rule: RepeatRule = ONE_SECOND) -> DataFrame:
+def deduplicate(events: DataFrame, rule: RepeatRule = ONE_SECOND, hot_keys: HotKeys | None = None) -> DataFrame:
     """The rows that are not repeats, with all their columns."""
-    return with_previous_time(events, rule).where(rule.is_new).drop(rule.previous_time)
+    return _kept(with_previous_time(events, rule, hot_keys), rule)
+
+
+def deduplicate_by(events: DataFrame, by: Sequence[str], rule: RepeatRule = ONE_SECOND) -> DataFrame:
+    """As :func:`deduplicate`, in a shuffle on ``by`` that a following join or grouping can reuse.
+
+    ``by`` depends on the rule's keys alone, and ``events`` has no hot value of it.
+    """
+    finer = replace(rule, keys=tuple(dict.fromkeys([*by, *rule.keys])))
+    return _kept(_compare_in_window(events.repartition(*by), finer), rule)
+
+
+def with_time(events: DataFrame, rule: RepeatRule = ONE_SECOND) -> DataFrame:
+    return events.where(F.isnotnull(rule.time))
 
 
 def clean_events(events: DataFrame, rule: RepeatRule = ONE_SECOND) -> DataFrame:
     """The events that analyses count: those with a time that are not repeats."""
-    return deduplicate(events.where(F.col(rule.time).isNotNull()), rule)
+    return deduplicate(with_time(events, rule), rule)
 
 
 def summarize_clean_events(
@@ -107,19 +122,19 @@ def summarize_clean_events(
 
     Equal to ``per_key(clean_events(events), by, step)``, but cleaning and summarizing share a shuffle.
     """
-
-    def kept(rows: DataFrame) -> DataFrame:
-        return rows.where(rule.is_new).select(*events.columns)
-
-    timed = events.where(F.col(rule.time).isNotNull())
+    timed = with_time(events, rule)
     return split_by_key_size(
         timed,
         find_hot_keys(timed, by),
-        ordinary=lambda rows: step(kept(_compare_in_window(rows.repartition(*by), rule)), look_back_whole),
-        hot=lambda rows: step(kept(_compare_in_blocks(rows, rule)), look_back_in_blocks),
+        ordinary=lambda rows: step(deduplicate_by(rows, by, rule), look_back_whole),
+        hot=lambda rows: step(_kept(_compare_in_blocks(rows, rule), rule).drop(COPIES), look_back_in_blocks),
     )
 
 
+def _kept(compared: DataFrame, rule: RepeatRule) -> DataFrame:
+    return compared.where(rule.is_new).drop(rule.previous_time)
+
+
 def _payload(events: DataFrame, rule: RepeatRule) -> list[str]:
     return [name for name in events.columns if name not in (*rule.keys, rule.time)]
 

@@ -3,21 +3,55 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.dedup import ONE_SECOND, RepeatRule, deduplicate, deduplicate_by
 from tillroll.operators.items import item_versions, unique_items
-from tillroll.operators.lookup import lookup
-from tillroll.schemas import ITEM_ATTRIBUTES
+from tillroll.operators.lookup import fits_broadcast, lookup, salted
+from tillroll.operators.skew import Transform, find_hot_keys, split_by_key_size
+from tillroll.schemas import ITEM_ATTRIBUTES, ITEM_COLUMNS
 from tillroll.scratch import materialize
 
 VERSIONS_PER_PAGE = 32
 
+_PRODUCT = ["product_id"]
 
-def enrich(events: DataFrame, catalog: DataFrame, *, skewed_like: DataFrame | None = None) -> DataFrame:
+
+def enrich(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """``events`` with the item columns of their product, replacing any that they already have.
 
-    Null and unlisted products get nulls. See :func:`lookup` for ``skewed_like``.
+    Null and unlisted products get nulls.
     """
-    bare = events.drop(*ITEM_ATTRIBUTES)
-    return lookup(bare, unique_items(catalog), ["product_id"], skewed_like=skewed_like)
+    return lookup(events.drop(*ITEM_ATTRIBUTES), unique_items(catalog), _PRODUCT, fits=_items_fit(catalog))
+
+
+def deduplicate_and_enrich(
+    events: DataFrame, catalog: DataFrame, rule: RepeatRule = ONE_SECOND, *, watch: Transform = lambda kept: kept
+) -> DataFrame:
+    """``enrich(deduplicate(events), catalog)`` with one shuffle of the events, whatever the catalogue's size.
+
+    A small catalogue is broadcast. For a large one the deduplication shuffles and sorts by product,
+    with the event keys of best-sellers salted over all tasks, and the join reuses both.
+
+    The kept rows pass through ``watch``, in one part or two, on their way to the join.
+    """
+    events, items = events.drop(*ITEM_ATTRIBUTES), unique_items(catalog)
+    fits, hot_events = _items_fit(catalog), find_hot_keys(events, rule.keys)
+
+    def one_after_the_other(rows: DataFrame) -> DataFrame:
+        return lookup(watch(deduplicate(rows, rule, hot_events)), items, _PRODUCT, skewed_like=events, fits=fits)
+
+    def in_one_shuffle(rows: DataFrame) -> DataFrame:
+        rows, salted_items, by = salted(rows, items, find_hot_keys(events, _PRODUCT), F.xxhash64(*rule.keys))
+        joined = watch(deduplicate_by(rows, by, rule)).join(salted_items, by, "left")
+        return joined.select(*events.columns, *ITEM_ATTRIBUTES)
+
+    if fits or "product_id" not in rule.keys:
+        return one_after_the_other(events)
+    return split_by_key_size(events, hot_events, ordinary=in_one_shuffle, hot=one_after_the_other)
+
+
+def _items_fit(catalog: DataFrame) -> bool:
+    """The raw catalogue is measured. It bounds the reduced one, and measuring it takes no shuffle."""
+    return fits_broadcast(catalog.select(*ITEM_COLUMNS))
 
 
 def enrich_as_of(

@@ -1,4 +1,4 @@
-"""Graph algorithms as rounds of joins and aggregations. Each round is stored, so none is redone."""
+"""Graph algorithms as repeated joins and aggregations. Each pass is stored, so none is redone."""
 
 from itertools import count
 
@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from tillroll.operators.lookup import fits_broadcast, lookup
 from tillroll.scratch import materialize
 
-STEPS_PER_ROUND = 6
+STEPS_PER_PASS = 6
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the undirected edges (``source``, ``target``) with one node of its component.
 
-    In every round a node takes the name of its neighbour, or itself, with the lowest hash, and edges
+    In every pass a node takes the name of its neighbour, or itself, with the lowest hash, and edges
     inside a name vanish. That shrinks any graph by a constant factor in expectation, so even a long
-    chain takes few rounds (randomised contraction: Bögeholz, Brand and Todor, ICDE 2020).
+    chain takes few passes (randomised contraction: Bögeholz, Brand and Todor, ICDE 2020).
     """
     edges = materialize(_both_ways(edges))
     fits = fits_broadcast(edges)  # No later table has more rows than this one, or wider ones.
@@ -25,17 +25,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
         named = lookup(rows, names.toDF(column, "_name"), [column], fits=fits or None)
         return named.withColumn(column, F.coalesce("_name", column)).drop("_name")
 
-    rounds = []
+    renamings = []
     for seed in count():
         nearest = edges.groupBy("source").agg(F.min_by("target", _priority("target", seed)).alias("target"))
-        label = F.when(_priority("target", seed) < _priority("source", seed), F.col("target")).otherwise(F.col("source"))
-        rounds.append(materialize(nearest.select(F.col("source").alias("node"), label.alias("label"))))
-        edges = materialize(_both_ways(renamed(renamed(edges, "source", rounds[-1]), "target", rounds[-1])))
+        gives_way = _priority("target", seed) < _priority("source", seed)
+        label = F.when(gives_way, F.col("target")).otherwise(F.col("source"))
+        names = materialize(nearest.select(F.col("source").alias("node"), label.alias("label")))
+        renamings.append(names)
+        edges = materialize(_both_ways(renamed(renamed(edges, "source", names), "target", names)))
         if edges.isEmpty():
             break
 
-    labels = rounds.pop()
-    for earlier in reversed(rounds):
+    labels = renamings.pop()
+    for earlier in reversed(renamings):
         labels = materialize(renamed(earlier, "label", labels))
     return labels
 
@@ -73,7 +75,7 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
         if not node_count or change <= tolerance / 5:
             return ranks.select("node", (F.col("rank") / (mass or 1.0)).alias("score"))
         base = ((1 - damping) * mass + damping * stranded) / node_count
-        for _ in range(STEPS_PER_ROUND):
+        for _ in range(STEPS_PER_PASS):
             ranks = _rank_step(flows, ranks, base, damping, fits)
         ranks = materialize(ranks)
 

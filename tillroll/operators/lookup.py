@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 from tillroll import settings
 from tillroll.frames import quoted
-from tillroll.operators.skew import find_hot_keys
+from tillroll.operators.skew import HotKeys, find_hot_keys
 
 WORD_BYTES = 8
 
@@ -55,15 +55,15 @@ def lookup(
     """
     attributes = [name for name in dimension.columns if name not in keys]
     result = [quoted(name) for name in (*facts.columns, *attributes)]
-    dimension = dimension.withColumns({k: F.col(k).try_cast(facts.schema[k].dataType) for k in keys})
 
     if fits is None:
         fits = fits_broadcast(dimension)
     if fits:
         dimension = F.broadcast(dimension)
-    elif hot_keys := not facts.isStreaming and find_hot_keys(skewed_like or facts, keys):
-        facts, dimension = _salted(facts, dimension, hot_keys.contains_row)
-        keys = [*keys, "_salt"]
+    elif not facts.isStreaming:
+        # The partition number parts exact copies. Unlike a random number, it is the same on a retry.
+        scatter = F.hash(F.struct("*"), F.spark_partition_id())
+        facts, dimension, keys = salted(facts, dimension, find_hot_keys(skewed_like or facts, keys), scatter)
 
     conditions = [F.col(key) == F.col(f"_dimension_{key}") for key in keys]
     if where is not None:
@@ -72,13 +72,22 @@ def lookup(
     return facts.join(dimension, reduce(and_, conditions), "left").select(*result)
 
 
-def _salted(facts: DataFrame, dimension: DataFrame, is_hot: Column) -> tuple[DataFrame, DataFrame]:
-    """Give hot facts one of many salts, and their dimension rows all of them."""
-    salts = settings.task_count(facts.sparkSession)
-    # The partition number parts exact copies. Unlike a random number, it is the same on a retry.
-    scatter = F.pmod(F.hash(F.struct("*"), F.spark_partition_id()), F.lit(salts))
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
+def salted(
+    facts: DataFrame, dimension: DataFrame, hot_keys: HotKeys, scatter: Column
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of a join and its keys, changed so that the facts of a hot key go to all tasks.
+
+    A hot fact gets the salt that the number ``scatter`` picks, and its dimension rows get every salt.
+    The dimension's keys take the types of the facts' keys, so that equal values hash alike.
+    """
+    keys = list(hot_keys.keys)
+    dimension = dimension.withColumns({key: F.col(key).try_cast(facts.schema[key].dataType) for key in keys})
+    if not hot_keys:
+        return facts, dimension, keys
+    salts, is_hot = settings.task_count(facts.sparkSession), hot_keys.contains_row
+    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     return (
-        facts.withColumn("_salt", F.when(is_hot, scatter).otherwise(0)),
-        dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt))),
+        facts.withColumn("_salt", F.when(is_hot, F.pmod(scatter, F.lit(salts)).cast("int")).otherwise(0)),
+        dimension.withColumn("_salt", F.explode(every_salt)),
+        [*keys, "_salt"],
     )

@@ -7,22 +7,20 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from decimal import Decimal
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tillroll.errors import RefusedFileError, RowCountError
 from tillroll.frames import tagged, union_all
 from tillroll.functions.times import utc_month
 from tillroll.operators.dedup import ONE_SECOND, RepeatRule, deduplicate
-from tillroll.operators.enrich import enrich
+from tillroll.operators.enrich import deduplicate_and_enrich, enrich
 from tillroll.operators.items import unique_items
 from tillroll.plans.ingest import LoadReport, load_each, load_file
 from tillroll.quality.duplicate_audit import DuplicateAudit, audit_duplicates
-from tillroll.quality.enrichment import EnrichmentAudit, audit_enrichment, category_coverage
-from tillroll.quality.row_counts import count_each
+from tillroll.quality.enrichment import EnrichmentAudit, audit_enrichment
+from tillroll.quality.row_counts import RowTally, count_each
 from tillroll.sinks.warehouse import Warehouse
 from tillroll.sources.csv_files import list_csv_files
 from tillroll.sources.csv_parser import EVENT_FILE, ITEM_FILE
@@ -62,8 +60,6 @@ class DedupReport:
 class EnrichReport:
     item_rows: int
     unique_item_rows: int
-    event_rows: int
-    match_percent: Decimal
     audit: EnrichmentAudit
 
 
@@ -73,7 +69,6 @@ class BuildReport:
     merged_rows: int
     deduplicated_rows: int
     enriched_rows: int
-    match_percent: Decimal
     duplicates: DuplicateAudit
     enrichment: EnrichmentAudit
 
@@ -140,11 +135,9 @@ def enrich_table(warehouse: Warehouse, table: str = CUSTOMERS, items: str = ITEM
     counts = count_each({"events": events, "items": catalog, "unique_items": unique_items(catalog)})
     notes = _notes_after(warehouse, table, ENRICHED)
     with warehouse.replacing(table, enrich(events, catalog), keep_backup=True, notes=notes) as staged:
-        coverage = category_coverage(staged).first()
-        _require_rows(table, counts["events"], coverage.event_rows)
-    audit = audit_enrichment(warehouse.read(table))
-    report = EnrichReport(counts["items"], counts["unique_items"], coverage.event_rows, coverage.match_percent, audit)
-    return _logged(table, report)
+        audit = audit_enrichment(staged)
+        _require_rows(table, counts["events"], audit.event_rows)
+    return _logged(table, EnrichReport(counts["items"], counts["unique_items"], audit))
 
 
 def build_customers(
@@ -158,29 +151,23 @@ def build_customers(
     warehouse.require(*sources, items)
     tables = warehouse.read_all(sources)
     counts = count_each(tables)
-    merged = union_all(tables.values())
-    kept = deduplicate(merged, rule)
-    tally = Observation()
-    enriched = enrich(kept.observe(tally, F.count("*").alias("rows")), warehouse.read(items), skewed_like=merged)
+    merged, tally = union_all(tables.values()), RowTally()
+    enriched = deduplicate_and_enrich(merged, warehouse.read(items), rule, watch=tally.watch)
 
     notes = {"sources": sorted(sources), "stages": [MERGED, DEDUPLICATED, ENRICHED]}
     with warehouse.replacing(table, enriched, notes=notes) as staged:
-        coverage = category_coverage(staged).first()
-        kept_rows = tally.get.get("rows") if coverage.event_rows else None
-        if kept_rows != coverage.event_rows:
-            # A tally counts twice what is recomputed after the loss of an executor. A count does not.
-            kept_rows = kept.count()
-        _require_rows(table, kept_rows, coverage.event_rows)
-
-    stored = warehouse.read(table)
+        enrichment, kept_rows = audit_enrichment(staged), tally.rows()
+        if kept_rows != enrichment.event_rows:
+            kept_rows = deduplicate(merged, rule).count()
+        _require_rows(table, kept_rows, enrichment.event_rows)
+
     report = BuildReport(
         source_rows=counts,
         merged_rows=sum(counts.values()),
         deduplicated_rows=kept_rows,
-        enriched_rows=coverage.event_rows,
-        match_percent=coverage.match_percent,
-        duplicates=audit_duplicates(stored, rule),
-        enrichment=audit_enrichment(stored),
+        enriched_rows=enrichment.event_rows,
+        duplicates=audit_duplicates(warehouse.read(table), rule),
+        enrichment=enrichment,
     )
     return _logged(table, report)
 

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from tillroll.frames import union_all
 from tillroll.functions.times import SECONDS_PER_DAY, shifted, utc_day
-from tillroll.operators.dedup import ONE_SECOND, clean_events
-from tillroll.operators.enrich import enrich
+from tillroll.operators.dedup import ONE_SECOND, deduplicate, with_time
+from tillroll.operators.enrich import deduplicate_and_enrich
 from tillroll.plans.ingest import store_quarantine
 from tillroll.schemas import EVENT_COLUMNS
 from tillroll.sinks.warehouse import Warehouse
@@ -42,7 +42,7 @@ class _Days:
     def touched_by(cls, events: DataFrame) -> "_Days":
         """The days of ``events``, and the next day for an event just before midnight."""
         reach = F.array(utc_day("event_time"), utc_day(shifted("event_time", ONE_SECOND.tolerance)))
-        days = events.where(F.isnotnull("event_time")).select(F.explode(reach).alias(DAY)).distinct()
+        days = with_time(events).select(F.explode(reach).alias(DAY)).distinct()
         return cls(dict(days.select(F.unix_date(DAY), F.col(DAY).cast("string")).collect()))
 
     @property
@@ -102,8 +102,7 @@ class CleanEventTable:
         """
         self.warehouse.recover(self.name)
         sources = self._sources()
-        timed = events.where(F.isnotnull("event_time")).select(*EVENT_COLUMNS)
-        self.warehouse.append_batch(self.arrivals, timed, batch)
+        self.warehouse.append_batch(self.arrivals, with_time(events).select(*EVENT_COLUMNS), batch)
         days = _Days.touched_by(self.warehouse.read_batch(self.arrivals, batch))
         with self._recomputing(days, sources) as new_rows:
             if list_changes:
@@ -126,15 +125,15 @@ class CleanEventTable:
             with self._recomputing(days, {**sources, source: delivered}):
                 pass
 
-    def replace_source_from_file(self, source: str, path: str) -> dict[str, int]:
-        """Replace a source by the good lines of a CSV file, and count its bad lines by reason.
+    def replace_source_from_files(self, source: str, paths: Sequence[str]) -> dict[str, int]:
+        """Replace a source by the good lines of re-delivered CSV files, and count the bad ones by reason.
 
         The bad lines themselves are kept in ``<source>_quarantine``.
         """
-        parsed = parse_lines(read_text(self.warehouse.spark, [path]), EVENT_FILE)
+        parsed = parse_lines(read_text(self.warehouse.spark, paths), EVENT_FILE)
         quarantine = store_quarantine(self.warehouse, [parsed], f"{source}_quarantine")
         bad = dict(quarantine.groupBy("reason").count().collect())
-        log.log(logging.WARNING if bad else logging.INFO, "%s: bad lines by reason: %s", path, bad)
+        log.log(logging.WARNING if bad else logging.INFO, "%s: bad lines by reason: %s", source, bad)
         self.replace_source(source, good_rows(parsed))
         return bad
 
@@ -152,9 +151,8 @@ class CleanEventTable:
         return union_all(table.select(*EVENT_COLUMNS) for table in tables)
 
     def _cleaned(self, raw: DataFrame, items: str | None) -> DataFrame:
-        events = clean_events(raw)
-        if items:
-            events = enrich(events, self.warehouse.read(items), skewed_like=raw)
+        timed = with_time(raw)
+        events = deduplicate_and_enrich(timed, self.warehouse.read(items)) if items else deduplicate(timed)
         return events.withColumn(DAY, utc_day("event_time"))
 
     @contextmanager

@@ -57,7 +57,8 @@ class ItemTable:
         self.warehouse.require(self.name)
         values = F.struct(*ITEM_ATTRIBUTES)
         edited = updates.select("product_id", F.lit(True).alias("edited")).distinct()
-        before = materialize(edited.join(self.read().select("product_id", values.alias("before")), "product_id", "left"))
+        stored = self.read().select("product_id", values.alias("before"))
+        before = materialize(edited.join(stored, "product_id", "left"))
         self.upsert(updates)
         outcome = (
             F.when(F.col("edited") & F.isnull("before"), "inserted")

@@ -1,6 +1,6 @@
 """Auditing events for exact copies and for repeats within the tolerance."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from tillroll.operators.dedup import (
     with_previous_time,
 )
 from tillroll.operators.ranking import top_per_key
+from tillroll.operators.skew import HotKeys
 from tillroll.scratch import materialize
 
 PREVIEW_ROWS = 5
@@ -52,16 +53,14 @@ def with_verdict(events: DataFrame, rule: RepeatRule = ONE_SECOND) -> DataFrame:
     )
 
 
-def findings(
-    events: DataFrame, rule: RepeatRule = ONE_SECOND, *, skewed_like: DataFrame | None = None
-) -> DataFrame:
+def findings(events: DataFrame, rule: RepeatRule = ONE_SECOND, hot_keys: HotKeys | None = None) -> DataFrame:
     """Both checks in one pass: per suspect ``event``, its ``exact`` and ``near`` violations.
 
     Only repeats and rows without a time are suspect. All others are counted under a null event
     before the second shuffle, so ``rows`` adds up to the size of the table.
     """
     columns = [name for name in events.columns if name in (rule.time, *rule.keys)]
-    compared = counted_with_previous_time(events.select(*columns), rule, skewed_like=skewed_like)
+    compared = counted_with_previous_time(events.select(*columns), rule, hot_keys)
     untimed = F.isnull(rule.time)
     has_copies = (F.count_if(rule.gap == 0) > 0) | (total(F.when(untimed, F.col(COPIES))) > 1)
     return compared.groupBy(F.when(rule.is_repeat | untimed, F.struct(*columns)).alias("event")).agg(
@@ -81,25 +80,40 @@ def verdict(found: DataFrame) -> DataFrame:
 
 def preview(found: DataFrame, limit: int = PREVIEW_ROWS) -> DataFrame:
     """The earliest violations of each kind in stored :func:`findings`, and how many more there are."""
-    columns = found.schema["event"].dataType.names
-    violations = (
-        found.select("event.*", "exact", "near")
-        .unpivot(columns, ["exact", "near"], "kind", "violations")
-        .where(F.col("violations") > 0)
-    )
-    totals = violations.groupBy("kind").agg(F.sum("violations").alias("total_violations"))
-    shown = F.explode(F.sequence(F.lit(1), F.least("violations", F.lit(limit))))
-    earliest = [F.asc_nulls_last(name) for name in columns]
-    first = top_per_key(violations.withColumn("copy", shown), ["kind"], earliest, limit, "ordinal")
-    more = F.greatest(F.col("total_violations") - limit, F.lit(0)).alias("more_violations")
-    return first.join(totals, "kind").select("kind", "ordinal", *columns, "total_violations", more)
+    totals = _violations(found).groupBy("kind").agg(F.sum("violations").alias("total_violations"))
+    more = F.greatest(F.col("total_violations") - limit, F.lit(0))
+    return _earliest_violations(found, limit).join(totals, "kind").withColumn("more_violations", more)
 
 
 def audit_duplicates(events: DataFrame, rule: RepeatRule = ONE_SECOND) -> DuplicateAudit:
-    """Run both checks now. Only the counts and a few examples are collected."""
-    found = materialize(findings(events, rule))
+    """Run both checks now. Only the counts and a few examples are collected.
+
+    Most audited tables are clean, so timed rows are first compared by a hash of their key, which
+    shuffles a fraction of the bytes. Equal keys hash alike, so that misses nothing. Only if it finds
+    a pair, which may be a collision, are the keys themselves compared.
+    """
+    only_if_untimed = {name: F.when(F.isnull(rule.time), F.col(name)) for name in rule.keys}
+    hashed = events.withColumn("_hash", F.xxhash64(*rule.keys)).withColumns(only_if_untimed)
+    found = findings(hashed, replace(rule, keys=("_hash", *rule.keys)))
+    found = materialize(found.withColumn("event", F.col("event").dropFields("_hash")))
     summary = verdict(found).first()
+    if summary.near_pairs:
+        found = materialize(findings(events, rule))
+        summary = verdict(found).first()
+
     examples = []
     if not summary.passed:
-        examples = preview(found).select(F.to_json(F.struct("*"))).collect()
+        examples = _earliest_violations(found, PREVIEW_ROWS).select(F.to_json(F.struct("*"))).collect()
     return DuplicateAudit(**summary.asDict(), examples=tuple(sorted(row[0] for row in examples)))
+
+
+def _violations(found: DataFrame) -> DataFrame:
+    return found.unpivot("event", ["exact", "near"], "kind", "violations").where(F.col("violations") > 0)
+
+
+def _earliest_violations(found: DataFrame, limit: int) -> DataFrame:
+    columns = found.schema["event"].dataType.names
+    copies = F.explode(F.sequence(F.lit(1), F.least("violations", F.lit(limit))))
+    each = _violations(found).select("kind", "event.*", copies)
+    earliest = top_per_key(each, ["kind"], [F.asc_nulls_last(name) for name in columns], limit, "ordinal")
+    return earliest.select("kind", "ordinal", *columns)

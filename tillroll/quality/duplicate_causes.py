@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from tillroll.frames import small_table, tagged, union_all
 from tillroll.functions.measures import total
 from tillroll.functions.times import gap_micros, micros, utc_day
-from tillroll.operators.dedup import COPIES, ONE_SECOND, RepeatRule, counted_with_previous_time
+from tillroll.operators.dedup import COPIES, ONE_SECOND, RepeatRule, counted_with_previous_time, with_time
 from tillroll.operators.ordered import LookBack, greatest_before, per_key, previous
 from tillroll.operators.ranking import top_rows
-from tillroll.operators.runs import as_spans, merge_runs
+from tillroll.operators.runs import merge_runs
+from tillroll.scratch import materialize
 
 SAMPLE_ROWS = 150_000
 
@@ -23,9 +24,14 @@ def _rows_where(condition: Column) -> Column:
 
 
 def bursts(events: DataFrame, rule: RepeatRule = ONE_SECOND) -> DataFrame:
-    """Each chain of two or more rows that deduplication collapses: its key, ends and ``row_count``."""
-    spans = as_spans(events, rule.time).withColumn("row_count", F.lit(1))
-    return merge_runs(spans, rule.keys, rule.tolerance, ["row_count"]).where(F.col("row_count") > 1)
+    """Each chain of two or more rows that deduplication collapses: its key, ends and ``row_count``.
+
+    A repeat is a link from the row before it. Only those few rows go on to be joined into chains.
+    """
+    repeats = counted_with_previous_time(with_time(events, rule), rule).where(rule.is_repeat)
+    links = materialize(repeats.withColumnsRenamed({rule.previous_time: "first_time", rule.time: "last_time"}))
+    chains = merge_runs(links, rule.keys, timedelta(0), [COPIES])
+    return chains.withColumn("row_count", F.col(COPIES) + 1).drop(COPIES)
 
 
 def tolerance_sweep(events: DataFrame, seconds: Sequence[int], rule: RepeatRule = ONE_SECOND) -> DataFrame:
@@ -49,7 +55,7 @@ def daily_rates(events: DataFrame, rule: RepeatRule = ONE_SECOND) -> DataFrame:
     """Exact copies, near repeats and their share per UTC day and event type."""
     removed = F.col("exact_copies") + F.col("near_repeats")
     return (
-        counted_with_previous_time(events.where(F.isnotnull(rule.time)), rule)
+        counted_with_previous_time(with_time(events, rule), rule)
         .groupBy(utc_day(rule.time).alias("event_day"), "event_type")
         .agg(
             F.sum(COPIES).alias("row_count"),
@@ -63,7 +69,7 @@ def daily_rates(events: DataFrame, rule: RepeatRule = ONE_SECOND) -> DataFrame:
 def most_duplicated_users(events: DataFrame, count: int, rule: RepeatRule = ONE_SECOND) -> DataFrame:
     """The ``count`` users who lose the most timed rows to deduplication."""
     users = (
-        counted_with_previous_time(events.where(F.isnotnull(rule.time) & F.isnotnull("user_id")), rule)
+        counted_with_previous_time(with_time(events, rule).where(F.isnotnull("user_id")), rule)
         .groupBy("user_id")
         .agg(
             F.sum(COPIES).alias("row_count"),
@@ -84,7 +90,7 @@ def cross_table_duplicates(tables: Mapping[str, DataFrame], rule: RepeatRule = O
     time = F.col(rule.time)
     numbers = range(len(tables))
     rows = union_all(
-        table.where(time.isNotNull()).select(*rule.keys, time, F.lit(number).alias("table_no"))
+        with_time(table, rule).select(*rule.keys, time, F.lit(number).alias("table_no"))
         for number, table in enumerate(tables.values())
     )
 
@@ -120,7 +126,7 @@ def estimated_removed_share(
     As a cell counts 0 or 1, no skew lifts the standard error above ``1 / sqrt(sample_rows)``.
     A table of at most ``sample_rows`` rows is counted exactly.
     """
-    timed = {name: table.where(F.isnotnull(rule.time)) for name, table in tables.items()}
+    timed = {name: with_time(table, rule) for name, table in tables.items()}
     sizes = dict.fromkeys(tables, 0) | dict(tagged(timed).groupBy("source_table").count().collect())
     rates = {name: min(1.0, sample_rows / max(size, 1)) for name, size in sizes.items()}
 
@@ -129,7 +135,8 @@ def estimated_removed_share(
     own_cell = time - F.pmod(time, F.lit(width))
 
     def sampled_cells(name: str) -> DataFrame:
-        cells = timed[name].select(*rule.keys, time.alias("time"), F.explode(F.array(own_cell, own_cell + width)).alias("cell"))
+        cell = F.explode(F.array(own_cell, own_cell + width)).alias("cell")
+        cells = timed[name].select(*rule.keys, time.alias("time"), cell)
         draw = F.xxhash64("cell", *rule.keys) / 2.0**64 + 0.5
         return cells.where(draw <= rates[name])
 

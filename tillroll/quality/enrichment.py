@@ -1,6 +1,7 @@
 """How well the catalogue covers the events, and whether an enriched table is sound."""
 
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,17 +19,13 @@ class EnrichmentAudit:
 
     column_names: str
     missing_columns: str
+    event_rows: int
     categorized_rows: int
+    match_percent: Decimal
     passed: bool
     examples: tuple[str, ...]
 
 
-def category_coverage(enriched: DataFrame) -> DataFrame:
-    """One row: ``event_rows``, ``categorized_rows`` and ``match_percent`` of an enriched table."""
-    counts = enriched.agg(F.count("*").alias("event_rows"), F.count("category_id").alias("categorized_rows"))
-    return with_match_percent(counts)
-
-
 def with_match_percent(counts: DataFrame) -> DataFrame:
     """The match rate counts events with a category, not events that found a catalogue row."""
     return counts.withColumn("match_percent", percent(F.col("categorized_rows"), F.col("event_rows")))
@@ -90,10 +87,11 @@ def enrichment_verdict(table: DataFrame) -> DataFrame:
     """One row: a table passes if it has all item columns and at least one categorized row."""
     missing = [name for name in ITEM_ATTRIBUTES if name not in table.columns]
     category = F.lit(None) if "category_id" in missing else F.col("category_id")
-    return table.agg(F.count(category).alias("categorized_rows")).select(
+    counts = table.agg(F.count("*").alias("event_rows"), F.count(category).alias("categorized_rows"))
+    return with_match_percent(counts).select(
         F.lit(",".join(table.columns)).alias("column_names"),
         F.lit(",".join(missing)).alias("missing_columns"),
-        "categorized_rows",
+        "*",
         (F.lit(not missing) & (F.col("categorized_rows") > 0)).alias("passed"),
     )
 

@@ -15,13 +15,14 @@ from tillroll.schemas import EVENT_COLUMNS
 def column_profile(tables: Mapping[str, DataFrame], columns: Sequence[str]) -> DataFrame:
     """Per table and column: rows, nulls, exact distinct values, and the rows of the commonest value."""
     rows = tagged(tables)
+    has_value = F.greatest(F.lit(False), *map(F.isnotnull, columns))
     value_counts = (
         rows.groupingSets([["source_table", name] for name in columns], "source_table", *columns)
         .agg(
             F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in columns)).alias("column_name"),
             F.count("*").alias("rows"),
         )
-        .select("source_table", "column_name", "rows", F.greatest(F.lit(False), *map(F.isnotnull, columns)).alias("filled"))
+        .select("source_table", "column_name", "rows", has_value.alias("filled"))
     )
     # A weightless row for each table and column keeps empty tables in the result.
     placeholders = small_table(

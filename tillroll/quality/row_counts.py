@@ -2,13 +2,36 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillroll.frames import small_table, tagged, union_all
 from tillroll.functions.measures import total
 
 
+class RowTally:
+    """Counts rows while they pass on their way to a write, which saves computing them twice.
+
+    Rows that are recomputed after the loss of an executor count twice. So a tally that equals an
+    expected number confirms it, and any other is a reason to count properly.
+    """
+
+    def __init__(self):
+        self._observations = []
+
+    def watch(self, rows: DataFrame) -> DataFrame:
+        self._observations.append(Observation())
+        return rows.observe(self._observations[-1], F.count("*").alias("rows"))
+
+    def rows(self) -> int | None:
+        """The tally once the write has ended; None if Spark left a part out because it was empty."""
+        try:
+            return sum(observation.get["rows"] for observation in self._observations)
+        except (KeyError, Py4JJavaError):
+            return None
+
+
 def count_each(tables: Mapping[str, DataFrame]) -> dict[str, int]:
     """The exact size of each table, from one job."""
     counted = tagged({name: rows.select() for name, rows in tables.items()}).groupBy("source_table").count()

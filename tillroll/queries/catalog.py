@@ -36,7 +36,8 @@ def sample_enriched_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrichment_audit_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the events have the item columns and a categorized row, before and after enrichment."""
     tables = {"customers_old": ShopData(spark, data_dir).events(), "customers": enrich_left_join(spark, data_dir)}
-    return tagged({name: enrichment.enrichment_verdict(table) for name, table in tables.items()}, "table_name")
+    verdicts = {name: enrichment.enrichment_verdict(table) for name, table in tables.items()}
+    return tagged(verdicts, "table_name").drop("event_rows", "match_percent")
 
 
 def category_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:

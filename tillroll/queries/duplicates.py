@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.frames import tagged
 from tillroll.operators.dedup import deduplicate
 from tillroll.operators.items import unique_items
+from tillroll.operators.skew import find_hot_keys
 from tillroll.quality import duplicate_audit, duplicate_causes
 from tillroll.quality.row_counts import reduction
-from tillroll.schemas import EVENT_COLUMNS
+from tillroll.schemas import EVENT_COLUMNS, EVENT_KEY
 from tillroll.scratch import materialize
 from tillroll.sources.dataset import ShopData
 
@@ -45,8 +46,9 @@ def previous_event_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_audit_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The duplicate audit's counts and verdict before and after deduplication."""
     events = ShopData(spark, data_dir).events()
-    stages = {"before": events, "after": deduplicate(events)}
-    found = {stage: duplicate_audit.findings(rows, skewed_like=events) for stage, rows in stages.items()}
+    hot_keys = find_hot_keys(events, EVENT_KEY)
+    stages = {"before": events, "after": deduplicate(events, hot_keys=hot_keys)}
+    found = {stage: duplicate_audit.findings(rows, hot_keys=hot_keys) for stage, rows in stages.items()}
     return tagged({stage: duplicate_audit.verdict(rows) for stage, rows in found.items()}, "stage")
 
 

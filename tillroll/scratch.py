@@ -2,12 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.errors import TillrollError
 from tillroll.filesystem import FileSystem
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     master = spark.sparkContext.master
@@ -26,12 +31,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder in shared storage that lasts until the application ends."""
+    """A new, empty folder in shared storage that lasts until the application or its scope ends."""
     folder = f"{shared_folder(spark)}/tillroll-{uuid.uuid4().hex}"
-    FileSystem(spark).make_temporary_folder(folder)
+    remove = FileSystem(spark).make_temporary_folder(folder)
+    if scope := _scope.get():
+        scope.callback(remove)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders that a block makes when it ends, so that a long job does not pile them up."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, as Parquet in a scratch folder, and return them without lineage."""
     spark = rows.sparkSession

@@ -14,8 +14,9 @@ import hashlib
 import json
 import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,6 +83,10 @@ class Warehouse:
         self.require(*names)
         return {name: self.read(name) for name in names}
 
+    def partitions(self, name: str) -> list[str]:
+        """The values of the table's partition column, as text. No data is read."""
+        return list(self._partition_folders(name))
+
     def notes(self, name: str) -> dict:
         return json.loads(self._properties(name).get(_NOTES, "{}"))
 
@@ -146,10 +151,6 @@ class Warehouse:
         notes = {**self.notes(name), **(notes or {})}
         return self._staging(name, rows, column, notes, {"column": column, "values": list(values)})
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add ``rows``, matched by column name. A job that fails adds nothing."""
-        self._in_column_order(name, rows).write.insertInto(self.qualified(name))
-
     def append_batch(self, name: str, rows: DataFrame, batch: str) -> bool:
         """Add ``rows``, matched by column name, unless this batch was added before; tell which.
 
@@ -209,14 +210,21 @@ class Warehouse:
         self._rename(ready, name)
 
     def _publish_partitions(self, name: str, column: str, values: Sequence[str]) -> None:
-        ready, table = name + READY, self.qualified(name)
-        self.read(ready).write.insertInto(table, overwrite=True)
-        filled = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.qualified(ready)}").collect()}
-        emptied = [f"PARTITION ({quoted(column)} = {literal(v)})" for v in values if f"{column}={v}" not in filled]
-        if emptied:
-            self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(emptied)}")
+        """Move the ready table's folders into the live one. Those moved before a stop are left alone."""
+        ready, files = name + READY, FileSystem(self.spark)
+        source, target, folders = self._location(ready), self._location(name), self._partition_folders(ready)
+        waiting = {value: folder for value, folder in folders.items() if files.exists(f"{source}/{folder}")}
+
+        def alter(action: str, separator: str, partitions: Iterable[str]) -> None:
+            if listed := separator.join(f"PARTITION ({quoted(column)} = {literal(value)})" for value in partitions):
+                self.spark.sql(f"ALTER TABLE {self.qualified(name)} {action} {listed}")
+
+        alter("DROP IF EXISTS", ", ", [*waiting, *(value for value in values if value not in folders)])
+        for folder in waiting.values():
+            files.move(f"{source}/{folder}", f"{target}/{folder}")
+        alter("ADD IF NOT EXISTS", " ", folders)
         notes = literal(self._properties(ready)[_NOTES])
-        self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({literal(_NOTES)} = {notes})")
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET TBLPROPERTIES ({literal(_NOTES)} = {notes})")
         self._drop(ready)
 
     def _create(self, name: str, like: DataFrame, partition_by: str | None, properties: Mapping) -> None:
@@ -242,6 +250,14 @@ class Warehouse:
     def _properties(self, name: str) -> dict[str, str]:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect())
 
+    def _location(self, name: str) -> str:
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(name)}").collect()
+        return {row.col_name: row.data_type for row in described}["Location"]
+
+    def _partition_folders(self, name: str) -> dict[str, str]:
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}").collect()
+        return {unquote(folder.partition("=")[2]): folder for (folder,) in listed}
+
     def _rename(self, name: str, new_name: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} RENAME TO {self.qualified(new_name)}")
 

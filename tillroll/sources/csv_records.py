@@ -1,8 +1,8 @@
 """Joining the lines of CSV records whose quoted fields hold line breaks.
 
-Spark's ``multiLine`` option gives a whole file to one task. Here the file stays split: a line
-starts a record exactly when the lines before it hold an even number of double quotes, and that is a
-running sum.
+Spark's ``multiLine`` option gives a whole file to one task. Here the file stays split. Lines with an
+odd number of double quotes take turns to open and to close a record of several lines, so a running
+count of them tells every line which record it is in.
 """
 
 from dataclasses import dataclass
@@ -10,78 +10,73 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.frames import small_table
 from tillroll.functions.csv_fields import quote_count, split_fields
-from tillroll.operators.ordered import greatest_before, look_back_in_blocks, total_before
+from tillroll.operators.lookup import lookup
+from tillroll.operators.ordered import look_back_in_blocks, total_before
 from tillroll.scratch import materialize
 from tillroll.sources.csv_files import CsvText
 from tillroll.sources.csv_parser import SHAPE
 
+_LINE = ("line_id", "file_path", "line_text")
+
 
 @dataclass(frozen=True)
 class Records:
-    """``text`` has one row per well-shaped record. ``misshapen`` has the first line of each other one."""
+    """``text`` has a row per record to parse. ``misshapen`` has the first line of each that was not joined."""
 
     text: CsvText
     misshapen: DataFrame
 
 
 def assemble_records(text: CsvText) -> Records:
-    """Put the records of ``text`` together; empty lines between records are skipped.
+    """Put together the records of one file. A record of a single line passes as it is.
 
     One stray quote can make a record of the rest of a file. So a record's shape is judged from its
     separate lines, and only a record that really is one row has its lines brought together.
     """
-    lines = materialize(_with_record_id(text.lines))
-    record = ["file_path", "record_id"]
+    (header,) = text.headers.values()
+    lines = materialize(_with_record_no(text.lines))
+    parts = lines.where(F.isnotnull("record_no"))
+    parts = lookup(parts, materialize(_misshapen_records(parts, len(header))), ["record_no"])
+
+    in_order = F.sort_array(F.collect_list(F.struct("line_id", "line_text")))
+    joined = (
+        parts.where(F.isnull("reason"))
+        .groupBy("file_path", "record_no")
+        .agg(F.min("line_id").alias("line_id"), F.array_join(in_order["line_text"], "\n").alias("line_text"))
+    )
+    records = lines.where(F.isnull("record_no")).select(*_LINE).unionByName(joined.select(*_LINE))
+    first_lines = parts.where(F.isnotnull("reason") & ~F.col("starts_inside"))
+    return Records(CsvText(text.headers, records), first_lines.select(*_LINE, "reason"))
+
 
+def _with_record_no(lines: DataFrame) -> DataFrame:
+    """Mark whether each line's ends lie in quotes and, if either does, with its record's number."""
+    is_odd = quote_count(F.col("line_text")) % 2
+    lines = look_back_in_blocks(lines, [], ["line_id"], odd_before=total_before(is_odd))
+    before = F.coalesce("odd_before", F.lit(0))
+    starts_inside, ends_inside = before % 2 == 1, (before + is_odd) % 2 == 1
+    return lines.select(
+        *_LINE,
+        starts_inside.alias("starts_inside"),
+        ends_inside.alias("ends_inside"),
+        F.when(starts_inside | ends_inside, F.shiftright(before, 1)).alias("record_no"),
+    )
+
+
+def _misshapen_records(parts: DataFrame, width: int) -> DataFrame:
+    """The records that never end, have broken quoting or are not ``width`` fields wide."""
     # With the quotes that are open at its ends closed, a line must be well-formed by itself.
     closed = F.concat(
         F.when(F.col("starts_inside"), '"').otherwise(""),
         F.col("line_text"),
         F.when(F.col("ends_inside"), '"').otherwise(""),
     )
-    widths = small_table(
-        lines.sparkSession,
-        ((path, len(header)) for path, header in text.headers.items()),
-        "file_path string, width int",
-    )
-    verdicts = (
-        lines.withColumn("commas", F.array_size(split_fields(closed)) - 1)
-        .groupBy(*record)
-        .agg(
-            (F.every(F.isnotnull("commas")) & F.some(~F.col("ends_inside"))).alias("well_quoted"),
-            (F.sum("commas") + 1).alias("fields"),
-        )
-        .join(widths, "file_path")
+    is_sound = F.every(F.isnotnull("commas")) & F.some(~F.col("ends_inside")) & (F.sum("commas") + 1 == width)
+    return (
+        parts.withColumn("commas", F.array_size(split_fields(closed)) - 1)
+        .groupBy("record_no")
+        .agg(is_sound.alias("is_sound"))
+        .where(~F.col("is_sound"))
+        .select("record_no", F.lit(SHAPE).alias("reason"))
     )
-    misshapen = materialize(
-        verdicts.where(~F.col("well_quoted") | (F.col("fields") != F.col("width"))).select(*record)
-    )
-
-    in_order = F.sort_array(F.collect_list(F.struct("line_id", "line_text")))
-    records = (
-        lines.join(misshapen, record, "left_anti")
-        .groupBy("file_path", F.col("record_id").alias("first_line"))
-        .agg(F.array_join(in_order["line_text"], "\n").alias("line_text"))
-        .withColumnRenamed("first_line", "line_id")
-    )
-    first_lines = lines.where(~F.col("starts_inside")).join(misshapen, record, "left_semi")
-    return Records(
-        CsvText(text.headers, records),
-        first_lines.select("line_id", "file_path", "line_text", F.lit(SHAPE).alias("reason")),
-    )
-
-
-def _with_record_id(lines: DataFrame) -> DataFrame:
-    """Mark each line with the id of its record's first line, and whether its ends are in quotes."""
-    file, order = ["file_path"], ["line_id"]
-    quotes = quote_count(F.col("line_text"))
-    lines = look_back_in_blocks(lines, file, order, quotes_before=total_before(quotes))
-    before = F.coalesce("quotes_before", F.lit(0))
-    lines = lines.withColumns({"starts_inside": before % 2 == 1, "ends_inside": (before + quotes) % 2 == 1})
-    lines = lines.where(F.col("starts_inside") | (F.col("line_text") != "")).drop("quotes_before")
-
-    own_id = F.when(~F.col("starts_inside"), F.col("line_id"))
-    lines = look_back_in_blocks(lines, file, order, record_id=greatest_before(own_id))
-    return lines.withColumn("record_id", F.coalesce(own_id, "record_id"))

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillroll.functions.times import gap_micros, micros
+from tillroll.scratch import scratch_scope
 
 MAX_DELAY = timedelta(hours=24)
 FILES_PER_BATCH = 1_000
@@ -59,6 +60,7 @@ def for_each_batch(
 
     def named(batch: DataFrame, number: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        sink(batch, f"{stream_id}-{number}")
+        with scratch_scope():
+            sink(batch, f"{stream_id}-{number}")
 
     return options.writer(rows).outputMode(mode).foreachBatch(named).start()

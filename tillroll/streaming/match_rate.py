@@ -14,6 +14,8 @@ from tillroll.scratch import materialize
 from tillroll.sinks.warehouse import Warehouse
 from tillroll.streaming.feed import MAX_DELAY, StreamOptions, for_each_batch, in_time
 
+PARTS = "parts"
+
 _COUNTS = ("event_rows", "categorized_rows")
 
 
@@ -29,7 +31,7 @@ def start_hourly_match_rate(
 
     The watermark follows the earlier of a row's two times, so a row that is dated ahead cannot move
     it, and no row that is in time falls behind it. State is thus about a day of hours. An hour with
-    rows dated ahead is counted in several parts, which ``<table>_parts`` keeps and ``table`` sums up.
+    rows dated ahead is counted in several parts, which its row lists in ``parts`` and sums up.
     """
     listings = materialize(product_listings(catalog).where("categorized").select("product_id", "categorized"))
     # A watermark starts at 1970, so no row's clock may show less.
@@ -42,18 +44,18 @@ def start_hourly_match_rate(
         .agg(F.count("*").alias("event_rows"), F.count("categorized").alias("categorized_rows"))
         .select("hour_start", F.col("window.start").alias("clock_hour"), *_COUNTS)
     )
-    parts_table = f"{table}_parts"
-    warehouse.ensure(parts_table, parts)
     warehouse.ensure(table, _by_hour(parts))
 
     def sink(batch: DataFrame, _name: str) -> None:
         # Counts only grow, so the greater of a stored and a new one is right, also on a replay.
-        known = warehouse.read(parts_table).unionByName(batch)
+        known = warehouse.read(table).select("hour_start", F.inline(PARTS)).unionByName(batch)
         newest = known.groupBy("hour_start", "clock_hour").agg(*(F.max(name).alias(name) for name in _COUNTS))
-        warehouse.replace(table, _by_hour(warehouse.replace(parts_table, newest)))
+        warehouse.replace(table, _by_hour(newest))
 
     return for_each_batch(parts, options, sink, mode="update")
 
 
 def _by_hour(parts: DataFrame) -> DataFrame:
-    return with_match_percent(parts.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in _COUNTS)))
+    """An hour has at most one part for each hour of the clock, however many events there are."""
+    listed = F.collect_list(F.struct("clock_hour", *_COUNTS)).alias(PARTS)
+    return with_match_percent(parts.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in _COUNTS), listed))

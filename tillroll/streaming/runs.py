@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.frames import small_table
 from tillroll.functions.times import shifted, utc_day
 from tillroll.operators.dedup import ONE_SECOND, RepeatRule
 from tillroll.operators.runs import as_spans, merge_runs
@@ -48,8 +49,10 @@ class _RunTable:
         reach = spans.agg(F.unix_date(utc_day(shifted(F.min("first_time"), -self.max_gap)))).first()[0]
         if reach is None:
             return
-        reachable = self.warehouse.read(self.name).where(F.unix_date(LAST_DAY) >= reach)
-        days = [row[0] for row in reachable.select(F.col(LAST_DAY).cast("string")).distinct().collect()]
+        is_reachable = F.unix_date(F.col(LAST_DAY).cast("date")) >= reach
+        stored_days = small_table(spans.sparkSession, zip(self.warehouse.partitions(self.name)), f"{LAST_DAY} string")
+        days = [day for (day,) in stored_days.where(is_reachable).collect()]
+        reachable = self.warehouse.read(self.name).where(is_reachable)
         pieces = reachable.unionByName(self._as_stored(spans)).withColumnRenamed(self.start, "first_time")
         runs = merge_runs(pieces, self.keys, self.max_gap, self.counts)
         self.warehouse.replace_partitions(self.name, self._as_stored(runs), LAST_DAY, days, notes={"batch": batch})

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.items import unique_items
-from tillroll.operators.lookup import lookup
+from tillroll.operators.lookup import fits_broadcast, lookup
 from tillroll.plans.incremental import CleanEventTable
 from tillroll.plans.item_table import ItemTable
 from tillroll.scratch import materialize
@@ -20,9 +20,10 @@ def start_enrichment(
     The catalogue is reduced to one row per product when the stream starts, not for every batch.
     """
     items = materialize(unique_items(catalog))
+    fits = fits_broadcast(items)
 
     def enriched(rows: DataFrame) -> DataFrame:
-        return lookup(rows, items, ["product_id"])
+        return lookup(rows, items, ["product_id"], fits=fits)
 
     warehouse.ensure_batched(table, enriched(feed))
     return for_each_batch(feed, options, lambda batch, name: warehouse.append_batch(table, enriched(batch), name))
