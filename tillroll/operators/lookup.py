@@ -13,6 +13,7 @@ from tillroll.frames import quoted
 from tillroll.operators.skew import HotKeys, find_hot_keys
 
 WORD_BYTES = 8
+SALTS_PER_TASK = 16  # Salts fall into tasks at random, so it takes several per task to fill them evenly.
 
 
 def _bytes(value: Column, kind: DataType) -> Column:
@@ -84,7 +85,7 @@ def salted(
     dimension = dimension.withColumns({key: F.col(key).try_cast(facts.schema[key].dataType) for key in keys})
     if not hot_keys:
         return facts, dimension, keys
-    salts, is_hot = settings.task_count(facts.sparkSession), hot_keys.contains_row
+    salts, is_hot = SALTS_PER_TASK * settings.task_count(facts.sparkSession), hot_keys.contains_row
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     return (
         facts.withColumn("_salt", F.when(is_hot, F.pmod(scatter, F.lit(salts)).cast("int")).otherwise(0)),

@@ -148,6 +148,7 @@ class Warehouse:
         """As :meth:`replacing`, for some partitions of a table that was stored with ``partition_by``."""
         self.recover(name)
         self._require_partitions(name)
+        rows = rows.to(self.spark.table(self.qualified(name)).schema)
         notes = {**self.notes(name), **(notes or {})}
         return self._staging(name, rows, column, notes, {"column": column, "values": list(values)})
 
