@@ -35,6 +35,13 @@ def test_the_three_stages_report_their_counts(shop):
     assert shop.read("items").count() == 2
 
 
+def test_an_enrichment_can_be_rolled_back_and_is_then_due_again(shop):
+    customers.build_in_stages(shop, MONTHS)
+    shop.roll_back("customers")
+    assert [len(shop.read(name).columns) for name in ("customers", "customers_old")] == [6, 9]
+    assert [type(report) for report in customers.build_in_stages(shop, MONTHS)] == [customers.EnrichReport]
+
+
 def test_the_one_pass_build_reports_every_stage(shop, at_any_size):
     report = customers.build_customers(shop, MONTHS)
     assert (report.merged_rows, report.deduplicated_rows, report.enriched_rows) == (6, 3, 3)

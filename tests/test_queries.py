@@ -10,6 +10,7 @@ QUERIES, STATEMENTS = all_queries(), statements()
 
 # The queries with logic of their own that runs in another way on hot keys.
 WITH_HOT_PATH = [
+    "abandoned_carts",
     "cohort_retention",
     "cross_month_duplicates",
     "customer_events",

@@ -65,3 +65,35 @@ def purchase_funnel(events: DataFrame, catalog: DataFrame) -> DataFrame:
         .agg(*(F.sum(step).alias(step) for step in steps))
         .withColumn("conversion", F.col("purchased") / F.col("viewed"))
     )
+
+
+def cart_outcomes(events: DataFrame) -> DataFrame:
+    """Per product: the sessions that carted it, by what became of it, and the ``abandoned_value``.
+
+    It was ``purchased`` if a purchase comes at or after its first carting, else ``removed`` if a removal
+    comes at or after its last one, else ``abandoned``, at the lowest price at which it was carted.
+    """
+    pair = ["user_session", "product_id"]
+
+    def of(event_type: str, column: str = "event_time") -> Column:
+        return F.when(_is(event_type), F.col(column))
+
+    def decide(rows: DataFrame, _look_back: LookBack) -> DataFrame:
+        outcome = (
+            F.when(F.max(of(PURCHASE)) >= F.min(of(CART)), "purchased")
+            .when(F.max(of(REMOVAL)) >= F.max(of(CART)), "removed")
+            .when(F.some(_is(CART)), "abandoned")
+        )
+        return rows.groupBy(*pair).agg(outcome.alias("outcome"), F.min(of(CART, "price")).alias("price"))
+
+    relevant = events.dropna(subset=pair).where(F.col("event_type").isin(CART, REMOVAL, PURCHASE))
+    return (
+        summarize_clean_events(relevant, pair, decide)
+        .where(F.isnotnull("outcome"))
+        .groupBy("product_id")
+        .agg(
+            F.count("*").alias("carted"),
+            *(F.count_if(F.col("outcome") == name).alias(name) for name in ("purchased", "removed", "abandoned")),
+            money_total(F.when(F.col("outcome") == "abandoned", F.col("price"))).alias("abandoned_value"),
+        )
+    )

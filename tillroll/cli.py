@@ -124,6 +124,12 @@ def _enrich(warehouse: Warehouse, args: Namespace):
     return customers.enrich_table(warehouse, args.table, args.items)
 
 
+@_command("roll-back", _CUSTOMERS)
+def _roll_back(warehouse: Warehouse, args: Namespace):
+    """Swap a table with the backup that its last enrichment kept."""
+    warehouse.roll_back(args.table)
+
+
 @_command("build", _SOURCES, _CUSTOMERS, _ITEMS, _TOLERANCE)
 def _build(warehouse: Warehouse, args: Namespace):
     """Merge, deduplicate and enrich in one pass."""

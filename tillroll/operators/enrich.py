@@ -29,7 +29,7 @@ def deduplicate_and_enrich(
     """``enrich(deduplicate(events), catalog)`` with one shuffle of the events, whatever the catalogue's size.
 
     A small catalogue is broadcast. For a large one the deduplication shuffles and sorts by product,
-    with the event keys of best-sellers salted over all tasks, and the join reuses both.
+    with the event keys of best-sellers salted over many tasks, and the join reuses both.
 
     The kept rows pass through ``watch``, in one part or two, on their way to the join.
     """

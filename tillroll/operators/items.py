@@ -20,6 +20,20 @@ def unique_items(catalog: DataFrame) -> DataFrame:
     return one_per_key(catalog.select(*ITEM_COLUMNS), ["product_id"], _preference())
 
 
+def completed_items(catalog: DataFrame) -> DataFrame:
+    """As :func:`unique_items`, but a null is filled in if the product's other rows agree on one value.
+
+    ``filled_values`` says how many were. Null products are left out.
+    """
+    agreed = catalog.groupBy("product_id").agg(
+        *(F.when(F.min(name) == F.max(name), F.min(name)).alias(f"agreed_{name}") for name in ITEM_ATTRIBUTES)
+    )
+    filled = sum((F.isnull(name) & F.isnotnull(f"agreed_{name}")).cast("int") for name in ITEM_ATTRIBUTES)
+    completed = (F.coalesce(name, f"agreed_{name}").alias(name) for name in ITEM_ATTRIBUTES)
+    items = unique_items(catalog).join(agreed, "product_id")
+    return items.select("product_id", *completed, filled.alias("filled_values"))
+
+
 def catalog_as_edits(catalog: DataFrame) -> DataFrame:
     """The catalogue in the form of edits. Its null ``updated_at`` is older than any real edit."""
     return catalog.select(*ITEM_COLUMNS, F.lit(None).cast("timestamp").alias("updated_at"))

@@ -48,7 +48,7 @@ def lookup(
     """Left join: the columns of ``facts``, then the other columns of ``dimension``.
 
     The dimension is broadcast if its measured size allows. Otherwise both sides are shuffled, and
-    the facts of hot keys are salted over all tasks. Null keys match nothing.
+    the facts of hot keys are salted over many tasks. Null keys match nothing.
 
     ``where`` is a further join condition. ``skewed_like`` is sampled for hot keys in place of
     ``facts``, which saves computing derived facts twice. ``fits`` saves measuring the dimension: it
@@ -76,19 +76,19 @@ def lookup(
 def salted(
     facts: DataFrame, dimension: DataFrame, hot_keys: HotKeys, scatter: Column
 ) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Both sides of a join and its keys, changed so that the facts of a hot key go to all tasks.
+    """Both sides of a join and its keys, changed so that the facts of a hot key go to many tasks.
 
-    A hot fact gets the salt that the number ``scatter`` picks, and its dimension rows get every salt.
+    A key has salts in proportion to its size. A fact gets the one that the number ``scatter`` picks,
+    and a dimension row gets them all, so the copies grow with the tasks and not with the data.
     The dimension's keys take the types of the facts' keys, so that equal values hash alike.
     """
     keys = list(hot_keys.keys)
     dimension = dimension.withColumns({key: F.col(key).try_cast(facts.schema[key].dataType) for key in keys})
     if not hot_keys:
         return facts, dimension, keys
-    salts, is_hot = SALTS_PER_TASK * settings.task_count(facts.sparkSession), hot_keys.contains_row
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    salts = hot_keys.pieces(1 / (SALTS_PER_TASK * settings.task_count(facts.sparkSession)))
     return (
-        facts.withColumn("_salt", F.when(is_hot, F.pmod(scatter, F.lit(salts)).cast("int")).otherwise(0)),
-        dimension.withColumn("_salt", F.explode(every_salt)),
+        facts.withColumn("_salt", F.when(hot_keys.contains_row, F.pmod(scatter, salts).cast("int")).otherwise(0)),
+        dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
         [*keys, "_salt"],
     )

@@ -4,13 +4,16 @@ Hot keys are found from a sample. The sample only chooses which of two exact met
 so a wrong guess can cost time but never changes a result.
 """
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll import settings
+from tillroll.frames import quoted
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -22,18 +25,32 @@ FAN_OUT = 4_096
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The largest keys of a table, as at most ``MAX_LISTED_KEYS`` 64-bit hashes."""
+    """The largest values of ``keys``: at most ``MAX_LISTED_KEYS`` hashes, each with its share of the rows."""
 
     keys: tuple[str, ...]
-    hashes: tuple[int, ...]
-    complete: bool
+    shares: Mapping[int, float]
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.shares)
+
+    @property
+    def complete(self) -> bool:
+        return len(self.shares) < MAX_LISTED_KEYS
 
     @property
     def contains_row(self) -> Column:
-        return F.xxhash64(*self.keys).isin(*self.hashes)
+        return self._is_among(self.shares)
+
+    def pieces(self, piece_share: float) -> Column:
+        """Into how many pieces to cut a row's key, so that none has more than ``piece_share`` of the rows."""
+        by_count = defaultdict(list)
+        for key, share in self.shares.items():
+            by_count[2 ** max(0, ceil(log2(share / piece_share)))].append(key)
+        if_hot = F.coalesce(*(F.when(self._is_among(keys), count) for count, keys in by_count.items()))
+        return F.when(self.contains_row, if_hot).otherwise(1)
+
+    def _is_among(self, hashes: Iterable[int]) -> Column:
+        return F.expr(f"xxhash64({', '.join(map(quoted, self.keys))}) IN ({', '.join(f'{h}L' for h in hashes)})")
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -54,11 +71,10 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         .collect()
     )
     if not largest:
-        return HotKeys(tuple(keys), (), complete=True)
+        return HotKeys(tuple(keys), {})
     everything, *candidates = largest
-    half_a_task = everything.rows / settings.task_count(spark) / 2
-    hashes = tuple(key.hash for key in candidates if key.rows >= min(always_hot, half_a_task))
-    return HotKeys(tuple(keys), hashes, complete=len(hashes) < MAX_LISTED_KEYS)
+    hot_rows = min(always_hot, everything.rows / settings.task_count(spark) / 2)
+    return HotKeys(tuple(keys), {key.hash: key.rows / everything.rows for key in candidates if key.rows >= hot_rows})
 
 
 def split_by_key_size(rows: DataFrame, hot_keys: HotKeys, *, ordinary: Transform, hot: Transform) -> DataFrame:

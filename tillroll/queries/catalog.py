@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.frames import tagged
 from tillroll.operators.enrich import enrich, enrich_as_of
-from tillroll.operators.items import item_versions, unique_items
+from tillroll.operators.items import completed_items, item_versions, unique_items
 from tillroll.plans.item_table import ItemTable
 from tillroll.quality import enrichment
 from tillroll.quality.row_counts import reconcile_joins
@@ -17,6 +17,11 @@ def one_item_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return unique_items(ShopData(spark, data_dir).catalog())
 
 
+def complete_sparse_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per product, with its gaps filled from its other catalogue rows where those agree."""
+    return completed_items(ShopData(spark, data_dir).catalog())
+
+
 def catalog_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products whose catalogue rows differ, so that the choice of one row matters."""
     return enrichment.conflicting_products(ShopData(spark, data_dir).catalog())

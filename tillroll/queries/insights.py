@@ -46,6 +46,11 @@ def purchase_funnel_by_category(spark: SparkSession, data_dir: str) -> DataFrame
     return sessions.purchase_funnel(data.events(), data.catalog())
 
 
+def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product, how often it was carted and then bought, removed or left behind, and the value left."""
+    return sessions.cart_outcomes(ShopData(spark, data_dir).events())
+
+
 def customer_spend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's recency, frequency and spend, and their rank by spend."""
     return shoppers.buyers_by_spend(ShopData(spark, data_dir).events())

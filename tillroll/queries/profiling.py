@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.analytics import sketches
+from tillroll.frames import tagged
+from tillroll.quality import anomalies
 from tillroll.quality.profile import arrival_delays, column_profile
 from tillroll.schemas import EVENT_COLUMNS
 from tillroll.sources.dataset import ShopData
@@ -21,6 +23,23 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrival_delays(data.arrivals(), data.events())
 
 
+def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's rows beside those of the days around it, to find days that are missing or loaded twice."""
+    return anomalies.daily_volumes(ShopData(spark, data_dir).events())
+
+
+def implausible_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged prices that are not positive or far from their product's usual one, and their purchases."""
+    return anomalies.price_outliers(ShopData(spark, data_dir).events())
+
+
+def label_misspellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event types and brands that differ from a commoner one only in case or surrounding blanks."""
+    data = ShopData(spark, data_dir)
+    tables = {"event_type": data.events(), "brand": data.catalog()}
+    return tagged({column: anomalies.misspellings(rows, column) for column, rows in tables.items()}, "column_name")
+
+
 def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct users and sessions per day, per month and overall."""
     return sketches.distinct_visitors(ShopData(spark, data_dir).events())

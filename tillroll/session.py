@@ -9,6 +9,8 @@ _AT_START = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job or a stream's batch has more generated classes than the 100 that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 _UNLESS_SET = {
     "spark.sql.session.timeZone": "UTC",

@@ -42,6 +42,11 @@ def table_name_for(label: str) -> str:
     return f"{plain or 'table'}_{hashlib.sha256(label.encode()).hexdigest()[:8]}"
 
 
+def _properties_clause(properties: Mapping[str, Mapping]) -> str:
+    pairs = (f"{literal(key)} = {literal(json.dumps(value))}" for key, value in properties.items())
+    return f"TBLPROPERTIES ({', '.join(pairs)})"
+
+
 class Warehouse:
     """The tables of one database, which is created if it does not exist.
 
@@ -170,6 +175,14 @@ class Warehouse:
     def read_batch(self, name: str, batch: str) -> DataFrame:
         return self.read(name).where(F.col(BATCH) == batch).drop(BATCH)
 
+    def roll_back(self, name: str) -> None:
+        """Let the table and its backup change places. Doing so again undoes it."""
+        self.recover(name)
+        self.require(name + BACKUP)
+        self._set_property(name + BACKUP, _PUBLICATION, {"keep_backup": True})
+        self._rename(name + BACKUP, name + READY)
+        self._publish(name)
+
     def recover(self, name: str) -> None:
         """Clear up after a writer of this table that was stopped."""
         self._drop(name + STAGED)
@@ -224,8 +237,7 @@ class Warehouse:
         for folder in waiting.values():
             files.move(f"{source}/{folder}", f"{target}/{folder}")
         alter("ADD IF NOT EXISTS", " ", folders)
-        notes = literal(self._properties(ready)[_NOTES])
-        self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET TBLPROPERTIES ({literal(_NOTES)} = {notes})")
+        self._set_property(name, _NOTES, self.notes(ready))
         self._drop(ready)
 
     def _create(self, name: str, like: DataFrame, partition_by: str | None, properties: Mapping) -> None:
@@ -233,8 +245,7 @@ class Warehouse:
         if partition_by:
             clauses.append(f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({quoted(partition_by)})")
         if properties:
-            pairs = (f"{literal(key)} = {literal(json.dumps(value))}" for key, value in properties.items())
-            clauses.append(f"TBLPROPERTIES ({', '.join(pairs)})")
+            clauses.append(_properties_clause(properties))
         self.spark.sql(" ".join(clauses))
 
     def _in_column_order(self, name: str, rows: DataFrame) -> DataFrame:
@@ -251,6 +262,9 @@ class Warehouse:
     def _properties(self, name: str) -> dict[str, str]:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect())
 
+    def _set_property(self, name: str, key: str, value: Mapping) -> None:
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET {_properties_clause({key: value})}")
+
     def _location(self, name: str) -> str:
         described = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(name)}").collect()
         return {row.col_name: row.data_type for row in described}["Location"]
