@@ -264,7 +264,7 @@ def _stream_items(warehouse: Warehouse, args: Namespace):
 
 @_command(
     "query",
-    _argument("name", "one of: %(choices)s", choices=sorted(all_queries()), metavar="name"),
+    _argument("name", "one of the queries below", choices=sorted(all_queries()), metavar="name"),
     _argument("data_dir", "a folder with the shop's Parquet tables"),
     _argument("--save-as", "store the result as this table instead of showing its first rows"),
 )
@@ -294,6 +294,10 @@ def _parser() -> argparse.ArgumentParser:
         for argument, options in arguments:
             command.add_argument(argument, **options)
         command.set_defaults(run=run)
+
+    listed = (f"  {name}\n      {inspect.getdoc(query)}" for name, query in all_queries().items())
+    commands.choices["query"].epilog = "\n".join(["queries:", *listed])
+    commands.choices["query"].formatter_class = argparse.RawDescriptionHelpFormatter
     return parser
 
 
