@@ -19,7 +19,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[8]",
             "spark.driver.memory": "4g",
-            "spark.checkpoint.dir": str(home / "checkpoints"),
+            "spark.checkpoint.dir": str(home / "shared 100% folder"),
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.sql.shuffle.partitions": "8",
             # Half an hour off UTC, so that a result which depends on the session's zone shows.

@@ -25,7 +25,8 @@ _PRICES = [*map(Decimal, ["9.99", "9.99", "9.99", "0.00", "-3.50", "99999999.99"
 _USERS = [1, 1, 1, 2, 3, 4, 5, 6, 0, -1, 2**63 - 1, -(2**63), None]
 _GAPS = [0, 0, 0, 0.000001, 0.5, 1, 1, 1.000001, 1.9, 2, 5, 60, 60.000001, 1800, 1800.000001]
 _DELAYS = [0, 2, 2, 30, 3600, 3600.000001, 86_400, 86_400.000001, 400_000, -0.000001, -3_000_000]
-_MIDNIGHTS = [(1970, 1, 1), (2022, 10, 3), (2022, 11, 1), (2022, 12, 1), (2023, 1, 1), (2023, 1, 30), (2023, 2, 1)]
+_FAR_MIDNIGHTS = [(1000, 1, 1), (1970, 1, 1), (9999, 1, 1)]
+_MIDNIGHTS = [*_FAR_MIDNIGHTS, (2022, 10, 3), (2022, 11, 1), (2022, 12, 1), (2023, 1, 1), (2023, 1, 30), (2023, 2, 1)]
 _CATEGORIES = [2**53 + 1, 2**53 + 2, -1, None]
 _CODES = ["a", "a.b", "a.b.c", "A.b", "", ".", "a..b.", ".".join("x" * 120), None]
 _BRANDS = ["acme", "Acme", "acme ", "", "￮", "\U0001f600", "b" * 3000, None]

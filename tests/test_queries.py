@@ -1,6 +1,10 @@
 """Every query that has a fixed result, against its SQL in DuckDB."""
 
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark import inheritable_thread_target
 
 from tests.comparison import SqlData, assert_same_table
 from tillroll.queries.registry import all_queries
@@ -35,19 +39,27 @@ WITH_HOT_PATH = [
 ]
 
 
-def check(spark, name: str, data_dir: str) -> None:
-    assert_same_table(QUERIES[name](spark, data_dir), SqlData(data_dir).table(STATEMENTS[name]))
+def check_all(spark, names: Iterable[str], data_dir: str) -> None:
+    """Small queries spend their time on planning, so several are checked at once."""
+
+    def check(name: str) -> None:
+        assert_same_table(QUERIES[name](spark, data_dir), SqlData(data_dir).table(STATEMENTS[name]))
+
+    with ThreadPoolExecutor(6) as pool:
+        checks = {name: pool.submit(inheritable_thread_target(spark)(check), name) for name in names}
+    if failures := {name: error for name, done in checks.items() if (error := done.exception())}:
+        raise ExceptionGroup(", ".join(failures), list(failures.values()))
 
 
 @pytest.mark.parametrize("data", ["shop_data", "odd_data", "empty_data"])
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_equals_its_sql(spark, request, name, data):
-    check(spark, name, request.getfixturevalue(data))
+@pytest.mark.parametrize("module", sorted({query.__module__ for query in QUERIES.values()}))
+def test_queries_equal_their_sql(spark, request, module, data):
+    names = [name for name in STATEMENTS if QUERIES[name].__module__ == module]
+    check_all(spark, names, request.getfixturevalue(data))
 
 
-@pytest.mark.parametrize("name", WITH_HOT_PATH)
-def test_hot_keys_and_large_dimensions_change_no_result(spark, odd_data, as_if_huge, name):
-    check(spark, name, odd_data)
+def test_hot_keys_and_large_dimensions_change_no_result(spark, odd_data, as_if_huge):
+    check_all(spark, WITH_HOT_PATH, odd_data)
 
 
 def test_every_query_says_what_it_returns():

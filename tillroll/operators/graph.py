@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.lookup import fits_broadcast, lookup
+from tillroll.operators.skew import find_hot_keys
 from tillroll.scratch import materialize
 
 STEPS_PER_PASS = 6
@@ -66,6 +67,7 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
         raise ValueError("damping and tolerance lie between 0 and 1")
     flows, nodes = _flows(materialize(links))
     fits = fits_broadcast(nodes)  # Every table of ranks has one narrow row per node, as this one has.
+    hubs = None if fits else find_hot_keys(flows, ["source"])
     ranks = nodes.select("node", F.lit(1.0).alias("rank"), "dangling", F.lit(1.0).alias("change"))
 
     while True:
@@ -76,7 +78,8 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
             return ranks.select("node", (F.col("rank") / (mass or 1.0)).alias("score"))
         base = ((1 - damping) * mass + damping * stranded) / node_count
         for _ in range(STEPS_PER_PASS):
-            ranks = _rank_step(flows, ranks, base, damping, fits)
+            senders = ranks.select(F.col("node").alias("source"), "rank")
+            ranks = _next_ranks(lookup(flows, senders, ["source"], skewed_like=hubs, fits=fits), base, damping)
         ranks = materialize(ranks)
 
 
@@ -97,11 +100,12 @@ def _flows(links: DataFrame) -> tuple[DataFrame, DataFrame]:
     loops = nodes.select(
         F.col("node").alias("source"), F.col("node").alias("target"), F.lit(0.0).alias("share"), "dangling"
     )
-    return materialize(shares.unionByName(loops, allowMissingColumns=True)), nodes
+    # Stored by target, a node's inflow is summed within few tasks, and each step shuffles little.
+    return materialize(shares.unionByName(loops, allowMissingColumns=True).hint("rebalance", "target")), nodes
 
 
-def _rank_step(flows: DataFrame, ranks: DataFrame, base: float, damping: float, fits: bool) -> DataFrame:
-    sent = lookup(flows, ranks.select(F.col("node").alias("source"), "rank"), ["source"], fits=fits)
+def _next_ranks(sent: DataFrame, base: float, damping: float) -> DataFrame:
+    """One step, from the flows with the ``rank`` of their source."""
     new_rank = base + damping * F.sum(F.col("share") * F.col("rank"))
     last_rank = F.max(F.when(F.isnotnull("dangling"), F.col("rank")))
     allowance = base * (1 + damping * F.sum("share"))

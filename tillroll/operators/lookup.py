@@ -42,7 +42,7 @@ def lookup(
     keys: Sequence[str],
     *,
     where: Column | None = None,
-    skewed_like: DataFrame | None = None,
+    skewed_like: DataFrame | HotKeys | None = None,
     fits: bool | None = None,
 ) -> DataFrame:
     """Left join: the columns of ``facts``, then the other columns of ``dimension``.
@@ -50,9 +50,9 @@ def lookup(
     The dimension is broadcast if its measured size allows. Otherwise both sides are shuffled, and
     the facts of hot keys are salted over many tasks. Null keys match nothing.
 
-    ``where`` is a further join condition. ``skewed_like`` is sampled for hot keys in place of
-    ``facts``, which saves computing derived facts twice. ``fits`` saves measuring the dimension: it
-    is what :func:`fits_broadcast` said of a table that is at least as large.
+    ``where`` is a further join condition. ``skewed_like`` saves computing derived facts twice: it is
+    a table to sample for hot keys in their place, or the hot keys themselves. ``fits`` saves measuring
+    the dimension: it is what :func:`fits_broadcast` said of a table that is at least as large.
     """
     attributes = [name for name in dimension.columns if name not in keys]
     result = [quoted(name) for name in (*facts.columns, *attributes)]
@@ -64,7 +64,8 @@ def lookup(
     elif not facts.isStreaming:
         # The partition number parts exact copies. Unlike a random number, it is the same on a retry.
         scatter = F.hash(F.struct("*"), F.spark_partition_id())
-        facts, dimension, keys = salted(facts, dimension, find_hot_keys(skewed_like or facts, keys), scatter)
+        hot_keys = skewed_like if isinstance(skewed_like, HotKeys) else find_hot_keys(skewed_like or facts, keys)
+        facts, dimension, keys = salted(facts, dimension, hot_keys, scatter)
 
     conditions = [F.col(key) == F.col(f"_dimension_{key}") for key in keys]
     if where is not None:

@@ -16,7 +16,6 @@ from tillroll.frames import tagged, union_all
 from tillroll.functions.times import utc_month
 from tillroll.operators.dedup import ONE_SECOND, RepeatRule, deduplicate
 from tillroll.operators.enrich import deduplicate_and_enrich, enrich
-from tillroll.operators.items import unique_items
 from tillroll.plans.ingest import LoadReport, load_each, load_file
 from tillroll.quality.duplicate_audit import DuplicateAudit, audit_duplicates
 from tillroll.quality.enrichment import EnrichmentAudit, audit_enrichment
@@ -112,6 +111,7 @@ def store_by_month(warehouse: Warehouse, sources: Sequence[str], table: str) ->
     """Replace ``table`` by all rows of ``sources`` with their ``source_table``, a folder per month.
 
     A filter on ``event_month`` then reads only that month. Rows without a time get their own folder.
+    A source holds few months, so its tasks write to them directly, without a shuffle.
     """
     events = tagged(warehouse.read_all(sources)).withColumn("event_month", utc_month("event_time"))
     return warehouse.replace(table, events, partition_by="event_month")
@@ -132,12 +132,12 @@ def enrich_table(warehouse: Warehouse, table: str = CUSTOMERS, items: str = ITEM
     """Give ``table`` the item columns from ``items``, and keep its last version as ``<table>_old``."""
     warehouse.recover(table)
     events, catalog = warehouse.read_all([table, items]).values()
-    counts = count_each({"events": events, "items": catalog, "unique_items": unique_items(catalog)})
+    counts = count_each({"events": events, "items": catalog, "products": catalog.select("product_id").distinct()})
     notes = _notes_after(warehouse, table, ENRICHED)
     with warehouse.replacing(table, enrich(events, catalog), keep_backup=True, notes=notes) as staged:
         audit = audit_enrichment(staged)
         _require_rows(table, counts["events"], audit.event_rows)
-    return _logged(table, EnrichReport(counts["items"], counts["unique_items"], audit))
+    return _logged(table, EnrichReport(counts["items"], counts["products"], audit))
 
 
 def build_customers(

@@ -22,7 +22,7 @@ from tillroll.operators.dedup import ONE_SECOND, deduplicate, with_time
 from tillroll.operators.enrich import deduplicate_and_enrich
 from tillroll.plans.ingest import store_quarantine
 from tillroll.schemas import EVENT_COLUMNS
-from tillroll.sinks.warehouse import Warehouse
+from tillroll.sinks.warehouse import Warehouse, in_few_files
 from tillroll.sources.csv_files import read_text
 from tillroll.sources.csv_parser import EVENT_FILE, good_rows, parse_lines
 
@@ -153,7 +153,7 @@ class CleanEventTable:
     def _cleaned(self, raw: DataFrame, items: str | None) -> DataFrame:
         timed = with_time(raw)
         events = deduplicate_and_enrich(timed, self.warehouse.read(items)) if items else deduplicate(timed)
-        return events.withColumn(DAY, utc_day("event_time"))
+        return in_few_files(events.withColumn(DAY, utc_day("event_time")), DAY)
 
     @contextmanager
     def _recomputing(self, days: _Days, sources: Mapping[str, DataFrame]) -> Iterator[DataFrame]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.items import catalog_as_edits, latest_items
 from tillroll.schemas import ITEM_ATTRIBUTES, ITEM_COLUMNS
 from tillroll.scratch import materialize
-from tillroll.sinks.warehouse import Warehouse
+from tillroll.sinks.warehouse import Warehouse, in_few_files
 
 SHARD = "shard"
 DEFAULT_SHARDS = 8
@@ -32,7 +32,7 @@ class ItemTable:
     def build(self, catalog: DataFrame, shards: int = DEFAULT_SHARDS) -> None:
         """Start from the catalogue. The more ``shards``, the less a small upsert rewrites."""
         items = latest_items(catalog_as_edits(catalog)).withColumn(SHARD, _shard(shards))
-        self.warehouse.replace(self.name, items, partition_by=SHARD, notes={"shards": shards})
+        self.warehouse.replace(self.name, in_few_files(items, SHARD), partition_by=SHARD, notes={"shards": shards})
 
     def read(self) -> DataFrame:
         return self.warehouse.read(self.name).drop(SHARD)
@@ -45,7 +45,7 @@ class ItemTable:
         edits = updates.where(F.isnotnull("product_id")).select(*ITEM_COLUMNS, "updated_at", shard)
         touched = [row[SHARD] for row in edits.select(SHARD).distinct().collect()]
         stored = self.warehouse.read(self.name).where(F.col(SHARD).isin(touched))
-        items = latest_items(stored.unionByName(edits))
+        items = in_few_files(latest_items(stored.unionByName(edits)), SHARD)
         self.warehouse.replace_partitions(self.name, items, SHARD, [str(number) for number in touched])
 
     def upsert_with_outcomes(self, updates: DataFrame) -> DataFrame:

@@ -30,6 +30,7 @@ STAGED, READY, BACKUP = "__staged", "__ready", "_old"
 BATCH = "batch_id"
 
 _PLAIN_NAME = re.compile(r"[a-z0-9_]+")
+_PLAIN_PATH = re.compile(r"[A-Za-z0-9_:/.=@-]+")
 _NOTES = "tillroll.notes"
 _PUBLICATION = "tillroll.publication"
 
@@ -42,6 +43,11 @@ def table_name_for(label: str) -> str:
     return f"{plain or 'table'}_{hashlib.sha256(label.encode()).hexdigest()[:8]}"
 
 
+def in_few_files(rows: DataFrame, partition_by: str) -> DataFrame:
+    """Regroup rows so that a task writes few partitions. A large partition is still split over tasks."""
+    return rows.hint("rebalance", partition_by)
+
+
 def _properties_clause(properties: Mapping[str, Mapping]) -> str:
     pairs = (f"{literal(key)} = {literal(json.dumps(value))}" for key, value in properties.items())
     return f"TBLPROPERTIES ({', '.join(pairs)})"
@@ -196,9 +202,7 @@ class Warehouse:
         self.recover(name)
         staged = name + STAGED
         if partition_by:
-            # Rebalancing gives each partition few files, and still splits a large one over tasks.
-            others = (quoted(column) for column in rows.columns if column != partition_by)
-            rows = rows.select(*others, partition_by).hint("rebalance", partition_by)
+            rows = rows.select(*(quoted(column) for column in rows.columns if column != partition_by), partition_by)
         # The table is registered before its first file is written, so no stop can leave files
         # that the catalog does not know about.
         self._create(staged, rows, partition_by, {_NOTES: dict(notes), _PUBLICATION: publication})
@@ -254,9 +258,12 @@ class Warehouse:
             raise ValueError(f"{name} has the columns {columns}, but the new rows have {rows.columns}")
         return rows.select(*map(quoted, columns))
 
-    def _require_partitions(self, name: str) -> None:
+    def _is_partitioned(self, name: str) -> bool:
         """Overwriting some partitions of a table without this option would empty all the others."""
-        if self._properties(name).get("option.partitionOverwriteMode") != "dynamic":
+        return self._properties(name).get("option.partitionOverwriteMode") == "dynamic"
+
+    def _require_partitions(self, name: str) -> None:
+        if not self._is_partitioned(name):
             raise ValueError(f"{name} was not created as a partitioned table of this warehouse")
 
     def _properties(self, name: str) -> dict[str, str]:
@@ -275,6 +282,9 @@ class Warehouse:
 
     def _rename(self, name: str, new_name: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} RENAME TO {self.qualified(new_name)}")
+        # Spark's in-memory catalog loses a renamed table's partitions if their path needs URI escapes.
+        if self._is_partitioned(new_name) and not _PLAIN_PATH.fullmatch(self._location(new_name)):
+            self.spark.sql(f"REPAIR TABLE {self.qualified(new_name)} SYNC PARTITIONS")
 
     def _drop(self, name: str) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")

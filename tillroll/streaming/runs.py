@@ -20,7 +20,7 @@ from tillroll.functions.times import shifted, utc_day
 from tillroll.operators.dedup import ONE_SECOND, RepeatRule
 from tillroll.operators.runs import as_spans, merge_runs
 from tillroll.schemas import PURCHASE
-from tillroll.sinks.warehouse import Warehouse
+from tillroll.sinks.warehouse import Warehouse, in_few_files
 from tillroll.streaming.feed import MAX_DELAY, StreamOptions, for_each_batch, in_time
 
 VISIT_GAP = timedelta(minutes=30)
@@ -54,8 +54,8 @@ class _RunTable:
         days = [day for (day,) in stored_days.where(is_reachable).collect()]
         reachable = self.warehouse.read(self.name).where(is_reachable)
         pieces = reachable.unionByName(self._as_stored(spans)).withColumnRenamed(self.start, "first_time")
-        runs = merge_runs(pieces, self.keys, self.max_gap, self.counts)
-        self.warehouse.replace_partitions(self.name, self._as_stored(runs), LAST_DAY, days, notes={"batch": batch})
+        runs = in_few_files(self._as_stored(merge_runs(pieces, self.keys, self.max_gap, self.counts)), LAST_DAY)
+        self.warehouse.replace_partitions(self.name, runs, LAST_DAY, days, notes={"batch": batch})
 
     def _as_stored(self, runs: DataFrame) -> DataFrame:
         return runs.select(
