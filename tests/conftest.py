@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
@@ -35,18 +36,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture
 def configure(spark):
     """``configure(key, value)`` changes a setting until the test ends."""
-    earlier = {}
-
-    def change(key: str, value: object) -> None:
-        earlier.setdefault(key, spark.conf.get(key, None))
-        spark.conf.set(key, str(value))
-
-    yield change
-    for key, value in earlier.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(settings.overridden(spark, {key: value}))
 
 
 @pytest.fixture

@@ -17,7 +17,7 @@ from tillroll.operators.skew import FAN_OUT, repeat_rows
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
-def test_looking_back_in_blocks_equals_a_plain_window(spark, keys):
+def test_looking_back_in_blocks_equals_a_plain_window(spark, as_if_huge, keys):
     rng = random.Random(1)
     positions = [*range(-100, 200), *range(2**62, 2**62 + 50)]
     rows = small_table(

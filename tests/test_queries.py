@@ -30,11 +30,15 @@ WITH_HOT_PATH = [
     "file_row_ledger",
     "item_version_history",
     "link_users_by_session",
+    "load_multiline_items",
     "previous_event_gaps",
     "product_price_periods",
     "products_bought_together",
     "purchase_funnel_by_category",
     "session_summaries",
+    "stream_dedup_events",
+    "stream_hourly_match_rate",
+    "stream_user_visits",
     "users_with_most_duplicates",
 ]
 

@@ -16,7 +16,7 @@ from tillroll.plans.item_table import ItemTable
 from tillroll.schemas import ARRIVAL_SCHEMA, ITEM_UPDATE_SCHEMA
 from tillroll.streaming.feed import StreamOptions, read_feed
 from tillroll.streaming.files import start_file_ingest
-from tillroll.streaming.match_rate import start_hourly_match_rate
+from tillroll.streaming.match_rate import STATE_PARTITIONS, start_hourly_match_rate
 from tillroll.streaming.runs import start_deduplication, start_visits
 from tillroll.streaming.tables import start_clean_events, start_enrichment, start_item_upserts
 
@@ -78,7 +78,8 @@ def test_a_late_row_joins_two_visits_and_counts_once(spark, warehouse, tmp_path)
     assert counted(visits.select("event_rows", "purchase_rows")) == Counter([(3, 1), (1, 0)])
 
 
-def test_a_row_dated_ahead_makes_no_other_row_late(spark, warehouse, tmp_path):
+def test_a_row_dated_ahead_makes_no_other_row_late(spark, warehouse, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", 200)
     catalog = items(spark, (1, 10, None, None), (2, None, None, "x"))
     feed = Feed(spark, tmp_path, partial(start_hourly_match_rate, warehouse=warehouse, table="hours", catalog=catalog))
     feed.deliver(arrival(0, 0), arrival(9 * DAY, 5))
@@ -87,6 +88,7 @@ def test_a_row_dated_ahead_makes_no_other_row_late(spark, warehouse, tmp_path):
     hours = warehouse.read("hours").orderBy("hour_start")
     assert seconds_of(hours, "hour_start") == [0, 9 * DAY]
     assert [(row.event_rows, str(row.match_percent)) for row in hours.collect()] == [(3, "33.33"), (2, "100.00")]
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == STATE_PARTITIONS
 
 
 def test_every_arrival_is_enriched_exactly_once(spark, warehouse, tmp_path):

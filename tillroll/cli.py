@@ -242,11 +242,18 @@ def _stream_customers(warehouse: Warehouse, args: Namespace):
     tables.start_clean_events(*_feed(warehouse, args), CleanEventTable(warehouse, args.table)).awaitTermination()
 
 
-@_command("stream-match-rate", *_STREAM, _TARGET, _ITEMS)
+@_command(
+    "stream-match-rate",
+    *_STREAM,
+    _TARGET,
+    _ITEMS,
+    _argument("--skewed-like", "a table of earlier events that shows the best-sellers", metavar="TABLE"),
+)
 def _stream_match_rate(warehouse: Warehouse, args: Namespace):
     """Keep the hourly volume and category match rate of a Parquet feed."""
-    catalog = warehouse.read(args.items)
-    match_rate.start_hourly_match_rate(*_feed(warehouse, args), warehouse, args.table, catalog).awaitTermination()
+    catalog, earlier = warehouse.read(args.items), args.skewed_like and warehouse.read(args.skewed_like)
+    feed = _feed(warehouse, args)
+    match_rate.start_hourly_match_rate(*feed, warehouse, args.table, catalog, skewed_like=earlier).awaitTermination()
 
 
 @_command("stream-visits", *_STREAM, _TARGET)

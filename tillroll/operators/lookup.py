@@ -61,7 +61,7 @@ def lookup(
         fits = fits_broadcast(dimension)
     if fits:
         dimension = F.broadcast(dimension)
-    elif not facts.isStreaming:
+    elif skewed_like is not None or not facts.isStreaming:
         # The partition number parts exact copies. Unlike a random number, it is the same on a retry.
         scatter = F.hash(F.struct("*"), F.spark_partition_id())
         hot_keys = skewed_like if isinstance(skewed_like, HotKeys) else find_hot_keys(skewed_like or facts, keys)

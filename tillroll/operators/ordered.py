@@ -8,7 +8,7 @@ first on ordinary keys and with the second on hot ones.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from math import inf
+from math import ceil, inf
 from typing import Protocol
 
 from pyspark.ml.feature import Bucketizer
@@ -16,10 +16,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillroll import settings
-from tillroll.operators.skew import find_hot_keys, split_by_key_size
+from tillroll.operators.skew import find_hot_keys, small_key_rows, split_by_key_size
 from tillroll.scratch import materialize
 
 BLOCKS_PER_TASK = 8
+MAX_BLOCKS = 65_536
+SAMPLES_PER_BLOCK = 16
 
 
 @dataclass(frozen=True)
@@ -84,8 +86,9 @@ def look_back_in_blocks(
     block, so callers aggregate copies first.
     """
     values = rows.withColumns({name: measure.value for name, measure in measures.items()})
-    block_count = BLOCKS_PER_TASK * settings.task_count(rows.sparkSession)
-    blocks = with_quantile_block(materialize(values), order[0], block_count, "_block")
+    block_count = min(BLOCKS_PER_TASK * settings.task_count(rows.sparkSession), MAX_BLOCKS)
+    least_rows = ceil(small_key_rows(rows.sparkSession) / BLOCKS_PER_TASK)
+    blocks = with_quantile_block(materialize(values), order[0], block_count, "_block", least_rows)
 
     def before(window: WindowSpec) -> dict[str, Column]:
         return {name: m.before_row(F.col(name), window) for name, m in measures.items()}
@@ -104,11 +107,18 @@ def look_back_in_blocks(
     )
 
 
-def with_quantile_block(rows: DataFrame, column: str, count: int, name: str) -> DataFrame:
-    """Add a block number that rises with ``column`` and cuts the rows into about equal parts."""
-    placed = rows.withColumn("_position", F.col(column).cast("double"))
-    shares = [step / count for step in range(1, count)]
-    cuts = sorted(set(placed.approxQuantile("_position", shares, 0.25 / count))) if shares else []
+def with_quantile_block(rows: DataFrame, column: str, count: int, name: str, least_rows: int = 1) -> DataFrame:
+    """Add a block number that rises with ``column`` and cuts the rows into up to ``count`` similar parts.
+
+    The cuts come from a few sampled values per block. There are fewer blocks if they would
+    otherwise be smaller than ``least_rows``.
+    """
+    placed, size = rows.withColumn("_position", F.col(column).cast("double")), rows.count()
+    count, cuts = min(count, size // least_rows), []
+    if count > 1:
+        sample = placed.select("_position").sample(min(1.0, SAMPLES_PER_BLOCK * count / size), seed=0)
+        positions = sorted(position for (position,) in sample.collect())
+        cuts = sorted({positions[len(positions) * step // count] for step in range(1, count)})
     if not cuts:
         return rows.withColumn(name, F.lit(0))
     bucketizer = Bucketizer(splits=[-inf, *cuts, inf], inputCol="_position", outputCol=name)

@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from math import ceil, log2
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import settings
@@ -17,7 +17,7 @@ from tillroll.frames import quoted
 
 Transform = Callable[[DataFrame], DataFrame]
 
-SMALL_KEY_ROWS = 10_000  # A key below this size is cheap, whatever its share of the rows.
+SMALL_KEY_ROWS = 10_000
 SAMPLED_ROWS_PER_HOT_KEY = 40
 MAX_LISTED_KEYS = 10_000
 FAN_OUT = 4_096
@@ -53,11 +53,15 @@ class HotKeys:
         return F.expr(f"xxhash64({', '.join(map(quoted, self.keys))}) IN ({', '.join(f'{h}L' for h in hashes)})")
 
 
+def small_key_rows(spark: SparkSession) -> int:
+    """A key below this size is cheap for one task, whatever its share of the rows."""
+    return min(SMALL_KEY_ROWS, settings.hot_key_rows(spark))
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """The keys that alone would fill half of an average task, or exceed the configured size."""
     spark = rows.sparkSession
-    always_hot = settings.hot_key_rows(spark)
-    never_hot = min(SMALL_KEY_ROWS, always_hot)
+    never_hot, always_hot = small_key_rows(spark), settings.hot_key_rows(spark)
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / never_hot)
     largest = (
         rows.select(*keys)

@@ -53,9 +53,11 @@ def stream_customers_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's volume and category match rate per hour of event time."""
     data, warehouse = ShopData(spark, data_dir), Warehouse.scratch(spark)
-    job = partial(start_hourly_match_rate, warehouse=warehouse, table="hourly", catalog=data.catalog())
+    job = partial(
+        start_hourly_match_rate, warehouse=warehouse, table="hours", catalog=data.catalog(), skewed_like=data.arrivals()
+    )
     replay_feed(data.arrivals(), "received_at", job)
-    return warehouse.read("hourly").drop(PARTS)
+    return warehouse.read("hours").drop(PARTS)
 
 
 def stream_user_visits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,8 @@
 """The library's settings. All are read from the Spark session, so ``--conf`` sets them."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 HOT_KEY_ROWS = "spark.tillroll.hotKeyRows"
@@ -23,3 +26,19 @@ def task_count(spark: SparkSession) -> int:
     """How many tasks keep the whole cluster busy."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism, 8)
+
+
+@contextmanager
+def overridden(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    earlier = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, str(value))
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

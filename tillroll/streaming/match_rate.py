@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll import settings
 from tillroll.functions.times import micros, utc_hour
 from tillroll.operators.items import product_listings
-from tillroll.operators.lookup import lookup
+from tillroll.operators.lookup import fits_broadcast, lookup
 from tillroll.quality.enrichment import with_match_percent
 from tillroll.scratch import materialize
 from tillroll.sinks.warehouse import Warehouse
 from tillroll.streaming.feed import MAX_DELAY, StreamOptions, for_each_batch, in_time
 
 PARTS = "parts"
+STATE_PARTITIONS = 4
 
 _COUNTS = ("event_rows", "categorized_rows")
 
@@ -26,18 +28,23 @@ def start_hourly_match_rate(
     table: str,
     catalog: DataFrame,
     max_delay: timedelta = MAX_DELAY,
+    skewed_like: DataFrame | None = None,
 ) -> StreamingQuery:
     """Keep in ``table`` a row per UTC hour. The feed must come in ``received_at`` order.
 
     The watermark follows the earlier of a row's two times, so a row that is dated ahead cannot move
     it, and no row that is in time falls behind it. State is thus about a day of hours. An hour with
     rows dated ahead is counted in several parts, which its row lists in ``parts`` and sums up.
+
+    A stream cannot be sampled. For a catalogue too large to broadcast, pass some earlier events as
+    ``skewed_like``, so that the best-sellers among them are salted.
     """
     listings = materialize(product_listings(catalog).where("categorized").select("product_id", "categorized"))
+    fits = fits_broadcast(listings)
     # A watermark starts at 1970, so no row's clock may show less.
     clock = F.greatest(F.least("event_time", "received_at"), F.timestamp_seconds(F.lit(0)))
     parts = (
-        lookup(feed.where(in_time(max_delay)), listings, ["product_id"])
+        lookup(feed.where(in_time(max_delay)), listings, ["product_id"], skewed_like=skewed_like, fits=fits)
         .withColumn("clock", clock)
         .withWatermark("clock", f"{micros(max_delay)} microseconds")
         .groupBy(F.window("clock", "1 hour"), utc_hour("event_time").alias("hour_start"))
@@ -52,7 +59,13 @@ def start_hourly_match_rate(
         newest = known.groupBy("hour_start", "clock_hour").agg(*(F.max(name).alias(name) for name in _COUNTS))
         warehouse.replace(table, _by_hour(newest))
 
-    return for_each_batch(parts, options, sink, mode="update")
+    # A stream keeps the settings that it starts with. Each shuffle partition is a state store to commit
+    # in every batch, so there are many only if the join needs them. A batch without rows changes no count.
+    tuning = {"spark.sql.streaming.noDataMicroBatches.enabled": False}
+    if fits:
+        tuning["spark.sql.shuffle.partitions"] = STATE_PARTITIONS
+    with settings.overridden(feed.sparkSession, tuning):
+        return for_each_batch(parts, options, sink, mode="update")
 
 
 def _by_hour(parts: DataFrame) -> DataFrame:
