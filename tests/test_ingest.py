@@ -1,5 +1,7 @@
 """Loading files into tables. The bad lines here are made up for the tests."""
 
+import pytest
+
 from tests.odd_data import ITEM_HEADER
 from tests.rows import line, seconds_of, write_csv
 from tests.stops import stopped_before
@@ -26,6 +28,27 @@ def test_a_bad_or_missing_file_is_refused_and_the_older_table_stays(warehouse, t
     assert (warehouse.tables(), seconds_of(warehouse.read("oct"))) == (["oct"], [0])
 
 
+@pytest.mark.parametrize(
+    ("name", "content"),
+    [
+        ("empty.csv", b""),
+        ("latin1.csv", "event_type\ncafé\n".encode("latin-1")),
+        ("carriage_returns.csv", b"event_type\rview\rview\r"),
+        ("endless.csv", b"x" * 200_000),
+        ("at 10:30.csv", b"event_type\nview\n"),
+    ],
+    ids=lambda value: value if isinstance(value, str) else "",
+)
+def test_a_file_that_cannot_be_read_as_text_is_refused(warehouse, tmp_path, name, content):
+    (tmp_path / name).write_bytes(content)
+    assert [report.status for report in ingest.ingest_folder(warehouse, str(tmp_path))] == ["refused"]
+
+
+def test_columns_that_the_header_lacks_are_reported(warehouse, tmp_path):
+    path = write_csv(tmp_path / "a.csv", ",view,1,1", header="event_time,event_type,product_id,user_id")
+    assert ingest.load_file(warehouse, path).missing_columns == ("price", "user_session")
+
+
 def test_an_existing_table_is_kept_without_opening_the_file(warehouse, tmp_path):
     path = write_csv(tmp_path / "item.csv", "1,1000000000000000001,a.b,acme", "2,,,", header=ITEM_HEADER)
     ingest.load_file(warehouse, path, ITEM_FILE, table="items", skip_existing=True)

@@ -1,4 +1,5 @@
 from itertools import count
+from posixpath import basename
 
 import pytest
 from pyspark.sql import functions as F
@@ -88,9 +89,26 @@ def test_a_batch_is_added_whole_once_and_by_column_name(spark, warehouse):
         warehouse.append_batch("t", numbers(spark, 3).drop("part"), "third")
 
 
-def test_replacing_an_attached_table_leaves_its_files(spark, warehouse, tmp_path):
+def test_a_batch_can_follow_rows_that_were_stored_whole_despite_stops(spark, warehouse):
+    def file_names() -> set[str]:
+        return {basename(path) for path in warehouse.read("t").inputFiles()}
+
+    for moment in count():
+        warehouse.replace("t", numbers(spark, 1), notes={"step": 1})
+        before = file_names()
+        was_stopped = stopped_before(moment, lambda: warehouse.append_batch("t", numbers(spark, 2), "next"))
+        warehouse.append_batch("t", numbers(spark, 2), "next")
+        assert (stored(warehouse, "t"), warehouse.notes("t"), warehouse.tables()) == ([1, 2], {"step": 1}, ["t"])
+        assert warehouse.read("t").columns == ["n", "part"] and before < file_names()
+        if not was_stopped:
+            break
+
+
+def test_the_files_of_an_attached_table_are_left_alone(spark, warehouse, tmp_path):
     numbers(spark, 1).write.parquet(path := str(tmp_path / "data"))
     warehouse.attach("t", path)
+    with pytest.raises(ValueError):
+        warehouse.append_batch("t", numbers(spark, 2), "next")
     warehouse.replace("t", numbers(spark, 2))
     assert (stored(warehouse, "t"), spark.read.parquet(path).first().n) == ([2], 1)
 
@@ -104,5 +122,5 @@ def test_any_label_gets_a_valid_table_name_of_its_own(warehouse):
     labels = ["data_2022_oct", "Data_2022_oct", "data 2022-oct", "x__staged", "a; DROP TABLE b", "é", ""]
     names = [table_name_for(label) for label in labels]
     assert names[0] == "data_2022_oct"
-    assert len({warehouse.qualified(name) for name in names}) == len(labels)
+    assert len({warehouse.catalog.qualified(name) for name in names}) == len(labels)
     assert not any("__" in name for name in names)

@@ -10,6 +10,7 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from tillroll.errors import TillrollError
@@ -316,7 +317,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = create_session({"spark.sql.catalogImplementation": "hive", **dict(args.conf)})
     try:
         result = args.run(Warehouse(spark, args.database, args.location), args)
-    except (TillrollError, FileNotFoundError) as error:
+    except (TillrollError, AnalysisException, FileNotFoundError, ValueError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     if result is not None:

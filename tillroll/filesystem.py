@@ -54,13 +54,13 @@ class FileSystem:
         entries = (Entry(s.getPath().getName(), s.isDirectory()) for s in store.listStatus(location))
         return sorted(entries, key=lambda entry: entry.name)
 
-    def first_line(self, path: str) -> str | None:
-        """The text before a file's first line feed, or None if the file is empty."""
+    def first_line(self, path: str, max_bytes: int) -> str | None:
+        """The text before a file's first line feed; None if the file is empty or that text is too long."""
         store, location = self._resolve(path)
         reader = self._hadoop.util.LineReader(store.open(location), b"\n")
         try:
             line = self._hadoop.io.Text()
-            return line.toString() if reader.readLine(line) else None
+            return line.toString() if 0 < reader.readLine(line, max_bytes, max_bytes) < max_bytes else None
         finally:
             reader.close()
 

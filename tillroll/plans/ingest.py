@@ -17,6 +17,7 @@ from tillroll.sources.csv_files import CsvText, list_csv_files, read_text, stem
 from tillroll.sources.csv_parser import (
     BAD,
     BLANK,
+    ENCODING,
     EVENT_FILE,
     ITEM_DETAILS_FILE,
     SHAPE,
@@ -37,7 +38,7 @@ CONCURRENT_FILES = 8
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What became of one file. Line counts are None if it was not read."""
+    """What became of one file. Line counts are None if it was not read; missing columns load as null."""
 
     path: str
     table: str
@@ -46,6 +47,7 @@ class LoadReport:
     csv_lines: int | None = None
     blank_lines: int | None = None
     bad_by_reason: dict[str, int] = field(default_factory=dict)
+    missing_columns: tuple[str, ...] = ()
     problem: str | None = None
 
     @property
@@ -54,27 +56,31 @@ class LoadReport:
 
 
 class _LineTally:
-    """Counts a file's lines while they pass on their way into a table, which saves a second read."""
+    """Parses one file, and counts its lines on their way into a table, which saves a second read."""
 
-    def __init__(self, parsed: DataFrame, schema: FileSchema):
-        self._reasons = [SHAPE, *schema]
+    def __init__(self, text: CsvText, schema: FileSchema):
+        (header,) = text.headers.values()
+        self._missing_columns = tuple(name for name in schema if name not in header)
+        self._reasons = [ENCODING, SHAPE, *schema]
         self._observation = Observation()
-        self.parsed = parsed.observe(
+        parsed = parse_lines(text, schema).observe(
             self._observation,
             F.count("*").alias("csv_lines"),
             F.count(F.when(F.col("status") == BLANK, 1)).alias("blank_lines"),
-            *(F.count(F.when(F.col("reason") == why, 1)).alias(str(n)) for n, why in enumerate(self._reasons)),
+            F.array(*(F.count(F.when(F.col("reason") == reason, 1)) for reason in self._reasons)).alias("bad_lines"),
         )
+        self.good_rows = good_rows(parsed)
 
-    def counts(self) -> dict:
-        """The line counts of a :class:`LoadReport`, once the write has finished."""
+    def findings(self) -> dict:
+        """The fields of a :class:`LoadReport` about the file, once :attr:`good_rows` has been written."""
         seen = self._observation.get
-        bad = {why: seen[str(n)] for n, why in enumerate(self._reasons) if seen[str(n)]}
-        return {"csv_lines": seen["csv_lines"], "blank_lines": seen["blank_lines"], "bad_by_reason": bad}
+        bad = {reason: lines for reason, lines in zip(self._reasons, seen.pop("bad_lines"), strict=True) if lines}
+        return {**seen, "bad_by_reason": bad, "missing_columns": self._missing_columns}
 
 
 def _logged(report: LoadReport) -> LoadReport:
-    log.log(logging.WARNING if report.problem or report.bad_by_reason else logging.INFO, "%s", report)
+    is_odd = report.problem or report.bad_by_reason or report.missing_columns
+    log.log(logging.WARNING if is_odd else logging.INFO, "%s", report)
     return report
 
 
@@ -96,27 +102,27 @@ def load_file(
     if skip_existing and warehouse.exists(table):
         return _logged(LoadReport(path, table, SKIPPED, warehouse.read(table).count()))
 
-    counts = {}
+    findings = {}
     try:
-        tally = _LineTally(parse_lines(read_text(warehouse.spark, [path]), schema), schema)
-        with warehouse.replacing(table, good_rows(tally.parsed)) as staged:
-            counts = tally.counts()
-            if bad := sum(counts["bad_by_reason"].values()):
+        tally = _LineTally(read_text(warehouse.spark, [path]), schema)
+        with warehouse.replacing(table, tally.good_rows) as staged:
+            findings = tally.findings()
+            if bad := sum(findings["bad_by_reason"].values()):
                 raise RefusedFileError(f"{path} has {bad} bad lines")
             table_rows = staged.count()
     except RefusedFileError as refusal:
-        return _logged(LoadReport(path, table, REFUSED, problem=str(refusal), **counts))
-    return _logged(LoadReport(path, table, LOADED, table_rows, **counts))
+        return _logged(LoadReport(path, table, REFUSED, problem=str(refusal), **findings))
+    return _logged(LoadReport(path, table, LOADED, table_rows, **findings))
 
 
 def load_open_schema_file(warehouse: Warehouse, path: str, declared: FileSchema = EVENT_FILE) -> LoadReport:
     """Store a file's good lines with exactly its header's columns, inferring undeclared types."""
     table = table_name_for(stem(path))
     text, schema = with_own_schema(read_text(warehouse.spark, [path]), declared)
-    tally = _LineTally(parse_lines(text, schema), schema)
-    stored = warehouse.replace(table, good_rows(tally.parsed))
+    tally = _LineTally(text, schema)
+    stored = warehouse.replace(table, tally.good_rows)
     log.info("%s has the schema %s", table, stored.schema.simpleString())
-    return _logged(LoadReport(path, table, LOADED, stored.count(), **tally.counts()))
+    return _logged(LoadReport(path, table, LOADED, stored.count(), **tally.findings()))
 
 
 def load_multiline_file(warehouse: Warehouse, path: str, schema: FileSchema = ITEM_DETAILS_FILE) -> LoadReport:

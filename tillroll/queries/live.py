@@ -9,7 +9,7 @@ from tillroll.plans.incremental import CleanEventTable
 from tillroll.plans.item_table import ItemTable
 from tillroll.queries.inputs import EVENT_FOLDER, MONTHS, landing_archive, shop_warehouse
 from tillroll.schemas import EVENT_COLUMNS
-from tillroll.sinks.warehouse import BATCH, Warehouse
+from tillroll.sinks.warehouse import Warehouse
 from tillroll.sources.dataset import ShopData
 from tillroll.streaming.files import start_file_ingest
 from tillroll.streaming.match_rate import PARTS, start_hourly_match_rate
@@ -23,7 +23,7 @@ def stream_ingest_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     job = partial(start_file_ingest, warehouse=warehouse, table="events")
     replay_folder(landing_archive(spark, data_dir), EVENT_FOLDER, job)
-    return warehouse.read("events").drop(BATCH)
+    return warehouse.read("events")
 
 
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def stream_enrich_events(spark: SparkSession, data_dir: str) -> DataFrame:
     data, warehouse = ShopData(spark, data_dir), Warehouse.scratch(spark)
     job = partial(start_enrichment, warehouse=warehouse, table="events", catalog=data.catalog())
     replay_feed(data.arrivals(), "received_at", job)
-    return warehouse.read("events").drop(BATCH)
+    return warehouse.read("events")
 
 
 def stream_customers_table(spark: SparkSession, data_dir: str) -> DataFrame:

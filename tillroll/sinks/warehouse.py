@@ -1,4 +1,4 @@
-"""Parquet tables in one database of Spark's catalog, replaced only by complete new versions.
+"""Parquet tables in one database of Spark's catalog, changed only by complete writes.
 
 Plain Parquet tables have no transactions, so a replacement goes through two working names:
 
@@ -11,28 +11,34 @@ it. A table has one writer at a time, and a reader may find it missing for the m
 """
 
 import hashlib
-import json
 import re
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
-from urllib.parse import unquote
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.errors import MissingTableError
 from tillroll.filesystem import FileSystem
-from tillroll.frames import literal, quoted
 from tillroll.scratch import scratch_folder
+from tillroll.sinks.catalog import Catalog
 
 STAGED, READY, BACKUP = "__staged", "__ready", "_old"
-BATCH = "batch_id"
 
-_PLAIN_NAME = re.compile(r"[a-z0-9_]+")
-_PLAIN_PATH = re.compile(r"[A-Za-z0-9_:/.=@-]+")
-_NOTES = "tillroll.notes"
-_PUBLICATION = "tillroll.publication"
+_BATCH, _FIRST_BATCH = "tillroll_batch", "before-all-batches"
+_NOTES, _PUBLICATION = "tillroll.notes", "tillroll.publication"
+
+
+@dataclass(frozen=True)
+class _Publication:
+    """How a ready table goes live. It is stored with that table, so a later run can finish the job."""
+
+    keep_backup: bool = False
+    keep_as_first_batch: bool = False
+    partition_column: str | None = None
+    partitions: Sequence[str] = ()
 
 
 def table_name_for(label: str) -> str:
@@ -48,11 +54,6 @@ def in_few_files(rows: DataFrame, partition_by: str) -> DataFrame:
     return rows.hint("rebalance", partition_by)
 
 
-def _properties_clause(properties: Mapping[str, Mapping]) -> str:
-    pairs = (f"{literal(key)} = {literal(json.dumps(value))}" for key, value in properties.items())
-    return f"TBLPROPERTIES ({', '.join(pairs)})"
-
-
 class Warehouse:
     """The tables of one database, which is created if it does not exist.
 
@@ -63,64 +64,54 @@ class Warehouse:
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         self.spark = spark
         self.database = database
-        place = f" LOCATION {literal(FileSystem(spark).absolute(location))}" if location else ""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}{place}")
+        self._files = FileSystem(spark)
+        self.catalog = Catalog(spark, database, location and self._files.absolute(location))
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """A new, empty warehouse whose files last until the application ends."""
         return cls(spark, f"tillroll_{uuid.uuid4().hex}", f"{scratch_folder(spark)}/tables")
 
-    def qualified(self, name: str) -> str:
-        if not _PLAIN_NAME.fullmatch(name):
-            raise ValueError(f"a table name has only lower-case letters, digits and _: {name!r}")
-        return f"{quoted(self.database)}.{quoted(name)}"
-
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(self.qualified(name))
+        return self.catalog.exists(name)
 
     def tables(self) -> list[str]:
-        listed = self.spark.sql(f"SHOW TABLES IN {quoted(self.database)}").collect()
-        return sorted(table.tableName for table in listed if not table.isTemporary)
+        return self.catalog.tables()
+
+    def require(self, *names: str) -> None:
+        missing = [name for name in names if not self.exists(name)]
+        if missing:
+            raise MissingTableError(f"missing in {self.database}: {', '.join(missing)}")
 
     def read(self, name: str) -> DataFrame:
-        """The table as it is now. Read it again after it has been replaced."""
+        """The table as it is now. Read it again after it has changed."""
         self.require(name)
-        self.spark.catalog.refreshTable(self.qualified(name))
-        return self.spark.table(self.qualified(name))
+        return self.catalog.read(name).drop(_BATCH)
 
     def read_all(self, names: Sequence[str]) -> dict[str, DataFrame]:
         """The tables by name. If any is missing, the error names all that are."""
         self.require(*names)
         return {name: self.read(name) for name in names}
 
+    def read_batch(self, name: str, batch: str) -> DataFrame:
+        return self.catalog.read(name).where(F.col(_BATCH) == batch).drop(_BATCH)
+
     def partitions(self, name: str) -> list[str]:
         """The values of the table's partition column, as text. No data is read."""
-        return list(self._partition_folders(name))
+        return list(self.catalog.partition_folders(name))
 
     def notes(self, name: str) -> dict:
-        return json.loads(self._properties(name).get(_NOTES, "{}"))
-
-    def require(self, *names: str) -> None:
-        missing = [name for name in names if not self.exists(name)]
-        if missing:
-            raise MissingTableError(f"missing in {self.database}: {', '.join(missing)}")
+        return self.catalog.get_property(name, _NOTES)
 
     def attach(self, name: str, path: str, schema: str | None = None) -> None:
         """Register existing Parquet data as a table. Replacing the table leaves those files alone."""
-        columns = f"({schema})" if schema else ""
-        location = FileSystem(self.spark).existing(path)
-        self.spark.sql(f"CREATE TABLE {self.qualified(name)} {columns} USING parquet LOCATION {literal(location)}")
+        self.catalog.create_external(name, self._files.existing(path), schema)
 
     def ensure(self, name: str, like: DataFrame, partition_by: str | None = None) -> None:
         """Create an empty table with the columns of ``like``, unless the table exists."""
         self.recover(name)
         if not self.exists(name):
-            self._create(name, like, partition_by, {})
-
-    def ensure_batched(self, name: str, like: DataFrame) -> None:
-        """As :meth:`ensure`, for a table that is filled by :meth:`append_batch`."""
-        self.ensure(name, like.withColumn(BATCH, F.lit("")), BATCH)
+            self.catalog.create(name, like.schema, partition_by, {})
 
     def replace(
         self, name: str, rows: DataFrame, *, partition_by: str | None = None, notes: Mapping | None = None
@@ -144,7 +135,7 @@ class Warehouse:
         ``rows`` may be derived from the table itself. With ``keep_backup`` the replaced version
         becomes ``<name>_old``, in place of the backup before it.
         """
-        return self._staging(name, rows, partition_by, notes or {}, {"keep_backup": keep_backup})
+        return self._staging(name, rows, partition_by, notes or {}, _Publication(keep_backup=keep_backup))
 
     def replace_partitions(
         self, name: str, rows: DataFrame, column: str, values: Sequence[str], *, notes: Mapping | None = None
@@ -158,10 +149,24 @@ class Warehouse:
     ) -> AbstractContextManager[DataFrame]:
         """As :meth:`replacing`, for some partitions of a table that was stored with ``partition_by``."""
         self.recover(name)
-        self._require_partitions(name)
-        rows = rows.to(self.spark.table(self.qualified(name)).schema)
+        schema = self.read(name).schema
+        if not self.catalog.is_partitioned(name) or schema.names[-1] != column:
+            raise ValueError(f"{name} is not partitioned by {column}")
         notes = {**self.notes(name), **(notes or {})}
-        return self._staging(name, rows, column, notes, {"column": column, "values": list(values)})
+        publication = _Publication(partition_column=column, partitions=values)
+        return self._staging(name, rows.to(schema), column, notes, publication)
+
+    def ensure_batched(self, name: str, like: DataFrame) -> None:
+        """As :meth:`ensure`, for :meth:`append_batch`. Rows that were stored whole become the first batch."""
+        self.ensure(name, like.withColumn(_BATCH, F.lit("")), _BATCH)
+        stored = self.catalog.read(name)
+        if _BATCH in stored.columns:
+            return
+        if self.catalog.is_partitioned(name) or self.catalog.is_external(name):
+            raise ValueError(f"{name} is partitioned or only attached, so batches cannot be added to it")
+        no_rows = stored.limit(0).withColumn(_BATCH, F.lit(""))
+        with self._staging(name, no_rows, _BATCH, self.notes(name), _Publication(keep_as_first_batch=True)):
+            pass
 
     def append_batch(self, name: str, rows: DataFrame, batch: str) -> bool:
         """Add ``rows``, matched by column name, unless this batch was added before; tell which.
@@ -170,121 +175,72 @@ class Warehouse:
         once all its files are written, so a batch appears whole or not at all whenever a job stops.
         """
         self.ensure_batched(name, rows)
-        self._require_partitions(name)
-        table = self.qualified(name)
-        rows = self._in_column_order(name, rows.withColumn(BATCH, F.lit(batch)))
-        if self.spark.sql(f"SHOW PARTITIONS {table} PARTITION ({BATCH} = {literal(batch)})").collect():
+        if self.catalog.has_partition(name, _BATCH, batch):
             return False
-        rows.write.insertInto(table, overwrite=True)
+        self.catalog.insert(name, rows.withColumn(_BATCH, F.lit(batch)), overwrite=True)
         return True
 
-    def read_batch(self, name: str, batch: str) -> DataFrame:
-        return self.read(name).where(F.col(BATCH) == batch).drop(BATCH)
-
     def roll_back(self, name: str) -> None:
         """Let the table and its backup change places. Doing so again undoes it."""
         self.recover(name)
         self.require(name + BACKUP)
-        self._set_property(name + BACKUP, _PUBLICATION, {"keep_backup": True})
-        self._rename(name + BACKUP, name + READY)
+        self.catalog.set_property(name + BACKUP, _PUBLICATION, asdict(_Publication(keep_backup=True)))
+        self.catalog.rename(name + BACKUP, name + READY)
         self._publish(name)
 
     def recover(self, name: str) -> None:
         """Clear up after a writer of this table that was stopped."""
-        self._drop(name + STAGED)
+        self.catalog.drop(name + STAGED)
         if self.exists(name + READY):
             self._publish(name)
 
     @contextmanager
     def _staging(
-        self, name: str, rows: DataFrame, partition_by: str | None, notes: Mapping, publication: Mapping
+        self, name: str, rows: DataFrame, partition_by: str | None, notes: Mapping, publication: _Publication
     ) -> Iterator[DataFrame]:
         self.recover(name)
         staged = name + STAGED
-        if partition_by:
-            rows = rows.select(*(quoted(column) for column in rows.columns if column != partition_by), partition_by)
         # The table is registered before its first file is written, so no stop can leave files
         # that the catalog does not know about.
-        self._create(staged, rows, partition_by, {_NOTES: dict(notes), _PUBLICATION: publication})
+        self.catalog.create(staged, rows.schema, partition_by, {_NOTES: notes, _PUBLICATION: asdict(publication)})
         try:
-            rows.write.insertInto(self.qualified(staged))
-            yield self.read(staged)
+            self.catalog.insert(staged, rows)
+            yield self.catalog.read(staged)
         except Exception:
-            self._drop(staged)
+            self.catalog.drop(staged)
             raise
-        self._rename(staged, name + READY)
+        self.catalog.rename(staged, name + READY)
         self._publish(name)
 
     def _publish(self, name: str) -> None:
         ready = name + READY
-        publication = json.loads(self._properties(ready)[_PUBLICATION])
-        if "column" in publication:
-            self._publish_partitions(name, publication["column"], publication["values"])
+        publication = _Publication(**self.catalog.get_property(ready, _PUBLICATION))
+        if publication.partition_column:
+            self._move_partitions(ready, name, publication.partition_column, publication.partitions)
+            self.catalog.set_property(name, _NOTES, self.notes(ready))
+            self.catalog.drop(ready)
             return
-        if publication["keep_backup"] and self.exists(name):
-            self._drop(name + BACKUP)
-            self._rename(name, name + BACKUP)
-        self._drop(name)
-        self._rename(ready, name)
-
-    def _publish_partitions(self, name: str, column: str, values: Sequence[str]) -> None:
-        """Move the ready table's folders into the live one. Those moved before a stop are left alone."""
-        ready, files = name + READY, FileSystem(self.spark)
-        source, target, folders = self._location(ready), self._location(name), self._partition_folders(ready)
-        waiting = {value: folder for value, folder in folders.items() if files.exists(f"{source}/{folder}")}
-
-        def alter(action: str, separator: str, partitions: Iterable[str]) -> None:
-            if listed := separator.join(f"PARTITION ({quoted(column)} = {literal(value)})" for value in partitions):
-                self.spark.sql(f"ALTER TABLE {self.qualified(name)} {action} {listed}")
-
-        alter("DROP IF EXISTS", ", ", [*waiting, *(value for value in values if value not in folders)])
+        if publication.keep_backup and self.exists(name):
+            self.catalog.drop(name + BACKUP)
+            self.catalog.rename(name, name + BACKUP)
+        if publication.keep_as_first_batch:
+            self._move_into_first_batch(name, ready)
+        self.catalog.drop(name)
+        self.catalog.rename(ready, name)
+
+    def _move_partitions(self, ready: str, name: str, column: str, replaced: Sequence[str]) -> None:
+        """Folders that were moved before a stop are no longer waiting, and are left alone."""
+        source, target = self.catalog.location(ready), self.catalog.location(name)
+        folders = self.catalog.partition_folders(ready)
+        waiting = {value: folder for value, folder in folders.items() if self._files.exists(f"{source}/{folder}")}
+        emptied = [value for value in replaced if value not in folders]
+        self.catalog.drop_partitions(name, column, [*waiting, *emptied])
         for folder in waiting.values():
-            files.move(f"{source}/{folder}", f"{target}/{folder}")
-        alter("ADD IF NOT EXISTS", " ", folders)
-        self._set_property(name, _NOTES, self.notes(ready))
-        self._drop(ready)
-
-    def _create(self, name: str, like: DataFrame, partition_by: str | None, properties: Mapping) -> None:
-        clauses = [f"CREATE TABLE {self.qualified(name)} ({like.schema.toNullable().toDDL()}) USING parquet"]
-        if partition_by:
-            clauses.append(f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({quoted(partition_by)})")
-        if properties:
-            clauses.append(_properties_clause(properties))
-        self.spark.sql(" ".join(clauses))
-
-    def _in_column_order(self, name: str, rows: DataFrame) -> DataFrame:
-        columns = self.spark.table(self.qualified(name)).columns
-        if sorted(columns) != sorted(rows.columns):
-            raise ValueError(f"{name} has the columns {columns}, but the new rows have {rows.columns}")
-        return rows.select(*map(quoted, columns))
-
-    def _is_partitioned(self, name: str) -> bool:
-        """Overwriting some partitions of a table without this option would empty all the others."""
-        return self._properties(name).get("option.partitionOverwriteMode") == "dynamic"
-
-    def _require_partitions(self, name: str) -> None:
-        if not self._is_partitioned(name):
-            raise ValueError(f"{name} was not created as a partitioned table of this warehouse")
-
-    def _properties(self, name: str) -> dict[str, str]:
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect())
-
-    def _set_property(self, name: str, key: str, value: Mapping) -> None:
-        self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET {_properties_clause({key: value})}")
-
-    def _location(self, name: str) -> str:
-        described = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(name)}").collect()
-        return {row.col_name: row.data_type for row in described}["Location"]
-
-    def _partition_folders(self, name: str) -> dict[str, str]:
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}").collect()
-        return {unquote(folder.partition("=")[2]): folder for (folder,) in listed}
-
-    def _rename(self, name: str, new_name: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.qualified(name)} RENAME TO {self.qualified(new_name)}")
-        # Spark's in-memory catalog loses a renamed table's partitions if their path needs URI escapes.
-        if self._is_partitioned(new_name) and not _PLAIN_PATH.fullmatch(self._location(new_name)):
-            self.spark.sql(f"REPAIR TABLE {self.qualified(new_name)} SYNC PARTITIONS")
-
-    def _drop(self, name: str) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+            self._files.move(f"{source}/{folder}", f"{target}/{folder}")
+        self.catalog.add_partitions(name, column, folders)
+
+    def _move_into_first_batch(self, name: str, ready: str) -> None:
+        folder = f"{self.catalog.location(ready)}/{_BATCH}={_FIRST_BATCH}"
+        if not self._files.exists(folder):
+            self._files.move(self.catalog.location(name), folder)
+        self.catalog.add_partitions(ready, _BATCH, [_FIRST_BATCH])

@@ -18,6 +18,7 @@ from tillroll.filesystem import FileSystem, escape_glob
 from tillroll.frames import literal, small_table, union_all
 
 CSV_SUFFIX = ".csv"
+MAX_HEADER_BYTES = 128 * 1024
 
 _PIECE_NUMBER = "^part-([0-9]{1,9})"
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -83,7 +84,9 @@ def read_text(spark: SparkSession, paths: Sequence[str]) -> CsvText:
     headers, scans = {}, []
     for path in paths:
         first, *others = _readable_pieces(files, path)
-        header_line = files.first_line(first) or ""
+        header_line = files.first_line(first, MAX_HEADER_BYTES)
+        if header_line is None or "\r" in header_line[:-1]:
+            raise RefusedFileError(f"{path} does not start with a header line")
         headers[path] = header_names(header_line)
         crlf = header_line.endswith("\r")
         scans.append(_scan(spark, path, [first], crlf, has_header=True))
@@ -96,8 +99,8 @@ def _readable_pieces(files: FileSystem, path: str) -> list[str]:
     pieces = pieces_of(files, path)
     if not pieces:
         raise RefusedFileError(f"{path} does not exist")
-    if basename(pieces[0]).startswith(("_", ".")):
-        raise RefusedFileError(f"{path} has a hidden file's name, which Spark does not read")
+    if re.search("^[_.]|:", basename(pieces[0])):
+        raise RefusedFileError(f"Spark does not read a file whose name is hidden or has a colon: {path}")
     return pieces
 
 

@@ -30,15 +30,15 @@ ITEM_FILE: FileSchema = {
 ITEM_DETAILS_FILE: FileSchema = {**ITEM_FILE, "description": values.parse_text}
 
 GOOD, BLANK, BAD = "good", "blank", "bad"
-SHAPE = "shape"
+ENCODING, SHAPE = "encoding", "shape"
 
 
 def parse_lines(text: CsvText, schema: FileSchema) -> DataFrame:
     """The lines of ``text``, each with its ``status``, ``reason`` and typed ``record``.
 
     Columns bind by each file's own header: the first of equal names counts, a missing one is null
-    and an undeclared one is ignored. A bad line's reason is ``SHAPE`` for broken quoting or a wrong
-    number of fields, else the first column, in header order, with an invalid value.
+    and an undeclared one is ignored. A bad line's reason is ``ENCODING`` if it is not UTF-8, ``SHAPE`` for
+    broken quoting or a wrong number of fields, else the first column, in header order, with an invalid value.
     """
     line = text.lines.columns
     steps, verdict = _parsing_steps(text.lines.sparkSession, tuple(schema.items()))
@@ -58,7 +58,10 @@ def _parsing_steps(
     them takes longer than loading a small file, so they are kept for the session.
     """
     texts, cells, typed, record = {}, {}, {}, []
-    faults = [F.when(F.isnull("fields") | (F.size("fields") != F.col("layout.width")), _fault(F.lit(-1), SHAPE))]
+    faults = [
+        F.when(~F.is_valid_utf8("line_text"), _fault(F.lit(-2), ENCODING)),
+        F.when(F.isnull("fields") | (F.size("fields") != F.col("layout.width")), _fault(F.lit(-1), SHAPE)),
+    ]
     for slot, (name, parse) in enumerate(schema):
         text, value, position = f"text{slot}", f"value{slot}", F.col("layout.positions")[slot]
         texts[text] = unquote(F.get("fields", position))
