@@ -62,7 +62,7 @@ def test_joint_step_equals_the_two_steps_also_for_narrow_product_ids(spark, as_i
 
 
 @pytest.mark.parametrize("page_size", [2, 5, 64])
-def test_events_get_the_version_of_their_time_from_a_long_history(spark, page_size):
+def test_events_get_the_version_of_their_time_from_a_long_history(spark, at_any_size, page_size):
     edits = small_table(spark, ((1, n, None, None, at(10 * n)) for n in range(1, 31)), ITEM_UPDATE_SCHEMA)
     rows = events(spark, [event(None, user=0), *(event(second, user=second) for second in range(320))])
     enriched = enrich_as_of(rows, items(spark, (1, 0, None, None)), edits, page_size)

@@ -25,6 +25,7 @@ def test_a_bad_or_missing_file_is_refused_and_the_older_table_stays(warehouse, t
     bad = ingest.load_file(warehouse, write_csv(tmp_path / "oct.csv", line(1), line(2, price="free"), "a,b", "c"))
     missing = ingest.load_file(warehouse, str(tmp_path / "elsewhere" / "oct.csv"))
     assert (bad.status, bad.bad_by_reason, missing.status) == ("refused", {"price": 1, "shape": 2}, "refused")
+    assert bad.first_bad_line == line(2, price="free")
     assert (warehouse.tables(), seconds_of(warehouse.read("oct"))) == (["oct"], [0])
 
 

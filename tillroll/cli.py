@@ -20,6 +20,7 @@ from tillroll.plans.incremental import CleanEventTable
 from tillroll.plans.item_table import DEFAULT_SHARDS, ItemTable
 from tillroll.quality.duplicate_audit import audit_duplicates
 from tillroll.quality.enrichment import audit_enrichment
+from tillroll.quality.row_counts import count_each
 from tillroll.queries.registry import all_queries
 from tillroll.schemas import ARRIVAL_SCHEMA, ITEM_UPDATE_SCHEMA
 from tillroll.session import create_session
@@ -83,6 +84,14 @@ def _load_folder(warehouse: Warehouse, args: Namespace):
     return ingest.ingest_folder(warehouse, args.folder)
 
 
+@_command("scan-folder", _FOLDER, _TARGET)
+def _scan_folder(warehouse: Warehouse, args: Namespace):
+    """Load the good lines of all event files into one table, and the bad ones into <table>_quarantine."""
+    quarantine = f"{args.table}_quarantine"
+    warehouse.replace(args.table, ingest.scan_folder(warehouse, args.folder, quarantine=quarantine))
+    return count_each(warehouse.read_all([args.table, quarantine]))
+
+
 @_command("load-open-schema", _FOLDER)
 def _load_open_schema(warehouse: Warehouse, args: Namespace):
     """Load the good lines of each event file with all its columns, declared or not."""

@@ -40,7 +40,8 @@ def deduplicate_and_enrich(
         return lookup(watch(deduplicate(rows, rule, hot_events)), items, _PRODUCT, skewed_like=events, fits=fits)
 
     def in_one_shuffle(rows: DataFrame) -> DataFrame:
-        rows, salted_items, by = salted(rows, items, find_hot_keys(events, _PRODUCT), F.xxhash64(*rule.keys))
+        best_sellers = find_hot_keys(events, _PRODUCT)
+        rows, salted_items, by = salted(rows, items, _PRODUCT, best_sellers, F.xxhash64(*rule.keys))
         joined = watch(deduplicate_by(rows, by, rule)).join(salted_items, by, "left")
         return joined.select(*events.columns, *ITEM_ATTRIBUTES)
 
@@ -68,6 +69,7 @@ def enrich_as_of(
     """
     versions = materialize(item_versions(catalog, updates))
     longest_history = versions.agg(F.max("version_no")).first()[0] or 0
+    versions_fit = fits_broadcast(versions)
 
     def page_of(span: int) -> Column:
         return F.floor((F.col("version_no") - 1) / span)
@@ -79,18 +81,22 @@ def enrich_as_of(
     keys = ["product_id", "_page"]
     bare = events.drop(*ITEM_ATTRIBUTES)
     located = bare.withColumn("_page", F.lit(0).cast("bigint"))
+    first_child = F.col("_page") * page_size
 
     for span in _page_spans(longest_history, page_size):
-        pages = (
+        later_children = (
             versions.groupBy("product_id", page_of(span * page_size).alias("_page"), page_of(span).alias("_child"))
             .agg(F.min("valid_from").alias("valid_from"), F.max_by("valid_to", "version_no").alias("valid_to"))
+            .where(F.col("_child") > first_child)
         )
-        first_child = F.col("_page") * page_size
-        located = lookup(located, pages.where(F.col("_child") > first_child), keys, where=in_period)
+        level_fits = versions_fit or fits_broadcast(later_children)
+        located = lookup(located, later_children, keys, where=in_period, fits=level_fits)
         located = located.select(*bare.columns, F.coalesce("_child", first_child).alias("_page"))
+        if not level_fits:
+            located = materialize(located)  # The next join samples it, which would repeat this shuffle.
 
     periods = versions.withColumn("_page", page_of(page_size)).drop("version_no")
-    return lookup(located, periods, keys, where=in_period).select(*bare.columns, *ITEM_ATTRIBUTES)
+    return lookup(located, periods, keys, where=in_period, fits=versions_fit).select(*bare.columns, *ITEM_ATTRIBUTES)
 
 
 def _page_spans(longest_history: int, page_size: int) -> list[int]:

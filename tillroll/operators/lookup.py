@@ -65,7 +65,7 @@ def lookup(
         # The partition number parts exact copies. Unlike a random number, it is the same on a retry.
         scatter = F.hash(F.struct("*"), F.spark_partition_id())
         hot_keys = skewed_like if isinstance(skewed_like, HotKeys) else find_hot_keys(skewed_like or facts, keys)
-        facts, dimension, keys = salted(facts, dimension, hot_keys, scatter)
+        facts, dimension, keys = salted(facts, dimension, keys, hot_keys, scatter)
 
     conditions = [F.col(key) == F.col(f"_dimension_{key}") for key in keys]
     if where is not None:
@@ -75,7 +75,7 @@ def lookup(
 
 
 def salted(
-    facts: DataFrame, dimension: DataFrame, hot_keys: HotKeys, scatter: Column
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], hot_keys: HotKeys, scatter: Column
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides of a join and its keys, changed so that the facts of a hot key go to many tasks.
 
@@ -83,10 +83,9 @@ def salted(
     and a dimension row gets them all, so the copies grow with the tasks and not with the data.
     The dimension's keys take the types of the facts' keys, so that equal values hash alike.
     """
-    keys = list(hot_keys.keys)
     dimension = dimension.withColumns({key: F.col(key).try_cast(facts.schema[key].dataType) for key in keys})
     if not hot_keys:
-        return facts, dimension, keys
+        return facts, dimension, list(keys)
     salts = hot_keys.pieces(1 / (SALTS_PER_TASK * settings.task_count(facts.sparkSession)))
     return (
         facts.withColumn("_salt", F.when(hot_keys.contains_row, F.pmod(scatter, salts).cast("int")).otherwise(0)),

@@ -11,6 +11,7 @@ from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tillroll import settings
 from tillroll.frames import quoted
@@ -53,13 +54,27 @@ class HotKeys:
         return F.expr(f"xxhash64({', '.join(map(quoted, self.keys))}) IN ({', '.join(f'{h}L' for h in hashes)})")
 
 
+NO_HOT_KEYS = HotKeys((), {})
+
+
 def small_key_rows(spark: SparkSession) -> int:
     """A key below this size is cheap for one task, whatever its share of the rows."""
     return min(SMALL_KEY_ROWS, settings.hot_key_rows(spark))
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """The keys that alone would fill half of an average task, or exceed the configured size."""
+    """The keys that alone would fill half of an average task, or exceed the configured size.
+
+    A key is hot only if every part of it is. Its ids are far cheaper to read than its texts, so if it
+    has several, they are sampled first, and that usually settles it.
+    """
+    ids = [key for key in keys if isinstance(rows.schema[key].dataType, IntegralType)]
+    if 1 < len(ids) < len(keys) and not _sample_hot_keys(rows, ids):
+        return NO_HOT_KEYS
+    return _sample_hot_keys(rows, keys)
+
+
+def _sample_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     spark = rows.sparkSession
     never_hot, always_hot = small_key_rows(spark), settings.hot_key_rows(spark)
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / never_hot)
@@ -75,7 +90,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         .collect()
     )
     if not largest:
-        return HotKeys(tuple(keys), {})
+        return NO_HOT_KEYS
     everything, *candidates = largest
     hot_rows = min(always_hot, everything.rows / settings.task_count(spark) / 2)
     return HotKeys(tuple(keys), {key.hash: key.rows / everything.rows for key in candidates if key.rows >= hot_rows})

@@ -47,6 +47,7 @@ class LoadReport:
     csv_lines: int | None = None
     blank_lines: int | None = None
     bad_by_reason: dict[str, int] = field(default_factory=dict)
+    first_bad_line: str | None = None
     missing_columns: tuple[str, ...] = ()
     problem: str | None = None
 
@@ -68,6 +69,7 @@ class _LineTally:
             F.count("*").alias("csv_lines"),
             F.count(F.when(F.col("status") == BLANK, 1)).alias("blank_lines"),
             F.array(*(F.count(F.when(F.col("reason") == reason, 1)) for reason in self._reasons)).alias("bad_lines"),
+            F.min_by("line_text", F.when(F.col("status") == BAD, F.col("line_id"))).alias("first_bad_line"),
         )
         self.good_rows = good_rows(parsed)
 

@@ -15,7 +15,7 @@ from tillroll.operators.dedup import (
     with_previous_time,
 )
 from tillroll.operators.ranking import top_per_key
-from tillroll.operators.skew import HotKeys
+from tillroll.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys
 from tillroll.scratch import materialize
 
 PREVIEW_ROWS = 5
@@ -88,17 +88,14 @@ def preview(found: DataFrame, limit: int = PREVIEW_ROWS) -> DataFrame:
 def audit_duplicates(events: DataFrame, rule: RepeatRule = ONE_SECOND) -> DuplicateAudit:
     """Run both checks now. Only the counts and a few examples are collected.
 
-    Most audited tables are clean, so timed rows are first compared by a hash of their key, which
-    shuffles a fraction of the bytes. Equal keys hash alike, so that misses nothing. Only if it finds
-    a pair, which may be a collision, are the keys themselves compared.
+    Most audited tables are clean, so a table without hot keys is first checked by the hashes of its
+    keys. Only if that finds a pair, which may be a collision, are the keys themselves compared.
     """
-    only_if_untimed = {name: F.when(F.isnull(rule.time), F.col(name)) for name in rule.keys}
-    hashed = events.withColumn("_hash", F.xxhash64(*rule.keys)).withColumns(only_if_untimed)
-    found = findings(hashed, replace(rule, keys=("_hash", *rule.keys)))
-    found = materialize(found.withColumn("event", F.col("event").dropFields("_hash")))
+    hot_keys = find_hot_keys(events, rule.keys)
+    found = materialize(findings(events, rule, hot_keys) if hot_keys else _findings_by_hash(events, rule))
     summary = verdict(found).first()
-    if summary.near_pairs:
-        found = materialize(findings(events, rule))
+    if summary.near_pairs and not hot_keys:
+        found = materialize(findings(events, rule, hot_keys))
         summary = verdict(found).first()
 
     examples = []
@@ -107,6 +104,14 @@ def audit_duplicates(events: DataFrame, rule: RepeatRule = ONE_SECOND) -> Duplic
     return DuplicateAudit(**summary.asDict(), examples=tuple(sorted(row[0] for row in examples)))
 
 
+def _findings_by_hash(events: DataFrame, rule: RepeatRule) -> DataFrame:
+    """As :func:`findings`, but a timed row shuffles only a hash of its key. That misses no violation."""
+    only_if_untimed = {name: F.when(F.isnull(rule.time), F.col(name)) for name in rule.keys}
+    hashed = events.withColumn("_hash", F.xxhash64(*rule.keys)).withColumns(only_if_untimed)
+    found = findings(hashed, replace(rule, keys=("_hash", *rule.keys)), NO_HOT_KEYS)
+    return found.withColumn("event", F.col("event").dropFields("_hash"))
+
+
 def _violations(found: DataFrame) -> DataFrame:
     return found.unpivot("event", ["exact", "near"], "kind", "violations").where(F.col("violations") > 0)
 
