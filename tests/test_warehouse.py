@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.stops import stopped_before
-from tillroll.errors import MissingTableError
+from tillroll.errors import MissingTableError, UnfinishedTableError
 from tillroll.frames import small_table
 from tillroll.sinks.warehouse import Warehouse, table_name_for
 
@@ -76,6 +76,13 @@ def test_partitions_and_notes_change_together_after_a_stop_at_any_moment(spark,
     assert warehouse.partitions("t") == ["0", "1", "4"]
 
 
+def test_a_table_is_not_read_while_some_of_its_partitions_are_away(spark, warehouse):
+    warehouse.replace("t", numbers(spark, 1, 11), partition_by="part")
+    assert stopped_before(2, lambda: warehouse.replace_partitions("t", numbers(spark, 12), "part", ["1"]))
+    with pytest.raises(UnfinishedTableError):
+        warehouse.read("t")
+
+
 def test_a_batch_is_added_whole_once_and_by_column_name(spark, warehouse):
     assert warehouse.append_batch("t", numbers(spark, 1), "first/1%")
     files = set(warehouse.read("t").inputFiles())

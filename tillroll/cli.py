@@ -140,6 +140,12 @@ def _roll_back(warehouse: Warehouse, args: Namespace):
     warehouse.roll_back(args.table)
 
 
+@_command("recover", _CUSTOMERS)
+def _recover(warehouse: Warehouse, args: Namespace):
+    """Finish or discard what a stopped job left of a table, without running that job again."""
+    warehouse.recover(args.table)
+
+
 @_command("build", _SOURCES, _CUSTOMERS, _ITEMS, _TOLERANCE)
 def _build(warehouse: Warehouse, args: Namespace):
     """Merge, deduplicate and enrich in one pass."""

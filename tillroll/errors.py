@@ -9,6 +9,10 @@ class MissingTableError(TillrollError):
     """A table that a job needs does not exist. Nothing has been written."""
 
 
+class UnfinishedTableError(TillrollError):
+    """A new version of a table is complete but not in place yet. If its writer has stopped, recover it."""
+
+
 class RowCountError(TillrollError):
     """A new version of a table lost or gained rows, and was not published."""
 

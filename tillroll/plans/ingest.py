@@ -49,6 +49,7 @@ class LoadReport:
     bad_by_reason: dict[str, int] = field(default_factory=dict)
     first_bad_line: str | None = None
     missing_columns: tuple[str, ...] = ()
+    inferred_schema: str | None = None
     problem: str | None = None
 
     @property
@@ -123,8 +124,8 @@ def load_open_schema_file(warehouse: Warehouse, path: str, declared: FileSchema
     text, schema = with_own_schema(read_text(warehouse.spark, [path]), declared)
     tally = _LineTally(text, schema)
     stored = warehouse.replace(table, tally.good_rows)
-    log.info("%s has the schema %s", table, stored.schema.simpleString())
-    return _logged(LoadReport(path, table, LOADED, stored.count(), **tally.findings()))
+    findings = {**tally.findings(), "inferred_schema": stored.schema.simpleString()}
+    return _logged(LoadReport(path, table, LOADED, stored.count(), **findings))
 
 
 def load_multiline_file(warehouse: Warehouse, path: str, schema: FileSchema = ITEM_DETAILS_FILE) -> LoadReport:

@@ -7,7 +7,7 @@ Plain Parquet tables have no transactions, so a replacement goes through two wor
 3. The ready table takes the live table's place. These steps can be repeated after a stop.
 
 :meth:`Warehouse.recover` discards a staged table and finishes a ready one; every write starts with
-it. A table has one writer at a time, and a reader may find it missing for the moment of step 3.
+it. A table has one writer at a time, and :meth:`Warehouse.read` refuses it for the moment of step 3.
 """
 
 import hashlib
@@ -20,7 +20,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.errors import MissingTableError
+from tillroll.errors import MissingTableError, UnfinishedTableError
 from tillroll.filesystem import FileSystem
 from tillroll.scratch import scratch_folder
 from tillroll.sinks.catalog import Catalog
@@ -79,8 +79,10 @@ class Warehouse:
         return self.catalog.tables()
 
     def require(self, *names: str) -> None:
-        missing = [name for name in names if not self.exists(name)]
-        if missing:
+        """Fail unless all these tables exist and are whole."""
+        if unfinished := [name for name in names if self.exists(name + READY)]:
+            raise UnfinishedTableError(f"being replaced, or in need of recovery: {', '.join(unfinished)}")
+        if missing := [name for name in names if not self.exists(name)]:
             raise MissingTableError(f"missing in {self.database}: {', '.join(missing)}")
 
     def read(self, name: str) -> DataFrame:
