@@ -25,6 +25,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.checkpoint.dir": str(home / "shared 100% folder"),
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.leafNodeDefaultParallelism": "2",
             # Half an hour off UTC, so that a result which depends on the session's zone shows.
             "spark.sql.session.timeZone": "Asia/Kolkata",
             "spark.ui.showConsoleProgress": "false",

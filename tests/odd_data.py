@@ -103,12 +103,12 @@ def odd_events(rng: random.Random, chains: int) -> list[tuple]:
     """Chains of equal events whose gaps lie on and around every boundary, in random order."""
     events = []
     for _ in range(chains):
-        user = rng.choice(_USERS)
-        session = rng.choice([UUID if user == 1 else f"s{user}", f"t{user}", "" if user in (2, 3) else "x" * 40, None])
+        user, time = rng.choice(_USERS), _near_midnight(rng)
+        endless, shared = UUID if user == 1 else f"s{user}", "" if user in (2, 3) else "x" * 40
+        session = rng.choice([endless, shared, f"{user} in {time.year}", None])
         key = (rng.choice(_TYPES), rng.choice(_PRODUCTS), rng.choice(_PRICES), user, session)
         if rng.random() < 0.15:
             key = ("view", 1, Decimal("9.99"), 1, UUID)
-        time = _near_midnight(rng)
         for _ in range(rng.choice([1, 1, 2, 3, 9])):
             events.append((time if rng.random() < 0.9 else None, *key))
             time += timedelta(seconds=rng.choice(_GAPS))

@@ -69,9 +69,13 @@ def test_a_query_can_be_saved(run, shop_data):
 
 
 def test_tables_outlive_the_process(spark, landing, tmp_path):
-    def in_new_process(*commands: list[str]) -> str:
+    def in_new_process(*commands: list[str]) -> bytes:
         script = f"from tillroll.cli import main; raise SystemExit(any(map(main, {commands!r})))"
-        environment = {**os.environ, "PYTHONPATH": str(Path(tillroll.__file__).parents[1])}
+        environment = {
+            **os.environ,
+            "PYTHONPATH": str(Path(tillroll.__file__).parents[1]),
+            "PYSPARK_SUBMIT_ARGS": "--master local[2] --conf spark.sql.shuffle.partitions=2 pyspark-shell",
+        }
         return subprocess.check_output([sys.executable, "-c", script], cwd=tmp_path, env=environment, timeout=600)
 
     events_at(spark, 8.5).write.parquet(str(tmp_path / "late"))

@@ -35,7 +35,7 @@ def skewed_events(spark, *shared: str) -> DataFrame:
     def value(name: str) -> str:
         return "if(id % 3 = 0, 0, id)" if name in shared else "id"
 
-    return spark.range(ROWS).selectExpr(
+    return spark.range(ROWS, numPartitions=8).selectExpr(
         f"timestamp_seconds({value('event_time')}) AS event_time",
         "'view' AS event_type",
         f"{value('product_id')} AS product_id",

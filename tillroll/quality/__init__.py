@@ -1 +1 @@
-"""Checks and reports on the data's quality. Each returns a DataFrame and writes no table."""
+"""Checks and reports on the data's quality. None of them changes a table."""

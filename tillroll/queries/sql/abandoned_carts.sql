@@ -13,7 +13,8 @@ FROM (
                ELSE 'abandoned'
            END AS outcome
     FROM (
-        SELECT user_session, product_id, min(event_time) AS first_cart, max(event_time) AS last_cart, min(price) AS price
+        SELECT user_session, product_id,
+               min(event_time) AS first_cart, max(event_time) AS last_cart, min(price) AS price
         FROM clean_events
         WHERE event_type = 'cart'
         GROUP BY user_session, product_id
