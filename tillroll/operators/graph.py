@@ -1,4 +1,4 @@
-"""Graph algorithms as repeated joins and aggregations. Each pass is stored, so none is redone."""
+"""Graph algorithms as repeated joins and aggregations. Each pass is stored, and frees the one before."""
 
 from itertools import count
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.lookup import fits_broadcast, lookup
 from tillroll.operators.skew import find_hot_keys
-from tillroll.scratch import materialize
+from tillroll.scratch import Generations, materialize
 
 STEPS_PER_PASS = 6
 
@@ -19,7 +19,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     inside a name vanish. That shrinks any graph by a constant factor in expectation, so even a long
     chain takes few passes (randomised contraction: Bögeholz, Brand and Todor, ICDE 2020).
     """
-    edges = materialize(_both_ways(edges))
+    stored = Generations()
+    edges = stored.next(_both_ways(edges))
     fits = fits_broadcast(edges)  # No later table has more rows than this one, or wider ones.
 
     def renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
@@ -33,13 +34,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         label = F.when(gives_way, F.col("target")).otherwise(F.col("source"))
         names = materialize(nearest.select(F.col("source").alias("node"), label.alias("label")))
         renamings.append(names)
-        edges = materialize(_both_ways(renamed(renamed(edges, "source", names), "target", names)))
+        edges = stored.next(_both_ways(renamed(renamed(edges, "source", names), "target", names)))
         if edges.isEmpty():
             break
 
     labels = renamings.pop()
     for earlier in reversed(renamings):
-        labels = materialize(renamed(earlier, "label", labels))
+        labels = stored.next(renamed(earlier, "label", labels))
     return labels
 
 
@@ -69,6 +70,7 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     fits = fits_broadcast(nodes)  # Every table of ranks has one narrow row per node, as this one has.
     hubs = None if fits else find_hot_keys(flows, ["source"])
     ranks = nodes.select("node", F.lit(1.0).alias("rank"), "dangling", F.lit(1.0).alias("change"))
+    stored = Generations()
 
     while True:
         node_count, mass, stranded, change = ranks.agg(
@@ -80,7 +82,7 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
         for _ in range(STEPS_PER_PASS):
             senders = ranks.select(F.col("node").alias("source"), "rank")
             ranks = _next_ranks(lookup(flows, senders, ["source"], skewed_like=hubs, fits=fits), base, damping)
-        ranks = materialize(ranks)
+        ranks = stored.next(ranks)
 
 
 def _flows(links: DataFrame) -> tuple[DataFrame, DataFrame]:

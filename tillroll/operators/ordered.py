@@ -8,10 +8,9 @@ first on ordinary keys and with the second on hot ones.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from math import ceil, inf
+from math import ceil
 from typing import Protocol
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -34,7 +33,7 @@ class Measure:
 
 
 class LookBack(Protocol):
-    """Adds one column per measure. The ``order`` columns are not null; the first is a number or time."""
+    """Adds one column per measure. Rows go by the ``order`` columns, ascending with nulls first."""
 
     def __call__(
         self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **measures: Measure
@@ -80,15 +79,15 @@ def look_back_in_blocks(
 ) -> DataFrame:
     """Look back over keys of any size; with no ``keys``, over the whole table.
 
-    The rows are cut into blocks at quantiles of the first order column, and each block is summed
-    up in one row. A window over those few rows tells each block what came before it, and that is
-    put in front of the block as one extra row. Rows that tie on the first order column stay in one
-    block, so callers aggregate copies first.
+    The rows are cut into blocks at quantiles of the whole order, and each block is summed up in
+    one row. A window over those few rows tells each block what came before it, and that is put in
+    front of the block as one extra row. Rows that tie on every order column stay in one block, so
+    callers aggregate copies first.
     """
-    values = rows.withColumns({name: measure.value for name, measure in measures.items()})
+    values = materialize(rows.withColumns({name: measure.value for name, measure in measures.items()}))
     block_count = min(BLOCKS_PER_TASK * settings.task_count(rows.sparkSession), MAX_BLOCKS)
     least_rows = ceil(small_key_rows(rows.sparkSession) / BLOCKS_PER_TASK)
-    blocks = with_quantile_block(materialize(values), order[0], block_count, "_block", least_rows)
+    blocks = values.withColumn("_block", quantile_block(values, order, block_count, least_rows))
 
     def before(window: WindowSpec) -> dict[str, Column]:
         return {name: m.before_row(F.col(name), window) for name, m in measures.items()}
@@ -107,22 +106,27 @@ def look_back_in_blocks(
     )
 
 
-def with_quantile_block(rows: DataFrame, column: str, count: int, name: str, least_rows: int = 1) -> DataFrame:
-    """Add a block number that rises with ``column`` and cuts the rows into up to ``count`` similar parts.
+def quantile_block(rows: DataFrame, order: Sequence[str], count: int, least_rows: int = 1) -> Column:
+    """A block number that rises with the ``order`` columns and cuts ``rows`` into up to ``count`` similar parts.
 
-    The cuts come from a few sampled values per block. There are fewer blocks if they would
-    otherwise be smaller than ``least_rows``.
+    The cuts come from a few sampled rows per block, and a row finds its block by binary search. There are
+    fewer blocks if they would otherwise be smaller than ``least_rows``.
     """
-    placed, size = rows.withColumn("_position", F.col(column).cast("double")), rows.count()
-    count, cuts = min(count, size // least_rows), []
-    if count > 1:
-        sample = placed.select("_position").sample(min(1.0, SAMPLES_PER_BLOCK * count / size), seed=0)
-        positions = sorted(position for (position,) in sample.collect())
-        cuts = sorted({positions[len(positions) * step // count] for step in range(1, count)})
-    if not cuts:
-        return rows.withColumn(name, F.lit(0))
-    bucketizer = Bucketizer(splits=[-inf, *cuts, inf], inputCol="_position", outputCol=name)
-    return bucketizer.transform(placed).withColumn(name, F.col(name).cast("int")).drop("_position")
+    size = rows.count()
+    count = min(count, size // least_rows)
+    if count <= 1:
+        return F.lit(0)
+    is_time = {name for name, kind in rows.dtypes if kind == "timestamp"}
+    position = F.struct(*(F.unix_micros(name).alias(name) if name in is_time else name for name in order))
+    sample = rows.select(position.alias("position")).sample(min(1.0, SAMPLES_PER_BLOCK * count / size), seed=0)
+    spaced = F.expr(f"transform(sequence(1L, {count - 1}), step -> get(sorted, int(size(sorted) * step DIV {count})))")
+    chosen = sample.agg(F.sort_array(F.collect_list("position")).alias("sorted")).select(F.array_distinct(spaced))
+    cuts = F.from_json(F.lit(chosen.select(F.to_json(chosen[0])).first()[0]), chosen.schema[0].dataType)
+
+    steps = F.lit([2**bit for bit in reversed(range((count - 1).bit_length()))])
+    return F.aggregate(
+        steps, F.lit(0), lambda block, step: block + F.when(F.get(cuts, block + step - 1) <= position, step).otherwise(0)
+    )
 
 
 def per_key(rows: DataFrame, keys: Sequence[str], step: Step) -> DataFrame:

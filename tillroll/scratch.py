@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -30,13 +30,17 @@ def shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder in shared storage that lasts until the application or its scope ends."""
+def _new_folder(spark: SparkSession, scope: ExitStack | None) -> tuple[str, Callable[[], object]]:
     folder = f"{shared_folder(spark)}/tillroll-{uuid.uuid4().hex}"
     remove = FileSystem(spark).make_temporary_folder(folder)
-    if scope := _scope.get():
+    if scope:
         scope.callback(remove)
-    return folder
+    return folder, remove
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder in shared storage that lasts until the application or its scope ends."""
+    return _new_folder(spark, _scope.get())[0]
 
 
 @contextmanager
@@ -47,9 +51,31 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def when_scope_ends(free: Callable[[], object]) -> None:
+    """Free something else that was made for the enclosing :func:`scratch_scope`, if there is one."""
+    if scope := _scope.get():
+        scope.callback(free)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, as Parquet in a scratch folder, and return them without lineage."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_folder(rows.sparkSession))
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+class Generations:
+    """The successive results of a loop. Storing one frees the one before; the last stays in the loop's scope."""
+
+    def __init__(self):
+        self._scope, self._free_latest = _scope.get(), lambda: None
+
+    def next(self, rows: DataFrame) -> DataFrame:
+        folder, free = _new_folder(rows.sparkSession, self._scope)
+        stored = _stored(rows, folder)
+        self._free_latest()
+        self._free_latest = free
+        return stored

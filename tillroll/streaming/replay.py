@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.filesystem import FileSystem
-from tillroll.operators.ordered import with_quantile_block
+from tillroll.operators.ordered import quantile_block
 from tillroll.scratch import scratch_folder
 from tillroll.sources.landing import LandingArchive
 from tillroll.streaming.feed import StreamOptions, read_feed
@@ -28,7 +28,8 @@ def replay_feed(
     spark = rows.sparkSession
     files, work = FileSystem(spark), scratch_folder(spark)
     recorded, inbox = f"{work}/recorded", f"{work}/inbox"
-    with_quantile_block(rows, order, instalments, "instalment").write.partitionBy("instalment").parquet(recorded)
+    numbered = rows.withColumn("instalment", quantile_block(rows, [order], instalments))
+    numbered.write.partitionBy("instalment").parquet(recorded)
 
     files.make_folder(inbox)
     for number in range(instalments):
