@@ -83,7 +83,8 @@ def salted(
     and a dimension row gets them all, so the copies grow with the tasks and not with the data.
     The dimension's keys take the types of the facts' keys, so that equal values hash alike.
     """
-    dimension = dimension.withColumns({key: F.col(key).try_cast(facts.schema[key].dataType) for key in keys})
+    unlike = [key for key in keys if dict(facts.dtypes)[key] != dict(dimension.dtypes)[key]]
+    dimension = dimension.withColumns({key: F.col(key).try_cast(facts.schema[key].dataType) for key in unlike})
     if not hot_keys:
         return facts, dimension, list(keys)
     salts = hot_keys.pieces(1 / (SALTS_PER_TASK * settings.task_count(facts.sparkSession)))
