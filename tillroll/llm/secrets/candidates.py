@@ -14,7 +14,10 @@ URL_USER = r"://[^\s:/@]{1,32}:"
 _KEY_CHARACTER = r"[A-Za-z0-9+/_-]"
 _PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,24}PRIVATE KEY-----[^-]*+(?:-[^-]++){0,8}-----END [A-Z ]{0,24}PRIVATE KEY-----"
 _URL_PASSWORD = rf"(?<=:)(?<={URL_USER})[^\s/@]++(?=@)"
-_ASSIGNED_VALUE = rf"""(?<=[=:] {{0,2}}["']?)(?<={CREDENTIAL_NAME}{ASSIGNMENT})[^\s"',;&]{{5,}}[^\s"',;&.]"""
+_ASSIGNED_VALUE = (
+    rf"""(?<=[=:] {{0,2}}["']?)(?<={CREDENTIAL_NAME}{ASSIGNMENT})"""
+    r"""(?!(?i:Bearer|Digest|Negotiate) )[^\s"',;&]{5,}[^\s"',;&.]"""
+)
 _KEY_LIKE_RUN = (
     rf"(?={_KEY_CHARACTER}{{16}}|SG\.)(?={ISSUER_PREFIX}|{_KEY_CHARACTER}*?(?:[0-9]|[a-z][A-Z]))"
     rf"{_KEY_CHARACTER}++(?:\.{_KEY_CHARACTER}{{16,}}+){{0,2}}={{0,2}}"
