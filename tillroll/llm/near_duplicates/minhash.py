@@ -118,6 +118,7 @@ class MinHash:
             matrix = np.zeros((len(sets), min(width, column_count - first)), np.float32)
             matrix[owners[within], columns[within] - first] = 1
             overlaps += (matrix[probes] @ matrix.T).astype(np.int64)
+        overlaps[np.arange(len(probes)), probes] = sizes[probes]
         return 100 * overlaps >= self.percent * (sizes[probes, None] + sizes - overlaps)
 
 

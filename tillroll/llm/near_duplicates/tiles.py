@@ -19,7 +19,8 @@ from tillroll import settings
 from tillroll.llm.near_duplicates.components import connected_components
 from tillroll.scratch import materialize
 
-# Takes the payloads of a tile and the positions of its probes; tells for each probe which payloads are similar.
+# Takes the payloads of a tile and the positions of its probes; tells for each probe which payloads are
+# similar to it, its own among them.
 Similar = Callable[[list[bytes], np.ndarray], np.ndarray]
 
 VISITOR_SPACING = 4  # One member in so many also joins a second block.
@@ -107,7 +108,6 @@ def _spanning_edges(tiles: DataFrame, similar: Similar) -> DataFrame:
 
 def _least_reachable(nodes: np.ndarray, probes: np.ndarray, linked: np.ndarray) -> np.ndarray:
     """For each node, the least one that the links of a tile lead to."""
-    linked[np.arange(len(probes)), probes] = True
     if linked.all():
         return np.full_like(nodes, nodes.min())
     unlinked = nodes.max()
