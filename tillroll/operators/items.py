@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.lookup import fits_broadcast, lookup
 from tillroll.operators.ordered import LookBack, per_key, previous, total_before
 from tillroll.operators.ranking import one_per_key
 from tillroll.schemas import ITEM_ATTRIBUTES, ITEM_COLUMNS
@@ -23,14 +24,21 @@ def unique_items(catalog: DataFrame) -> DataFrame:
 def completed_items(catalog: DataFrame) -> DataFrame:
     """As :func:`unique_items`, but a null is filled in if the product's other rows agree on one value.
 
-    ``filled_values`` says how many were. Null products are left out.
+    Only rows that contradict none of the chosen row's values are asked, so a code is never taken from a row
+    of another category. ``filled_values`` says how many were filled. Null products are left out.
     """
-    agreed = catalog.groupBy("product_id").agg(
-        *(F.when(F.min(name) == F.max(name), F.min(name)).alias(f"agreed_{name}") for name in ITEM_ATTRIBUTES)
+    chosen = unique_items(catalog).where(F.isnotnull("product_id"))
+    others = catalog.select("product_id", F.struct(*ITEM_ATTRIBUTES).alias("other"))
+    other = F.col("other")
+    contradicts = F.coalesce(F.greatest(*(F.col(name) != other[name] for name in ITEM_ATTRIBUTES)), F.lit(False))
+    agreed = (
+        F.when(F.min(other[name]) == F.max(other[name]), F.min(other[name])).alias(f"agreed_{name}")
+        for name in ITEM_ATTRIBUTES
     )
+    compared = lookup(others.where(F.isnotnull("product_id")), chosen, ["product_id"], fits=fits_broadcast(others))
+    items = compared.where(~contradicts).groupBy(*ITEM_COLUMNS).agg(*agreed)
     filled = sum((F.isnull(name) & F.isnotnull(f"agreed_{name}")).cast("int") for name in ITEM_ATTRIBUTES)
     completed = (F.coalesce(name, f"agreed_{name}").alias(name) for name in ITEM_ATTRIBUTES)
-    items = unique_items(catalog).join(agreed, "product_id")
     return items.select("product_id", *completed, filled.alias("filled_values"))
 
 

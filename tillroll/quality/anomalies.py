@@ -1,9 +1,8 @@
 """Data that loads without complaint but is probably wrong: odd days, prices and spellings."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.measures import total
 from tillroll.functions.times import utc_day
 from tillroll.operators.dedup import with_time
 from tillroll.operators.lookup import lookup
@@ -11,31 +10,53 @@ from tillroll.operators.ranking import one_per_key
 from tillroll.schemas import PURCHASE
 from tillroll.scratch import materialize
 
+BUSY_SHARE = 0.1
+DOUBLED_SHARE = 0.5
+
+_PADDING = r"(?U)\A\s++|(?<!\s)\s++\z"
+
 
 def daily_volumes(events: DataFrame, reach_days: int = 3, factor: float = 2.0) -> DataFrame:
-    """Each UTC day's ``event_rows``, the median ``usual_rows`` of the days around it, and a ``verdict``.
+    """Each UTC day's ``event_rows`` beside its ``usual_rows``, its ``copied_share`` and a ``verdict``.
 
-    A day is high or low if it is off by ``factor`` or more. A day without rows is listed as missing
-    if at least half of the days around it have some.
-    """
-    days = with_time(events).groupBy(utc_day("event_time").alias("day")).count()
-    rows, usual, is_own = F.col("event_rows"), F.col("usual_rows"), F.col("offset") == 0
+    The usual rows are the median of the ``reach_days`` nearest days with rows on either side, and the copied
+    share is that of the day's distinct rows which occur more than once. A day is *doubled* if most do, and
+    else *high* or *low* if it is off by ``factor`` or more. Every day without rows between the first and the
+    last busy day is *missing*. A day is busy if it has a tenth of the rows of the typical row's day, so a few
+    rows with wild dates do not stretch the calendar.
 
-    def largest(place: int) -> Column:
-        """Days without rows are not in the list, and come last as zeros."""
-        return F.coalesce(F.get(F.sort_array("around", asc=False), place - 1), F.lit(0))
+    The windows have one row per day, whatever the size of the table.
+    """
+    rows, usual, day = F.col("event_rows"), F.col("usual_rows"), F.col("event_day")
+    row_hash = F.xxhash64(*events.columns, *map(F.isnull, events.columns))
+    copies = with_time(events).groupBy(utc_day("event_time").alias("event_day"), row_hash)
+    days = materialize(
+        copies.count()
+        .groupBy(day)
+        .agg(F.sum("count").alias("event_rows"), F.avg((F.col("count") > 1).cast("int")).alias("copied_share"))
+    )
+    typical = days.agg(F.percentile(rows, 0.5, rows)).first()[0] or 0
+    span = days.where(rows >= BUSY_SHARE * typical).agg(F.sequence(F.min(F.unix_date(day)), F.max(F.unix_date(day))))
+    calendar = span.select(F.explode(span[0]).alias("number")).select(F.date_from_unix_date("number").alias("event_day"))
 
-    verdict = F.when(rows == 0, "missing").when(rows * factor <= usual, "low").when(rows >= usual * factor, "high")
+    listed, around = days, []
+    for side, order in (("earlier", Window.orderBy(day)), ("later", Window.orderBy(day.desc()))):
+        listed = listed.withColumn(side, F.collect_list(rows).over(order.rowsBetween(1 - reach_days, 0)))
+        around.append(F.last(side, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1)))
+    middle = (F.get("around", F.floor((F.size("around") - back) / 2).cast("int")) for back in (0, 1))
+    verdict = (
+        F.when(rows == 0, "missing")
+        .when(F.col("copied_share") > DOUBLED_SHARE, "doubled")
+        .when(rows * factor <= usual, "low")
+        .when(rows >= usual * factor, "high")
+        .otherwise("normal")
+    )
     return (
-        days.withColumn("offset", F.explode(F.sequence(F.lit(-reach_days), F.lit(reach_days))))
-        .groupBy(F.date_add("day", "offset").alias("event_day"))
-        .agg(
-            total(F.when(is_own, F.col("count"))).alias("event_rows"),
-            F.collect_list(F.when(~is_own, F.col("count"))).alias("around"),
-        )
-        .withColumn("usual_rows", (largest(reach_days) + largest(reach_days + 1)) / 2)
-        .where((rows > 0) | (usual > 0))
-        .select("event_day", rows, usual, verdict.otherwise("normal").alias("verdict"))
+        listed.join(calendar, "event_day", "full")
+        .fillna(0, ["event_rows", "copied_share"])
+        .withColumn("around", F.sort_array(F.flatten(F.array_compact(F.array(*around)))))
+        .withColumn("usual_rows", sum(middle) / 2)
+        .select(day, rows, usual, "copied_share", verdict.alias("verdict"))
     )
 
 
@@ -62,13 +83,14 @@ def price_outliers(events: DataFrame, factor: int = 10) -> DataFrame:
 def misspellings(rows: DataFrame, column: str) -> DataFrame:
     """The texts of ``column`` that differ from a commoner ``usual_spelling`` only in case or padding.
 
-    Deduplication and all reports compare text exactly, so each of these counts as a label of its own.
+    Padding is any Unicode white space. Deduplication and all reports compare text exactly, so each of these
+    counts as a label of its own.
     """
     spellings = materialize(
         rows.where(F.isnotnull(column))
         .groupBy(F.col(column).alias("spelling"))
         .agg(F.count("*").alias("row_count"))
-        .withColumn("label", F.lower(F.trim("spelling")))
+        .withColumn("label", F.lower(F.regexp_replace("spelling", _PADDING, "")))
     )
     compared = lookup(spellings, _commonest(spellings, "label", "spelling"), ["label"])
     return compared.where(F.col("spelling") != F.col("usual_spelling")).drop("label")

@@ -8,9 +8,12 @@ SELECT product_id,
 FROM unique_items AS item
 JOIN (
     SELECT product_id,
-           if(count(DISTINCT category_id) = 1, any_value(category_id), NULL) AS category_id,
-           if(count(DISTINCT category_code) = 1, any_value(category_code), NULL) AS category_code,
-           if(count(DISTINCT brand) = 1, any_value(brand), NULL) AS brand
-    FROM item_catalog
+           if(count(DISTINCT other.category_id) = 1, any_value(other.category_id), NULL) AS category_id,
+           if(count(DISTINCT other.category_code) = 1, any_value(other.category_code), NULL) AS category_code,
+           if(count(DISTINCT other.brand) = 1, any_value(other.brand), NULL) AS brand
+    FROM item_catalog AS other JOIN unique_items AS chosen USING (product_id)
+    WHERE (other.category_id = chosen.category_id) IS NOT FALSE
+      AND (other.category_code = chosen.category_code) IS NOT FALSE
+      AND (other.brand = chosen.brand) IS NOT FALSE
     GROUP BY product_id
 ) AS agreed USING (product_id)

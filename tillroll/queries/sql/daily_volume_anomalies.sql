@@ -1,20 +1,31 @@
-WITH days AS (
-    SELECT (event_time AT TIME ZONE 'UTC')::DATE AS day, count(*) AS day_rows
-    FROM all_events
-    WHERE event_time IS NOT NULL
+WITH dated AS (SELECT (event_time AT TIME ZONE 'UTC')::DATE AS day, * FROM all_events WHERE event_time IS NOT NULL),
+days AS (
+    SELECT day, sum(copies)::BIGINT AS day_rows, avg((copies > 1)::INTEGER) AS copied
+    FROM (SELECT *, count(*) AS copies FROM dated GROUP BY ALL)
     GROUP BY day
 ),
-candidates AS (SELECT DISTINCT day + unnest(range(-3, 4))::INTEGER AS event_day FROM days)
+busy_days AS (FROM days WHERE day_rows >= 0.1::DOUBLE * (SELECT median(day_rows) FROM dated JOIN days USING (day))),
+calendar AS (
+    SELECT day AS event_day FROM days
+    UNION SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE FROM busy_days
+),
+usual AS (
+    SELECT event_day, median(day_rows) AS usual_rows
+    FROM (
+        FROM calendar JOIN days ON day <> event_day
+        QUALIFY row_number() OVER (PARTITION BY event_day, day < event_day ORDER BY abs(day - event_day)) <= 3
+    )
+    GROUP BY event_day
+)
 SELECT event_day,
-       max(coalesce(day_rows, 0)) FILTER (shift = 0) AS event_rows,
-       median(coalesce(day_rows, 0)) FILTER (shift <> 0) AS usual_rows,
+       coalesce(day_rows, 0) AS event_rows,
+       usual_rows,
+       coalesce(copied, 0) AS copied_share,
        CASE
            WHEN event_rows = 0 THEN 'missing'
+           WHEN copied_share > 0.5 THEN 'doubled'
            WHEN event_rows * 2 <= usual_rows THEN 'low'
            WHEN event_rows >= usual_rows * 2 THEN 'high'
            ELSE 'normal'
        END AS verdict
-FROM (SELECT event_day, unnest(range(-3, 4))::INTEGER AS shift FROM candidates)
-LEFT JOIN days ON day = event_day + shift
-GROUP BY event_day
-HAVING event_rows > 0 OR usual_rows > 0
+FROM calendar LEFT JOIN usual USING (event_day) LEFT JOIN days ON day = event_day
