@@ -31,16 +31,25 @@ def test_looking_back_in_blocks_equals_a_plain_window(spark, as_if_huge, keys):
     assert counted(in_blocks) == counted(ordered.look_back_whole(rows, keys, ["position"], **measures))
 
 
+def test_rows_of_one_instant_are_cut_by_the_rest_of_their_order(spark):
+    stuck = spark.range(8_000).selectExpr("timestamp_micros(1234567) AS time", "id")
+    block = ordered.quantile_block(stuck, ["time", "id"], 8)
+    assert stuck.groupBy(block).count().agg(F.max("count")).first()[0] < 2_000
+
+
 def test_counted_rows_are_written_out_exactly(spark):
     copies = {"none": 0, "one": 1, "full": FAN_OUT, "uneven": 7 * FAN_OUT + 5}
     repeated = repeat_rows(small_table(spark, copies.items(), "name string, copies bigint"), "copies")
     assert {"none": 0} | dict(repeated.groupBy("name").count().collect()) == copies
 
 
-@pytest.mark.parametrize(("small_size", "max_large"), [(100, 100), (4, 100), (4, 3), (0, 100)])
-def test_companions_are_exact_whichever_baskets_count_as_large(spark, small_size, max_large):
-    rng = random.Random(small_size + max_large)
-    baskets = [rng.sample(range(60), size) for size in [55, 40, 30, 30, 12, 9, 9, *rng.choices(range(1, 6), k=40)]]
+@pytest.mark.parametrize(
+    ("small_size", "tile_items", "further"), [(100, 100, 40), (4, 100, 40), (4, 7, 40), (0, 100, 40), (2, 7, 400), (0, 7, 0)]
+)
+def test_companions_are_exact_whichever_baskets_count_as_large(spark, small_size, tile_items, further):
+    rng = random.Random(small_size + tile_items)
+    sizes = [55, 40, 30, 30, 12, 9, 9, *rng.choices(range(1, 6), k=further)]
+    baskets = [rng.sample(range(60), size) for size in sizes]
     shared = Counter(pair for basket in baskets for pair in permutations(basket, 2))
     expected = Counter()
     for item in range(60):
@@ -49,7 +58,7 @@ def test_companions_are_exact_whichever_baskets_count_as_large(spark, small_size
 
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     members = small_table(spark, rows, "basket int, item int")
-    assert counted(top_companions(members, 3, small_size, max_large)) == expected
+    assert counted(top_companions(members, 3, small_size, tile_items)) == expected
 
 
 def test_components_of_long_chains_stars_and_pairs(spark):

@@ -1,44 +1,64 @@
-"""Each item's most frequent companions across baskets, exactly, without pairing up large baskets.
+"""Each item's most frequent companions across baskets, exactly, for baskets of any size and number.
 
 A small basket gives each of its items a bounded number of partners, and those are counted directly.
-A large basket of ``n`` items would give ``n * n`` pairs, nearly all of which lose. There, items that lie
-in the same large baskets are alike, so such *classes* are compared, and only the few smallest ids
-of a class can win a tie.
-
-Why that finds every winner: number the large baskets from the largest down, and in basket ``b`` class
-an item by its large baskets up to ``b``. The overlap of two classes never exceeds what their items
-share, and equals it in the last large basket that they share. So a partner that is among an item's
-best ``k`` through large baskets alone is among its best ``k`` in that basket. The largest basket has
-one class, the second at most two, and so on.
+A large basket of ``n`` items would give ``n * n`` pairs, nearly all of which lose. Three things spare them:
+
+- Items that lie in the same large baskets form a *class*. One item asks for the whole class, and only the
+  few smallest ids of a class can win a tie.
+- A pair shares at most the smaller of its two basket counts. So a class first meets the most frequent
+  items of its baskets, which sets a *bar*, and then only the slices of a basket that could beat the bar.
+- An item's large baskets are bit sets of 64. Two items are compared once per set, in their first common
+  basket, and a pair that cannot reach the bar is dropped there and then.
+
+The comparisons that remain run in tiles of bounded size, so no basket is left to one task.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll import settings
-from tillroll.operators.lookup import lookup
-from tillroll.operators.ranking import top_per_key, top_rows
+from tillroll.operators.lookup import fits_broadcast, lookup
+from tillroll.operators.ordered import look_back_in_blocks, total_before
+from tillroll.operators.ranking import top_per_key
 from tillroll.scratch import materialize
 
 SMALL_BASKET_ITEMS = 128
-MAX_LARGE_BASKETS = 4_096
+TILE_ITEMS = 1_024
+FIRST_PARTNERS = 32
 
 
 def top_companions(
-    members: DataFrame, count: int, small_size: int = SMALL_BASKET_ITEMS, max_large: int = MAX_LARGE_BASKETS
+    members: DataFrame, count: int, small_size: int = SMALL_BASKET_ITEMS, tile_items: int = TILE_ITEMS
 ) -> DataFrame:
-    """For distinct (``basket``, ``item``) rows: each ``item``'s best ``other`` items by ``shared`` baskets.
+    """For stored, distinct (``basket``, ``item``) rows: each ``item``'s best ``other`` items by ``shared`` baskets.
 
-    Ties go to the smaller id, and ``rank`` counts from 1. Only the ``max_large`` largest baskets above
-    ``small_size`` count as large, which bounds the list kept per item; any more are counted directly.
+    Ties go to the smaller id, and ``rank`` counts from 1. The two sizes divide the work and change no result.
     """
-    sizes = members.groupBy("basket").count().where(F.col("count") > small_size)
-    large = materialize(top_rows(sizes, [F.desc("count"), F.asc("basket")], max_large, "basket_no").drop("count"))
-    if large.isEmpty():
-        shared = _count_pairs(_partners(members))
-    else:
-        shared = _shared_with_large(lookup(members, large, ["basket"]), count)
-    return top_per_key(shared, ["item"], [F.desc("shared"), F.asc("other")], count, "rank")
+    sizes = materialize(members.groupBy("basket").count().where(F.col("count") > small_size))
+    if sizes.isEmpty():
+        return _best(_count_pairs(_partners(members)), count)
+
+    numbers = _numbered(sizes.withColumn("largest_first", -F.col("count")), [], ["largest_first", "basket"], "number")
+    members = lookup(members, materialize(numbers.select("basket", "number")), ["basket"])
+    in_large = members.where(F.isnotnull("number")).selectExpr("item", "number DIV 64 AS word", "int(number % 64) AS bit")
+    bit_sets = materialize(in_large.groupBy("item", "word").agg(F.expr("bit_or(shiftleft(1L, bit)) AS bits")))
+    # Two hashes of 64 bits name a class, so that no item needs a list of all its baskets.
+    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "word", "bits")).alias(seed) for seed in "ab"))
+    items = materialize(
+        bit_sets.groupBy("item").agg(F.sum(F.bit_count("bits")).alias("baskets"), fingerprint.alias("class"))
+    )
+
+    in_small = materialize(_count_pairs(_partners(members.where(F.isnull("number")))))
+    known = _with_large_baskets(in_small, bit_sets, items).union(_contenders(bit_sets, items, count, tile_items))
+    return _best(known.groupBy("item", "other").agg(F.max("shared").alias("shared")), count)
+
+
+def _best(pairs: DataFrame, count: int) -> DataFrame:
+    return top_per_key(pairs, ["item"], [F.desc("shared"), F.asc("other")], count, "rank")
+
+
+def _numbered(rows: DataFrame, keys: list[str], order: list[str], name: str) -> DataFrame:
+    return look_back_in_blocks(rows, keys, order, **{name: total_before(F.lit(1))}).fillna(0, [name])
 
 
 def _partners(members: DataFrame) -> DataFrame:
@@ -51,35 +71,60 @@ def _count_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("item", "other").agg(F.sum("shared").alias("shared"))
 
 
-def _shared_with_large(members: DataFrame, count: int) -> DataFrame:
-    """Exact counts for all pairs from small baskets, and for the possible winners from large ones."""
-    in_large = F.isnotnull("basket_no")
-    lists = materialize(
-        members.where(in_large).groupBy("item").agg(F.sort_array(F.collect_list("basket_no")).alias("baskets"))
-    )
-    contenders = _contenders(lists, count).withColumn("shared", F.lit(0))
-    pairs = materialize(_count_pairs(_partners(members.where(~in_large)).unionByName(contenders)))
-    pairs = lookup(lookup(pairs, lists, ["item"]), lists.toDF("other", "other_baskets"), ["other"], skewed_like=pairs)
-    in_both = F.coalesce(F.array_size(F.array_intersect("baskets", "other_baskets")), F.lit(0))
-    return pairs.select("item", "other", (F.col("shared") + in_both).alias("shared"))
+def _with_large_baskets(pairs: DataFrame, bit_sets: DataFrame, items: DataFrame) -> DataFrame:
+    """Add the large baskets that each pair shares, going through the bit sets of the item that has fewer."""
+    fits = fits_broadcast(bit_sets)
+    counted = pairs
+    for side in ("item", "other"):
+        baskets = items.select(F.col("item").alias(side), F.col("baskets").alias(f"of_{side}"))
+        counted = lookup(counted, baskets, [side], skewed_like=pairs, fits=fits)
+    by_frequency = F.when(F.col("of_item") < F.col("of_other"), F.array("item", "other")).otherwise(F.array("other", "item"))
+    rows = counted.dropna().select("item", "other", by_frequency[0].alias("rare"), by_frequency[1].alias("common"))
+    for side, keys in (("rare", ["rare"]), ("common", ["common", "word"])):
+        rows = lookup(rows if fits else materialize(rows), bit_sets.toDF(side, "word", f"{side}_bits"), keys, fits=fits)
+    return _count_pairs(pairs.union(rows.selectExpr("item", "other", "bit_count(rare_bits & common_bits)")))
 
 
-def _contenders(lists: DataFrame, count: int) -> DataFrame:
-    """For each item and each of its large baskets, its best ``count`` others in that basket."""
+def _contenders(bit_sets: DataFrame, items: DataFrame, count: int, tile_items: int) -> DataFrame:
+    """Each item's best ``count`` others by large baskets alone."""
     with_self = count + 1
-    places = lists.select("item", "baskets", F.posexplode("baskets").alias("position", "basket_no")).select(
-        "item", "basket_no", F.slice("baskets", 1, F.col("position") + 1).alias("class")
-    )
-    delegates = materialize(top_per_key(places, ["class"], [F.asc("item")], with_self, "place"))
-    classes = delegates.where(F.col("place") == 1).select("basket_no", "class")
-    compared = lookup(
-        classes.repartition(settings.task_count(lists.sparkSession), "class"),
-        delegates.select("basket_no", F.col("item").alias("other"), F.col("class").alias("other_class")),
-        ["basket_no"],
-    )
-    overlap = F.array_size(F.array_intersect("class", "other_class")).alias("overlap")
-    best = top_per_key(
-        compared.select("class", "other", overlap), ["class"], [F.desc("overlap"), F.asc("other")], with_self, "place"
+    delegates = materialize(top_per_key(items, ["class"], [F.asc("item")], with_self, "nth"))
+    own_bits = F.explode(F.expr("filter(sequence(0, 63), bit -> getbit(bits, bit) = 1)")).alias("bit")
+    places = lookup(bit_sets, delegates.drop("class"), ["item"]).dropna().select("*", own_bits)
+    in_order = places.withColumn("frequent_first", -F.col("baskets"))
+    places = materialize(_numbered(in_order, ["word", "bit"], ["frequent_first", "item"], "place"))
+
+    askers = places.where("nth = 1")
+    no_bar = askers.withColumns({"bar": F.lit(0), "bar_item": F.col("item")})
+    first = _shared_in_tiles(no_bar, places.where(F.col("place") < max(FIRST_PARTNERS, with_self)), tile_items)
+    bars = _best(first, with_self).where(F.col("rank") == with_self).selectExpr("item", "shared AS bar", "other AS bar_item")
+    barred = lookup(askers, materialize(bars), ["item"]).fillna(0, ["bar"])
+    best = _best(_shared_in_tiles(barred, places, tile_items), with_self)
+
+    offers = materialize(best.join(delegates, "item").select("class", "other", "shared"))
+    return lookup(items, offers, ["class"]).where(F.col("item") != F.col("other")).select("item", "other", "shared")
+
+
+def _shared_in_tiles(askers: DataFrame, partners: DataFrame, tile_items: int) -> DataFrame:
+    """The baskets that askers share with ``partners``. A count may fall short only if it is below the bar."""
+
+    def reaches_bar(shared: Column, other: str) -> Column:
+        return (shared > F.col("bar")) | ((shared == F.col("bar")) & (F.col(other) <= F.col("bar_item")))
+
+    basket, tile = ["word", "bit"], ["word", "bit", "row", "slice"]
+    askers = askers.withColumn("row", F.expr(f"place DIV {tile_items}"))
+    partners = partners.selectExpr(
+        *basket, "item AS other", "bits AS other_bits", "baskets AS other_baskets", f"place DIV {tile_items} AS slice"
     )
-    offers = lookup(places, materialize(best.select("class", "other")), ["class"])
-    return offers.where(F.col("item") != F.col("other")).select("item", "other")
+    slices = partners.groupBy(*basket, "slice").agg(F.max("other_baskets").alias("most"), F.min("other").alias("least"))
+    rows = askers.select(*basket, "row").distinct()
+    left = lookup(askers, slices, basket).where(reaches_bar(F.least("baskets", "most"), "least"))
+    right = lookup(partners, rows, basket)
+
+    common = F.col("bits").bitwiseAND(F.col("other_bits"))
+    is_first_common = common.bitwiseAND(F.expr("~shiftleft(-1L, bit)")) == 0
+    elsewhere = F.least(F.col("baskets") - F.bit_count("bits"), F.col("other_baskets") - F.bit_count("other_bits"))
+    tasks = settings.task_count(askers.sparkSession)
+    met = left.repartition(tasks, *tile).join(right.repartition(tasks, *tile).hint("merge"), tile)
+    hopeful = met.where(is_first_common & reaches_bar(F.bit_count(common) + elsewhere, "other"))
+    return _count_pairs(hopeful.select("item", "other", F.bit_count(common).alias("shared")))
