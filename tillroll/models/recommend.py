@@ -41,8 +41,12 @@ class Recommendations:
     hits: int
 
 
-def recommend(events: DataFrame, cutoff: datetime, count: int = 10) -> Recommendations:
-    """List ``count`` new products for each user from the events before ``cutoff``, and test on the rest."""
+def recommend(events: DataFrame, cutoff: datetime, count: int = 10, neighbours: int = NEIGHBOURS) -> Recommendations:
+    """List ``count`` new products for each user from the events before ``cutoff``, and test on the rest.
+
+    ``neighbours`` is the model's k: how many of its strongest links each product keeps. It shapes the lists,
+    and the work grows in proportion to it.
+    """
     events = events.dropna(subset=["user_id", "product_id"])
     past, future = events.where(F.col("event_time") < F.lit(cutoff)), events.where(F.col("event_time") >= F.lit(cutoff))
     history = materialize(past.select("user_id", "product_id").distinct())
@@ -52,7 +56,7 @@ def recommend(events: DataFrame, cutoff: datetime, count: int = 10) -> Recommend
     offers = union_all(
         [
             history.withColumn("known", F.lit(True)),
-            lookup(history, _neighbours(past, products), ["product_id"])
+            lookup(history, _neighbours(past, products, neighbours), ["product_id"])
             .where(F.isnotnull("neighbour"))
             .select("user_id", F.col("neighbour").alias("product_id"), "affinity"),
             _popular_offers(history, users, products, count),
@@ -82,7 +86,7 @@ def _by_popularity(history: DataFrame) -> DataFrame:
     return placed.select("product_id", "users", (F.coalesce("ahead", F.lit(0)) + 1).alias("place"))
 
 
-def _neighbours(past: DataFrame, products: DataFrame) -> DataFrame:
+def _neighbours(past: DataFrame, products: DataFrame, count: int) -> DataFrame:
     """The products that most often come just before or after each product, with their ``affinity``."""
     ends = F.array(
         F.struct(F.col("source").alias("product_id"), F.col("target").alias("neighbour")),
@@ -94,7 +98,7 @@ def _neighbours(past: DataFrame, products: DataFrame) -> DataFrame:
         .groupBy("product_id", "neighbour")
         .agg(F.sum("weight").alias("weight"))
     )
-    nearest = top_per_key(links, ["product_id"], [F.desc("weight"), F.asc("neighbour")], NEIGHBOURS, "nearness")
+    nearest = top_per_key(links, ["product_id"], [F.desc("weight"), F.asc("neighbour")], count, "nearness")
     # Decimals add up to the same sum in any order.
     affinity = F.least(F.col("weight") / (F.col("users") + AFFINITY_SHRINKAGE), F.lit(1.0)).cast("decimal(8,7)")
     weighed = nearest.join(products, "product_id").select("product_id", "neighbour", affinity.alias("affinity"))
