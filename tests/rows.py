@@ -58,3 +58,13 @@ def write_csv(path: Path, *lines: str, header: str = EVENT_HEADER) -> str:
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_text("".join(f"{text}\n" for text in (header, *lines)), encoding="utf-8")
     return str(path)
+
+
+def write_odd_folder(folder: Path) -> tuple[str, dict[str, list[int]]]:
+    """Good files with awkward names or a huge header, and an empty one. Returns the times in each good file."""
+    seconds = {name: [second] for second, name in enumerate(["wide", "a", "_b", ".c", "_d=1", "at 10:30"])}
+    for name, (second,) in seconds.items():
+        write_csv(folder / f"{name}.csv", line(second))
+    write_csv(folder / "wide.csv", f"{line(0)},", header=f"{EVENT_HEADER},{'x' * 200_000}")
+    (folder / "empty.csv").touch()
+    return str(folder), seconds

@@ -118,9 +118,29 @@ def test_only_csv_files_directly_in_the_folder_are_listed(spark, tmp_path):
         list_csv_files(spark, str(tmp_path / "missing"))
 
 
-def test_a_file_that_spark_would_hide_is_refused_and_not_read_as_empty(spark, tmp_path):
-    with pytest.raises(RefusedFileError):
-        read_text(spark, [write_csv(tmp_path / "_a.csv", line(0))])
+@pytest.mark.parametrize("name", ["_a.csv", ".a.csv", "at 10:30.csv"])
+def test_a_file_that_spark_would_hide_is_read_and_left_as_it_is(spark, tmp_path, name):
+    assert lines_in_order(spark, write_csv(tmp_path / name, line(0))) == [line(0)]
+    assert [path.name for path in tmp_path.iterdir()] == [name]
+
+
+def test_a_file_without_a_header_is_an_error_unless_it_may_be_skipped(spark, tmp_path):
+    (empty := tmp_path / "empty.csv").touch()
+    with pytest.raises(RefusedFileError, match="header"):
+        read_text(spark, [str(empty)])
+    assert list(read_text(spark, [str(empty)], skip_unreadable=True).unreadable) == [str(empty)]
+
+
+def test_files_that_share_tasks_lose_only_their_headers_and_add_no_scans(spark, tmp_path, configure):
+    configure("spark.sql.files.openCostInBytes", 0)
+    lines = ["1,2", "a,b", "", "a,b"]
+    paths = [write_csv(tmp_path / f"é {number}%+.csv", *lines, header="a,b") for number in range(40)]
+    (windows := tmp_path / "windows.csv").write_bytes("\r\n".join(["a,b", *lines]).encode("utf-8-sig"))
+    few, many = (read_text(spark, [*some, str(windows)]).lines for some in (paths[:1], paths))
+    assert [row.line_text for row in many.orderBy("line_id").collect()] == lines * 41
+
+    scans = [rows._jdf.queryExecution().sparkPlan().toString().count("FileScan") for rows in (few, many)]
+    assert scans == [2, 2]
 
 
 def test_an_archived_file_comes_back_in_order_even_in_pieces(spark, configure):

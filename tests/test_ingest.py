@@ -3,9 +3,10 @@
 import pytest
 
 from tests.odd_data import ITEM_HEADER
-from tests.rows import line, seconds_of, write_csv
+from tests.rows import line, seconds_of, write_csv, write_odd_folder
 from tests.stops import stopped_before
 from tillroll.plans import ingest
+from tillroll.sources.csv_files import stem
 from tillroll.sources.csv_parser import ITEM_FILE
 
 
@@ -35,8 +36,6 @@ def test_a_bad_or_missing_file_is_refused_and_the_older_table_stays(warehouse, t
         ("empty.csv", b""),
         ("latin1.csv", "event_type\ncafé\n".encode("latin-1")),
         ("carriage_returns.csv", b"event_type\rview\rview\r"),
-        ("endless.csv", b"x" * 200_000),
-        ("at 10:30.csv", b"event_type\nview\n"),
     ],
     ids=lambda value: value if isinstance(value, str) else "",
 )
@@ -45,9 +44,29 @@ def test_a_file_that_cannot_be_read_as_text_is_refused(warehouse, tmp_path, name
     assert [report.status for report in ingest.ingest_folder(warehouse, str(tmp_path))] == ["refused"]
 
 
-def test_columns_that_the_header_lacks_are_reported(warehouse, tmp_path):
-    path = write_csv(tmp_path / "a.csv", ",view,1,1", header="event_time,event_type,product_id,user_id")
-    assert ingest.load_file(warehouse, path).missing_columns == ("price", "user_session")
+def test_no_name_or_header_keeps_a_good_file_from_loading(warehouse, tmp_path):
+    folder, seconds = write_odd_folder(tmp_path)
+    for load in (ingest.ingest_folder, ingest.ingest_open_schema_folder):
+        reports = {stem(report.path): report for report in load(warehouse, folder)}
+        assert reports.pop("empty").status == "refused"
+        assert {name: seconds_of(warehouse.read(report.table)) for name, report in reports.items()} == seconds
+
+    scanned = ingest.scan_folder(warehouse, folder)
+    assert sorted(row.source_name for row in scanned.collect()) == sorted(seconds)
+    assert warehouse.read("quarantine").collect() == [(None, f"{folder}/empty.csv", None, "unreadable")]
+
+
+def test_a_folder_goes_straight_into_one_table(warehouse, tmp_path):
+    assert ingest.scan_folder_into(warehouse, str(tmp_path), "all") == {"all": 0, "all_quarantine": 0}
+    write_csv(tmp_path / "a.csv", line(0), "broken", "")
+    write_csv(tmp_path / "b.csv", line(1))
+    assert ingest.scan_folder_into(warehouse, str(tmp_path), "all") == {"all": 2, "all_quarantine": 1}
+
+
+def test_missing_and_ignored_columns_are_reported(warehouse, tmp_path):
+    path = write_csv(tmp_path / "a.csv", ",view,1,1,ios,2", header="event_time,event_type,product_id,user_id,os,user_id")
+    report = ingest.load_file(warehouse, path)
+    assert (report.missing_columns, report.ignored_columns) == (("price", "user_session"), ("os", "user_id"))
 
 
 def test_an_existing_table_is_kept_without_opening_the_file(warehouse, tmp_path):

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from posixpath import basename
 
 from pyspark.sql import SparkSession
 
@@ -13,25 +14,37 @@ class Entry:
 
     name: str
     is_folder: bool
+    size: int
 
 
 class FileSystem:
-    """The few Hadoop file system calls that the jobs need. None of them reads a file whole."""
+    """The few Hadoop file system calls that the jobs need."""
 
     def __init__(self, spark: SparkSession):
-        self._hadoop = spark._jvm.org.apache.hadoop
-        self._path = self._hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path = self._hadoop("fs.Path")
         self._configuration = spark._jsc.hadoopConfiguration()
 
+    def _hadoop(self, name: str):
+        return getattr(self._jvm, f"org.apache.hadoop.{name}")
+
     def _resolve(self, path: str):
         location = self._path(path)
-        return location.getFileSystem(self._configuration), location
+        store = location.getFileSystem(self._configuration)
+        # The local file system cannot name the checksum file of a name with a colon.
+        if ":" in basename(path) and store.getScheme() == "file":
+            store = self._hadoop("fs.FileSystem").getLocal(self._configuration).getRawFileSystem()
+        return store, location
 
     def absolute(self, path: str) -> str:
         """The path with its scheme and from the root, as Spark's file sources report it."""
         store, location = self._resolve(path)
         return store.makeQualified(location).toString()
 
+    def uri(self, path: str) -> str:
+        """The absolute path with URI escapes, as ``_metadata.file_path`` has it."""
+        return self._path(self.absolute(path)).toUri().toString()
+
     def exists(self, path: str) -> bool:
         store, location = self._resolve(path)
         return store.exists(location)
@@ -44,26 +57,34 @@ class FileSystem:
 
     def is_folder(self, path: str) -> bool:
         store, location = self._resolve(path)
-        return store.exists(location) and store.getFileStatus(location).isDirectory()
+        return store.isDirectory(location)
 
     def list(self, folder: str) -> list[Entry]:
         """What lies directly in ``folder``, by name. A missing folder is an error."""
         if not self.is_folder(folder):
             raise FileNotFoundError(f"no such folder: {folder}")
         store, location = self._resolve(folder)
-        entries = (Entry(s.getPath().getName(), s.isDirectory()) for s in store.listStatus(location))
+        entries = (Entry(s.getPath().getName(), s.isDirectory(), s.getLen()) for s in store.listStatus(location))
         return sorted(entries, key=lambda entry: entry.name)
 
-    def first_line(self, path: str, max_bytes: int) -> str | None:
-        """The text before a file's first line feed; None if the file is empty or that text is too long."""
+    def last_change(self, path: str) -> tuple[int, int]:
+        """When a file or folder was last modified, and how many bytes it holds."""
         store, location = self._resolve(path)
-        reader = self._hadoop.util.LineReader(store.open(location), b"\n")
+        return store.getFileStatus(location).getModificationTime(), store.getContentSummary(location).getLength()
+
+    def first_line(self, path: str) -> bytes | None:
+        """All bytes before a file's first line feed; None if the file is empty."""
+        store, location = self._resolve(path)
+        reader = self._hadoop("util.LineReader")(store.open(location), b"\n")
         try:
-            line = self._hadoop.io.Text()
-            return line.toString() if 0 < reader.readLine(line, max_bytes, max_bytes) < max_bytes else None
+            line = self._hadoop("io.Text")()
+            return bytes(line.copyBytes()) if reader.readLine(line) else None
         finally:
             reader.close()
 
+    def copy(self, source: str, target: str) -> None:
+        self._hadoop("fs.FileUtil").copy(*self._resolve(source), *self._resolve(target), False, self._configuration)
+
     def make_folder(self, folder: str) -> None:
         store, location = self._resolve(folder)
         if not store.mkdirs(location):

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import dataclass, field
 
 from pyspark import inheritable_thread_target
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tillroll.errors import RefusedFileError
 from tillroll.frames import union_all
+from tillroll.quality.row_counts import count_each
 from tillroll.scratch import materialize
 from tillroll.sinks.warehouse import Warehouse, table_name_for
-from tillroll.sources.csv_files import CsvText, list_csv_files, read_text, stem
+from tillroll.sources.csv_files import CsvText, list_csv_files, read_folder, read_text, stem
 from tillroll.sources.csv_parser import (
     BAD,
     BLANK,
@@ -25,6 +27,7 @@ from tillroll.sources.csv_parser import (
     bad_lines,
     good_rows,
     parse_lines,
+    quarantine_rows,
     source_name,
 )
 from tillroll.sources.csv_records import assemble_records
@@ -38,7 +41,11 @@ CONCURRENT_FILES = 8
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What became of one file. Line counts are None if it was not read; missing columns load as null."""
+    """What became of one file. Line counts are None if it was not read.
+
+    ``missing_columns`` are declared but not in the header, and load as null. ``ignored_columns`` are in the
+    header but not declared, or there a second time, and are not stored.
+    """
 
     path: str
     table: str
@@ -49,6 +56,7 @@ class LoadReport:
     bad_by_reason: dict[str, int] = field(default_factory=dict)
     first_bad_line: str | None = None
     missing_columns: tuple[str, ...] = ()
+    ignored_columns: tuple[str, ...] = ()
     inferred_schema: str | None = None
     problem: str | None = None
 
@@ -62,7 +70,11 @@ class _LineTally:
 
     def __init__(self, text: CsvText, schema: FileSchema):
         (header,) = text.headers.values()
-        self._missing_columns = tuple(name for name in schema if name not in header)
+        used = {header.index(name) for name in schema if name in header}
+        self._columns = {
+            "missing_columns": tuple(name for name in schema if name not in header),
+            "ignored_columns": tuple(name for position, name in enumerate(header) if position not in used),
+        }
         self._reasons = [ENCODING, SHAPE, *schema]
         self._observation = Observation()
         parsed = parse_lines(text, schema).observe(
@@ -78,11 +90,11 @@ class _LineTally:
         """The fields of a :class:`LoadReport` about the file, once :attr:`good_rows` has been written."""
         seen = self._observation.get
         bad = {reason: lines for reason, lines in zip(self._reasons, seen.pop("bad_lines"), strict=True) if lines}
-        return {**seen, "bad_by_reason": bad, "missing_columns": self._missing_columns}
+        return {**seen, "bad_by_reason": bad, **self._columns}
 
 
 def _logged(report: LoadReport) -> LoadReport:
-    is_odd = report.problem or report.bad_by_reason or report.missing_columns
+    is_odd = report.problem or report.bad_by_reason or report.missing_columns or report.ignored_columns
     log.log(logging.WARNING if is_odd else logging.INFO, "%s", report)
     return report
 
@@ -121,7 +133,10 @@ def load_file(
 def load_open_schema_file(warehouse: Warehouse, path: str, declared: FileSchema = EVENT_FILE) -> LoadReport:
     """Store a file's good lines with exactly its header's columns, inferring undeclared types."""
     table = table_name_for(stem(path))
-    text, schema = with_own_schema(read_text(warehouse.spark, [path]), declared)
+    try:
+        text, schema = with_own_schema(read_text(warehouse.spark, [path]), declared)
+    except RefusedFileError as refusal:
+        return _logged(LoadReport(path, table, REFUSED, problem=str(refusal)))
     tally = _LineTally(text, schema)
     stored = warehouse.replace(table, tally.good_rows)
     findings = {**tally.findings(), "inferred_schema": stored.schema.simpleString()}
@@ -147,7 +162,8 @@ def load_multiline_file(warehouse: Warehouse, path: str, schema: FileSchema = IT
 def load_each(warehouse: Warehouse, paths: Sequence[str], load: Callable[[str], LoadReport]) -> list[LoadReport]:
     """Run ``load`` for several files at a time, so that small files do not leave the cluster idle."""
     with ThreadPoolExecutor(CONCURRENT_FILES) as pool:
-        loads = [pool.submit(inheritable_thread_target(warehouse.spark)(load), path) for path in paths]
+        in_thread = inheritable_thread_target(warehouse.spark)
+        loads = [pool.submit(copy_context().run, in_thread(load), path) for path in paths]
         return [pending.result() for pending in loads]
 
 
@@ -169,13 +185,29 @@ def ingest_open_schema_folder(warehouse: Warehouse, folder: str, declared: FileS
 def scan_folder(
     warehouse: Warehouse, folder: str, schema: FileSchema = EVENT_FILE, *, quarantine: str = "quarantine"
 ) -> DataFrame:
-    """The good rows of all CSVs of ``folder`` with their ``source_name``; bad lines are quarantined."""
-    spark = warehouse.spark
-    parsed = _parse_once(read_text(spark, list_csv_files(spark, folder)), schema)
-    store_quarantine(warehouse, [parsed], quarantine)
+    """The good rows of all CSVs of ``folder`` with their ``source_name``.
+
+    Bad lines go to the table ``quarantine``, and so does the name of a file that has no header line.
+    """
+    text = read_folder(warehouse.spark, folder)
+    parsed = _parse_once(text, schema)
+    warehouse.replace(quarantine, quarantine_rows(text, parsed))
     return good_rows(parsed, source_name())
 
 
+def scan_folder_into(warehouse: Warehouse, folder: str, table: str, schema: FileSchema = EVENT_FILE) -> dict[str, int]:
+    """As :func:`scan_folder`, straight into ``table`` and ``<table>_quarantine``; returns their row counts.
+
+    Good rows are written once. Only the files that turned out to have bad lines are read again for those.
+    """
+    text, seen, quarantine = read_folder(warehouse.spark, folder), Observation(), f"{table}_quarantine"
+    flawed = F.collect_set(F.when(F.col("status") == BAD, F.col("file_path"))).alias("flawed")
+    with warehouse.replacing(table, good_rows(parse_lines(text, schema).observe(seen, flawed), source_name())):
+        again = read_text(warehouse.spark, sorted(seen.get["flawed"]))
+        warehouse.replace(quarantine, quarantine_rows(text, parse_lines(again, schema)))
+    return count_each(warehouse.read_all([table, quarantine]))
+
+
 def store_quarantine(warehouse: Warehouse, parsed: Sequence[DataFrame], table: str = "quarantine") -> DataFrame:
     """Replace ``table`` by the bad lines among ``parsed``, and return it."""
     return warehouse.replace(table, union_all(map(bad_lines, parsed)))

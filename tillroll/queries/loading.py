@@ -14,7 +14,7 @@ from tillroll.plans.customers import CUSTOMERS, ITEMS, build_from_files
 from tillroll.quality import files
 from tillroll.queries.inputs import EVENT_FOLDER, ITEM_CSV, ITEM_DETAILS_CSV, MONTHLY_FILES, landing_archive
 from tillroll.sinks.warehouse import Warehouse
-from tillroll.sources.csv_files import CsvText, read_text, stem
+from tillroll.sources.csv_files import CsvText, read_folder, read_text, stem
 from tillroll.sources.csv_parser import EVENT_FILE, ITEM_DETAILS_FILE, ITEM_FILE, FileSchema, good_rows, parse_lines
 
 log = logging.getLogger(__name__)
@@ -33,6 +33,10 @@ def _event_and_item_text(spark: SparkSession, data_dir: str) -> tuple[CsvText, C
     return archive.text(archive.csv_files(EVENT_FOLDER)), archive.text([ITEM_CSV])
 
 
+def _relative_to(root: str, report: DataFrame) -> DataFrame:
+    return report.withColumn("file_path", F.substr("file_path", F.lit(len(root) + 2)))
+
+
 def _event_folder(spark: SparkSession, data_dir: str) -> str:
     return f"{landing_archive(spark, data_dir).restore(EVENT_FOLDER)}/{EVENT_FOLDER}"
 
@@ -128,13 +132,16 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_line_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The physical lines after the header of every landed file, whatever its kind."""
     archive = landing_archive(spark, data_dir)
-    return files.line_counts(archive.text(list(archive.header_lines)))
+    root = archive.restore(*archive.header_lines)
+    return _relative_to(root, files.line_counts(read_text(spark, [f"{root}/{path}" for path in archive.header_lines])))
 
 
 def reconcile_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event and item file, its physical lines beside its blank, bad and good ones."""
-    events, items = _event_and_item_text(spark, data_dir)
-    return union_all([files.reconcile_lines(events, EVENT_FILE), files.reconcile_lines(items, ITEM_FILE)])
+    root = landing_archive(spark, data_dir).restore(EVENT_FOLDER, ITEM_CSV)
+    events = files.reconcile_lines(read_folder(spark, f"{root}/{EVENT_FOLDER}"), EVENT_FILE)
+    items = files.reconcile_lines(read_text(spark, [f"{root}/{ITEM_CSV}"], skip_unreadable=True), ITEM_FILE)
+    return _relative_to(root, union_all([events, items]))
 
 
 def normalize_session_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,25 +4,32 @@ A file is normally just that. One that is too large to be written by a single ta
 in pieces: a folder ``name.csv`` of files ``part-<number>`` that, put end to end, are the file.
 """
 
-import csv
+import logging
 import re
+import zlib
+from codecs import BOM_UTF8
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from posixpath import basename, splitext
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field
+from posixpath import basename
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.errors import RefusedFileError
 from tillroll.filesystem import FileSystem, escape_glob
-from tillroll.frames import literal, small_table, union_all
+from tillroll.frames import small_table
+from tillroll.scratch import scratch_folder
+
+log = logging.getLogger(__name__)
 
 CSV_SUFFIX = ".csv"
-MAX_HEADER_BYTES = 128 * 1024
+CONCURRENT_OPENS = 32
 
 _PIECE_NUMBER = "^part-([0-9]{1,9})"
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_HEADER_FIELD = re.compile(r',(?:"((?:[^"]|"")*+)"(?=,|\Z)|([^,]*))')
 _LINE_SCHEMA = "file_path string, line_id decimal(38,0), line_text string"
+_PIECE_SCHEMA = "uri string, piece_no int, file_path string, crlf boolean, header_crc bigint"
 _ROW_IN_TASK = 2**33 - 1  # The bits of monotonically_increasing_id() that count rows within a task.
 
 
@@ -32,23 +39,39 @@ class CsvText:
 
     ``headers`` has each file's column names by path. ``lines`` has a row per line after a header:
     its ``file_path``, a ``line_id`` that sorts in file order, and ``line_text`` without the break.
+    ``unreadable`` says, by path, why any further files could not be opened.
     """
 
     headers: Mapping[str, tuple[str, ...]]
     lines: DataFrame
+    unreadable: Mapping[str, str] = field(default_factory=dict)
 
     def files(self) -> DataFrame:
         """A ``file_path`` row per file, so that reports can list files that have no lines."""
         return small_table(self.lines.sparkSession, zip(self.headers), "file_path string")
 
 
+@dataclass(frozen=True)
+class _OpenFile:
+    """A file's first line, and by their URIs the paths of the pieces that Spark is to read."""
+
+    header: bytes
+    pieces: Mapping[str, str]
+
+
 def stem(path: str) -> str:
     """A file's name without folder and extension."""
-    return splitext(basename(path.rstrip("/")))[0]
+    return basename(path.rstrip("/")).rsplit(".", 1)[0]
 
 
 def header_names(header_line: str) -> tuple[str, ...]:
-    return tuple(next(csv.reader([header_line.removeprefix(_BYTE_ORDER_MARK)]))) or ("",)
+    bare = header_line.removeprefix(BOM_UTF8.decode()).removesuffix("\r")
+    return tuple(quoted.replace('""', '"') or plain for quoted, plain in _HEADER_FIELD.findall(f",{bare}"))
+
+
+def is_hidden_from_spark(path: str) -> bool:
+    """Whether Spark's readers overlook a file of this name, or cannot open it."""
+    return bool(re.search("^[_.]|:", basename(path)))
 
 
 def pieces_of(files: FileSystem, path: str) -> list[str]:
@@ -73,58 +96,78 @@ def list_csv_files(spark: SparkSession, folder: str) -> list[str]:
     ]
 
 
-def read_text(spark: SparkSession, paths: Sequence[str]) -> CsvText:
-    """Open the files at ``paths``. Only their headers are read now.
+def read_text(spark: SparkSession, paths: Sequence[str], *, skip_unreadable: bool = False) -> CsvText:
+    """Open the files at ``paths``, many at a time. Only their headers are read now.
 
-    Lines end in a line feed or, if a file's header does, in a carriage return and a line feed.
+    Lines end in a line feed or, if a file's header does, in a carriage return and a line feed. A file
+    whose name is hidden from Spark is read from a copy in scratch space. One that is missing or has no
+    header line is an error or, with ``skip_unreadable``, is listed as unreadable.
     """
-    if not paths:
-        return CsvText({}, small_table(spark, [], _LINE_SCHEMA))
     files = FileSystem(spark)
-    headers, scans = {}, []
-    for path in paths:
-        first, *others = _readable_pieces(files, path)
-        header_line = files.first_line(first, MAX_HEADER_BYTES)
-        if header_line is None or "\r" in header_line[:-1]:
-            raise RefusedFileError(f"{path} does not start with a header line")
-        headers[path] = header_names(header_line)
-        crlf = header_line.endswith("\r")
-        scans.append(_scan(spark, path, [first], crlf, has_header=True))
-        if others:
-            scans.append(_scan(spark, path, others, crlf, has_header=False))
-    return CsvText(headers, _lines_after_headers(union_all(scans)))
-
-
-def _readable_pieces(files: FileSystem, path: str) -> list[str]:
+    copies = scratch_folder(spark) if any(map(is_hidden_from_spark, paths)) else None
+    with ThreadPoolExecutor(CONCURRENT_OPENS) as pool:
+        opening = {path: pool.submit(_open, files, path, f"{copies}/{number}") for number, path in enumerate(paths)}
+
+    opened, unreadable = {}, {}
+    for path, outcome in opening.items():
+        try:
+            opened[path] = outcome.result()
+        except RefusedFileError as refusal:
+            if not skip_unreadable:
+                raise
+            log.warning("%s", refusal)
+            unreadable[path] = str(refusal)
+    headers = {path: header_names(file.header.decode(errors="replace")) for path, file in opened.items()}
+    return CsvText(headers, _scan(spark, opened) if opened else small_table(spark, [], _LINE_SCHEMA), unreadable)
+
+
+def read_folder(spark: SparkSession, folder: str) -> CsvText:
+    """Open all CSV files of ``folder``. An unreadable one is listed as such, and does not stop the others."""
+    return read_text(spark, list_csv_files(spark, folder), skip_unreadable=True)
+
+
+def _open(files: FileSystem, path: str, copy: str) -> _OpenFile:
     pieces = pieces_of(files, path)
     if not pieces:
         raise RefusedFileError(f"{path} does not exist")
-    if re.search("^[_.]|:", basename(pieces[0])):
-        raise RefusedFileError(f"Spark does not read a file whose name is hidden or has a colon: {path}")
-    return pieces
+    header = files.first_line(pieces[0])
+    if header is None or b"\r" in header[:-1]:
+        raise RefusedFileError(f"{path} does not start with a header line")
+    if is_hidden_from_spark(pieces[0]):
+        files.copy(path, copy)
+        pieces = [copy]
+    return _OpenFile(header.removeprefix(BOM_UTF8), {files.uri(piece): piece for piece in pieces})
+
 
+def _scan(spark: SparkSession, opened: Mapping[str, _OpenFile]) -> DataFrame:
+    """The lines of all files, by a plan whose size does not depend on how many there are.
 
-def _scan(spark: SparkSession, path: str, pieces: Sequence[str], crlf: bool, has_header: bool) -> DataFrame:
-    return spark.read.text([escape_glob(piece) for piece in pieces], lineSep="\n").selectExpr(
-        f"{literal(path)} AS file_path",
-        f"{crlf} AS crlf",
-        f"{has_header} AS has_header",
-        "_metadata.file_name AS piece",
+    A header is dropped by its position, because a later line may have the same text. A task may read several
+    files and cannot tell where each begins, so the few lines that look like their file's header are numbered.
+    """
+    pieces = []
+    for path, file in opened.items():
+        for place, uri in enumerate(file.pieces):
+            pieces.append((uri, len(pieces), path, file.header.endswith(b"\r"), -1 if place else zlib.crc32(file.header)))
+    locations = [escape_glob(piece) for file in opened.values() for piece in file.pieces.values()]
+    lines = spark.read.text(locations, lineSep="\n").selectExpr(
+        "_metadata.file_path AS uri",
         "_metadata.file_block_start AS split_start",
+        f"monotonically_increasing_id() & {_ROW_IN_TASK} AS row",
         "value",
     )
 
-
-def _lines_after_headers(scans: DataFrame) -> DataFrame:
-    """Headers are dropped by position, because a later line may have the same text.
-
-    A piece with a header has a scan of its own, in which the split at byte 0 is the first of its task.
-    """
-    rows = scans.withColumn("row", F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK))
-    piece = f"try_cast(regexp_extract(piece, {literal(_PIECE_NUMBER)}) AS decimal(9, 0))"
-    split = f"if(has_header, 0, {piece}) * {10**15} + split_start"
-    return rows.where("NOT (has_header AND split_start = 0 AND row = 0)").selectExpr(
+    if len(pieces) == 1:
+        constants = dict(zip(("piece_no", "file_path", "crlf"), map(F.lit, pieces[0][1:])))
+        lines = lines.where("split_start > 0 OR row > 0").withColumns(constants)
+    else:
+        lines = lines.join(F.broadcast(small_table(spark, pieces, _PIECE_SCHEMA)), "uri", "left")
+        header_crc = F.coalesce("header_crc", F.raise_error(F.concat(F.lit("read a file that was not opened: "), "uri")))
+        like_header = (F.col("split_start") == 0) & (F.crc32("value") == header_crc)
+        numbered = lines.where(like_header).withColumn("nth", F.row_number().over(Window.partitionBy("uri").orderBy("row")))
+        lines = lines.where(~like_header).unionByName(numbered.where("nth > 1").drop("nth"))
+    return lines.selectExpr(
         "file_path",
-        f"CAST(({split}) * {10**10} + row AS decimal(38, 0)) AS line_id",
+        f"CAST((CAST(piece_no AS decimal(9, 0)) * {10**15} + split_start) * {10**10} + row AS decimal(38, 0)) AS line_id",
         r"if(crlf AND endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
     )

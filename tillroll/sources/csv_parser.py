@@ -7,6 +7,7 @@ from functools import lru_cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.frames import small_table
 from tillroll.functions import values
 from tillroll.functions.csv_fields import split_fields, unquote
 from tillroll.sources.csv_files import CSV_SUFFIX, CsvText
@@ -30,7 +31,7 @@ ITEM_FILE: FileSchema = {
 ITEM_DETAILS_FILE: FileSchema = {**ITEM_FILE, "description": values.parse_text}
 
 GOOD, BLANK, BAD = "good", "blank", "bad"
-ENCODING, SHAPE = "encoding", "shape"
+ENCODING, SHAPE, UNREADABLE = "encoding", "shape", "unreadable"
 
 
 def parse_lines(text: CsvText, schema: FileSchema) -> DataFrame:
@@ -115,3 +116,10 @@ def good_rows(parsed: DataFrame, *leading: Column | str) -> DataFrame:
 def bad_lines(parsed: DataFrame) -> DataFrame:
     """The bad lines as they were written, with their file and reason."""
     return parsed.where(F.col("status") == BAD).select("line_id", "file_path", "line_text", "reason")
+
+
+def quarantine_rows(text: CsvText, parsed: DataFrame) -> DataFrame:
+    """The bad lines of ``parsed``, and a row without a line for each unreadable file of ``text``."""
+    rows = ((path, UNREADABLE) for path in text.unreadable)
+    whole_files = small_table(parsed.sparkSession, rows, "file_path string, reason string")
+    return bad_lines(parsed).unionByName(whole_files, allowMissingColumns=True)

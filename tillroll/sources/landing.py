@@ -53,7 +53,8 @@ class LandingArchive:
         files, work = FileSystem(spark), scratch_folder(spark)
         root = f"{work}/landing"
         for name in selected:
-            files.make_folder(f"{root}/{dirname(name) if name.endswith(CSV_SUFFIX) else name}")
+            is_file = name in self.header_lines or name.endswith(CSV_SUFFIX)
+            files.make_folder(f"{root}/{dirname(name) if is_file else name}")
         if not paths:
             return root
 
