@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 
 HOT_KEY_ROWS = "spark.tillroll.hotKeyRows"
 BROADCAST_BYTES = "spark.tillroll.broadcastBytes"
+PENDING_BATCHES = "spark.tillroll.pendingBatches"
+DATABASE_CONNECTIONS = "spark.tillroll.database.connections"
 DATABASE_URL = "spark.tillroll.database.url"
 DATABASE_USER = "spark.tillroll.database.user"
 DATABASE_PASSWORD = "spark.tillroll.database.password"
@@ -22,6 +24,16 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024 * 1024)))
 
 
+def pending_batches(spark: SparkSession) -> int:
+    """How many batches of changes may wait beside a table before they are folded into it."""
+    return int(spark.conf.get(PENDING_BATCHES, "64"))
+
+
+def database_connections(spark: SparkSession) -> int:
+    """How many tasks write to a relational database at once."""
+    return int(spark.conf.get(DATABASE_CONNECTIONS, "8"))
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks keep the whole cluster busy."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
