@@ -28,6 +28,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.sql.leafNodeDefaultParallelism": "2",
             # Half an hour off UTC, so that a result which depends on the session's zone shows.
             "spark.sql.session.timeZone": "Asia/Kolkata",
+            # No web page is served, but the stages' metrics are kept for the tests that count shuffled rows.
+            "spark.ui.retainedStages": "100000",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
         }
@@ -63,14 +65,20 @@ def warehouse(spark) -> Warehouse:
     return Warehouse.scratch(spark)
 
 
+def data_set(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def shop_data() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return data_set("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_shop_data() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return data_set("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -53,7 +53,7 @@ def test_keeping_tables_current(spark, warehouse, run, landing, tmp_path):
     run("build-from-files", *landing)
     run("build-incremental", "oct", "nov", "--items", "items")
     events_at(spark, 8.5).write.parquet(str(tmp_path / "late"))
-    assert run("merge-late", tmp_path / "late", "--batch", "late") == {"insert": 1, "delete": 1}
+    assert run("merge-late", tmp_path / "late") == {"insert": 1, "delete": 1}
 
     small_table(spark, [(*event(50), at(50))], ARRIVAL_SCHEMA).write.parquet(str(tmp_path / "feed"))
     run("stream-customers", tmp_path / "feed", "--checkpoint", tmp_path / "checkpoint")
@@ -68,6 +68,24 @@ def test_a_query_can_be_saved(run, shop_data):
     assert run("query", "category_match_rate", shop_data, "--save-as", "rate") == {"table": "rate", "rows": 1}
 
 
+def test_a_query_leaves_no_scratch_database_or_folder(spark, run, odd_data):
+    def leftovers() -> tuple[set, set]:
+        return set(spark.sql("SHOW DATABASES").collect()), set(Path(spark.conf.get("spark.checkpoint.dir")).iterdir())
+
+    before, inputs = leftovers(), set(Path(odd_data).rglob("*"))
+    run("query", "reconcile_monthly_counts", odd_data, "--save-as", "counts")
+    assert leftovers() == before and set(Path(odd_data).rglob("*")) == inputs
+
+
+def test_blank_lines_and_an_unterminated_last_line_are_counted(run, warehouse, tmp_path):
+    (tmp_path / "a.csv").write_text("user_id\n1\n\nbroken on purpose\n\n2")
+    (tmp_path / "b.csv").write_text("user_id")
+    (tmp_path / "c.csv").touch()
+    report = run("count-lines", tmp_path)
+    assert [list(file.values())[1:] for file in report["files"]] == [[5, 2, 1, 2, False], [0, 0, 0, 0, True]]
+    assert (list(report["unreadable"]), warehouse.tables()) == ([str(tmp_path / "c.csv")], [])
+
+
 def test_tables_outlive_the_process(spark, landing, tmp_path):
     def in_new_process(*commands: list[str]) -> bytes:
         script = f"from tillroll.cli import main; raise SystemExit(any(map(main, {commands!r})))"
@@ -80,4 +98,4 @@ def test_tables_outlive_the_process(spark, landing, tmp_path):
 
     events_at(spark, 8.5).write.parquet(str(tmp_path / "late"))
     in_new_process(["load-folder", landing[0]], ["build-incremental", "oct", "nov"])
-    assert json.loads(in_new_process(["merge-late", "late", "--batch", "late"])) == {"insert": 1, "delete": 1}
+    assert json.loads(in_new_process(["merge-late", "late"])) == {"insert": 1, "delete": 1}

@@ -3,7 +3,7 @@ from itertools import count
 import pytest
 
 from tests.odd_data import ITEM_HEADER
-from tests.rows import DAY, counted, events_at, items, line, seconds_of, write_csv
+from tests.rows import DAY, counted, event, events, events_at, items, line, seconds_of, write_csv
 from tests.stops import stopped_before
 from tillroll.errors import MissingTableError, RefusedFileError, RowCountError
 from tillroll.plans import customers
@@ -80,7 +80,7 @@ def test_a_build_that_is_stopped_again_and_again_runs_each_stage_once(shop):
     # Each attempt gets one change further than the last.
     stops = next(n for n in count() if not stopped_before(n, lambda: customers.build_in_stages(shop, MONTHS)))
     assert stops > 3
-    assert shop.notes("customers")["stages"] == ["merged", "deduplicated", "enriched"]
+    assert list(shop.notes("customers")[customers.STAGE_INPUTS]) == ["merged", "deduplicated", "enriched"]
     assert seconds_of(shop.read("customers")) == seconds_of(shop.read("customers_old")) == [-9, -1, 7]
     assert len(shop.read("customers_old").columns) == 6
     assert shop.tables() == ["customers", "customers_old", "items", "nov", "oct"]
@@ -108,3 +108,27 @@ def test_one_month_can_be_read_without_the_others(spark, warehouse):
     assert warehouse.partitions("by_month")[:2] == ["2022-10-01", "2022-11-01"]
     assert seconds_of(by_month.where("event_month = '2022-11-01'")) == [0, 29 * DAY]
     assert seconds_of(by_month.where("event_month IS NULL")) == [None]
+
+
+def test_a_staged_build_redoes_what_a_reloaded_table_affects(spark, shop):
+    customers.build_in_stages(shop, MONTHS)
+    shop.replace("items", items(spark, (1, 10, "a", "new")))
+    assert [type(report) for report in customers.build_in_stages(shop, MONTHS)] == [customers.EnrichReport]
+    shop.replace("nov", events_at(spark, 50))
+    assert len(customers.build_in_stages(shop, MONTHS)) == 3
+    assert seconds_of(shop.read("customers").where("brand = 'new'")) == [-9, -1, 50]
+
+
+def test_a_batch_is_still_known_after_the_table_was_deduplicated(spark, warehouse):
+    for batch, second, is_new in (("b1", 0, True), ("b1", 0, False), ("b2", 9, True), ("b1", 0, False)):
+        assert customers.append_events(warehouse, "t", events_at(spark, second, second), batch).added == is_new
+        customers.deduplicate_table(warehouse, "t")
+    assert seconds_of(warehouse.read("t")) == [0, 9]
+
+
+def test_a_table_by_month_keeps_its_folders_when_it_is_rewritten(spark, warehouse):
+    warehouse.replace("source", events(spark, [event(-1), event(-1), event(9), event(None, user=2)]))
+    customers.store_by_month(warehouse, ["source"], "t")
+    months = warehouse.partitions("t")
+    customers.deduplicate_table(warehouse, "t")
+    assert (warehouse.partitions("t"), seconds_of(warehouse.read("t"))) == (months, [-1, 9, None])

@@ -4,12 +4,14 @@ from itertools import count
 
 import pytest
 
+from tests.meter import work_of
 from tests.odd_data import odd_events
 from tests.rows import DAY, at, counted, events, events_at, items, line, seconds_of, write_csv
 from tests.stops import stopped_before
 from tillroll.errors import RefusedFileError
 from tillroll.frames import small_table
 from tillroll.operators.dedup import clean_events
+from tillroll.plans.customers import enrich_table
 from tillroll.plans.incremental import CleanEventTable
 from tillroll.plans.item_table import ItemTable
 from tillroll.schemas import ITEM_UPDATE_SCHEMA
@@ -31,10 +33,10 @@ def changes(table: CleanEventTable) -> dict[str, list[float]]:
 def test_late_rows_delete_what_they_precede_and_repeat_what_was_removed(spark, warehouse):
     table = built_from(warehouse, nov=events_at(spark, 0, 100, 101))
     late = events_at(spark, -0.5, 100, 102, 200, None)
-    table.merge(late, "first", list_changes=True)
+    table.merge(late, list_changes=True)
     assert changes(table) == {"insert": [-0.5, 200], "delete": [0]}
 
-    table.merge(late, "sent again", list_changes=True)
+    table.merge(late, list_changes=True)
     assert changes(table) == {"insert": [], "delete": []}
     assert seconds_of(table.read()) == [-0.5, 100, 200]
 
@@ -42,16 +44,51 @@ def test_late_rows_delete_what_they_precede_and_repeat_what_was_removed(spark, w
 def test_a_merge_leaves_the_files_of_other_days_alone(spark, warehouse):
     table = built_from(warehouse, nov=events_at(spark, 10, 5 * DAY, 9 * DAY))
     before = set(table.read().inputFiles())
-    table.merge(events_at(spark, 5 * DAY + 10), "late")
+    table.merge(events_at(spark, 5 * DAY + 10))
     assert len(before & set(table.read().inputFiles())) == 2
 
 
-def test_any_batches_give_the_table_of_a_full_rebuild(spark, warehouse):
+def test_any_batches_give_the_table_of_a_full_rebuild(spark, warehouse, at_any_size):
     rows = odd_events(random.Random(5), chains=300)
     table = built_from(warehouse, start=events(spark, rows[::3]))
     for number in (1, 2):
-        table.merge(events(spark, rows[number::3]), str(number))
-    assert counted(table.read()) == counted(clean_events(events(spark, rows)))
+        table.merge(events(spark, rows[number::3]), defer=True)
+    assert counted(table.read()) == (rebuilt := counted(clean_events(events(spark, rows))))
+    warehouse.settle("clean")
+    assert counted(table.read()) == rebuilt and "clean__pending" not in warehouse.tables()
+
+
+def test_a_merge_that_is_stopped_again_and_again_ends_right(spark, warehouse):
+    table = built_from(warehouse, nov=events_at(spark, 0, 100))
+    for moment in count(0, 2):
+        if not stopped_before(moment, lambda: table.merge(events_at(spark, -0.5, 101, 200))):
+            break
+    assert seconds_of(table.read()) == [-0.5, 100, 200]
+
+
+def test_a_copy_of_sources_that_have_changed_is_not_used(spark, warehouse):
+    table = built_from(warehouse, nov=events_at(spark, 0))
+    table.index_sources()
+    table.replace_source("nov", events_at(spark, 50))
+    table.merge(events_at(spark, 1, 51))
+    assert seconds_of(table.read()) == [1, 50]
+
+
+def test_late_rows_are_merged_and_enriched_after_the_table_was_enriched(spark, warehouse):
+    table = built_from(warehouse, nov=events_at(spark, 0, 100))
+    warehouse.replace("items", items(spark, (1, 10, "a", "x")))
+    enrich_table(warehouse, "clean")
+    table.merge(events_at(spark, -1))
+    assert seconds_of(table.read().where("brand = 'x'")) == seconds_of(table.read()) == [-1, 100]
+
+
+def test_a_change_of_forty_scattered_days_shuffles_only_those(spark, warehouse):
+    def on_days(first: int, rows_each: int):
+        return events_at(spark, *(day * DAY + 9 * (n + 1) for day in range(first, 80, 2) for n in range(rows_each)))
+
+    table = built_from(warehouse, busy=on_days(0, 500), quiet=on_days(1, 1))
+    assert work_of(spark, lambda: table.replace_source("quiet", on_days(1, 2))).shuffled_rows < 500
+    assert table.read().count() == 40 * 502
 
 
 def test_a_replaced_source_repairs_its_neighbours_despite_stops(spark, warehouse):
@@ -65,13 +102,18 @@ def test_a_replaced_source_repairs_its_neighbours_despite_stops(spark, warehouse
     assert warehouse.tables() == ["clean", "nov", "oct"]
 
 
-def test_a_delivery_reports_bad_lines_and_a_missing_file_changes_nothing(spark, warehouse, tmp_path):
+def test_a_delivery_reports_bad_lines_and_an_empty_one_changes_nothing(spark, warehouse, tmp_path):
     table = built_from(warehouse, nov=events_at(spark, 0))
     path = write_csv(tmp_path / "nov.csv", line(5), line(9, price="broken on purpose"))
     assert table.replace_source_from_files("nov", [path]) == {"price": 1}
-    with pytest.raises(RefusedFileError):
-        table.replace_source_from_files("nov", [str(tmp_path / "gone.csv")])
-    assert seconds_of(table.read()) == [5]
+    header_only = write_csv(tmp_path / "header_only.csv")
+    for delivery in ([], [str(tmp_path / "gone.csv")], [header_only]):
+        with pytest.raises(RefusedFileError):
+            table.replace_source_from_files("nov", delivery)
+    assert seconds_of(table.read()) == seconds_of(warehouse.read("nov")) == [5]
+
+    table.replace_source_from_files("nov", [header_only], allow_empty=True)
+    assert seconds_of(table.read()) == []
 
 
 def test_the_newest_edit_wins_in_whatever_order_edits_come(spark, warehouse):

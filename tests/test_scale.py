@@ -15,7 +15,7 @@ from tillroll.operators.enrich import deduplicate_and_enrich, enrich
 from tillroll.operators.lookup import fits_broadcast
 from tillroll.operators.skew import find_hot_keys
 from tillroll.queries import insights
-from tillroll.scratch import materialize, scratch_folder, scratch_scope
+from tillroll.scratch import Generations, materialize, scratch_folder, scratch_scope
 from tillroll.sources.dataset import ShopData
 
 ROWS = 120_000
@@ -98,3 +98,12 @@ def test_scratch_space_lies_in_the_shared_folder_and_is_freed_with_its_scope(spa
         assert passing.is_dir()
     assert lasting.parent == Path(spark.conf.get("spark.checkpoint.dir"))
     assert lasting.is_dir() and not passing.exists()
+
+
+def test_a_loop_keeps_only_its_latest_result(spark):
+    shared, stored = Path(spark.conf.get("spark.checkpoint.dir")), Generations()
+    rows = stored.next(spark.range(3))
+    folders = len(list(shared.iterdir()))
+    for _ in range(3):
+        rows = stored.next(rows.selectExpr("id + 1 AS id"))
+    assert sorted(row.id for row in rows.collect()) == [3, 4, 5] and len(list(shared.iterdir())) == folders

@@ -9,14 +9,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
-from tests.rows import DAY, at, counted, event, events_at, items, line, seconds_of, write_csv
+from tests.meter import work_of
+from tests.rows import DAY, at, counted, event, events, events_at, items, line, seconds_of, write_csv, write_odd_folder
+from tillroll import settings
 from tillroll.frames import small_table
 from tillroll.plans.incremental import CleanEventTable
 from tillroll.plans.item_table import ItemTable
 from tillroll.schemas import ARRIVAL_SCHEMA, ITEM_UPDATE_SCHEMA
 from tillroll.streaming.feed import StreamOptions, read_feed
 from tillroll.streaming.files import start_file_ingest
-from tillroll.streaming.match_rate import STATE_PARTITIONS, start_hourly_match_rate
+from tillroll.streaming.match_rate import start_hourly_match_rate
 from tillroll.streaming.runs import start_deduplication, start_visits
 from tillroll.streaming.tables import start_clean_events, start_enrichment, start_item_upserts
 
@@ -78,8 +80,7 @@ def test_a_late_row_joins_two_visits_and_counts_once(spark, warehouse, tmp_path)
     assert counted(visits.select("event_rows", "purchase_rows")) == Counter([(3, 1), (1, 0)])
 
 
-def test_a_row_dated_ahead_makes_no_other_row_late(spark, warehouse, tmp_path, configure):
-    configure("spark.sql.shuffle.partitions", 200)
+def test_a_row_dated_ahead_makes_no_other_row_late(spark, warehouse, tmp_path):
     catalog = items(spark, (1, 10, None, None), (2, None, None, "x"))
     feed = Feed(spark, tmp_path, partial(start_hourly_match_rate, warehouse=warehouse, table="hours", catalog=catalog))
     feed.deliver(arrival(0, 0), arrival(9 * DAY, 5))
@@ -88,7 +89,47 @@ def test_a_row_dated_ahead_makes_no_other_row_late(spark, warehouse, tmp_path, c
     hours = warehouse.read("hours").orderBy("hour_start")
     assert seconds_of(hours, "hour_start") == [0, 9 * DAY]
     assert [(row.event_rows, str(row.match_percent)) for row in hours.collect()] == [(3, "33.33"), (2, "100.00")]
-    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == STATE_PARTITIONS
+
+
+def test_hourly_counts_do_not_depend_on_the_order_or_batching_of_deliveries(spark, warehouse, tmp_path):
+    for second in (9 * DAY, 5 * DAY, 0, 9 * DAY + 1, 1):
+        small_table(spark, [arrival(second, second)], ARRIVAL_SCHEMA).write.parquet(str(tmp_path / "inbox"), "append")
+    feed, options = read_feed(spark, str(tmp_path / "inbox"), ARRIVAL_SCHEMA, 1), StreamOptions(str(tmp_path / "state"))
+    start_hourly_match_rate(feed, options, warehouse, "hours", items(spark)).awaitTermination()
+    assert [row.event_rows for row in warehouse.read("hours").orderBy("hour_start").collect()] == [2, 1, 2]
+
+
+def test_a_batch_that_was_folded_in_before_its_replay_counts_once(spark, warehouse, tmp_path, configure):
+    configure(settings.PENDING_BATCHES, 2)
+    feed = Feed(spark, tmp_path, partial(start_visits, warehouse=warehouse, table="visits"))
+    feed.deliver(arrival(-5, 0))
+    feed.deliver(arrival(5, 5), replayed=True)
+    assert warehouse.tables() == ["visits"] and [row.event_rows for row in warehouse.read("visits").collect()] == [2]
+
+
+@pytest.mark.parametrize("job", ["customers", "deduplication", "visits", "items"])
+def test_ten_rows_cost_little_however_large_the_stored_day(spark, warehouse, tmp_path, job):
+    many, schema = [arrival(user, user, user=user) for user in range(20_000)], ARRIVAL_SCHEMA
+    few = [arrival(user - 0.5, user, user=user) for user in range(5, 20_000, 2_000)]
+    if job == "items":
+        many, few = ([(row[4], 1, "a", brand, at(when)) for row in rows] for rows, brand, when in ((many, "x", 0), (few, "y", 1)))
+        (table := ItemTable(warehouse, "live")).build(items(spark))
+        start, schema = partial(start_item_upserts, table=table), ITEM_UPDATE_SCHEMA
+    elif job == "customers":
+        warehouse.replace("nov", events(spark, (event(user, product=2, user=user) for user in range(20_000))))
+        warehouse.replace("items", items(spark, *((product, 1, "a", "x") for product in range(20_000))))
+        (table := CleanEventTable(warehouse, "live")).build(["nov"], "items")
+        start = partial(start_clean_events, table=table)
+    else:
+        start = partial(start_visits if job == "visits" else start_deduplication, warehouse=warehouse, table="live")
+    (feed := Feed(spark, tmp_path, start, schema)).deliver(*many)
+    warehouse.settle("live")
+    before = counted(warehouse.read("live"))
+
+    work = work_of(spark, lambda: feed.deliver(*few))
+    assert work.shuffled_rows < 300 and work.written_rows < 300
+    after = counted(warehouse.read("live"))
+    assert (before - after).total() == (after - before).total() == 10
 
 
 def test_every_arrival_is_enriched_exactly_once(spark, warehouse, tmp_path):
@@ -126,3 +167,24 @@ def test_each_landed_line_is_loaded_or_quarantined_once(warehouse, tmp_path):
     start().awaitTermination()
     assert seconds_of(warehouse.read("events")) == [0, 0, 2]
     assert [row.line_text for row in warehouse.read("events_quarantine").collect()] == ["broken on purpose"]
+
+
+def test_no_file_is_overlooked_and_none_blocks_the_stream(warehouse, tmp_path):
+    inbox, _ = write_odd_folder(tmp_path / "inbox")
+    start = partial(start_file_ingest, inbox, StreamOptions(str(tmp_path / "checkpoint")), warehouse, "events")
+    start().awaitTermination()
+    write_csv(tmp_path / "inbox" / "_alone.csv", line(6))
+    start().awaitTermination()
+    assert seconds_of(warehouse.read("events")) == list(range(7))
+    assert [row.reason for row in warehouse.read("events_quarantine").collect()] == ["unreadable"]
+
+
+def test_a_running_stream_finds_a_hidden_file_that_lands_by_itself(warehouse, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    stream = start_file_ingest(str(inbox), StreamOptions(str(tmp_path / "checkpoint"), "1 second"), warehouse, "events")
+    Path(write_csv(tmp_path / "_a.csv", line(0))).rename(inbox / "_a.csv")
+    for _ in range(120):
+        if warehouse.partitions("events") or stream.awaitTermination(1):
+            break
+    stream.stop()
+    assert seconds_of(warehouse.read("events")) == [0]

@@ -20,13 +20,15 @@ from tillroll.plans.incremental import CleanEventTable
 from tillroll.plans.item_table import DEFAULT_SHARDS, ItemTable
 from tillroll.quality.duplicate_audit import audit_duplicates
 from tillroll.quality.enrichment import audit_enrichment
-from tillroll.quality.row_counts import count_each
+from tillroll.quality.files import reconcile_lines
 from tillroll.queries.registry import all_queries
 from tillroll.schemas import ARRIVAL_SCHEMA, ITEM_UPDATE_SCHEMA
+from tillroll.scratch import scratch_scope
 from tillroll.session import create_session
 from tillroll.sinks.database import Database
 from tillroll.sinks.warehouse import Warehouse
-from tillroll.sources.csv_parser import ITEM_FILE
+from tillroll.sources.csv_files import read_folder
+from tillroll.sources.csv_parser import EVENT_FILE, ITEM_FILE
 from tillroll.streaming import files, match_rate, runs, tables
 from tillroll.streaming.feed import StreamOptions, read_feed
 
@@ -68,6 +70,11 @@ def _rule(args: Namespace) -> RepeatRule:
     return RepeatRule(tolerance=timedelta(seconds=args.tolerance))
 
 
+def _listed(report: DataFrame) -> list[dict]:
+    """A report that has one row per file, table or folder, in the order of its first column."""
+    return [row.asDict() for row in report.orderBy(report.columns[0]).collect()]
+
+
 def _feed(warehouse: Warehouse, args: Namespace, schema: str = ARRIVAL_SCHEMA) -> tuple[DataFrame, StreamOptions]:
     return read_feed(warehouse.spark, args.folder, schema), StreamOptions(args.checkpoint, args.interval)
 
@@ -87,9 +94,14 @@ def _load_folder(warehouse: Warehouse, args: Namespace):
 @_command("scan-folder", _FOLDER, _TARGET)
 def _scan_folder(warehouse: Warehouse, args: Namespace):
     """Load the good lines of all event files into one table, and the bad ones into <table>_quarantine."""
-    quarantine = f"{args.table}_quarantine"
-    warehouse.replace(args.table, ingest.scan_folder(warehouse, args.folder, quarantine=quarantine))
-    return count_each(warehouse.read_all([args.table, quarantine]))
+    return ingest.scan_folder_into(warehouse, args.folder, args.table)
+
+
+@_command("count-lines", _FOLDER)
+def _count_lines(warehouse: Warehouse, args: Namespace):
+    """Count each event file's physical lines beside its blank, bad and good ones, without loading it."""
+    text = read_folder(warehouse.spark, args.folder)
+    return {"files": _listed(reconcile_lines(text, EVENT_FILE)), "unreadable": text.unreadable}
 
 
 @_command("load-open-schema", _FOLDER)
@@ -193,10 +205,10 @@ def _partition_by_month(warehouse: Warehouse, args: Namespace):
     customers.store_by_month(warehouse, args.sources, args.table)
 
 
-@_command("publish", _CUSTOMERS)
+@_command("publish", _CUSTOMERS, _argument("--index-on", "a column to index there", metavar="COLUMN"))
 def _publish(warehouse: Warehouse, args: Namespace):
     """Copy a table to the configured relational database."""
-    return Database.configured(warehouse.spark).publish(args.table, warehouse.read(args.table))
+    return Database.configured(warehouse.spark).publish(args.table, warehouse.read(args.table), args.index_on)
 
 
 @_command("build-incremental", _SOURCES, _CUSTOMERS, _argument("--items", "enrich from this catalogue table"))
@@ -205,18 +217,31 @@ def _build_incremental(warehouse: Warehouse, args: Namespace):
     CleanEventTable(warehouse, args.table).build(args.sources, args.items)
 
 
-@_command("merge-late", _PARQUET, _argument("--batch", "a name for these rows", required=True), _CUSTOMERS)
+@_command("merge-late", _PARQUET, _CUSTOMERS)
 def _merge_late(warehouse: Warehouse, args: Namespace):
     """Merge new and late events into a table of clean events, and store the changes."""
     table = CleanEventTable(warehouse, args.table)
-    table.merge(warehouse.spark.read.parquet(args.path), args.batch, list_changes=True)
+    table.merge(warehouse.spark.read.parquet(args.path), list_changes=True)
     return dict(warehouse.read(table.changes).groupBy("change_type").count().collect())
 
 
-@_command("replace-source", _argument("source", "the event table to replace"), _FILES, _CUSTOMERS)
+@_command(
+    "replace-source",
+    _argument("source", "the event table to replace"),
+    _FILES,
+    _CUSTOMERS,
+    _argument("--allow-empty", "empty the source if the files have no good line", action="store_true"),
+)
 def _replace_source(warehouse: Warehouse, args: Namespace):
     """Replace one source by re-delivered files, and repair the table of clean events."""
-    return {"bad_by_reason": CleanEventTable(warehouse, args.table).replace_source_from_files(args.source, args.paths)}
+    table = CleanEventTable(warehouse, args.table)
+    return {"bad_by_reason": table.replace_source_from_files(args.source, args.paths, allow_empty=args.allow_empty)}
+
+
+@_command("settle", _CUSTOMERS)
+def _settle(warehouse: Warehouse, args: Namespace):
+    """Fold the changes that a stream has left pending into a table's files, so that plain SQL sees them."""
+    warehouse.settle(args.table)
 
 
 @_command("build-items", _TARGET, _ITEMS, _argument("--shards", "parts to store", type=int, default=DEFAULT_SHARDS))
@@ -258,18 +283,11 @@ def _stream_customers(warehouse: Warehouse, args: Namespace):
     tables.start_clean_events(*_feed(warehouse, args), CleanEventTable(warehouse, args.table)).awaitTermination()
 
 
-@_command(
-    "stream-match-rate",
-    *_STREAM,
-    _TARGET,
-    _ITEMS,
-    _argument("--skewed-like", "a table of earlier events that shows the best-sellers", metavar="TABLE"),
-)
+@_command("stream-match-rate", *_STREAM, _TARGET, _ITEMS)
 def _stream_match_rate(warehouse: Warehouse, args: Namespace):
     """Keep the hourly volume and category match rate of a Parquet feed."""
-    catalog, earlier = warehouse.read(args.items), args.skewed_like and warehouse.read(args.skewed_like)
-    feed = _feed(warehouse, args)
-    match_rate.start_hourly_match_rate(*feed, warehouse, args.table, catalog, skewed_like=earlier).awaitTermination()
+    catalog = warehouse.read(args.items)
+    match_rate.start_hourly_match_rate(*_feed(warehouse, args), warehouse, args.table, catalog).awaitTermination()
 
 
 @_command("stream-visits", *_STREAM, _TARGET)
@@ -331,7 +349,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     # Tables must outlive this process, which takes a metastore: the cluster's, or else a local one.
     spark = create_session({"spark.sql.catalogImplementation": "hive", **dict(args.conf)})
     try:
-        result = args.run(Warehouse(spark, args.database, args.location), args)
+        with scratch_scope():
+            result = args.run(Warehouse(spark, args.database, args.location), args)
     except (TillrollError, AnalysisException, FileNotFoundError, ValueError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.dedup import ONE_SECOND, RepeatRule, deduplicate, deduplicate_by
 from tillroll.operators.items import item_versions, unique_items
 from tillroll.operators.lookup import fits_broadcast, lookup, salted
-from tillroll.operators.skew import Transform, find_hot_keys, split_by_key_size
+from tillroll.operators.skew import HotKeys, Transform, find_hot_keys, split_by_key_size
 from tillroll.schemas import ITEM_ATTRIBUTES, ITEM_COLUMNS
 from tillroll.scratch import materialize
 
@@ -24,17 +24,23 @@ def enrich(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def deduplicate_and_enrich(
-    events: DataFrame, catalog: DataFrame, rule: RepeatRule = ONE_SECOND, *, watch: Transform = lambda kept: kept
+    events: DataFrame,
+    catalog: DataFrame,
+    rule: RepeatRule = ONE_SECOND,
+    hot_keys: HotKeys | None = None,
+    *,
+    watch: Transform = lambda kept: kept,
 ) -> DataFrame:
     """``enrich(deduplicate(events), catalog)`` with one shuffle of the events, whatever the catalogue's size.
 
     A small catalogue is broadcast. For a large one the deduplication shuffles and sorts by product,
     with the event keys of best-sellers salted over many tasks, and the join reuses both.
 
-    The kept rows pass through ``watch``, in one part or two, on their way to the join.
+    The kept rows pass through ``watch``, in one part or two, on their way to the join. Pass the rule's
+    ``hot_keys`` if they are known.
     """
     events, items = events.drop(*ITEM_ATTRIBUTES), unique_items(catalog)
-    fits, hot_events = _items_fit(catalog), find_hot_keys(events, rule.keys)
+    fits, hot_events = _items_fit(catalog), find_hot_keys(events, rule.keys) if hot_keys is None else hot_keys
 
     def one_after_the_other(rows: DataFrame) -> DataFrame:
         return lookup(watch(deduplicate(rows, rule, hot_events)), items, _PRODUCT, skewed_like=events, fits=fits)

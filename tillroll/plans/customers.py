@@ -16,6 +16,7 @@ from tillroll.frames import tagged, union_all
 from tillroll.functions.times import utc_month
 from tillroll.operators.dedup import ONE_SECOND, RepeatRule, deduplicate
 from tillroll.operators.enrich import deduplicate_and_enrich, enrich
+from tillroll.operators.skew import find_hot_keys
 from tillroll.plans.ingest import LoadReport, load_each, load_file
 from tillroll.quality.duplicate_audit import DuplicateAudit, audit_duplicates
 from tillroll.quality.enrichment import EnrichmentAudit, audit_enrichment
@@ -29,6 +30,9 @@ log = logging.getLogger(__name__)
 CUSTOMERS, ITEMS = "customers", "items"
 MERGED, DEDUPLICATED, ENRICHED = "merged", "deduplicated", "enriched"
 
+# The note that lists the stages a table has been through, each with the versions or the rule that it used.
+STAGE_INPUTS = "stage_inputs"
+
 Report = TypeVar("Report")
 
 
@@ -82,16 +86,19 @@ def _require_rows(table: str, expected: int, found: int) -> None:
         raise RowCountError(f"{table} was not published: it should have {expected} rows, but has {found}")
 
 
-def _notes_after(warehouse: Warehouse, table: str, stage: str) -> dict:
-    notes = warehouse.notes(table)
-    return {**notes, "stages": [*notes.get("stages", []), stage]}
+def _notes_after(warehouse: Warehouse, table: str, stage: str, inputs: object) -> dict:
+    return {STAGE_INPUTS: {**warehouse.notes(table).get(STAGE_INPUTS, {}), stage: inputs}}
+
+
+def _stage_inputs(warehouse: Warehouse, sources: Sequence[str], items: str, rule: RepeatRule) -> dict:
+    return {MERGED: warehouse.versions(sources), DEDUPLICATED: repr(rule), ENRICHED: warehouse.versions([items])}
 
 
 def merge_tables(warehouse: Warehouse, sources: Sequence[str], table: str = CUSTOMERS) -> MergeReport:
     """Replace ``table`` by all rows of ``sources``, repeats included. Columns match by name."""
     tables = warehouse.read_all(sources)
     counts = count_each(tables)
-    notes = {"sources": sorted(sources), "stages": [MERGED]}
+    notes = {STAGE_INPUTS: {MERGED: warehouse.versions(sources)}}
     with warehouse.replacing(table, union_all(tables.values()), notes=notes) as staged:
         report = MergeReport(counts, sum(counts.values()), staged.count())
         _require_rows(table, report.total_rows, report.stored_rows)
@@ -118,23 +125,26 @@ def store_by_month(warehouse: Warehouse, sources: Sequence[str], table: str) ->
 
 
 def deduplicate_table(warehouse: Warehouse, table: str = CUSTOMERS, rule: RepeatRule = ONE_SECOND) -> DedupReport:
-    """Rewrite ``table`` without its repeats, keeping all its columns, and audit what was stored."""
-    warehouse.recover(table)
-    warehouse.require(table)
+    """Rewrite ``table`` without its repeats, keeping its columns and its layout, and audit what was stored."""
+    warehouse.settle(table)
     events = warehouse.read(table)
-    rows_before = events.count()
-    stored = warehouse.replace(table, deduplicate(events, rule), notes=_notes_after(warehouse, table, DEDUPLICATED))
-    audit = audit_duplicates(stored, rule)
+    rows_before, hot_keys = events.count(), find_hot_keys(events, rule.keys)
+    notes = _notes_after(warehouse, table, DEDUPLICATED, repr(rule))
+    with warehouse.rewriting(table, deduplicate(events, rule, hot_keys), notes=notes) as staged:
+        audit = audit_duplicates(staged, rule, hot_keys)
     return _logged(table, DedupReport(rows_before, audit.row_count, rows_before - audit.row_count, audit))
 
 
 def enrich_table(warehouse: Warehouse, table: str = CUSTOMERS, items: str = ITEMS) -> EnrichReport:
-    """Give ``table`` the item columns from ``items``, and keep its last version as ``<table>_old``."""
-    warehouse.recover(table)
+    """Give ``table`` the item columns from ``items``, and keep its last version as ``<table>_old``.
+
+    The table keeps its layout, and if it follows late data, the rows merged in later are enriched too.
+    """
+    warehouse.settle(table)
     events, catalog = warehouse.read_all([table, items]).values()
     counts = count_each({"events": events, "items": catalog, "products": catalog.select("product_id").distinct()})
-    notes = _notes_after(warehouse, table, ENRICHED)
-    with warehouse.replacing(table, enrich(events, catalog), keep_backup=True, notes=notes) as staged:
+    notes = {**_notes_after(warehouse, table, ENRICHED, warehouse.versions([items])), "items": items}
+    with warehouse.rewriting(table, enrich(events, catalog), keep_backup=True, notes=notes) as staged:
         audit = audit_enrichment(staged)
         _require_rows(table, counts["events"], audit.event_rows)
     return _logged(table, EnrichReport(counts["items"], counts["products"], audit))
@@ -152,9 +162,10 @@ def build_customers(
     tables = warehouse.read_all(sources)
     counts = count_each(tables)
     merged, tally = union_all(tables.values()), RowTally()
-    enriched = deduplicate_and_enrich(merged, warehouse.read(items), rule, watch=tally.watch)
+    hot_keys = find_hot_keys(merged, rule.keys)
+    enriched = deduplicate_and_enrich(merged, warehouse.read(items), rule, hot_keys, watch=tally.watch)
 
-    notes = {"sources": sorted(sources), "stages": [MERGED, DEDUPLICATED, ENRICHED]}
+    notes = {STAGE_INPUTS: _stage_inputs(warehouse, sources, items, rule)}
     with warehouse.replacing(table, enriched, notes=notes) as staged:
         enrichment, kept_rows = audit_enrichment(staged), tally.rows()
         if kept_rows != enrichment.event_rows:
@@ -166,7 +177,7 @@ def build_customers(
         merged_rows=sum(counts.values()),
         deduplicated_rows=kept_rows,
         enriched_rows=enrichment.event_rows,
-        duplicates=audit_duplicates(warehouse.read(table), rule),
+        duplicates=audit_duplicates(warehouse.read(table), rule, hot_keys),
         enrichment=enrichment,
     )
     return _logged(table, report)
@@ -181,8 +192,8 @@ def build_in_stages(
 ) -> list[MergeReport | DedupReport | EnrichReport]:
     """Publish the table after each stage, and run only the stages that it has not been through.
 
-    The table's notes say how far an earlier run over the same sources got, so a stopped build loses
-    at most one stage. To start afresh from those sources, run :func:`merge_tables` first.
+    The table's notes say how far an earlier run got and from which versions of its inputs, so a stopped
+    build loses at most one stage. A changed source or rule starts afresh, and a changed catalogue enriches again.
     """
     warehouse.require(*sources, items)
     warehouse.recover(table)
@@ -191,9 +202,11 @@ def build_in_stages(
         DEDUPLICATED: lambda: deduplicate_table(warehouse, table, rule),
         ENRICHED: lambda: enrich_table(warehouse, table, items),
     }
-    notes = warehouse.notes(table) if warehouse.exists(table) else {}
-    done = notes.get("stages", []) if notes.get("sources") == sorted(sources) else []
-    return [run() for stage, run in stages.items() if stage not in done]
+    wanted = _stage_inputs(warehouse, sources, items, rule)
+    done = warehouse.notes(table).get(STAGE_INPUTS, {}) if warehouse.exists(table) else {}
+    if done.get(MERGED) != wanted[MERGED] or done.get(DEDUPLICATED) not in (None, wanted[DEDUPLICATED]):
+        done = {}
+    return [run() for stage, run in stages.items() if done.get(stage) != wanted[stage]]
 
 
 def build_from_files(

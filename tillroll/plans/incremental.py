@@ -1,86 +1,111 @@
 """A table of clean events that follows changes of its sources without being rebuilt.
 
-Whether an event is clean depends only on the raw rows of the second before it, removed ones
-included. So the table is stored by day, and a change recomputes just the days that it touches, from
-the raw rows of those days. The result always equals a full rebuild, and repeating a change, for
-instance after a stop, does no harm.
+Whether an event is clean depends only on the otherwise equal raw rows of the second before it, removed
+ones included. So merging new rows recomputes just their keys in the seconds around them, and replacing a
+source recomputes just the days that it touches. The result always equals a full rebuild, and repeating a
+change, for instance after a stop, does no harm.
 """
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from heapq import nlargest
+from itertools import pairwise
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.errors import RefusedFileError
 from tillroll.frames import union_all
-from tillroll.functions.times import SECONDS_PER_DAY, shifted, utc_day
+from tillroll.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, shifted, utc_day
+from tillroll.operators.changes import SIGN, KeyFilter, differences
 from tillroll.operators.dedup import ONE_SECOND, deduplicate, with_time
-from tillroll.operators.enrich import deduplicate_and_enrich
+from tillroll.operators.enrich import deduplicate_and_enrich, enrich
 from tillroll.plans.ingest import store_quarantine
-from tillroll.schemas import EVENT_COLUMNS
-from tillroll.sinks.warehouse import Warehouse, in_few_files
+from tillroll.schemas import EVENT_COLUMNS, EVENT_KEY
+from tillroll.scratch import materialize, scratch_scope
+from tillroll.sinks.warehouse import SORTED_BY, Warehouse, in_few_files
 from tillroll.sources.csv_files import read_text
 from tillroll.sources.csv_parser import EVENT_FILE, good_rows, parse_lines
 
 log = logging.getLogger(__name__)
 
 DAY = "event_day"
+ARRIVALS, CHANGES, INDEX = "_arrivals", "_changes", "_sources_by_day"
 MAX_TIME_RANGES = 32
 
 
-@dataclass(frozen=True)
-class _Days:
-    """Some UTC days: their partition names by their number since 1970."""
+def _period(time: Column, seconds: int) -> Column:
+    """The number since 1970 of the period of so many ``seconds`` that holds ``time``."""
+    return F.floor(F.unix_seconds(time) / seconds)
 
-    names: Mapping[int, str]
 
-    @classmethod
-    def touched_by(cls, events: DataFrame) -> "_Days":
-        """The days of ``events``, and the next day for an event just before midnight."""
-        reach = F.array(utc_day("event_time"), utc_day(shifted("event_time", ONE_SECOND.tolerance)))
-        days = with_time(events).select(F.explode(reach).alias(DAY)).distinct()
-        return cls(dict(days.select(F.unix_date(DAY), F.col(DAY).cast("string")).collect()))
+def _in_periods(periods: Collection[int], seconds: int) -> Column:
+    """True for the rows in these periods or in the second before one.
 
-    @property
-    def contain_day(self) -> Column:
-        return F.unix_date(DAY).isin(*self.names)
+    Scans can skip by the time ranges. If there would be too many, the shortest gaps between them are
+    bridged, and the exact test drops the rows of those gaps before any shuffle.
+    """
+    if not periods:
+        return F.lit(False)
+    ordered, time = sorted(periods), F.col("event_time")
+    gaps = nlargest(MAX_TIME_RANGES - 1, ((b - a, a, b) for a, b in pairwise(ordered) if b > a + 1))
+    bounds = sorted([ordered[0], ordered[-1], *(period for _, *ends in gaps for period in ends)])
+    ranges = (
+        time.between(F.timestamp_seconds(F.lit(first * seconds - 1)), F.timestamp_seconds(F.lit((last + 1) * seconds)))
+        for first, last in zip(bounds[::2], bounds[1::2], strict=True)
+    )
+    listed = ", ".join(map(str, ordered))
+    exact = (F.expr(f"floor((unix_seconds(event_time) + {ahead}) / {seconds}) IN ({listed})") for ahead in (0, 1))
+    return reduce(or_, ranges) & reduce(or_, exact)
 
-    @property
-    def depend_on_row(self) -> Column:
-        """True at least for the raw rows that decide these days, as time ranges that scans can skip by."""
-        starts = sorted(day for day in self.names if day - 1 not in self.names)
-        ends = sorted(day + 1 for day in self.names if day + 1 not in self.names)
-        if len(starts) > MAX_TIME_RANGES:
-            starts, ends = starts[:1], ends[-1:]
 
-        def midnight(day: int) -> Column:
-            return F.timestamp_seconds(F.lit(day * SECONDS_PER_DAY))
+def _with_day(events: DataFrame) -> DataFrame:
+    return events.withColumn(DAY, utc_day("event_time"))
+
 
-        ranges = (
-            F.col("event_time").between(shifted(midnight(start), -ONE_SECOND.tolerance), midnight(end))
-            for start, end in zip(starts, ends, strict=True)
-        )
-        return reduce(or_, ranges, F.lit(False))
+class _Surroundings:
+    """Finds the rows that have the key of one of some ``new`` events and lie within a few seconds of it."""
+
+    def __init__(self, new: DataFrame):
+        second = _period(F.col("event_time"), 1)
+        around = new.select(*EVENT_KEY, F.posexplode(F.sequence(second - 1, second + 1)).alias("place", "_second"))
+        cells = materialize(around.groupBy(*EVENT_KEY, "_second").agg((F.max("place") > 0).alias("affected")))
+        self._hours = {hour for (hour,) in cells.select(F.floor(F.col("_second") / SECONDS_PER_HOUR)).distinct().collect()}
+        self._deciding = KeyFilter(cells.drop("affected"))
+        self._affected = KeyFilter(cells.where("affected").drop("affected"))
+
+    def affected(self, rows: DataFrame) -> DataFrame:
+        """The rows in a new event's second or the next, which it may turn into repeats."""
+        return self._matching(rows, self._affected)
+
+    def deciding(self, rows: DataFrame) -> DataFrame:
+        """Those and the rows of the second before, on which their fate depends."""
+        return self._matching(rows, self._deciding)
+
+    def _matching(self, rows: DataFrame, cells: KeyFilter) -> DataFrame:
+        if DAY in rows.columns:
+            rows = rows.where(F.unix_date(DAY).isin({hour // 24 for hour in self._hours}))
+        rows = rows.where(_in_periods(self._hours, SECONDS_PER_HOUR))
+        return cells(rows.withColumn("_second", _period(F.col("event_time"), 1))).drop("_second")
 
 
 @dataclass(frozen=True)
 class CleanEventTable:
-    """The table ``name``, and beside it ``<name>_arrivals`` with the raw rows merged in so far."""
+    """The table ``name``, by day, and beside it ``<name>_arrivals`` with the raw rows merged in so far."""
 
     warehouse: Warehouse
     name: str
 
     @property
     def arrivals(self) -> str:
-        return f"{self.name}_arrivals"
+        return self.name + ARRIVALS
 
     @property
     def changes(self) -> str:
-        return f"{self.name}_changes"
+        return self.name + CHANGES
 
     def build(self, sources: Sequence[str], items: str | None = None) -> None:
         """Store the clean events of ``sources``, enriched if an ``items`` table is named.
@@ -88,64 +113,107 @@ class CleanEventTable:
         The table remembers both, so later changes need not name them again.
         """
         raw = self._raw_events(self.warehouse.read_all(sources))
-        notes = {"sources": list(sources), "items": items}
+        notes = {"sources": list(sources), "items": items, SORTED_BY: ["event_time"]}
         self.warehouse.replace(self.name, self._cleaned(raw, items), partition_by=DAY, notes=notes)
 
     def read(self) -> DataFrame:
         return self.warehouse.read(self.name).drop(DAY)
 
-    def merge(self, events: DataFrame, batch: str, *, list_changes: bool = False) -> None:
-        """Merge in a named batch of new and late ``events``; rows without a time are ignored.
+    def index_sources(self) -> None:
+        """Keep a copy of the sources by day and time, so that a merge reads only the hours of its rows.
 
-        A late row just before a stored event removes that event. With ``list_changes``, the table
-        ``<name>_changes`` is replaced by the inserts and deletes of this merge.
+        That pays off for frequent merges. The copy is used while the sources are as they were when it was made.
         """
         self.warehouse.recover(self.name)
         sources = self._sources()
-        self.warehouse.append_batch(self.arrivals, with_time(events).select(*EVENT_COLUMNS), batch)
-        days = _Days.touched_by(self.warehouse.read_batch(self.arrivals, batch))
-        with self._recomputing(days, sources) as new_rows:
-            if list_changes:
-                old_rows = self.warehouse.read(self.name).where(days.contain_day)
-                self.warehouse.replace(self.changes, _differences(old_rows, new_rows))
+        if not self._is_indexed(sources):
+            events = with_time(union_all(table.select(*EVENT_COLUMNS) for table in sources.values()))
+            notes = {"versions": self.warehouse.versions(list(sources)), SORTED_BY: ["event_time"]}
+            by_day = in_few_files(_with_day(events), DAY, "event_time")
+            self.warehouse.replace(self.name + INDEX, by_day, partition_by=DAY, notes=notes)
+
+    def merge(self, events: DataFrame, *, list_changes: bool = False, defer: bool = False) -> None:
+        """Merge in new and late ``events``; rows without a time are ignored.
 
-    def replace_source(self, source: str, events: DataFrame) -> None:
+        A late row just before a stored event removes that event. With ``list_changes``, the table
+        ``<name>_changes`` is replaced by the inserts and deletes of this merge. With ``defer`` they are only
+        appended as pending changes, and no day is rewritten until the table is settled.
+        """
+        warehouse = self.warehouse
+        warehouse.recover(self.name)
+        sources, stored = self._sources(), warehouse.read(self.name)
+        if self._is_indexed(sources):
+            sources = warehouse.read_all([self.name + INDEX])
+        raw_schema = stored.select(*EVENT_COLUMNS, DAY)
+        warehouse.ensure(self.arrivals, raw_schema, DAY)
+
+        with scratch_scope():
+            new = materialize(_with_day(with_time(events)).to(raw_schema.schema).distinct())
+            near = _Surroundings(new)
+            earlier = [near.deciding(table) for table in (*sources.values(), warehouse.read(self.arrivals))]
+            raw = materialize(union_all(rows.select(*EVENT_COLUMNS) for rows in (new, *earlier)).distinct())
+            changes = materialize(self._changes(near.affected(stored), near.affected(deduplicate(raw)), new))
+            if list_changes:
+                kind = F.when(F.col(SIGN) > 0, "insert").otherwise("delete")
+                warehouse.replace(self.changes, changes.select(kind.alias("change_type"), *EVENT_COLUMNS))
+            warehouse.defer_changes(self.arrivals, new.subtract(earlier[-1]).withColumn(SIGN, F.lit(1)))
+            warehouse.defer_changes(self.name, changes)
+        if not defer:
+            warehouse.settle(self.name)
+
+    def replace_source(self, source: str, events: DataFrame, *, allow_empty: bool = False) -> None:
         """Replace all rows of one source table by ``events``, and repair the days of both.
 
-        The source is published last. After a stop its old rows are still there to say which days
-        need repair.
+        A delivery without any row is refused unless ``allow_empty`` is set. The source is published last,
+        so after a stop its old rows are still there to say which days need repair.
         """
-        self.warehouse.recover(self.name)
+        self.warehouse.settle(self.name)
         self.warehouse.recover(source)
         sources = self._sources()
         if source not in sources:
             raise ValueError(f"{self.name} is built from {list(sources)}, not from {source}")
         with self.warehouse.replacing(source, events.to(sources[source].schema)) as delivered:
-            days = _Days.touched_by(sources[source].unionByName(delivered))
-            with self._recomputing(days, {**sources, source: delivered}):
-                pass
-
-    def replace_source_from_files(self, source: str, paths: Sequence[str]) -> dict[str, int]:
+            if not allow_empty and delivered.isEmpty():
+                raise RefusedFileError(f"the delivery for {source} has no rows, so {source} stays as it is")
+            reach = F.array(utc_day("event_time"), utc_day(shifted("event_time", ONE_SECOND.tolerance)))
+            touched = with_time(sources[source].unionByName(delivered)).select(F.explode(reach).alias(DAY)).distinct()
+            days = dict(touched.select(F.unix_date(DAY), F.col(DAY).cast("string")).collect())
+            raw = self._raw_events({**sources, source: delivered}).where(_in_periods(days, SECONDS_PER_DAY))
+            rows = self._cleaned(raw, self.warehouse.notes(self.name)["items"]).where(F.unix_date(DAY).isin(*days))
+            self.warehouse.replace_partitions(self.name, rows, DAY, list(days.values()))
+        log.info("%s: recomputed %d days", self.name, len(days))
+
+    def replace_source_from_files(
+        self, source: str, paths: Sequence[str], *, allow_empty: bool = False
+    ) -> dict[str, int]:
         """Replace a source by the good lines of re-delivered CSV files, and count the bad ones by reason.
 
-        The bad lines themselves are kept in ``<source>_quarantine``.
+        The bad lines themselves are kept in ``<source>_quarantine``. A delivery without files is always refused.
         """
+        if not paths:
+            raise RefusedFileError(f"no file was delivered for {source}, so it stays as it is")
         parsed = parse_lines(read_text(self.warehouse.spark, paths), EVENT_FILE)
         quarantine = store_quarantine(self.warehouse, [parsed], f"{source}_quarantine")
         bad = dict(quarantine.groupBy("reason").count().collect())
         log.log(logging.WARNING if bad else logging.INFO, "%s: bad lines by reason: %s", source, bad)
-        self.replace_source(source, good_rows(parsed))
+        self.replace_source(source, good_rows(parsed), allow_empty=allow_empty)
         return bad
 
     def _sources(self) -> dict[str, DataFrame]:
         self.warehouse.require(self.name)
         notes = self.warehouse.notes(self.name)
-        if "items" not in notes:
+        if "sources" not in notes or "items" not in notes:
             raise ValueError(f"{self.name} was not built as a table of clean events by day")
         return self.warehouse.read_all(notes["sources"])
 
+    def _is_indexed(self, sources: Collection[str]) -> bool:
+        self.warehouse.recover(index := self.name + INDEX)
+        copied = self.warehouse.exists(index) and self.warehouse.notes(index)["versions"]
+        return bool(copied) and copied == self.warehouse.versions(list(sources))
+
     def _raw_events(self, sources: Mapping[str, DataFrame]) -> DataFrame:
         tables = list(sources.values())
+        self.warehouse.recover(self.arrivals)
         if self.warehouse.exists(self.arrivals):
             tables.append(self.warehouse.read(self.arrivals))
         return union_all(table.select(*EVENT_COLUMNS) for table in tables)
@@ -153,23 +221,13 @@ class CleanEventTable:
     def _cleaned(self, raw: DataFrame, items: str | None) -> DataFrame:
         timed = with_time(raw)
         events = deduplicate_and_enrich(timed, self.warehouse.read(items)) if items else deduplicate(timed)
-        return in_few_files(events.withColumn(DAY, utc_day("event_time")), DAY)
-
-    @contextmanager
-    def _recomputing(self, days: _Days, sources: Mapping[str, DataFrame]) -> Iterator[DataFrame]:
-        raw = self._raw_events(sources).where(days.depend_on_row)
-        rows = self._cleaned(raw, self.warehouse.notes(self.name)["items"]).where(days.contain_day)
-        with self.warehouse.replacing_partitions(self.name, rows, DAY, list(days.names.values())) as staged:
-            yield staged
-        log.info("%s: recomputed %d days", self.name, len(days.names))
-
-
-def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The events that are in only one of two sets of distinct events, as inserts and deletes."""
-    signed = old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
-    return (
-        signed.groupBy(*EVENT_COLUMNS)
-        .agg(F.sum("sign").alias("sign"))
-        .where(F.col("sign") != 0)
-        .select(F.when(F.col("sign") > 0, "insert").otherwise("delete").alias("change_type"), *EVENT_COLUMNS)
-    )
+        return in_few_files(_with_day(events), DAY, "event_time")
+
+    def _changes(self, stored: DataFrame, clean: DataFrame, new: DataFrame) -> DataFrame:
+        """The differences that turn some ``stored`` rows into the ``clean`` events. Only inserts are enriched."""
+        stored, clean = materialize(stored), materialize(clean)
+        inserts = clean.subtract(stored.select(*EVENT_COLUMNS))
+        deletes = stored.join(clean, [stored[name].eqNullSafe(clean[name]) for name in EVENT_COLUMNS], "left_anti")
+        if items := self.warehouse.notes(self.name)["items"]:
+            inserts = enrich(inserts, KeyFilter(new.select("product_id"))(self.warehouse.read(items)))
+        return differences(deletes, _with_day(inserts))

@@ -5,9 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.changes import KeyFilter, differences
 from tillroll.operators.items import catalog_as_edits, latest_items
 from tillroll.schemas import ITEM_ATTRIBUTES, ITEM_COLUMNS
-from tillroll.scratch import materialize
+from tillroll.scratch import materialize, scratch_scope
 from tillroll.sinks.warehouse import Warehouse, in_few_files
 
 SHARD = "shard"
@@ -23,30 +24,35 @@ class ItemTable:
     """One row per product with the ``updated_at`` of its last edit, null if it has had none.
 
     Because that time is stored, edits can come in any order and any number of times. Products are
-    spread over shards, and an upsert rewrites only the shards of the products that it names.
+    spread over shards. An upsert shuffles only the products that it names, and writes only those that change.
     """
 
     warehouse: Warehouse
     name: str
 
     def build(self, catalog: DataFrame, shards: int = DEFAULT_SHARDS) -> None:
-        """Start from the catalogue. The more ``shards``, the less a small upsert rewrites."""
+        """Start from the catalogue. The more ``shards``, the less a small upsert reads."""
         items = latest_items(catalog_as_edits(catalog)).withColumn(SHARD, _shard(shards))
         self.warehouse.replace(self.name, in_few_files(items, SHARD), partition_by=SHARD, notes={"shards": shards})
 
     def read(self) -> DataFrame:
         return self.warehouse.read(self.name).drop(SHARD)
 
-    def upsert(self, updates: DataFrame) -> None:
-        """Let each product's newest edit replace its row whole, nulls included, or add the product."""
+    def upsert(self, updates: DataFrame, *, defer: bool = False) -> None:
+        """Let each product's newest edit replace its row whole, nulls included, or add the product.
+
+        With ``defer`` the changed rows are only appended, and no shard is rewritten until the table is settled.
+        """
         self.warehouse.recover(self.name)
-        self.warehouse.require(self.name)
-        shard = _shard(self.warehouse.notes(self.name)["shards"]).alias(SHARD)
-        edits = updates.where(F.isnotnull("product_id")).select(*ITEM_COLUMNS, "updated_at", shard)
-        touched = [row[SHARD] for row in edits.select(SHARD).distinct().collect()]
-        stored = self.warehouse.read(self.name).where(F.col(SHARD).isin(touched))
-        items = in_few_files(latest_items(stored.unionByName(edits)), SHARD)
-        self.warehouse.replace_partitions(self.name, items, SHARD, [str(number) for number in touched])
+        stored = self.warehouse.read(self.name)
+        shard = _shard(self.warehouse.notes(self.name)["shards"])
+        with scratch_scope():
+            edits = materialize(latest_items(updates).withColumn(SHARD, shard).to(stored.schema))
+            touched = [row[SHARD] for row in edits.select(SHARD).distinct().collect()]
+            before = materialize(KeyFilter(edits.select("product_id"))(stored.where(F.col(SHARD).isin(touched))))
+            self.warehouse.defer_changes(self.name, differences(before, latest_items(before.unionByName(edits))))
+        if not defer:
+            self.warehouse.settle(self.name)
 
     def upsert_with_outcomes(self, updates: DataFrame) -> DataFrame:
         """Run :meth:`upsert`, and return the table with each row's ``outcome``.

@@ -85,22 +85,27 @@ def preview(found: DataFrame, limit: int = PREVIEW_ROWS) -> DataFrame:
     return _earliest_violations(found, limit).join(totals, "kind").withColumn("more_violations", more)
 
 
-def audit_duplicates(events: DataFrame, rule: RepeatRule = ONE_SECOND) -> DuplicateAudit:
+def audit_duplicates(
+    events: DataFrame, rule: RepeatRule = ONE_SECOND, hot_keys: HotKeys | None = None
+) -> DuplicateAudit:
     """Run both checks now. Only the counts and a few examples are collected.
 
     Most audited tables are clean, so a table without hot keys is first checked by the hashes of its
-    keys. Only if that finds a pair, which may be a collision, are the keys themselves compared.
+    keys, and nothing is stored. Only if that finds something, which may be a collision, are the keys
+    themselves compared. Pass ``hot_keys`` if they are known, also from a larger table.
     """
-    hot_keys = find_hot_keys(events, rule.keys)
-    found = materialize(findings(events, rule, hot_keys) if hot_keys else _findings_by_hash(events, rule))
-    summary = verdict(found).first()
-    if summary.near_pairs and not hot_keys:
+    hot_keys = find_hot_keys(events, rule.keys) if hot_keys is None else hot_keys
+    summary = verdict(findings(events, rule, hot_keys) if hot_keys else _findings_by_hash(events, rule)).first()
+    if summary.passed:
+        return DuplicateAudit(**summary.asDict(), examples=())
+
+    if summary.near_pairs:
         found = materialize(findings(events, rule, hot_keys))
         summary = verdict(found).first()
-
-    examples = []
-    if not summary.passed:
-        examples = _earliest_violations(found, PREVIEW_ROWS).select(F.to_json(F.struct("*"))).collect()
+    else:
+        # Copies that have a time would also be near pairs.
+        found = findings(events.where(F.isnull(rule.time)), rule, hot_keys)
+    examples = _earliest_violations(found, PREVIEW_ROWS).select(F.to_json(F.struct("*"))).collect()
     return DuplicateAudit(**summary.asDict(), examples=tuple(sorted(row[0] for row in examples)))
 
 

@@ -12,7 +12,7 @@ from tillroll.schemas import EVENT_COLUMNS
 from tillroll.sinks.warehouse import Warehouse
 from tillroll.sources.dataset import ShopData
 from tillroll.streaming.files import start_file_ingest
-from tillroll.streaming.match_rate import PARTS, start_hourly_match_rate
+from tillroll.streaming.match_rate import start_hourly_match_rate
 from tillroll.streaming.replay import replay_feed, replay_folder
 from tillroll.streaming.runs import LAST_DAY, start_deduplication, start_visits
 from tillroll.streaming.tables import start_clean_events, start_enrichment, start_item_upserts
@@ -53,11 +53,9 @@ def stream_customers_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's volume and category match rate per hour of event time."""
     data, warehouse = ShopData(spark, data_dir), Warehouse.scratch(spark)
-    job = partial(
-        start_hourly_match_rate, warehouse=warehouse, table="hours", catalog=data.catalog(), skewed_like=data.arrivals()
-    )
+    job = partial(start_hourly_match_rate, warehouse=warehouse, table="hours", catalog=data.catalog())
     replay_feed(data.arrivals(), "received_at", job)
-    return warehouse.read("hours").drop(PARTS)
+    return warehouse.read("hours")
 
 
 def stream_user_visits(spark: SparkSession, data_dir: str) -> DataFrame:

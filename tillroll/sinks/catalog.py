@@ -52,12 +52,16 @@ class Catalog:
         columns = f"({schema})" if schema else ""
         self._spark.sql(f"CREATE TABLE {self.qualified(name)} {columns} USING parquet LOCATION {literal(location)}")
 
-    def insert(self, name: str, rows: DataFrame, *, overwrite: bool = False) -> None:
-        """Write ``rows`` into the table, matching columns by name."""
+    def in_column_order(self, name: str, rows: DataFrame) -> DataFrame:
+        """``rows``, which must have just the table's columns, with these in the table's order."""
         columns = self._spark.table(self.qualified(name)).columns
         if sorted(columns) != sorted(rows.columns):
             raise ValueError(f"{name} has the columns {columns}, but the new rows have {rows.columns}")
-        rows.select(*map(quoted, columns)).write.insertInto(self.qualified(name), overwrite)
+        return rows.select(*map(quoted, columns))
+
+    def insert(self, name: str, rows: DataFrame, *, overwrite: bool = False) -> None:
+        """Write ``rows`` into the table, matching columns by name."""
+        self.in_column_order(name, rows).write.insertInto(self.qualified(name), overwrite)
 
     def rename(self, name: str, new_name: str) -> None:
         self._alter(name, f"RENAME TO {self.qualified(new_name)}")
@@ -68,6 +72,15 @@ class Catalog:
     def drop(self, name: str) -> None:
         self._spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
 
+    def drop_database(self) -> None:
+        self._spark.sql(f"DROP DATABASE IF EXISTS {self._database} CASCADE")
+
+    def add_missing_columns(self, name: str, like: str) -> None:
+        """Give the table the further columns of the table ``like``. Its files stay, and read as null there."""
+        present, wanted = (self._spark.table(self.qualified(table)).schema for table in (name, like))
+        if missing := [column for column in wanted if column.name not in present.names]:
+            self._alter(name, f"ADD COLUMNS ({StructType(missing).toDDL()})")
+
     def location(self, name: str) -> str:
         return self._description(name)["Location"]
 
@@ -84,6 +97,9 @@ class Catalog:
         """Whether :meth:`create` made the table with a partition column."""
         return self._properties(name).get("option.partitionOverwriteMode") == "dynamic"
 
+    def partition_column(self, name: str) -> str | None:
+        return self._spark.table(self.qualified(name)).columns[-1] if self.is_partitioned(name) else None
+
     def partition_folders(self, name: str) -> dict[str, str]:
         """The name of each partition's folder, by the partition's value as text."""
         listed = self._spark.sql(f"SHOW PARTITIONS {self.qualified(name)}").collect()

@@ -8,6 +8,9 @@ Plain Parquet tables have no transactions, so a replacement goes through two wor
 
 :meth:`Warehouse.recover` discards a staged table and finishes a ready one; every write starts with
 it. A table has one writer at a time, and :meth:`Warehouse.read` refuses it for the moment of step 3.
+
+Small changes to a large partitioned table can wait in ``<name>__pending``, so that they cost what they
+bring. :meth:`Warehouse.read` applies them, and :meth:`Warehouse.settle` folds them into the table's files.
 """
 
 import hashlib
@@ -20,14 +23,20 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll import settings
 from tillroll.errors import MissingTableError, UnfinishedTableError
 from tillroll.filesystem import FileSystem
-from tillroll.scratch import scratch_folder
+from tillroll.operators.changes import with_changes
+from tillroll.scratch import scratch_folder, when_scope_ends
 from tillroll.sinks.catalog import Catalog
 
-STAGED, READY, BACKUP = "__staged", "__ready", "_old"
+STAGED, READY, PENDING, BACKUP = "__staged", "__ready", "__pending", "_old"
+
+# The note that names the columns by which a partitioned table's files are sorted.
+SORTED_BY = "sorted_by"
 
 _BATCH, _FIRST_BATCH = "tillroll_batch", "before-all-batches"
+_APPENDED, _LAST_FOLDED = "appended_batches", "last_folded_batches"
 _NOTES, _PUBLICATION = "tillroll.notes", "tillroll.publication"
 
 
@@ -36,9 +45,12 @@ class _Publication:
     """How a ready table goes live. It is stored with that table, so a later run can finish the job."""
 
     keep_backup: bool = False
+    is_roll_back: bool = False
     keep_as_first_batch: bool = False
     partition_column: str | None = None
     partitions: Sequence[str] = ()
+    adds_files: bool = False
+    folds_pending: bool = False
 
 
 def table_name_for(label: str) -> str:
@@ -49,9 +61,12 @@ def table_name_for(label: str) -> str:
     return f"{plain or 'table'}_{hashlib.sha256(label.encode()).hexdigest()[:8]}"
 
 
-def in_few_files(rows: DataFrame, partition_by: str) -> DataFrame:
-    """Regroup rows so that a task writes few partitions. A large partition is still split over tasks."""
-    return rows.hint("rebalance", partition_by)
+def in_few_files(rows: DataFrame, partition_by: str, *sorted_by: str) -> DataFrame:
+    """Regroup rows so that a task writes few partitions. A large partition is still split over tasks.
+
+    Files that are ``sorted_by`` a column let a filter on it skip most of their pages.
+    """
+    return rows.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *sorted_by)
 
 
 class Warehouse:
@@ -69,8 +84,10 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """A new, empty warehouse whose files last until the application ends."""
-        return cls(spark, f"tillroll_{uuid.uuid4().hex}", f"{scratch_folder(spark)}/tables")
+        """A new, empty warehouse that lasts until the application or the enclosing scratch scope ends."""
+        warehouse = cls(spark, f"tillroll_{uuid.uuid4().hex}", f"{scratch_folder(spark)}/tables")
+        when_scope_ends(warehouse.catalog.drop_database)
+        return warehouse
 
     def exists(self, name: str) -> bool:
         return self.catalog.exists(name)
@@ -86,17 +103,35 @@ class Warehouse:
             raise MissingTableError(f"missing in {self.database}: {', '.join(missing)}")
 
     def read(self, name: str) -> DataFrame:
-        """The table as it is now. Read it again after it has changed."""
+        """The table as it is now, pending changes included. Read it again after it has changed."""
         self.require(name)
-        return self.catalog.read(name).drop(_BATCH)
+        stored = self.catalog.read(name).drop(_BATCH)
+        return with_changes(stored, self.read(name + PENDING)) if self.exists(name + PENDING) else stored
 
     def read_all(self, names: Sequence[str]) -> dict[str, DataFrame]:
         """The tables by name. If any is missing, the error names all that are."""
         self.require(*names)
         return {name: self.read(name) for name in names}
 
-    def read_batch(self, name: str, batch: str) -> DataFrame:
-        return self.catalog.read(name).where(F.col(_BATCH) == batch).drop(_BATCH)
+    def versions(self, names: Sequence[str]) -> list[str]:
+        """For each table, by name, a text that changes whenever its rows do. No data is read."""
+
+        def version(name: str) -> str:
+            parts = filter(self.exists, (name, name + PENDING))
+            state = sorted(file for part in parts for file in self.catalog.read(part).inputFiles())
+            # Spark never uses a file name twice, but whoever writes an attached table may.
+            stamp = self.catalog.is_external(name) and self._files.last_change(self.catalog.location(name))
+            return f"{name}@{hashlib.sha256(repr((state, stamp)).encode()).hexdigest()[:16]}"
+
+        return sorted(map(version, names))
+
+    def has_batch(self, name: str, batch: str) -> bool:
+        """Whether rows were appended under this name, or it names pending changes or those folded in last."""
+        notes = self.notes(name)
+        if batch in (*notes.get(_APPENDED, ()), *notes.get(_LAST_FOLDED, ())):
+            return True
+        holder = name + PENDING if self.exists(name + PENDING) else name
+        return self.catalog.partition_column(holder) == _BATCH and self.catalog.has_partition(holder, _BATCH, batch)
 
     def partitions(self, name: str) -> list[str]:
         """The values of the table's partition column, as text. No data is read."""
@@ -139,6 +174,17 @@ class Warehouse:
         """
         return self._staging(name, rows, partition_by, notes or {}, _Publication(keep_backup=keep_backup))
 
+    def rewriting(
+        self, name: str, rows: DataFrame, *, keep_backup: bool = False, notes: Mapping | None = None
+    ) -> AbstractContextManager[DataFrame]:
+        """As :meth:`replacing`, for a new version of the same table: its partitions, notes and batch names stay."""
+        column, notes = self.catalog.partition_column(name), {**self.notes(name), **(notes or {})}
+        if column == _BATCH:
+            column, notes[_APPENDED] = None, sorted({*notes.get(_APPENDED, ()), *self.partitions(name)})
+        elif column:
+            rows = in_few_files(rows, column, *notes.get(SORTED_BY, ()))
+        return self.replacing(name, rows, partition_by=column, keep_backup=keep_backup, notes=notes)
+
     def replace_partitions(
         self, name: str, rows: DataFrame, column: str, values: Sequence[str], *, notes: Mapping | None = None
     ) -> None:
@@ -152,7 +198,7 @@ class Warehouse:
         """As :meth:`replacing`, for some partitions of a table that was stored with ``partition_by``."""
         self.recover(name)
         schema = self.read(name).schema
-        if not self.catalog.is_partitioned(name) or schema.names[-1] != column:
+        if self.catalog.partition_column(name) != column:
             raise ValueError(f"{name} is not partitioned by {column}")
         notes = {**self.notes(name), **(notes or {})}
         publication = _Publication(partition_column=column, partitions=values)
@@ -161,32 +207,77 @@ class Warehouse:
     def ensure_batched(self, name: str, like: DataFrame) -> None:
         """As :meth:`ensure`, for :meth:`append_batch`. Rows that were stored whole become the first batch."""
         self.ensure(name, like.withColumn(_BATCH, F.lit("")), _BATCH)
-        stored = self.catalog.read(name)
-        if _BATCH in stored.columns:
+        if self.catalog.is_partitioned(name):
             return
-        if self.catalog.is_partitioned(name) or self.catalog.is_external(name):
-            raise ValueError(f"{name} is partitioned or only attached, so batches cannot be added to it")
-        no_rows = stored.limit(0).withColumn(_BATCH, F.lit(""))
+        if self.catalog.is_external(name):
+            raise ValueError(f"{name} is only attached, so batches cannot be added to it")
+        no_rows = self.catalog.read(name).limit(0).withColumn(_BATCH, F.lit(""))
         with self._staging(name, no_rows, _BATCH, self.notes(name), _Publication(keep_as_first_batch=True)):
             pass
 
     def append_batch(self, name: str, rows: DataFrame, batch: str) -> bool:
         """Add ``rows``, matched by column name, unless this batch was added before; tell which.
 
-        The table is created on first use. Each batch is a partition, which the catalog lists only
-        once all its files are written, so a batch appears whole or not at all whenever a job stops.
+        The table is created on first use. Each batch is then a partition, which the catalog lists only
+        once all its files are written, so a batch appears whole or not at all whenever a job stops. A table
+        that has partitions of its own gets the batch's files in those, as in :meth:`append_widening`.
         """
         self.ensure_batched(name, rows)
-        if self.catalog.has_partition(name, _BATCH, batch):
+        if self.has_batch(name, batch):
             return False
-        self.catalog.insert(name, rows.withColumn(_BATCH, F.lit(batch)), overwrite=True)
+        if self.catalog.partition_column(name) == _BATCH:
+            self.catalog.insert(name, rows.withColumn(_BATCH, F.lit(batch)), overwrite=True)
+        else:
+            self.append_widening(name, self.catalog.in_column_order(name, rows), batch)
         return True
 
+    def append_widening(self, name: str, rows: DataFrame, batch: str, *, notes: Mapping | None = None) -> None:
+        """Add a new batch to a partitioned or batched table, together with any columns that the table lacks.
+
+        Rows, columns and ``notes`` are committed as one, and no stored row is rewritten.
+        """
+        column, notes = self.catalog.partition_column(name), {**self.notes(name), **(notes or {})}
+        if column == _BATCH:
+            rows = rows.withColumn(_BATCH, F.lit(batch))
+        else:
+            notes[_APPENDED] = [*notes.get(_APPENDED, ()), batch]
+        typed = {field.name: F.col(field.name).cast(field.dataType) for field in self.catalog.read(name).schema}
+        rows = rows.withColumns({present: typed[present] for present in rows.columns if present in typed})
+        with self._staging(name, rows, column, notes, _Publication(partition_column=column, adds_files=True)):
+            pass
+
+    def defer_changes(self, name: str, changes: DataFrame, batch: str | None = None) -> None:
+        """Commit the ``differences`` of a partitioned table of distinct rows, without rewriting any partition.
+
+        They are folded in once the configured number of batches is waiting.
+        """
+        self.append_batch(name + PENDING, changes, batch or uuid.uuid4().hex)
+        if len(self.partitions(name + PENDING)) >= settings.pending_batches(self.spark):
+            self.settle(name)
+
+    def settle(self, name: str) -> None:
+        """Recover the table and fold its pending changes into the partitions that they touch."""
+        self.recover(name)
+        if not self.exists(name + PENDING):
+            return
+        column = self.catalog.partition_column(name)
+        value = F.col(column).cast("string")
+        touched = [text for (text,) in self.read(name + PENDING).select(value).distinct().collect()]
+        notes = {**self.notes(name), _LAST_FOLDED: self.partitions(name + PENDING)}
+        rows = in_few_files(self.read(name).where(value.isin(touched)), column, *notes.get(SORTED_BY, ()))
+        publication = _Publication(partition_column=column, partitions=touched, folds_pending=True)
+        with self._staging(name, rows, column, notes, publication):
+            pass
+
     def roll_back(self, name: str) -> None:
-        """Let the table and its backup change places. Doing so again undoes it."""
+        """Let the table and its backup change places. Doing so again undoes it, unless it finishes a stopped one."""
+        resumes = self.exists(name + READY) and self._publication(name).is_roll_back
         self.recover(name)
-        self.require(name + BACKUP)
-        self.catalog.set_property(name + BACKUP, _PUBLICATION, asdict(_Publication(keep_backup=True)))
+        if resumes:
+            return
+        self.require(name, name + BACKUP)
+        self.settle(name)
+        self.catalog.set_property(name + BACKUP, _PUBLICATION, asdict(_Publication(keep_backup=True, is_roll_back=True)))
         self.catalog.rename(name + BACKUP, name + READY)
         self._publish(name)
 
@@ -201,6 +292,9 @@ class Warehouse:
         self, name: str, rows: DataFrame, partition_by: str | None, notes: Mapping, publication: _Publication
     ) -> Iterator[DataFrame]:
         self.recover(name)
+        keeps_old_rows = publication.keep_backup or publication.partition_column
+        if keeps_old_rows and not publication.folds_pending and self.exists(name + PENDING):
+            raise UnfinishedTableError(f"{name} has pending changes, which must be settled first")
         staged = name + STAGED
         # The table is registered before its first file is written, so no stop can leave files
         # that the catalog does not know about.
@@ -214,11 +308,17 @@ class Warehouse:
         self.catalog.rename(staged, name + READY)
         self._publish(name)
 
+    def _publication(self, name: str) -> _Publication:
+        return _Publication(**self.catalog.get_property(name + READY, _PUBLICATION))
+
     def _publish(self, name: str) -> None:
-        ready = name + READY
-        publication = _Publication(**self.catalog.get_property(ready, _PUBLICATION))
-        if publication.partition_column:
-            self._move_partitions(ready, name, publication.partition_column, publication.partitions)
+        ready, publication = name + READY, self._publication(name)
+        self.catalog.drop(name + PENDING)
+        if column := publication.partition_column:
+            if publication.adds_files:
+                self._move_files(ready, name, column)
+            else:
+                self._move_partitions(ready, name, column, publication.partitions)
             self.catalog.set_property(name, _NOTES, self.notes(ready))
             self.catalog.drop(ready)
             return
@@ -241,6 +341,15 @@ class Warehouse:
             self._files.move(f"{source}/{folder}", f"{target}/{folder}")
         self.catalog.add_partitions(name, column, folders)
 
+    def _move_files(self, ready: str, name: str, column: str) -> None:
+        self.catalog.add_missing_columns(name, like=ready)
+        source, target = self.catalog.location(ready), self.catalog.location(name)
+        folders = self.catalog.partition_folders(ready)
+        for folder in folders.values():
+            for file in self._files.list(f"{source}/{folder}"):
+                self._files.move(f"{source}/{folder}/{file.name}", f"{target}/{folder}/{file.name}")
+        self.catalog.add_partitions(name, column, folders)
+
     def _move_into_first_batch(self, name: str, ready: str) -> None:
         folder = f"{self.catalog.location(ready)}/{_BATCH}={_FIRST_BATCH}"
         if not self._files.exists(folder):

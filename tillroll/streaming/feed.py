@@ -32,13 +32,15 @@ class StreamOptions:
 
 
 def read_feed(
-    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = FILES_PER_BATCH
+    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The rows of the Parquet files that land in ``folder`` or below it, oldest file first."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder, recursiveFileLookup=True)
+    """The rows of the Parquet files that land in ``folder`` or below it, oldest file first.
+
+    A backlog is worked off in batches of ``files_per_batch``. No job's result depends on where they are cut.
+    """
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    # A file that is moved in keeps its old date, and Spark would overlook one older than a week.
+    return reader.option("maxFileAge", "36500d").parquet(folder, recursiveFileLookup=True)
 
 
 def in_time(max_delay: timedelta = MAX_DELAY) -> Column:
@@ -50,9 +52,7 @@ def in_time(max_delay: timedelta = MAX_DELAY) -> Column:
     return F.coalesce(gap_micros("received_at", "event_time") <= micros(max_delay), F.lit(False))
 
 
-def for_each_batch(
-    rows: DataFrame, options: StreamOptions, sink: Callable[[DataFrame, str], None], mode: str = "append"
-) -> StreamingQuery:
+def for_each_batch(rows: DataFrame, options: StreamOptions, sink: Callable[[DataFrame, str], None]) -> StreamingQuery:
     """Start a stream that calls ``sink(batch, name)``, which must be safe to repeat.
 
     A batch keeps its name when it is replayed after a stop, and no other stream uses that name.
@@ -63,4 +63,4 @@ def for_each_batch(
         with scratch_scope():
             sink(batch, f"{stream_id}-{number}")
 
-    return options.writer(rows).outputMode(mode).foreachBatch(named).start()
+    return options.writer(rows).foreachBatch(named).start()

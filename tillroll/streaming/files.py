@@ -1,15 +1,25 @@
 """Loading CSV files as they land in a folder."""
 
-from collections.abc import Iterable
-from posixpath import dirname
+from collections.abc import Iterable, Sequence
+from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.filesystem import FileSystem, escape_glob
-from tillroll.sinks.warehouse import Warehouse
-from tillroll.sources.csv_files import CSV_SUFFIX, pieces_of, read_text
-from tillroll.sources.csv_parser import EVENT_FILE, FileSchema, bad_lines, good_rows, parse_lines, source_name
+from tillroll.scratch import scratch_scope
+from tillroll.sinks.warehouse import Warehouse, table_name_for
+from tillroll.sources.csv_files import CSV_SUFFIX, list_csv_files, pieces_of, read_text
+from tillroll.sources.csv_parser import (
+    EVENT_FILE,
+    FileSchema,
+    bad_lines,
+    good_rows,
+    parse_lines,
+    quarantine_rows,
+    source_name,
+)
 from tillroll.streaming.feed import StreamOptions, for_each_batch
 
 FILES_PER_BATCH = 100
@@ -21,42 +31,70 @@ def start_file_ingest(
     """Append the good lines of each new CSV to ``table`` and its bad ones to ``<table>_quarantine``.
 
     Files must land whole, by a rename. The stream itself carries only their paths. Each batch is
-    then read like any other set of files: split over tasks, each file under its own header.
+    then read like any other set of files: split over tasks, each file under its own header. A file
+    without a header line is named in the quarantine, and the stream goes on.
+
+    Spark does not announce files that are empty or whose names start with ``_`` or ``.``. Those are looked
+    for at the start and with every batch, and each is appended as a batch of its own, named after the file.
     """
     spark, quarantine = warehouse.spark, f"{table}_quarantine"
     files = FileSystem(spark)
-    folder = files.existing(folder)
+    folder, looked_at = files.existing(folder), set()
 
     no_lines = parse_lines(read_text(spark, []), schema)
     warehouse.ensure_batched(table, good_rows(no_lines, source_name()))
     warehouse.ensure_batched(quarantine, bad_lines(no_lines))
 
-    def sink(batch: DataFrame, name: str) -> None:
-        paths = _landed_files(files, folder, (row.path for row in batch.collect()))
-        if not paths:
-            return
-        parsed = parse_lines(read_text(spark, paths), schema).persist()
+    def load(paths: Sequence[str], batch: str) -> None:
+        text = read_text(spark, paths, skip_unreadable=True)
+        parsed = parse_lines(text, schema).persist()
         try:
-            warehouse.append_batch(table, good_rows(parsed, source_name()), name)
-            warehouse.append_batch(quarantine, bad_lines(parsed), name)
+            warehouse.append_batch(quarantine, quarantine_rows(text, parsed), batch)
+            warehouse.append_batch(table, good_rows(parsed, source_name()), batch)
         finally:
             parsed.unpersist()
 
+    def load_unannounced() -> None:
+        for entry in files.list(folder):
+            path, batch = f"{folder}/{entry.name}", f"file-{table_name_for(entry.name)}"
+            is_overlooked = _is_hidden(path) or not (entry.is_folder or entry.size)
+            if is_overlooked and path.endswith(CSV_SUFFIX) and path not in looked_at and pieces_of(files, path):
+                if not warehouse.has_batch(table, batch):
+                    load([path], batch)
+                looked_at.add(path)
+
+    def sink(batch: DataFrame, name: str) -> None:
+        if paths := _landed_files(files, folder, (row.path for row in batch.dropna().collect())):
+            load(paths, name)
+        load_unannounced()
+
+    with scratch_scope():
+        load_unannounced()
     landed = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
         .option("maxFilesPerTrigger", FILES_PER_BATCH)
         # A file that is moved in keeps its old date, and Spark would overlook one older than a week.
         .option("maxFileAge", "36500d")
-        .load(f"{escape_glob(folder)}/*{CSV_SUFFIX}")
+        .load(escape_glob(folder), recursiveFileLookup=True)
+        .select("path")
     )
-    return for_each_batch(landed.select("path"), options, sink)
+    # A clock starts a batch at every trigger, also when no announced file has come.
+    clock = spark.readStream.format("rate").load(rowsPerSecond=1, numPartitions=1).select(F.lit(None).cast("string"))
+    return for_each_batch(landed.union(clock), options, sink)
+
+
+def _is_hidden(path: str) -> bool:
+    return basename(path).startswith(("_", "."))
 
 
 def _landed_files(files: FileSystem, folder: str, seen: Iterable[str]) -> list[str]:
     """The CSV files that the ``seen`` paths announce. A file in pieces is announced by its first."""
+
+    def is_csv(path: str) -> bool:
+        return dirname(path) == folder and path.endswith(CSV_SUFFIX) and not _is_hidden(path)
+
     seen = set(seen)
-    whole = {path for path in seen if dirname(path) == folder}
-    parents = {dirname(path) for path in seen if dirname(dirname(path)) == folder}
-    in_pieces = {parent for parent in parents if seen.intersection(pieces_of(files, parent)[:1])}
-    return sorted(whole | in_pieces)
+    parents = filter(is_csv, set(map(dirname, seen)))
+    in_pieces = (parent for parent in parents if seen.intersection(pieces_of(files, parent)[:1]))
+    return sorted({*filter(is_csv, seen), *in_pieces})

@@ -6,18 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll import settings
-from tillroll.functions.times import micros, utc_hour
+from tillroll.functions.measures import total
+from tillroll.functions.times import utc_hour
 from tillroll.operators.items import product_listings
 from tillroll.operators.lookup import fits_broadcast, lookup
+from tillroll.operators.skew import NO_HOT_KEYS
 from tillroll.quality.enrichment import with_match_percent
 from tillroll.scratch import materialize
 from tillroll.sinks.warehouse import Warehouse
 from tillroll.streaming.feed import MAX_DELAY, StreamOptions, for_each_batch, in_time
 
-PARTS = "parts"
-STATE_PARTITIONS = 4
-
 _COUNTS = ("event_rows", "categorized_rows")
 
 
@@ -28,47 +26,31 @@ def start_hourly_match_rate(
     table: str,
     catalog: DataFrame,
     max_delay: timedelta = MAX_DELAY,
-    skewed_like: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Keep in ``table`` a row per UTC hour. The feed must come in ``received_at`` order.
-
-    The watermark follows the earlier of a row's two times, so a row that is dated ahead cannot move
-    it, and no row that is in time falls behind it. State is thus about a day of hours. An hour with
-    rows dated ahead is counted in several parts, which its row lists in ``parts`` and sums up.
+    """Keep in ``table`` a row per UTC hour, in whatever order and batches the feed comes.
 
-    A stream cannot be sampled. For a catalogue too large to broadcast, pass some earlier events as
-    ``skewed_like``, so that the best-sellers among them are salted.
+    A batch's counts are added to the stored ones, and its name is committed with them, so a replay counts
+    nothing twice. Rows are counted by hour and product before the join, so a best-seller does not skew it.
     """
     listings = materialize(product_listings(catalog).where("categorized").select("product_id", "categorized"))
     fits = fits_broadcast(listings)
-    # A watermark starts at 1970, so no row's clock may show less.
-    clock = F.greatest(F.least("event_time", "received_at"), F.timestamp_seconds(F.lit(0)))
-    parts = (
-        lookup(feed.where(in_time(max_delay)), listings, ["product_id"], skewed_like=skewed_like, fits=fits)
-        .withColumn("clock", clock)
-        .withWatermark("clock", f"{micros(max_delay)} microseconds")
-        .groupBy(F.window("clock", "1 hour"), utc_hour("event_time").alias("hour_start"))
-        .agg(F.count("*").alias("event_rows"), F.count("categorized").alias("categorized_rows"))
-        .select("hour_start", F.col("window.start").alias("clock_hour"), *_COUNTS)
-    )
-    warehouse.ensure(table, _by_hour(parts))
 
-    def sink(batch: DataFrame, _name: str) -> None:
-        # Counts only grow, so the greater of a stored and a new one is right, also on a replay.
-        known = warehouse.read(table).select("hour_start", F.inline(PARTS)).unionByName(batch)
-        newest = known.groupBy("hour_start", "clock_hour").agg(*(F.max(name).alias(name) for name in _COUNTS))
-        warehouse.replace(table, _by_hour(newest))
+    def counts(rows: DataFrame) -> DataFrame:
+        hour = utc_hour("event_time").alias("hour_start")
+        products = rows.where(in_time(max_delay)).groupBy(hour, "product_id").agg(F.count("*").alias("event_rows"))
+        listed = lookup(products, listings, ["product_id"], skewed_like=NO_HOT_KEYS, fits=fits)
+        categorized = F.when(F.col("categorized"), F.col("event_rows")).alias("categorized_rows")
+        return listed.select("hour_start", "event_rows", categorized)
+
+    def sink(batch: DataFrame, name: str) -> None:
+        warehouse.recover(table)
+        if warehouse.notes(table).get("batch") != name:
+            known = warehouse.read(table).select("hour_start", *_COUNTS)
+            warehouse.replace(table, _by_hour(known.unionByName(counts(batch))), notes={"batch": name})
 
-    # A stream keeps the settings that it starts with. Each shuffle partition is a state store to commit
-    # in every batch, so there are many only if the join needs them. A batch without rows changes no count.
-    tuning = {"spark.sql.streaming.noDataMicroBatches.enabled": False}
-    if fits:
-        tuning["spark.sql.shuffle.partitions"] = STATE_PARTITIONS
-    with settings.overridden(feed.sparkSession, tuning):
-        return for_each_batch(parts, options, sink, mode="update")
+    warehouse.ensure(table, _by_hour(counts(feed)))
+    return for_each_batch(feed, options, sink)
 
 
-def _by_hour(parts: DataFrame) -> DataFrame:
-    """An hour has at most one part for each hour of the clock, however many events there are."""
-    listed = F.collect_list(F.struct("clock_hour", *_COUNTS)).alias(PARTS)
-    return with_match_percent(parts.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in _COUNTS), listed))
+def _by_hour(counts: DataFrame) -> DataFrame:
+    return with_match_percent(counts.groupBy("hour_start").agg(*(total(name).alias(name) for name in _COUNTS)))

@@ -35,9 +35,7 @@ def replay_feed(
     for number in range(instalments):
         if files.exists(source := f"{recorded}/instalment={number}"):
             files.move(source, f"{inbox}/{number}")
-        # Rows are in order between instalments but not between the files of one, so it is one batch.
-        feed = read_feed(spark, inbox, rows.schema, files_per_batch=None)
-        start(feed, StreamOptions(f"{work}/checkpoint")).awaitTermination()
+        start(read_feed(spark, inbox, rows.schema), StreamOptions(f"{work}/checkpoint")).awaitTermination()
 
 
 def replay_folder(

@@ -2,9 +2,9 @@
 
 Spark's session windows need a watermark on the event time, and a single row that is dated ahead
 would move it past rows that still count. So the runs are kept in the output table, stored by the day
-on which they end. A row can only change runs that end after it or just before it, so a batch reads
-and rewrites the last day or two, however long the table and its runs have grown. Nothing is held
-back: after each batch the table is right for all rows so far.
+on which they end. A row can only change runs of its key that end after it or just before it, so a batch
+looks those up in the last day or two and appends what changed, however long the table and its runs have
+grown. Nothing is held back: after each batch the table is right for all rows so far.
 """
 
 from collections.abc import Sequence
@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.frames import small_table
 from tillroll.functions.times import shifted, utc_day
+from tillroll.operators.changes import KeyFilter, differences
 from tillroll.operators.dedup import ONE_SECOND, RepeatRule
 from tillroll.operators.runs import as_spans, merge_runs
 from tillroll.schemas import PURCHASE
-from tillroll.sinks.warehouse import Warehouse, in_few_files
+from tillroll.scratch import materialize
+from tillroll.sinks.warehouse import Warehouse
 from tillroll.streaming.feed import MAX_DELAY, StreamOptions, for_each_batch, in_time
 
 VISIT_GAP = timedelta(minutes=30)
@@ -44,18 +45,19 @@ class _RunTable:
     def add(self, spans: DataFrame, batch: str) -> None:
         """Merge in a batch. Its name is committed with its rows, so a replay counts nothing twice."""
         self.warehouse.recover(self.name)
-        if self.warehouse.notes(self.name).get("batch") == batch:
+        if self.warehouse.has_batch(self.name, batch):
             return
-        reach = spans.agg(F.unix_date(utc_day(shifted(F.min("first_time"), -self.max_gap)))).first()[0]
+        new = materialize(self._as_stored(spans))
+        reach = new.agg(F.unix_micros(shifted(F.min(self.start), -self.max_gap))).first()[0]
         if reach is None:
             return
-        is_reachable = F.unix_date(F.col(LAST_DAY).cast("date")) >= reach
-        stored_days = small_table(spans.sparkSession, zip(self.warehouse.partitions(self.name)), f"{LAST_DAY} string")
-        days = [day for (day,) in stored_days.where(is_reachable).collect()]
-        reachable = self.warehouse.read(self.name).where(is_reachable)
-        pieces = reachable.unionByName(self._as_stored(spans)).withColumnRenamed(self.start, "first_time")
-        runs = in_few_files(self._as_stored(merge_runs(pieces, self.keys, self.max_gap, self.counts)), LAST_DAY)
-        self.warehouse.replace_partitions(self.name, runs, LAST_DAY, days, notes={"batch": batch})
+        earliest = F.timestamp_micros(F.lit(reach))
+        is_recent = (F.col(LAST_DAY) >= utc_day(earliest)) & (F.col("last_time") >= earliest)
+        recent = self.warehouse.read(self.name).where(is_recent)
+        before = materialize(KeyFilter(new.select(*self.keys))(recent))
+        pieces = before.unionByName(new).withColumnRenamed(self.start, "first_time")
+        after = self._as_stored(merge_runs(pieces, self.keys, self.max_gap, self.counts))
+        self.warehouse.defer_changes(self.name, differences(before, after), batch)
 
     def _as_stored(self, runs: DataFrame) -> DataFrame:
         return runs.select(

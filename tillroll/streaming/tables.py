@@ -30,10 +30,11 @@ def start_enrichment(
 
 
 def start_clean_events(feed: DataFrame, options: StreamOptions, table: CleanEventTable) -> StreamingQuery:
-    """Merge each batch into a table of clean events. No row is too late: its day is recomputed."""
-    return for_each_batch(feed, options, table.merge)
+    """Merge each batch into a table of clean events. No row is too late, and only what changes is written."""
+    table.index_sources()
+    return for_each_batch(feed, options, lambda batch, _name: table.merge(batch, defer=True))
 
 
 def start_item_upserts(edits: DataFrame, options: StreamOptions, table: ItemTable) -> StreamingQuery:
     """Upsert each batch of catalogue edits. An older edit never overwrites a newer one."""
-    return for_each_batch(edits, options, lambda batch, _name: table.upsert(batch))
+    return for_each_batch(edits, options, lambda batch, _name: table.upsert(batch, defer=True))
