@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tests.llm.corpus import ODD_TEXTS, assert_own_columns_kept, numbered, stored_rows, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, assert_own_columns_kept, numbered, prose, stored_rows, with_clashing_columns
 from tillroll.frames import small_table
 from tillroll.llm.pieces.tokenizer import BatchEncoder, PieceTokenizer, with_token_ids
 from tillroll.llm.pieces.viterbi import StreamingViterbi
@@ -57,6 +57,12 @@ def test_runs_whose_merges_tie_are_cut_as_by_the_library(encoder, library):
     assert encoder.encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
+def test_an_encoder_that_keeps_forgetting_gives_the_same_ids(tokenizer, library, monkeypatch):
+    monkeypatch.setattr("tillroll.llm.pieces.viterbi.REMEMBERED_ANSWERS", 50)
+    text = prose(random.Random(19), 500)
+    assert BatchEncoder(tokenizer.model).encode(pa.array([text])).to_pylist() == [library.encode(text)]
+
+
 def test_unigram_ids_equal_those_of_the_library():
     draw = random.Random(5)
     pieces = {"".join(draw.choices("abc▁", k=draw.randint(1, 5))) for _ in range(200)}

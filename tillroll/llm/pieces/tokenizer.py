@@ -1,9 +1,10 @@
 """Encoding a corpus with a SentencePiece model, and decoding it again. Neither shuffles a row."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from tillroll.llm.words import text_slices
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 ENCODED_BYTES = 1 << 21
+DECODED_IDS = 1 << 19
 REMEMBERED_STRETCHES = 1 << 18
 _PAIR_BITS = 22
 
@@ -43,23 +45,21 @@ class PieceTokenizer:
 
     def encode(self, text: Column) -> Column:
         """The ids of a whole text, without start or end marks. An empty text has none, and null gives null."""
-        model = self.model
-
-        @F.arrow_udf("array<int>")
-        def encode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            yield from map(BatchEncoder(model).encode, batches)
-
-        return encode_pieces(text)
+        return self._from_ids(text, "array<int>", lambda ids, _: ids)
 
     def count(self, text: Column) -> Column:
         """How many ids :meth:`encode` gives, without sending them back to the JVM."""
-        model = self.model
+        return self._from_ids(text, "int", lambda ids, _: ids.value_lengths())
 
-        @F.arrow_udf("int")
-        def count_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            yield from map(pc.list_value_length, map(BatchEncoder(model).encode, batches))
+    def encode_and_verify(self, text: Column) -> Column:
+        """A struct of a text's ``token_ids`` and ``round_trips``, which tells whether they decode to it again."""
+        decoder = BatchDecoder(self.model)
 
-        return count_pieces(text)
+        def verified(ids: pa.Array, texts: pa.Array) -> pa.Array:
+            same = pc.equal(decoder.decode(ids), texts).fill_null(True)
+            return pa.StructArray.from_arrays([ids, same], ["token_ids", "round_trips"])
+
+        return self._from_ids(text, "token_ids array<int>, round_trips boolean", verified)
 
     def decode(self, ids: Column) -> Column:
         """The text of an array of ids; null for null.
@@ -67,31 +67,59 @@ class PieceTokenizer:
         That is the encoded text as the model normalizes it, except that a literal ``▁`` comes back as a space.
         Ids that are null or out of range read as the unknown piece, and bytes that are no UTF-8 as U+FFFD.
         """
-        vocabulary = read_vocabulary(self.model)
-        surfaces, unknown_id = pa.array(vocabulary.surfaces, pa.binary()), vocabulary.unknown_id
-        added = b" " if vocabulary.adds_leading_space else b""
+        decoder = BatchDecoder(self.model)
 
         @F.arrow_udf("string")
         def decode_pieces(rows: pa.Array) -> pa.Array:
-            def text(row: pa.ListScalar) -> str:
-                known = row.values.fill_null(unknown_id).to_numpy()
-                parts = surfaces.take(np.where((known >= 0) & (known < len(surfaces)), known, unknown_id))
-                joined = pc.binary_join(pa.ListArray.from_arrays([0, len(parts)], parts), b"")[0].as_py()
-                return joined.removeprefix(added).decode(errors="replace")
-
-            return pa.array((text(row) if row.is_valid else None for row in rows), pa.string(), size=len(rows))
+            return decoder.decode(rows)
 
         return decode_pieces(ids)
 
+    def _from_ids(self, text: Column, kind: str, result: Callable[[pa.Array, pa.Array], pa.Array]) -> Column:
+        # A Python worker keeps a broadcast value from task to task, and with it all that its encoder remembers.
+        model, per_worker = self.model, SparkSession.active().sparkContext.broadcast([])
+
+        @F.arrow_udf(kind)
+        def encode_pieces(texts: pa.Array) -> pa.Array:
+            if not per_worker.value:
+                per_worker.value.append(BatchEncoder(model))
+            return result(per_worker.value[0].encode(texts), texts)
+
+        return encode_pieces(text)
+
 
-def with_token_ids(documents: DataFrame, tokenizer: PieceTokenizer) -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens`` to every row. A null text has null ids and 0 tokens."""
-    encoded = documents.withColumn("token_ids", tokenizer.encode(F.col("text")))
+def with_token_ids(documents: DataFrame, tokenizer: PieceTokenizer, *, verify: bool = False) -> DataFrame:
+    """Add ``token_ids`` and ``n_tokens``, and with ``verify`` also ``round_trips``. A null text has null ids."""
+    if verify:
+        result = tokenizer.encode_and_verify(F.col("text"))
+        encoded = documents.withColumns({name: result[name] for name in ("token_ids", "round_trips")})
+    else:
+        encoded = documents.withColumn("token_ids", tokenizer.encode(F.col("text")))
     return encoded.withColumn("n_tokens", F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("bigint"))
 
 
+class BatchDecoder:
+    """Decodes arrays of ids by joining the bytes of their pieces."""
+
+    def __init__(self, model: bytes):
+        vocabulary = read_vocabulary(model)
+        self._surfaces, self._unknown_id = pa.array(vocabulary.surfaces, pa.binary()), vocabulary.unknown_id
+        self._added = b" " if vocabulary.adds_leading_space else b""
+
+    def decode(self, rows: pa.ListArray) -> pa.Array:
+        cuts = np.flatnonzero(np.diff(_bounds(rows)[:-1] // DECODED_IDS)) + 1
+        return pa.concat_arrays([self._decode_slice(rows[start:end]) for start, end in pairwise([0, *cuts, len(rows)])])
+
+    def _decode_slice(self, rows: pa.ListArray) -> pa.Array:
+        ids = rows.flatten().fill_null(self._unknown_id).to_numpy()
+        parts = self._surfaces.take(np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown_id))
+        joined = pc.binary_join(pa.ListArray.from_arrays(_bounds(rows), parts, mask=rows.is_null()), b"")
+        texts = [text and text.removeprefix(self._added).decode(errors="replace") for text in joined.to_pylist()]
+        return pa.array(texts, pa.string())
+
+
 class BatchEncoder:
-    """Encodes the batches of one task.
+    """Encodes batches of texts.
 
     Between two characters that no piece has side by side, all paths are bound to meet. Texts are cut there
     into *stretches*, mostly words, and a stretch that was seen lately is not run through the lattice again.
@@ -102,6 +130,7 @@ class BatchEncoder:
         self._normalizer = SentencePieceProcessor(model_proto=model)
         self._viterbi = StreamingViterbi(self._vocabulary.scores, self._vocabulary.is_bpe)
         self._ids = lru_cache(REMEMBERED_STRETCHES)(self._encode_stretch)
+        self._packed = lru_cache(REMEMBERED_STRETCHES)(self._pack)
         self._joined = np.zeros(1 << _PAIR_BITS, bool)
         pieces = list(self._vocabulary.scores)
         between_pieces = np.cumsum([len(piece) for piece in pieces[:-1]], dtype=np.intp) - 1
@@ -112,8 +141,11 @@ class BatchEncoder:
         offsets = np.cumsum(np.concatenate([[0], *counts]), dtype=np.int32)
         return pa.ListArray.from_arrays(offsets, np.concatenate(ids), mask=texts.is_null())
 
-    def _encode_stretch(self, stretch: str) -> tuple[int, ...]:
-        return tuple([number for piece in self._viterbi.pieces(stretch) for number in self._vocabulary.ids_of(piece)])
+    def _encode_stretch(self, stretch: str) -> bytes:
+        return b"".join(map(self._packed, self._viterbi.pieces(stretch)))
+
+    def _pack(self, piece: str) -> bytes:
+        return np.array(self._vocabulary.ids_of(piece), np.int32).tobytes()
 
     def _encode_slice(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each has."""
@@ -122,9 +154,11 @@ class BatchEncoder:
         stretches, stretch_bounds = self._stretches("".join(normalized), text_bounds)
 
         coded = stretches.dictionary_encode()
-        distinct_ids = [self._ids(stretch) for stretch in coded.dictionary.to_numpy(zero_copy_only=False)]
-        encoded = pa.array(distinct_ids, pa.list_(pa.int32())).take(coded.indices)
-        ids, bounds = encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(stretch_bounds, text_bounds)]
+        distinct = list(map(self._ids, coded.dictionary.to_numpy(zero_copy_only=False)))
+        offsets = np.cumsum([0, *map(len, distinct)], dtype=np.int32) // np.dtype(np.int32).itemsize
+        encoded = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(distinct), np.int32)).take(coded.indices)
+        ids = encoded.values.to_numpy()
+        bounds = encoded.offsets.to_numpy()[np.searchsorted(stretch_bounds, text_bounds)]
 
         # A run of unknown characters within a text is one unknown piece.
         is_unknown = ids == self._vocabulary.unknown_id
@@ -142,6 +176,11 @@ class BatchEncoder:
         return pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, buffers), bounds
 
 
+def _bounds(rows: pa.ListArray) -> np.ndarray:
+    """Where each row starts among the values of all, and where the last one ends."""
+    return np.cumsum(np.append(0, rows.value_lengths().fill_null(0)), dtype=np.int32)
+
+
 def _pair_hashes(text: str) -> np.ndarray:
     """A small hash of each two characters in a row. A collision only makes a stretch longer."""
     codes = np.frombuffer(text.encode("utf-32-le"), "<u4")

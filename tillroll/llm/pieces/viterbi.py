@@ -11,91 +11,124 @@ are the encoding of theirs (Berglund and van der Merwe, 2023), so the best path
 no other step.
 """
 
-from collections import deque
-from collections.abc import Iterable, Iterator, Mapping
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import partial
 from math import inf
+from sys import intern
 
 UNKNOWN_PENALTY = 10.0
-REMEMBERED_PAIRS = 1 << 18
+REMEMBERED_ANSWERS = 1 << 20
 
 
-class _Path:
-    __slots__ = ("end", "piece", "before", "score")
+class _Answers(dict):
+    """Remembers what a function gives. The tables that share a ``ledger`` are emptied when it is full."""
 
-    def __init__(self, end: int, piece: str, before: "_Path | None", score: float = 0.0):
-        self.end, self.piece, self.before, self.score = end, piece, before, score
+    __slots__ = ("_function", "_ledger")
+
+    def __init__(self, ledger: list, function: Callable):
+        self._function, self._ledger = function, ledger
+
+    def __missing__(self, key: str):
+        if len(self._ledger) >= REMEMBERED_ANSWERS:
+            while self._ledger:
+                self._ledger.pop().clear()
+        self._ledger.append(self)
+        return self.setdefault(key, self._function(key))
 
 
 class StreamingViterbi:
     """Cuts normalized text into the pieces of ``scores``. A character that is no piece is given out by itself."""
 
     def __init__(self, scores: Mapping[str, float], is_bpe: bool):
-        self._scores = scores
+        self._scores, self._is_bpe = scores, is_bpe
         self._unknown_score = min(scores.values(), default=0.0) - UNKNOWN_PENALTY
         self._longest = max(map(len, scores), default=1)
         self._beginnings = {piece[:end] for piece in scores for end in range(1, len(piece) + 1)}
-        self._extend = self._by_merges if is_bpe else self._by_scores
-        self._endings = lru_cache(REMEMBERED_PAIRS)(self._pieces_that_end)
-        self._may_follow = lru_cache(REMEMBERED_PAIRS)(self._stay_apart)
+
+        self._remembered = remembered = partial(_Answers, [])
+        self._states, self._history = remembered(self._state), remembered(self._merges)
+        self._may_follow = remembered(lambda piece: remembered(partial(self._stay_apart, right=piece)))
 
     def pieces(self, characters: Iterable[str]) -> Iterator[str]:
-        window, unfinished = deque([_Path(0, "", None)]), ""
-        for end, character in enumerate(characters, 1):
-            unfinished += character
-            while unfinished not in self._beginnings and len(unfinished) > 1:
-                unfinished = unfinished[1:]
-                window.popleft()
-            window.append(self._extend(window, self._endings(unfinished), end))
-            if end % self._longest == 0:
-                yield from _commit(_meeting_point(window))
-        yield from _commit(window[-1])
-
-    def _pieces_that_end(self, text: str) -> list[str]:
-        """The pieces with which ``text`` ends, longest first, down to its last character."""
-        return [text[start:] for start in range(len(text) - 1) if text[start:] in self._scores] + [text[-1]]
-
-    def _by_scores(self, window: deque[_Path], candidates: list[str], end: int) -> _Path:
-        def total(piece: str) -> float:
-            return window[-len(piece)].score + self._scores.get(piece, self._unknown_score)
-
-        best = max(candidates, key=total)
-        return _Path(end, best, window[-len(best)], total(best))
-
-    def _by_merges(self, window: deque[_Path], candidates: list[str], end: int) -> _Path:
-        for piece in candidates:
-            before = window[-len(piece)]
-            if len(piece) == 1 or self._may_follow(before.piece, piece):
-                return _Path(end, piece, before)
+        # Per boundary since the last commit: its best path's last piece, whose length is the back pointer, and score.
+        last, totals = [""], [0.0]
+        (onward, _, _), is_bpe, longest = self._states[""], self._is_bpe, self._longest
+        for character in characters:
+            onward, window, candidates = onward[character]
+            if is_bpe:
+                for piece, start, may_follow in candidates:
+                    if may_follow[last[start]]:
+                        break
+            else:
+                sums = [totals[start] + self._scores.get(each, self._unknown_score) for each, start, _ in candidates]
+                totals.append(max(sums))
+                piece = candidates[sums.index(totals[-1])][0]
+            last.append(piece)
+
+            if len(last) % longest == 0:
+                settled = _meeting_point(last, window)
+                yield from _path_to(last, settled)
+                del last[:settled], totals[:settled]
+        yield from _path_to(last, len(last) - 1)
+
+    def _state(self, text: str) -> tuple[_Answers, int, list]:
+        """After ``text``: the states by next character, the boundaries still open, and the pieces that end here.
+
+        Each piece comes with where it starts, counted from the end, and with the pieces that it may follow.
+        """
+        if len(text) > 1 and text not in self._beginnings:
+            return self._states[text[1:]]
+        ends = (intern(text[start:]) for start in range(len(text)))
+        candidates = [(end, -len(end), self._may_follow[end]) for end in ends if end in self._scores or len(end) == 1]
+        return self._remembered(lambda character: self._states[text + character]), len(text) + 1, candidates
 
     def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging the characters of both, best pair first, gives just these two pieces."""
-        symbols, score = list(left + right), self._scores.get
-        while ranks := [score(first + second, -inf) for first, second in zip(symbols, symbols[1:])]:
-            if (best := max(ranks)) == -inf:
+        """Whether BPE encodes the text of two pieces as just these two.
+
+        Their own merges are replayed in the order in which they would happen. At no time may the two symbols
+        that touch be a better pair than the next of those; of equal pairs the leftmost is merged first.
+        """
+        of_left, of_right = self._history[left], self._history[right]
+        if of_right[-1][1] != right:
+            return False
+        done_left = done_right = 0
+        while left:
+            (next_left, _, end), (next_right, start, _) = of_left[done_left], of_right[done_right]
+            across = self._scores.get(end + start, -inf)
+            if across > next_left and across >= next_right:
+                return False
+            if next_right > next_left:
+                done_right += 1
+            elif next_left > -inf:
+                done_left += 1
+            else:
                 break
+        return True
+
+    def _merges(self, text: str) -> list[tuple[float, str, str]]:
+        """For each stage of merging ``text``, best pair first: the next merge's score, and the outer symbols."""
+        symbols, stages = list(text) or [""], []
+        while True:
+            ranks = [self._scores.get(first + second, -inf) for first, second in zip(symbols, symbols[1:])]
+            stages.append((best := max(ranks, default=-inf), symbols[0], symbols[-1]))
+            if best == -inf:
+                return stages
             place = ranks.index(best)
             symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
-        return symbols[-1] == right
 
 
-def _meeting_point(paths: deque[_Path]) -> _Path:
-    """The last boundary through which all ``paths`` run."""
-    common = paths[0]
-    for path in paths:
-        while path is not common:
-            if path.end > common.end:
-                path = path.before
-            else:
-                common = common.before
-    return common
+def _meeting_point(last: list[str], window: int) -> int:
+    """The latest boundary through which the paths to all the last ``window`` boundaries run."""
+    heads = set(range(len(last) - window, len(last)))
+    while len(heads) > 1:
+        heads.remove(head := max(heads))
+        heads.add(head - len(last[head]))
+    return heads.pop()
 
 
-def _commit(last: _Path) -> list[str]:
-    """The pieces up to ``last`` that have not been given out yet. The path then starts there."""
-    pieces, path = [], last
-    while path.before is not None:
-        pieces.append(path.piece)
-        path = path.before
-    last.before = None
+def _path_to(last: list[str], boundary: int) -> list[str]:
+    pieces = []
+    while boundary:
+        pieces.append(last[boundary])
+        boundary -= len(pieces[-1])
     return pieces[::-1]

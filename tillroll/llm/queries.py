@@ -25,10 +25,8 @@ def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether they decode to its text again."""
-    tokenizer = PieceTokenizer.load(spark)
-    encoded = with_token_ids(read_table(spark, folder, "documents"), tokenizer)
-    round_trips = tokenizer.decode(F.col("token_ids")).eqNullSafe(F.col("text"))
-    return encoded.select("doc_id", "token_ids", "n_tokens", round_trips.alias("round_trips"))
+    encoded = with_token_ids(read_table(spark, folder, "documents"), PieceTokenizer.load(spark), verify=True)
+    return encoded.select("doc_id", "token_ids", "n_tokens", "round_trips")
 
 
 def standard_mix(documents: DataFrame) -> DataFrame:
