@@ -125,8 +125,8 @@ class CleanEventTable:
         That pays off for frequent merges. The copy is used while the sources are as they were when it was made.
         """
         self.warehouse.recover(self.name)
-        sources = self._sources()
-        if not self._is_indexed(sources):
+        if not self._is_indexed():
+            sources = self.warehouse.read_all(self._sources())
             events = with_time(union_all(table.select(*EVENT_COLUMNS) for table in sources.values()))
             notes = {"versions": self.warehouse.versions(list(sources)), SORTED_BY: ["event_time"]}
             by_day = in_few_files(_with_day(events), DAY, "event_time")
@@ -141,22 +141,22 @@ class CleanEventTable:
         """
         warehouse = self.warehouse
         warehouse.recover(self.name)
-        sources, stored = self._sources(), warehouse.read(self.name)
-        if self._is_indexed(sources):
-            sources = warehouse.read_all([self.name + INDEX])
-        raw_schema = stored.select(*EVENT_COLUMNS, DAY)
+        sources = [self.name + INDEX] if self._is_indexed() else self._sources()
+        raw_schema = warehouse.catalog.read(self.name).select(*EVENT_COLUMNS, DAY)
         warehouse.ensure(self.arrivals, raw_schema, DAY)
 
         with scratch_scope():
             new = materialize(_with_day(with_time(events)).to(raw_schema.schema).distinct())
             near = _Surroundings(new)
-            earlier = [near.deciding(table) for table in (*sources.values(), warehouse.read(self.arrivals))]
-            raw = materialize(union_all(rows.select(*EVENT_COLUMNS) for rows in (new, *earlier)).distinct())
-            changes = materialize(self._changes(near.affected(stored), near.affected(deduplicate(raw)), new))
+            arrived = materialize(warehouse.read(self.arrivals, near.deciding))
+            known = [arrived, *(warehouse.read(source, near.deciding) for source in sources)]
+            raw = materialize(union_all(rows.select(*EVENT_COLUMNS) for rows in (new, *known)).distinct())
+            clean = near.affected(deduplicate(raw))
+            changes = materialize(self._changes(warehouse.read(self.name, near.affected), clean, new))
             if list_changes:
                 kind = F.when(F.col(SIGN) > 0, "insert").otherwise("delete")
                 warehouse.replace(self.changes, changes.select(kind.alias("change_type"), *EVENT_COLUMNS))
-            warehouse.defer_changes(self.arrivals, new.subtract(earlier[-1]).withColumn(SIGN, F.lit(1)))
+            warehouse.defer_changes(self.arrivals, new.subtract(arrived).withColumn(SIGN, F.lit(1)))
             warehouse.defer_changes(self.name, changes)
         if not defer:
             warehouse.settle(self.name)
@@ -169,7 +169,7 @@ class CleanEventTable:
         """
         self.warehouse.settle(self.name)
         self.warehouse.recover(source)
-        sources = self._sources()
+        sources = self.warehouse.read_all(self._sources())
         if source not in sources:
             raise ValueError(f"{self.name} is built from {list(sources)}, not from {source}")
         with self.warehouse.replacing(source, events.to(sources[source].schema)) as delivered:
@@ -199,17 +199,17 @@ class CleanEventTable:
         self.replace_source(source, good_rows(parsed), allow_empty=allow_empty)
         return bad
 
-    def _sources(self) -> dict[str, DataFrame]:
+    def _sources(self) -> list[str]:
         self.warehouse.require(self.name)
         notes = self.warehouse.notes(self.name)
         if "sources" not in notes or "items" not in notes:
             raise ValueError(f"{self.name} was not built as a table of clean events by day")
-        return self.warehouse.read_all(notes["sources"])
+        return notes["sources"]
 
-    def _is_indexed(self, sources: Collection[str]) -> bool:
-        self.warehouse.recover(index := self.name + INDEX)
-        copied = self.warehouse.exists(index) and self.warehouse.notes(index)["versions"]
-        return bool(copied) and copied == self.warehouse.versions(list(sources))
+    def _is_indexed(self) -> bool:
+        warehouse, index = self.warehouse, self.name + INDEX
+        warehouse.recover(index)
+        return warehouse.exists(index) and warehouse.notes(index)["versions"] == warehouse.versions(self._sources())
 
     def _raw_events(self, sources: Mapping[str, DataFrame]) -> DataFrame:
         tables = list(sources.values())

@@ -44,12 +44,13 @@ class ItemTable:
         With ``defer`` the changed rows are only appended, and no shard is rewritten until the table is settled.
         """
         self.warehouse.recover(self.name)
-        stored = self.warehouse.read(self.name)
-        shard = _shard(self.warehouse.notes(self.name)["shards"])
+        self.warehouse.require(self.name)
+        schema, shard = self.warehouse.catalog.read(self.name).schema, _shard(self.warehouse.notes(self.name)["shards"])
         with scratch_scope():
-            edits = materialize(latest_items(updates).withColumn(SHARD, shard).to(stored.schema))
-            touched = [row[SHARD] for row in edits.select(SHARD).distinct().collect()]
-            before = materialize(KeyFilter(edits.select("product_id"))(stored.where(F.col(SHARD).isin(touched))))
+            edits = materialize(latest_items(updates).withColumn(SHARD, shard).to(schema))
+            touched = F.col(SHARD).isin([row[SHARD] for row in edits.select(SHARD).distinct().collect()])
+            edited = KeyFilter(edits.select("product_id"))
+            before = materialize(self.warehouse.read(self.name, lambda items: edited(items.where(touched))))
             self.warehouse.defer_changes(self.name, differences(before, latest_items(before.unionByName(edits))))
         if not defer:
             self.warehouse.settle(self.name)

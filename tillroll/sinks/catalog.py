@@ -5,11 +5,13 @@ import re
 from collections.abc import Iterable, Mapping
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.frames import literal, quoted
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PLAIN_NAME = re.compile(r"[a-z0-9_]+")
 _PLAIN_PATH = re.compile(r"[A-Za-z0-9_:/.=@-]+")
 
@@ -127,6 +129,11 @@ class Catalog:
         return {row.col_name: row.data_type for row in described}
 
 
+def partition_name(column: str) -> Column:
+    """A row's partition as :meth:`Catalog.partition_folders` names it."""
+    return F.coalesce(F.col(column).cast("string"), F.lit(_NULL_PARTITION))
+
+
 def _partition(column: str, value: str) -> str:
     return f"PARTITION ({quoted(column)} = {literal(value)})"
 

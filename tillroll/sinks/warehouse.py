@@ -27,8 +27,9 @@ from tillroll import settings
 from tillroll.errors import MissingTableError, UnfinishedTableError
 from tillroll.filesystem import FileSystem
 from tillroll.operators.changes import with_changes
+from tillroll.operators.skew import Transform
 from tillroll.scratch import scratch_folder, when_scope_ends
-from tillroll.sinks.catalog import Catalog
+from tillroll.sinks.catalog import Catalog, partition_name
 
 STAGED, READY, PENDING, BACKUP = "__staged", "__ready", "__pending", "_old"
 
@@ -102,11 +103,14 @@ class Warehouse:
         if missing := [name for name in names if not self.exists(name)]:
             raise MissingTableError(f"missing in {self.database}: {', '.join(missing)}")
 
-    def read(self, name: str) -> DataFrame:
-        """The table as it is now, pending changes included. Read it again after it has changed."""
+    def read(self, name: str, only: Transform = lambda rows: rows) -> DataFrame:
+        """The table as it is now, pending changes included. Read it again after it has changed.
+
+        ``only`` picks the rows of interest before the changes are applied, so that no others are shuffled.
+        """
         self.require(name)
-        stored = self.catalog.read(name).drop(_BATCH)
-        return with_changes(stored, self.read(name + PENDING)) if self.exists(name + PENDING) else stored
+        stored = only(self.catalog.read(name).drop(_BATCH))
+        return with_changes(stored, self.read(name + PENDING, only)) if self.exists(name + PENDING) else stored
 
     def read_all(self, names: Sequence[str]) -> dict[str, DataFrame]:
         """The tables by name. If any is missing, the error names all that are."""
@@ -261,7 +265,7 @@ class Warehouse:
         if not self.exists(name + PENDING):
             return
         column = self.catalog.partition_column(name)
-        value = F.col(column).cast("string")
+        value = partition_name(column)
         touched = [text for (text,) in self.read(name + PENDING).select(value).distinct().collect()]
         notes = {**self.notes(name), _LAST_FOLDED: self.partitions(name + PENDING)}
         rows = in_few_files(self.read(name).where(value.isin(touched)), column, *notes.get(SORTED_BY, ()))

@@ -26,6 +26,7 @@ from tillroll.streaming.feed import MAX_DELAY, StreamOptions, for_each_batch, in
 
 VISIT_GAP = timedelta(minutes=30)
 LAST_DAY = "last_day"
+SET_ASIDE = "_set_aside"
 
 
 @dataclass(frozen=True)
@@ -53,8 +54,8 @@ class _RunTable:
             return
         earliest = F.timestamp_micros(F.lit(reach))
         is_recent = (F.col(LAST_DAY) >= utc_day(earliest)) & (F.col("last_time") >= earliest)
-        recent = self.warehouse.read(self.name).where(is_recent)
-        before = materialize(KeyFilter(new.select(*self.keys))(recent))
+        of_new_keys = KeyFilter(new.select(*self.keys))
+        before = materialize(self.warehouse.read(self.name, lambda runs: of_new_keys(runs.where(is_recent))))
         pieces = before.unionByName(new).withColumnRenamed(self.start, "first_time")
         after = self._as_stored(merge_runs(pieces, self.keys, self.max_gap, self.counts))
         self.warehouse.defer_changes(self.name, differences(before, after), batch)
@@ -88,7 +89,7 @@ def start_deduplication(
 
     kept = _RunTable(warehouse, table, rule.keys, rule.tolerance, ["row_count"], start=rule.time)
     kept.ensure(spans(feed))
-    warehouse.ensure_batched(set_aside := f"{table}_set_aside", feed)
+    warehouse.ensure_batched(set_aside := table + SET_ASIDE, feed)
 
     def sink(batch: DataFrame, name: str) -> None:
         warehouse.append_batch(set_aside, batch.where(~in_time(max_delay)), name)
