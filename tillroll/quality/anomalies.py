@@ -11,6 +11,7 @@ from tillroll.schemas import PURCHASE
 from tillroll.scratch import materialize
 
 BUSY_SHARE = 0.1
+LONE_DAYS = 366
 DOUBLED_SHARE = 0.5
 
 _PADDING = r"(?U)\A\s++|(?<!\s)\s++\z"
@@ -21,9 +22,8 @@ def daily_volumes(events: DataFrame, reach_days: int = 3, factor: float = 2.0) -
 
     The usual rows are the median of the ``reach_days`` nearest days with rows on either side, and the copied
     share is that of the day's distinct rows which occur more than once. A day is *doubled* if most do, and
-    else *high* or *low* if it is off by ``factor`` or more. Every day without rows between the first and the
-    last busy day is *missing*. A day is busy if it has a tenth of the rows of the typical row's day, so a few
-    rows with wild dates do not stretch the calendar.
+    else *high* or *low* if it is off by ``factor`` or more. Every day without rows within the log's active
+    span is *missing*, however long the gap.
 
     The windows have one row per day, whatever the size of the table.
     """
@@ -35,10 +35,6 @@ def daily_volumes(events: DataFrame, reach_days: int = 3, factor: float = 2.0) -
         .groupBy(day)
         .agg(F.sum("count").alias("event_rows"), F.avg((F.col("count") > 1).cast("int")).alias("copied_share"))
     )
-    typical = days.agg(F.percentile(rows, 0.5, rows)).first()[0] or 0
-    span = days.where(rows >= BUSY_SHARE * typical).agg(F.sequence(F.min(F.unix_date(day)), F.max(F.unix_date(day))))
-    calendar = span.select(F.explode(span[0]).alias("number")).select(F.date_from_unix_date("number").alias("event_day"))
-
     listed, around = days, []
     for side, order in (("earlier", Window.orderBy(day)), ("later", Window.orderBy(day.desc()))):
         listed = listed.withColumn(side, F.collect_list(rows).over(order.rowsBetween(1 - reach_days, 0)))
@@ -52,7 +48,7 @@ def daily_volumes(events: DataFrame, reach_days: int = 3, factor: float = 2.0) -
         .otherwise("normal")
     )
     return (
-        listed.join(calendar, "event_day", "full")
+        listed.join(_calendar(days), "event_day", "full")
         .fillna(0, ["event_rows", "copied_share"])
         .withColumn("around", F.sort_array(F.flatten(F.array_compact(F.array(*around)))))
         .withColumn("usual_rows", sum(middle) / 2)
@@ -60,6 +56,20 @@ def daily_volumes(events: DataFrame, reach_days: int = 3, factor: float = 2.0) -
     )
 
 
+def _calendar(days: DataFrame) -> DataFrame:
+    """Every day from the first active day to the last.
+
+    A day is active if it has a tenth of the rows of the typical row's day, and is within a year of another
+    such day. So neither a few wild dates nor a default date such as 1970-01-01 stretch the calendar.
+    """
+    rows, number, in_order = F.col("event_rows"), F.unix_date("event_day"), Window.orderBy("event_day")
+    typical = days.agg(F.percentile(rows, 0.5, rows)).first()[0] or 0
+    to_nearest = F.least(number - F.lag(number).over(in_order), F.lead(number).over(in_order) - number)
+    active = days.where(rows >= BUSY_SHARE * typical).withColumn("apart", to_nearest).where(F.col("apart") <= LONE_DAYS)
+    span = active.agg(F.sequence(F.min(number), F.max(number)).alias("numbers"))
+    return span.select(F.explode("numbers").alias("number")).select(F.date_from_unix_date("number").alias("event_day"))
+
+
 def price_outliers(events: DataFrame, factor: int = 10) -> DataFrame:
     """A product's prices that are not positive, or more than ``factor`` times off its ``usual_price``.
 
