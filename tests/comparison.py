@@ -38,6 +38,8 @@ def bag(table: pa.Table) -> Counter:
             return column.cast(pa.int64()).to_pylist()
         if pa.types.is_floating(column.type):
             return [value and round(value, 12) for value in column.to_pylist()]
+        if pa.types.is_list(column.type):
+            return [tuple(values) for values in column.to_pylist()]
         return column.to_pylist()
 
     return Counter(zip(*map(plain, table.columns), strict=True))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from tillroll.errors import TillrollError
 from tillroll.operators.dedup import RepeatRule
-from tillroll.plans import customers, ingest
+from tillroll.plans import compaction, customers, erasure, evolution, ingest, load_audit
 from tillroll.plans.incremental import CleanEventTable
 from tillroll.plans.item_table import DEFAULT_SHARDS, ItemTable
 from tillroll.quality.duplicate_audit import audit_duplicates
@@ -25,6 +25,7 @@ from tillroll.queries.registry import all_queries
 from tillroll.schemas import ARRIVAL_SCHEMA, ITEM_UPDATE_SCHEMA
 from tillroll.scratch import scratch_scope
 from tillroll.session import create_session
+from tillroll.sinks.csv_export import export_csv
 from tillroll.sinks.database import Database
 from tillroll.sinks.warehouse import Warehouse
 from tillroll.sources.csv_files import read_folder
@@ -110,6 +111,18 @@ def _load_open_schema(warehouse: Warehouse, args: Namespace):
     return ingest.ingest_open_schema_folder(warehouse, args.folder)
 
 
+@_command("load-evolving", _FOLDER, _TARGET)
+def _load_evolving(warehouse: Warehouse, args: Namespace):
+    """Append the event files of a folder to one table, which gains a column for each undeclared one."""
+    return evolution.append_folder(warehouse, args.folder, args.table)
+
+
+@_command("audit-loads", _FOLDER)
+def _audit_loads(warehouse: Warehouse, args: Namespace):
+    """Compare each event file of a folder with its table, loading nothing; exit with 1 if any differs."""
+    return _listed(load_audit.audit_folder(warehouse, args.folder))
+
+
 @_command("load-items", _FILE, _ITEMS)
 def _load_items(warehouse: Warehouse, args: Namespace):
     """Load the item file, unless its table exists."""
@@ -205,6 +218,24 @@ def _partition_by_month(warehouse: Warehouse, args: Namespace):
     customers.store_by_month(warehouse, args.sources, args.table)
 
 
+@_command("compact", _CUSTOMERS, _argument("--rows-per-file", "at most", type=int, default=compaction.ROWS_PER_FILE))
+def _compact(warehouse: Warehouse, args: Namespace):
+    """Merge the small files of a partitioned table."""
+    return _listed(compaction.compact_table(warehouse, args.table, args.rows_per_file))
+
+
+@_command("erase-users", _argument("users", "Parquet data with a column user_id"), _SOURCES)
+def _erase_users(warehouse: Warehouse, args: Namespace):
+    """Remove the listed users from tables, their backups and the other copies kept beside them."""
+    return erasure.erase_users(warehouse, args.sources, warehouse.spark.read.parquet(args.users))
+
+
+@_command("export-csv", _argument("folder", "where to put the export"), _CUSTOMERS)
+def _export_csv(warehouse: Warehouse, args: Namespace):
+    """Write a table as monthly CSV files with a manifest."""
+    return export_csv(warehouse.read(args.table), args.folder)
+
+
 @_command("publish", _CUSTOMERS, _argument("--index-on", "a column to index there", metavar="COLUMN"))
 def _publish(warehouse: Warehouse, args: Namespace):
     """Copy a table to the configured relational database."""
@@ -357,7 +388,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     if result is not None:
         print(json.dumps(result, indent=2, default=_as_json))
     reports = result if isinstance(result, list) else [result]
-    return 0 if all(getattr(report, "passed", True) for report in reports) else 1
+    return 0 if all(map(_passed, reports)) else 1
+
+
+def _passed(report: object) -> bool:
+    return report.get("passed", True) if isinstance(report, dict) else getattr(report, "passed", True)
 
 
 def _as_json(value: object) -> dict | str:

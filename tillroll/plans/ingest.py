@@ -65,7 +65,7 @@ class LoadReport:
         return self.status != REFUSED
 
 
-class _LineTally:
+class LineTally:
     """Parses one file, and counts its lines on their way into a table, which saves a second read."""
 
     def __init__(self, text: CsvText, schema: FileSchema):
@@ -119,7 +119,7 @@ def load_file(
 
     findings = {}
     try:
-        tally = _LineTally(read_text(warehouse.spark, [path]), schema)
+        tally = LineTally(read_text(warehouse.spark, [path]), schema)
         with warehouse.replacing(table, tally.good_rows) as staged:
             findings = tally.findings()
             if bad := sum(findings["bad_by_reason"].values()):
@@ -137,7 +137,7 @@ def load_open_schema_file(warehouse: Warehouse, path: str, declared: FileSchema
         text, schema = with_own_schema(read_text(warehouse.spark, [path]), declared)
     except RefusedFileError as refusal:
         return _logged(LoadReport(path, table, REFUSED, problem=str(refusal)))
-    tally = _LineTally(text, schema)
+    tally = LineTally(text, schema)
     stored = warehouse.replace(table, tally.good_rows)
     findings = {**tally.findings(), "inferred_schema": stored.schema.simpleString()}
     return _logged(LoadReport(path, table, LOADED, stored.count(), **findings))

@@ -9,7 +9,7 @@ from tillroll.errors import RefusedFileError
 from tillroll.frames import quoted, small_table, tagged, union_all
 from tillroll.functions.measures import MONEY
 from tillroll.operators.enrich import enrich
-from tillroll.plans import ingest
+from tillroll.plans import evolution, ingest
 from tillroll.plans.customers import CUSTOMERS, ITEMS, build_from_files
 from tillroll.quality import files
 from tillroll.queries.inputs import EVENT_FOLDER, ITEM_CSV, ITEM_DETAILS_CSV, MONTHLY_FILES, landing_archive
@@ -110,6 +110,13 @@ def scan_event_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.scan_folder(Warehouse.scratch(spark), _event_folder(spark, data_dir))
 
 
+def evolve_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All event files in one table that grew with their columns; each row lists its undeclared values."""
+    warehouse = Warehouse.scratch(spark)
+    evolution.append_folder(warehouse, _event_folder(spark, data_dir), "events")
+    return evolution.with_extras_listed(warehouse, "events")
+
+
 def build_customers_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the four monthly files and the item file to ``customers``; no rows if one is refused."""
     warehouse = Warehouse.scratch(spark)
