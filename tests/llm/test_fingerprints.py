@@ -37,8 +37,8 @@ def test_likeness_estimates_shared_kmers_in_shared_order(edit, length, tuples, t
     draw, method, errors = random.Random(1), OrderMinHash(kmer_bytes=4, tuples=tuples), []
     for _ in range(trials):
         text, other = ("".join(draw.choices("abcdefghij", k=length)) for _ in range(2))
-        half = length // 2
-        edited = {"swap halves": text[half:] + text[:half], "replace end": text[:half] + other[half:], "double": text * 2}
+        start, end = text[: length // 2], text[length // 2 :]
+        edited = {"swap halves": end + start, "replace end": start + other[: len(end)], "double": text * 2}
         errors.append(likeness(method, text, edited[edit]) - chance_of_equal_pairs(text, edited[edit], 4))
     assert abs(np.mean(errors)) < 0.03
 
@@ -51,6 +51,12 @@ def test_likeness_falls_as_edits_grow_and_sees_the_end_of_a_long_text():
     assert found == sorted(set(found), reverse=True) and found[0] == 1 and found[-1] < 0.2
 
 
+def test_likeness_reads_the_input_column_even_beside_a_result_of_its_name(spark):
+    own = F.col("fingerprint")
+    rows = with_fingerprints(numbered(spark, ["some text"])).withColumn("other", own)
+    assert rows.select(F.hex(own).alias("fingerprint"), OrderMinHash().likeness(own, F.col("other"))).first()[1] == 1
+
+
 def test_odd_texts_get_the_fingerprints_of_their_copies(spark):
     method = OrderMinHash()
     rows = with_fingerprints(with_clashing_columns(numbered(spark, ODD_TEXTS * 2).repartition(3)))

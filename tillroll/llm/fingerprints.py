@@ -43,10 +43,9 @@ class OrderMinHash:
 
     def likeness(self, left: Column, right: Column) -> Column:
         """The share of tuples on which two fingerprints agree: 1 for equal texts, near 0 for unrelated ones."""
-        starts = F.sequence(F.lit(1), F.lit(self.tuples * TUPLE_BYTES), F.lit(TUPLE_BYTES))
 
         def tuples(fingerprint: Column) -> Column:
-            return F.transform(starts, lambda start: F.substring(fingerprint, start, TUPLE_BYTES))
+            return F.regexp_extract_all(F.hex(fingerprint), F.lit(".." * TUPLE_BYTES), 0)
 
         agreeing = F.array_remove(F.zip_with(tuples(left), tuples(right), lambda a, b: a == b), False)
         return F.array_size(agreeing) / self.tuples
