@@ -11,19 +11,21 @@ from tillroll.schemas import PURCHASE
 from tillroll.scratch import materialize
 
 BUSY_SHARE = 0.1
-LONE_DAYS = 366
 DOUBLED_SHARE = 0.5
 
 _PADDING = r"(?U)\A\s++|(?<!\s)\s++\z"
 
 
-def daily_volumes(events: DataFrame, reach_days: int = 3, factor: float = 2.0) -> DataFrame:
+def daily_volumes(
+    events: DataFrame, reach_days: int = 3, factor: float = 2.0, longest_gap_days: int = 366
+) -> DataFrame:
     """Each UTC day's ``event_rows`` beside its ``usual_rows``, its ``copied_share`` and a ``verdict``.
 
     The usual rows are the median of the ``reach_days`` nearest days with rows on either side, and the copied
     share is that of the day's distinct rows which occur more than once. A day is *doubled* if most do, and
-    else *high* or *low* if it is off by ``factor`` or more. Every day without rows within the log's active
-    span is *missing*, however long the gap.
+    else *high* or *low* if it is off by ``factor`` or more. Every day without rows between two busy days is
+    *missing*. A gap of more than ``longest_gap_days``, such as that after a default date in 1970, is shown by
+    its first and last day.
 
     The windows have one row per day, whatever the size of the table.
     """
@@ -48,7 +50,7 @@ def daily_volumes(events: DataFrame, reach_days: int = 3, factor: float = 2.0) -
         .otherwise("normal")
     )
     return (
-        listed.join(_calendar(days), "event_day", "full")
+        listed.join(_calendar(days, longest_gap_days), "event_day", "full")
         .fillna(0, ["event_rows", "copied_share"])
         .withColumn("around", F.sort_array(F.flatten(F.array_compact(F.array(*around)))))
         .withColumn("usual_rows", sum(middle) / 2)
@@ -56,18 +58,15 @@ def daily_volumes(events: DataFrame, reach_days: int = 3, factor: float = 2.0) -
     )
 
 
-def _calendar(days: DataFrame) -> DataFrame:
-    """Every day from the first active day to the last.
-
-    A day is active if it has a tenth of the rows of the typical row's day, and is within a year of another
-    such day. So neither a few wild dates nor a default date such as 1970-01-01 stretch the calendar.
-    """
-    rows, number, in_order = F.col("event_rows"), F.unix_date("event_day"), Window.orderBy("event_day")
+def _calendar(days: DataFrame, longest_gap_days: int) -> DataFrame:
+    """The days between busy ones, which have at least a tenth of the rows of the typical row's day."""
+    rows, number = F.col("event_rows"), F.unix_date("event_day")
     typical = days.agg(F.percentile(rows, 0.5, rows)).first()[0] or 0
-    to_nearest = F.least(number - F.lag(number).over(in_order), F.lead(number).over(in_order) - number)
-    active = days.where(rows >= BUSY_SHARE * typical).withColumn("apart", to_nearest).where(F.col("apart") <= LONE_DAYS)
-    span = active.agg(F.sequence(F.min(number), F.max(number)).alias("numbers"))
-    return span.select(F.explode("numbers").alias("number")).select(F.date_from_unix_date("number").alias("event_day"))
+    first, last = number + 1, F.lead(number).over(Window.orderBy("event_day")) - 1
+    gaps = days.where(rows >= BUSY_SHARE * typical).select(first.alias("first"), last.alias("last"))
+    listed = F.expr(f"if(last - first < {longest_gap_days}, sequence(first, last), array(first, last))")
+    numbers = gaps.where("first <= last").select(F.explode(listed).alias("number"))
+    return numbers.select(F.date_from_unix_date("number").alias("event_day"))
 
 
 def price_outliers(events: DataFrame, factor: int = 10) -> DataFrame:

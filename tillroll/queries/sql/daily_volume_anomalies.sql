@@ -5,12 +5,11 @@ days AS (
     GROUP BY day
 ),
 busy_days AS (FROM days WHERE day_rows >= 0.1::DOUBLE * (SELECT median(day_rows) FROM dated JOIN days USING (day))),
-active_days AS (
-    FROM busy_days AS own WHERE EXISTS (FROM busy_days WHERE abs(day - own.day) BETWEEN 1 AND 366)
-),
+gaps AS (SELECT day + 1 AS since, lead(day) OVER (ORDER BY day) - 1 AS until FROM busy_days),
 calendar AS (
     SELECT day AS event_day FROM days
-    UNION SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE FROM active_days
+    UNION SELECT unnest(generate_series(since, until, INTERVAL 1 DAY))::DATE FROM gaps WHERE until - since < 366
+    UNION SELECT unnest([since, until]) FROM gaps WHERE until - since >= 366
 ),
 usual AS (
     SELECT event_day, median(day_rows) AS usual_rows
