@@ -64,8 +64,8 @@ def test_a_folder_goes_straight_into_one_table(warehouse, tmp_path):
 
 
 def test_missing_and_ignored_columns_are_reported(warehouse, tmp_path):
-    path = write_csv(tmp_path / "a.csv", ",view,1,1,ios,2", header="event_time,event_type,product_id,user_id,os,user_id")
-    report = ingest.load_file(warehouse, path)
+    header = "event_time,event_type,product_id,user_id,os,user_id"
+    report = ingest.load_file(warehouse, write_csv(tmp_path / "a.csv", ",view,1,1,ios,2", header=header))
     assert (report.missing_columns, report.ignored_columns) == (("price", "user_session"), ("os", "user_id"))
 
 

@@ -44,7 +44,8 @@ def test_counted_rows_are_written_out_exactly(spark):
 
 
 @pytest.mark.parametrize(
-    ("small_size", "tile_items", "further"), [(100, 100, 40), (4, 100, 40), (4, 7, 40), (0, 100, 40), (2, 7, 400), (0, 7, 0)]
+    ("small_size", "tile_items", "further"),
+    [(100, 100, 40), (4, 100, 40), (4, 7, 40), (0, 100, 40), (2, 7, 400), (0, 7, 0)],
 )
 def test_companions_are_exact_whichever_baskets_count_as_large(spark, small_size, tile_items, further):
     rng = random.Random(small_size + tile_items)

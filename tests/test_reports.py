@@ -41,7 +41,8 @@ def journeys(spark, *steps: str, product: int = 1) -> DataFrame:
 
 def test_type_shares_count_clean_events_within_each_month(spark):
     rows = events(spark, [event(-9), event(0), event(1), event(9), event(0, "cart"), event(0, None), event(None)])
-    expected = (OCTOBER, "view", 1, 1), (NOVEMBER, "view", 2, 0.5), (NOVEMBER, "cart", 1, 0.25), (NOVEMBER, None, 1, 0.25)
+    november = (NOVEMBER, "view", 2, 0.5), (NOVEMBER, "cart", 1, 0.25), (NOVEMBER, None, 1, 0.25)
+    expected = (OCTOBER, "view", 1, 1), *november
     assert_rows(sales.monthly_type_shares(rows), "event_month event_type event_count share", *expected)
 
 
@@ -101,7 +102,8 @@ def test_only_duplicates_that_a_table_cannot_see_by_itself_cross_tables(spark):
 
 
 def test_a_profile_counts_nulls_apart_and_lists_empty_tables(spark):
-    tables = {"full": events(spark, (event(0, user=user) for user in (1, 1, 2, None, None, None))), "empty": events_at(spark)}
+    full = events(spark, (event(0, user=user) for user in (1, 1, 2, None, None, None)))
+    tables = {"full": full, "empty": events_at(spark)}
     columns = "source_table row_count null_rows distinct_values top_value_rows"
     assert_rows(profile.column_profile(tables, ["user_id"]), columns, ("full", 6, 3, 2, 2), ("empty", 0, 0, 0, 0))
 
@@ -114,7 +116,8 @@ def test_each_delay_falls_in_one_band_whose_upper_end_is_included(spark):
 
 
 def test_exact_copies_of_an_item_are_no_conflict(spark):
-    catalog = items(spark, *[(1, 1, "a", "x")] * 2, (2, 1, "a", "x"), (2, 1, "a", None), (3, 1, "a", "x"), (3, 2, "a", "x"))
+    first_rows = [(product, 1, "a", "x") for product in (1, 2, 3)]
+    catalog = items(spark, *first_rows, (1, 1, "a", "x"), (2, 1, "a", None), (3, 2, "a", "x"))
     assert_rows(conflicting_products(catalog), "product_id variants kind", (2, 2, "sparse"), (3, 2, "conflict"))
 
 
@@ -151,7 +154,8 @@ def test_a_price_is_implausible_only_beyond_ten_times_the_usual(spark):
 def test_any_white_space_counts_as_padding(spark):
     padded = ["VIEW", " view", "view\t", "\nview\r\n", "view\N{NO-BREAK SPACE}"]
     rows = events(spark, (event(0, kind) for kind in ["view", "view", "vi ew", None, *padded]))
-    assert_rows(anomalies.misspellings(rows, "event_type"), "spelling usual_spelling", *((kind, "view") for kind in padded))
+    report = anomalies.misspellings(rows, "event_type")
+    assert_rows(report, "spelling usual_spelling", *((kind, "view") for kind in padded))
 
 
 def test_every_line_of_a_file_is_accounted_for(spark, tmp_path):
@@ -163,6 +167,7 @@ def test_every_line_of_a_file_is_accounted_for(spark, tmp_path):
     assert_rows(kinds, "blank_lines bad_lines good_lines counts_match", (1, 1, 2, False), (0, 0, 2, True))
     assert_rows(files.session_spellings(text), "user_session line_count spellings", (UUID, 4, 2))
 
-    ledger = files.row_ledger(text, read_text(spark, [write_csv(tmp_path / "item.csv", "1,10,a,x", header=ITEM_HEADER)]))
+    item_file = write_csv(tmp_path / "item.csv", "1,10,a,x", header=ITEM_HEADER)
+    ledger = files.row_ledger(text, read_text(spark, [item_file]))
     columns = "file_path unloaded_lines removed_rows kept_rows categorized_rows"
     assert_rows(ledger, columns, (first, 2, 0, 2, 1), (second, 0, 1, 1, 1))

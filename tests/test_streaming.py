@@ -112,7 +112,8 @@ def test_ten_rows_cost_little_however_large_the_stored_day(spark, warehouse, tmp
     many, schema = [arrival(user, user, user=user) for user in range(20_000)], ARRIVAL_SCHEMA
     few = [arrival(user - 0.5, user, user=user) for user in range(5, 20_000, 2_000)]
     if job == "items":
-        many, few = ([(row[4], 1, "a", brand, at(when)) for row in rows] for rows, brand, when in ((many, "x", 0), (few, "y", 1)))
+        many = [(product, 1, "a", "x", at(0)) for product in range(20_000)]
+        few = [(product, 1, "a", "y", at(1)) for product in range(10)]
         (table := ItemTable(warehouse, "live")).build(items(spark))
         start, schema = partial(start_item_upserts, table=table), ITEM_UPDATE_SCHEMA
     elif job == "customers":

@@ -106,7 +106,7 @@ def test_an_audit_finds_what_equal_counts_would_hide(spark, warehouse, tmp_path)
 
 
 def test_an_export_loses_no_value_and_replaces_the_one_before(spark, tmp_path):
-    texts = ["", None, "NA", " padded ", "a,b", '"', '""', "\\", 'x\\"', "two\nlines", "\r", "a\r\nb", "#é🙂", "\x00"]
+    texts = ["", None, "NA", " a ", "a,b", '"', '""', "\\", 'x\\"', "two\nlines", "\r", "a\r\nb", "#é🙂", "\x00"]
     rows = events(spark, (event(s, text, user=2**62 + 1, session=text) for s in (-0.000001, 0, None) for text in texts))
     export_csv(events_at(spark, 40 * DAY), str(tmp_path))
     report = export_csv(rows, str(tmp_path))

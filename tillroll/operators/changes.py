@@ -22,7 +22,7 @@ def with_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 class KeyFilter:
-    """Picks the rows that match a row of the stored table ``keys``, nulls included, without a shuffle if it is small."""
+    """Picks the rows that match a row of the stored ``keys``, nulls included. Few keys take no shuffle."""
 
     def __init__(self, keys: DataFrame):
         self._fits = fits_broadcast(keys)

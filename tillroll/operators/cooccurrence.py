@@ -40,7 +40,7 @@ def top_companions(
 
     numbers = _numbered(sizes.withColumn("largest_first", -F.col("count")), [], ["largest_first", "basket"], "number")
     members = lookup(members, materialize(numbers.select("basket", "number")), ["basket"])
-    in_large = members.where(F.isnotnull("number")).selectExpr("item", "number DIV 64 AS word", "int(number % 64) AS bit")
+    in_large = members.dropna().selectExpr("item", "number DIV 64 AS word", "int(number % 64) AS bit")
     bit_sets = materialize(in_large.groupBy("item", "word").agg(F.expr("bit_or(shiftleft(1L, bit)) AS bits")))
     # Two hashes of 64 bits name a class, so that no item needs a list of all its baskets.
     fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "word", "bits")).alias(seed) for seed in "ab"))
@@ -78,7 +78,7 @@ def _with_large_baskets(pairs: DataFrame, bit_sets: DataFrame, items: DataFrame)
     for side in ("item", "other"):
         baskets = items.select(F.col("item").alias(side), F.col("baskets").alias(f"of_{side}"))
         counted = lookup(counted, baskets, [side], skewed_like=pairs, fits=fits)
-    by_frequency = F.when(F.col("of_item") < F.col("of_other"), F.array("item", "other")).otherwise(F.array("other", "item"))
+    by_frequency = F.expr("if(of_item < of_other, array(item, other), array(other, item))")
     rows = counted.dropna().select("item", "other", by_frequency[0].alias("rare"), by_frequency[1].alias("common"))
     for side, keys in (("rare", ["rare"]), ("common", ["common", "word"])):
         rows = lookup(rows if fits else materialize(rows), bit_sets.toDF(side, "word", f"{side}_bits"), keys, fits=fits)
@@ -97,8 +97,9 @@ def _contenders(bit_sets: DataFrame, items: DataFrame, count: int, tile_items: i
     askers = places.where("nth = 1")
     no_bar = askers.withColumns({"bar": F.lit(0), "bar_item": F.col("item")})
     first = _shared_in_tiles(no_bar, places.where(F.col("place") < max(FIRST_PARTNERS, with_self)), tile_items)
-    bars = _best(first, with_self).where(F.col("rank") == with_self).selectExpr("item", "shared AS bar", "other AS bar_item")
-    barred = lookup(askers, materialize(bars), ["item"]).fillna(0, ["bar"])
+    last_of_best = _best(first, with_self).where(F.col("rank") == with_self)
+    bars = materialize(last_of_best.selectExpr("item", "shared AS bar", "other AS bar_item"))
+    barred = lookup(askers, bars, ["item"]).fillna(0, ["bar"])
     best = _best(_shared_in_tiles(barred, places, tile_items), with_self)
 
     offers = materialize(best.join(delegates, "item").select("class", "other", "shared"))

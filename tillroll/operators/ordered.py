@@ -123,10 +123,10 @@ def quantile_block(rows: DataFrame, order: Sequence[str], count: int, least_rows
     chosen = sample.agg(F.sort_array(F.collect_list("position")).alias("sorted")).select(F.array_distinct(spaced))
     cuts = F.from_json(F.lit(chosen.select(F.to_json(chosen[0])).first()[0]), chosen.schema[0].dataType)
 
-    steps = F.lit([2**bit for bit in reversed(range((count - 1).bit_length()))])
-    return F.aggregate(
-        steps, F.lit(0), lambda block, step: block + F.when(F.get(cuts, block + step - 1) <= position, step).otherwise(0)
-    )
+    def advance(block: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, block + step - 1) <= position, block + step).otherwise(block)
+
+    return F.aggregate(F.lit([2**bit for bit in reversed(range((count - 1).bit_length()))]), F.lit(0), advance)
 
 
 def per_key(rows: DataFrame, keys: Sequence[str], step: Step) -> DataFrame:

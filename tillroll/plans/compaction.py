@@ -64,5 +64,6 @@ def _refiled(
     stored = warehouse.catalog.read(table)
     placed = stored.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _index").where(chosen)
     new_file = F.expr(f"(_start + _index) DIV {rows_per_file}")
-    dealt = lookup(placed, starts, ["_file"]).select(*stored.columns, new_file.alias("_new")).repartition(column, "_new")
-    return dealt.drop("_new").sortWithinPartitions(column, *warehouse.notes(table).get(SORTED_BY, ()))
+    dealt = lookup(placed, starts, ["_file"]).select(*stored.columns, new_file.alias("_new"))
+    order = warehouse.notes(table).get(SORTED_BY, ())
+    return dealt.repartition(column, "_new").drop("_new").sortWithinPartitions(column, *order)

@@ -78,6 +78,7 @@ def with_extras_listed(warehouse: Warehouse, table: str) -> DataFrame:
     """
     names = sorted(warehouse.notes(table).get(_ADDED, []))
     values = [F.col(column_for(name)) for name in names]
-    lists = {"extra_names": [F.when(value.isNotNull(), name) for name, value in zip(names, values)], "extra_values": values}
+    filled = [F.when(value.isNotNull(), name) for name, value in zip(names, values, strict=True)]
+    lists = {"extra_names": filled, "extra_values": values}
     listed = {name: F.array_compact(F.array(*parts)).cast("array<string>") for name, parts in lists.items()}
     return warehouse.read(table).withColumns(listed).drop(*map(column_for, names))

@@ -73,7 +73,8 @@ class _Surroundings:
         second = _period(F.col("event_time"), 1)
         around = new.select(*EVENT_KEY, F.posexplode(F.sequence(second - 1, second + 1)).alias("place", "_second"))
         cells = materialize(around.groupBy(*EVENT_KEY, "_second").agg((F.max("place") > 0).alias("affected")))
-        self._hours = {hour for (hour,) in cells.select(F.floor(F.col("_second") / SECONDS_PER_HOUR)).distinct().collect()}
+        hours = cells.select(F.floor(F.col("_second") / SECONDS_PER_HOUR)).distinct()
+        self._hours = {hour for (hour,) in hours.collect()}
         self._deciding = KeyFilter(cells.drop("affected"))
         self._affected = KeyFilter(cells.where("affected").drop("affected"))
 

@@ -35,7 +35,8 @@ def audit_folder(warehouse: Warehouse, folder: str, schema: FileSchema = EVENT_F
         .withColumns({"missing": F.greatest(-surplus, F.lit(0)), "extra": F.greatest(surplus, F.lit(0))})
         .select("file_path", "stored", "missing", "extra")
     )
-    listing = small_table(warehouse.spark, ((path, path in tables) for path in names), "file_path string, loaded boolean")
+    loaded = ((path, path in tables) for path in names)
+    listing = small_table(warehouse.spark, loaded, "file_path string, loaded boolean")
     report = (
         union_all([listing, line_counts(text), compared], fill_missing=True)
         .groupBy(source_name().alias("table_name"))

@@ -281,7 +281,8 @@ class Warehouse:
             return
         self.require(name, name + BACKUP)
         self.settle(name)
-        self.catalog.set_property(name + BACKUP, _PUBLICATION, asdict(_Publication(keep_backup=True, is_roll_back=True)))
+        exchange = _Publication(keep_backup=True, is_roll_back=True)
+        self.catalog.set_property(name + BACKUP, _PUBLICATION, asdict(exchange))
         self.catalog.rename(name + BACKUP, name + READY)
         self._publish(name)
 

@@ -148,7 +148,8 @@ def _scan(spark: SparkSession, opened: Mapping[str, _OpenFile]) -> DataFrame:
     pieces = []
     for path, file in opened.items():
         for place, uri in enumerate(file.pieces):
-            pieces.append((uri, len(pieces), path, file.header.endswith(b"\r"), -1 if place else zlib.crc32(file.header)))
+            checksum = -1 if place else zlib.crc32(file.header)
+            pieces.append((uri, len(pieces), path, file.header.endswith(b"\r"), checksum))
     locations = [escape_glob(piece) for file in opened.values() for piece in file.pieces.values()]
     lines = spark.read.text(locations, lineSep="\n").selectExpr(
         "_metadata.file_path AS uri",
@@ -162,12 +163,14 @@ def _scan(spark: SparkSession, opened: Mapping[str, _OpenFile]) -> DataFrame:
         lines = lines.where("split_start > 0 OR row > 0").withColumns(constants)
     else:
         lines = lines.join(F.broadcast(small_table(spark, pieces, _PIECE_SCHEMA)), "uri", "left")
-        header_crc = F.coalesce("header_crc", F.raise_error(F.concat(F.lit("read a file that was not opened: "), "uri")))
-        like_header = (F.col("split_start") == 0) & (F.crc32("value") == header_crc)
-        numbered = lines.where(like_header).withColumn("nth", F.row_number().over(Window.partitionBy("uri").orderBy("row")))
-        lines = lines.where(~like_header).unionByName(numbered.where("nth > 1").drop("nth"))
+        stray = F.raise_error(F.concat(F.lit("read a file that was not opened: "), "uri"))
+        like_header = (F.col("split_start") == 0) & (F.crc32("value") == F.coalesce("header_crc", stray))
+        nth = F.row_number().over(Window.partitionBy("uri").orderBy("row"))
+        look_alikes = lines.where(like_header).withColumn("nth", nth).where("nth > 1").drop("nth")
+        lines = lines.where(~like_header).unionByName(look_alikes)
+    split = f"CAST(piece_no AS decimal(9, 0)) * {10**15} + split_start"
     return lines.selectExpr(
         "file_path",
-        f"CAST((CAST(piece_no AS decimal(9, 0)) * {10**15} + split_start) * {10**10} + row AS decimal(38, 0)) AS line_id",
+        f"CAST(({split}) * {10**10} + row AS decimal(38, 0)) AS line_id",
         r"if(crlf AND endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
     )
