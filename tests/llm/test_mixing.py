@@ -42,7 +42,8 @@ def test_the_excess_is_shared_again_until_no_source_is_above_its_limit(spark):
 def test_each_source_is_read_in_key_order_up_to_its_exact_budget(spark, at_any_size):
     draw = random.Random(3)
     texts = [*ODD_TEXTS, *(prose(draw, draw.randint(0, 40)) for _ in range(600))]
-    rows = documents(spark, [(number, text, draw.choice(["hot"] * 4 + ["a", "b", None])) for number, text in enumerate(texts)])
+    sources = ["hot"] * 4 + ["a", "b", None]
+    rows = documents(spark, [(number, text, draw.choice(sources)) for number, text in enumerate(texts)])
     mixed = mix_sources(rows, weights(spark, {"hot": 1, "a": 1, "b": 2, None: 9}), total_share=1.1, max_epochs=2.5)
 
     by_source = {}

@@ -42,7 +42,7 @@ def brute_force(texts: dict[int, str | None], percent: int) -> list[tuple]:
         for shingle in own:
             holders[shingle].append(doc_id)
     overlaps = Counter(pair for same in holders.values() for pair in combinations(same, 2))
-    links = ((a, b) for (a, b), both in overlaps.items() if 100 * both >= percent * (len(sets[a]) + len(sets[b]) - both))
+    links = ((a, b) for (a, b), n in overlaps.items() if 100 * n >= percent * (len(sets[a]) + len(sets[b]) - n))
     return sorted((n, len(sets[n]), root, n == root) for n, root in least_reachable(sets, links).items())
 
 

@@ -68,7 +68,8 @@ def test_unigram_ids_equal_those_of_the_library():
     pieces = {"".join(draw.choices("abc▁", k=draw.randint(1, 5))) for _ in range(200)}
     model = unigram_model(*((piece, -draw.randint(1, 4000) / 256, NORMAL) for piece in sorted(pieces)))
     texts = ["".join(draw.choices("aaabbbccc  xy", k=draw.randint(0, 300))) for _ in range(300)]
-    assert BatchEncoder(model).encode(pa.array(texts)).to_pylist() == SentencePieceProcessor(model_proto=model).encode(texts)
+    expected = SentencePieceProcessor(model_proto=model).encode(texts)
+    assert BatchEncoder(model).encode(pa.array(texts)).to_pylist() == expected
 
 
 def test_pieces_are_given_out_while_an_endless_word_is_still_being_read(tokenizer):

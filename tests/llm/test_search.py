@@ -1,4 +1,5 @@
 from math import floor, inf, nan
+from operator import mul
 from unittest.mock import patch
 
 import numpy as np
@@ -19,7 +20,7 @@ def vectors(spark, rows):
 def brute_force(queries: list[tuple], items: list[tuple], k: int) -> list[tuple]:
     found = []
     for query_id, query in queries:
-        scored = sorted((-sum(a * b for a, b in zip(query, item)), vec_id) for vec_id, item in items if vec_id != query_id)
+        scored = sorted((-sum(map(mul, query, item)), vec_id) for vec_id, item in items if vec_id != query_id)
         found += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(scored[:k], 1)]
     return sorted(found)
 
@@ -73,6 +74,7 @@ def test_only_finite_vectors_are_quantized(spark):
 
 
 def test_the_embeddings_have_the_hits_of_brute_force(spark, large_shop_data):
-    items = [(r["vec_id"], [floor(1024 * x) for x in r["embedding"]]) for r in stored_rows(large_shop_data, "embeddings")]
+    rows = stored_rows(large_shop_data, "embeddings")
+    items = [(row["vec_id"], [floor(1024 * x) for x in row["embedding"]]) for row in rows]
     queries = [item for item in items if item[0] % 100 == 0]
     assert sorted(highest_inner_products(spark, large_shop_data).collect()) == brute_force(queries, items, 10)

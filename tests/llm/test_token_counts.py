@@ -18,7 +18,7 @@ def test_suffix_sums_answer_every_limit_and_quantile(spark, at_any_size):
 
     kept = {limit: sum(min(length, limit) for length in lengths) for limit in range(100)}
     assert sorted(truncated_totals(histogram, list(kept)).collect()) == [
-        (limit, sum(length > limit for length in lengths), tokens, sum(lengths) - tokens) for limit, tokens in kept.items()
+        (limit, sum(length > limit for length in lengths), left, sum(lengths) - left) for limit, left in kept.items()
     ]
     shares = [Fraction(step, 200) for step in range(201)]
     assert sorted(length_quantiles(histogram, shares).collect()) == [

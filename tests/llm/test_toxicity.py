@@ -66,7 +66,7 @@ def test_only_whole_identity_terms_are_swapped():
 def test_held_out_documents_are_told_apart(spark, large_shop_data):
     held_out = toxicity_scores(spark, large_shop_data).where("held_out")
     outcomes = held_out.join(read_table(spark, large_shop_data, "labels"), "doc_id")
-    hits, flagged, toxic = outcomes.agg(F.sum(F.col("predicted") * F.col("toxic")), F.sum("predicted"), F.sum("toxic")).first()
+    hits, flagged, toxic = outcomes.selectExpr("sum(predicted * toxic)", "sum(predicted)", "sum(toxic)").first()
     assert hits / flagged > 0.9 and hits / toxic > 0.8
 
 
@@ -74,4 +74,5 @@ def test_held_out_labels_change_no_score(spark, shop_data, tmp_path):
     read_table(spark, shop_data, "documents").repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
     flipped = F.expr("if(crc32(string(doc_id)) % 4 = 2, 1 - toxic, toxic)")
     read_table(spark, shop_data, "labels").withColumn("toxic", flipped).write.parquet(str(tmp_path / "labels.parquet"))
-    assert sorted(toxicity_scores(spark, str(tmp_path)).collect()) == sorted(toxicity_scores(spark, shop_data).collect())
+    before, after = (sorted(toxicity_scores(spark, folder).collect()) for folder in (shop_data, str(tmp_path)))
+    assert before == after

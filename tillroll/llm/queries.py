@@ -1,4 +1,4 @@
-"""The corpus operators, ready to run on a folder with the Parquet tables ``documents``, ``labels`` and ``embeddings``."""
+"""The corpus operators, ready to run on a folder of the tables ``documents``, ``labels`` and ``embeddings``."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

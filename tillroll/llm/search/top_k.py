@@ -105,7 +105,7 @@ def _with_bars(queries: DataFrame, seed: Vectors, k: int, longest: np.ndarray, f
     """Add each query's ``k``-th best hit among ``seed``, and how many ``slabs`` are long enough to match it."""
 
     def find_bars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole.slice(first, BLOCK_ROWS) for whole in batches for first in range(0, len(whole), BLOCK_ROWS)):
+        for batch in (whole.slice(at, BLOCK_ROWS) for whole in batches for at in range(0, len(whole), BLOCK_ROWS)):
             leaders = Leaders(Vectors.of(pa.table(batch), seed.matrix.shape[1]), k)
             leaders.search(seed)
             reachable = np.outer(leaders.queries.lengths, longest) * (1 + SLACK) >= leaders.bar_scores[:, None]

@@ -38,7 +38,8 @@ def starter_findings(spark: SparkSession, words: Sequence[str], rows: int = 8_00
 
     def random(alphabet: str, shortest: int, longest: int) -> Column:
         places = F.sequence(F.lit(1), shortest + below(longest - shortest + 1))
-        return F.array_join(F.transform(places, lambda at: F.substring(F.lit(alphabet), below(len(alphabet), at) + 1, 1)), "")
+        characters = F.transform(places, lambda at: F.substring(F.lit(alphabet), below(len(alphabet), at) + 1, 1))
+        return F.array_join(characters, "")
 
     def either_case(value: Column) -> Column:
         return F.when(below(5) == 0, F.upper(value)).otherwise(value)
@@ -54,7 +55,8 @@ def starter_findings(spark: SparkSession, words: Sequence[str], rows: int = 8_00
     identifier = F.concat(F.regexp_replace(F.initcap(phrase(3, space)), " ", one_of(("", "_", "-", "/"))), below(100))
     placeholder = either_case(phrase(2, one_of(("_", "-", "", ".")), CODE_WORDS))
     variable = F.printf(one_of(("${%s}", "<%s>", "{{%s}}", "%s()", "os.environ[")), placeholder)
-    filler = F.concat(one_of(("", "", "AKIA", *ISSUERS)), F.repeat(one_of(("xxxx", "XXXX", "0000", "****", "1234")), 2 + below(9)))
+    blanked = F.repeat(one_of(("xxxx", "XXXX", "0000", "****", "1234")), 2 + below(9))
+    filler = F.concat(one_of(("", "", "AKIA", *ISSUERS)), blanked)
     anywhere = (*BARE, *AS_KEY, *AS_PASSWORD)
     kinds = [
         (True, F.concat(one_of(("AKIA", "ASIA")), random(BASE32, 16, 16)), (*BARE, "", "key_id = "), ANY_PATH),
@@ -79,9 +81,8 @@ def starter_findings(spark: SparkSession, words: Sequence[str], rows: int = 8_00
     ]
 
     def finding(is_secret: bool, value: Column, leads: Sequence[str], paths: Sequence[str]) -> Column:
-        return F.struct(
-            value.alias("value"), one_of(leads).alias("lead"), one_of(paths).alias("path"), F.lit(is_secret).alias("is_secret")
-        )
+        fields = {"value": value, "lead": one_of(leads), "path": one_of(paths), "is_secret": F.lit(is_secret)}
+        return F.struct(*(column.alias(name) for name, column in fields.items()))
 
     of_kind = (F.when(F.col("id") % len(kinds) == number, finding(*kind)) for number, kind in enumerate(kinds))
     before = F.right(F.concat_ws(" ", phrase(6, space), "lead"), F.lit(CONTEXT_CHARACTERS))

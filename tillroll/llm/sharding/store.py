@@ -75,7 +75,7 @@ class Shards:
         return stored.withColumn("index", F.col("_metadata.row_index"))
 
     def read(self) -> DataFrame:
-        """All rows with their ``size``, ``shard`` and ``slot``, a gapless position in the shard. Nothing is shuffled."""
+        """All rows with their ``size``, ``shard`` and ``slot``, their gapless place in it. Nothing is shuffled."""
         filled, places = Counter(), []
         for file in self.files:
             places.append((file.name, file.shard, filled[file.shard]))
