@@ -67,9 +67,9 @@ def test_the_mix_repeats_whole_documents_and_cuts_the_last_after_a_word(spark):
     assert sorted(mix.select("epoch", "taken", "text").collect()) == [(0, 4, whole), (1, 4, whole), (2, 2, " one\ttwo")]
 
 
-def test_repeated_rows_share_the_end_of_the_budget(spark):
-    mixed = mix_sources(documents(spark, [(1, "a b c d")] * 3), weights(spark, {"web": 1}), total_share=1.5)
-    assert [row.taken for row in mixed.collect()] == [6, 6, 6]
+def test_a_budget_that_ends_among_repeated_rows_is_met_exactly(spark, at_any_size):
+    mixed = mix_sources(documents(spark, [(1, "a b c d")] * 101), weights(spark, {"web": 1}), total_share=1.5)
+    assert Counter(row.taken for row in mixed.collect()) == {8: 50, 6: 1, 4: 50}
 
 
 def test_an_empty_table_gives_an_empty_mix(spark):

@@ -77,8 +77,7 @@ def mix_sources(
     and defaults to its words. Each source's ``taken`` adds up to its target, rounded to a whole token.
 
     Null is a source of its own. A null text or size counts as 0, and nothing is taken of it. Rows that are
-    equal in id and text are treated alike: if the budget ends among them, they share the rest evenly,
-    rounded down.
+    equal in id and text follow each other in the order, and each counts.
     """
     rows = packed(
         documents,
@@ -93,17 +92,30 @@ def mix_sources(
     )
     plan = materialize(with_looked_up(budgets, materialize(_cuts(sizes, budgets)), "source"))
 
+    planned, at_cut = with_looked_up(rows, plan, "source"), F.col("key").eqNullSafe(F.col("cut_key"))
+    if plan.where("rows_at_cut > 1").isEmpty():
+        mixed = planned.withColumn("ahead", F.lit(0))
+    else:
+        mixed = planned.where(~at_cut).withColumn("ahead", F.lit(0)).unionByName(_lined_up(planned.where(at_cut)))
+
     last_epoch = (
         F.when(F.col("key") < F.col("cut_key"), F.col("size"))
-        .when(F.col("key") == F.col("cut_key"), F.least("size", "cut_size"))
+        .when(at_cut, F.greatest(F.least("size", F.col("left_at_cut") - F.col("ahead")), F.lit(0)))
         .otherwise(0)
     )
-    mixed = with_looked_up(rows, plan, "source").withColumn("taken", F.col("epochs") * F.col("size") + last_epoch)
+    mixed = mixed.withColumn("taken", F.col("epochs") * F.col("size") + last_epoch)
     return unpacked(mixed, ["size", "source_size", "target", "taken"])
 
 
+def _lined_up(tied: DataFrame) -> DataFrame:
+    """Put the rows that share their source's last key, however many, in an order, with the tokens ``ahead`` of each."""
+    order = {"content": F.xxhash64(F.col("row").cast("string")), "copy": F.monotonically_increasing_id()}
+    summed = look_back_in_blocks(tied.withColumns(order), ["source"], list(order), ahead=total_before(F.col("size")))
+    return summed.fillna(0, ["ahead"]).drop(*order)
+
+
 def _cuts(sizes: DataFrame, budgets: DataFrame) -> DataFrame:
-    """Per source, the key at which its last epoch ends, and the tokens that are left for a row with that key.
+    """Per source, the key at which its last epoch ends, how many rows have it, and the tokens left for them.
 
     Keys are uniform, so their leading bits cut every source into even ranges. Prefix sums over the ranges'
     totals find the range in which the budget ends, and prefix sums inside that range find the document.
@@ -123,9 +135,9 @@ def _cuts(sizes: DataFrame, budgets: DataFrame) -> DataFrame:
         with_looked_up(ranged, last_ranges, "range")
         .where(F.col("rest").isNotNull())
         .groupBy("source", "key", "rest")
-        .agg(F.sum("size").alias("size"), F.count("*").alias("copies"))
+        .agg(F.sum("size").alias("size"), F.count("*").alias("rows_at_cut"))
     )
-    return where_rest_ends(keys, "key").selectExpr("source", "key AS cut_key", "rest DIV copies AS cut_size")
+    return where_rest_ends(keys, "key").selectExpr("source", "key AS cut_key", "rows_at_cut", "rest AS left_at_cut")
 
 
 def repeat_taken(mixed: DataFrame) -> DataFrame:
