@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of th
 and works on all that the stage before it kept. All but the last return the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from tillroll.llm.queries import quality_model, standard_mix
 from tillroll.llm.secrets.scan import SecretScanner
 from tillroll.llm.tables import packed, read_table, unpacked
 from tillroll.scratch import Generations, scratch_scope
+from tillroll.session import create_session
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,3 +74,16 @@ def _with_new_text(rows: DataFrame) -> DataFrame:
         return unpacked(rows, ["text"])
     n_chars = F.when(F.col("text") != F.col("row.text"), F.length("text")).otherwise(F.col("row.n_chars"))
     return unpacked(rows.withColumn("n_chars", n_chars), ["text", "n_chars"])
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids that are ready for training.")
+    parser.add_argument("corpus", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    args = parser.parse_args()
+    with scratch_scope():
+        run(create_session(), args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
