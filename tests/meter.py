@@ -16,8 +16,8 @@ def work_of(spark: SparkSession, job: Callable[[], object]) -> Work:
 
     def newest_stage() -> int:
         context.listenerBus().waitUntilEmpty()
-        stages = context.statusStore().jobsList(None).head().stageIds().mkString(",")
-        return max(map(int, stages.split(",")))
+        jobs = context.statusStore().jobsList(None)
+        return -1 if jobs.isEmpty() else max(map(int, jobs.head().stageIds().mkString(",").split(",")))
 
     before = newest_stage()
     job()

@@ -41,7 +41,7 @@ def erase_users(warehouse: Warehouse, tables: Sequence[str], users: DataFrame) -
         warehouse.recover(name)
     warehouse.require(*tables)
     names = list(filter(warehouse.exists, names))
-    if attached := list(filter(warehouse.catalog.is_external, names)):
+    if attached := list(filter(warehouse.catalog.external_location, names)):
         raise ValueError(f"rows cannot be erased from the files of attached tables: {', '.join(attached)}")
 
     with scratch_scope():

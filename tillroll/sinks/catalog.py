@@ -72,7 +72,8 @@ class Catalog:
             self._spark.sql(f"REPAIR TABLE {self.qualified(new_name)} SYNC PARTITIONS")
 
     def drop(self, name: str) -> None:
-        self._spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+        if self.exists(name):
+            self._spark.sql(f"DROP TABLE {self.qualified(name)}")
 
     def drop_database(self) -> None:
         self._spark.sql(f"DROP DATABASE IF EXISTS {self._database} CASCADE")
@@ -86,8 +87,10 @@ class Catalog:
     def location(self, name: str) -> str:
         return self._description(name)["Location"]
 
-    def is_external(self, name: str) -> bool:
-        return self._description(name)["Type"] != "MANAGED"
+    def external_location(self, name: str) -> str | None:
+        """Where the files of an attached table lie; None for a table whose files the catalog owns."""
+        description = self._description(name)
+        return None if description["Type"] == "MANAGED" else description["Location"]
 
     def get_property(self, name: str, key: str) -> dict:
         return json.loads(self._properties(name).get(key, "{}"))

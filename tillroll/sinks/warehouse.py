@@ -124,7 +124,7 @@ class Warehouse:
             parts = filter(self.exists, (name, name + PENDING))
             state = sorted(file for part in parts for file in self.catalog.read(part).inputFiles())
             # Spark never uses a file name twice, but whoever writes an attached table may.
-            stamp = self.catalog.is_external(name) and self._files.last_change(self.catalog.location(name))
+            stamp = (location := self.catalog.external_location(name)) and self._files.last_change(location)
             return f"{name}@{hashlib.sha256(repr((state, stamp)).encode()).hexdigest()[:16]}"
 
         return sorted(map(version, names))
@@ -213,7 +213,7 @@ class Warehouse:
         self.ensure(name, like.withColumn(_BATCH, F.lit("")), _BATCH)
         if self.catalog.is_partitioned(name):
             return
-        if self.catalog.is_external(name):
+        if self.catalog.external_location(name):
             raise ValueError(f"{name} is only attached, so batches cannot be added to it")
         no_rows = self.catalog.read(name).limit(0).withColumn(_BATCH, F.lit(""))
         with self._staging(name, no_rows, _BATCH, self.notes(name), _Publication(keep_as_first_batch=True)):
