@@ -1,13 +1,14 @@
 """Connected components by alternating large-star and small-star (Kiveris et al., 2014).
 
 Both steps replace each edge by one that leads to a smaller node, so the graph never grows, and every
-component ends as a star around its smallest node. A step is an aggregate and a join, never a list of
-neighbours, so a node may have any number of them.
+component ends as a star around its smallest node. A step is an aggregate and a join that salts hubs, never
+a list of neighbours, so a node may have any number of them.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.lookup import fits_broadcast, lookup
 from tillroll.scratch import Generations
 
 
@@ -19,8 +20,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     stored = Generations()
     downward = edges.select(F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low"))
     current = stored.next(downward.where("high > low").distinct())
+    fits = fits_broadcast(current)  # No later table has more rows than this one.
     while not _are_stars(current):
-        current = stored.next(_small_star(_large_star(current)).distinct())
+        current = stored.next(_small_star(_large_star(current, fits), current, fits).distinct())
     return current.toDF("node", "root")
 
 
@@ -28,16 +30,17 @@ def _least_neighbours(edges: DataFrame, node: str) -> DataFrame:
     return edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("least"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, fits: bool) -> DataFrame:
     """Connect every node's larger neighbours to the least of the node and its neighbours."""
-    joined = edges.join(_least_neighbours(edges, "low"), "low", "left")
+    joined = lookup(edges, _least_neighbours(edges, "low"), ["low"], fits=fits)
     return joined.select("high", F.coalesce("least", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, skewed_like: DataFrame, fits: bool) -> DataFrame:
     """Connect every node and its smaller neighbours to the least of them."""
+    joined = lookup(edges, _least_neighbours(edges, "high"), ["high"], skewed_like=skewed_like, fits=fits)
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(_least_neighbours(edges, "high"), "high").select(moved.alias("high"), F.col("least").alias("low"))
+    return joined.select(moved.alias("high"), F.col("least").alias("low"))
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -55,7 +55,7 @@ def _identity() -> Column:
 def _with_leaders(documents: DataFrame, method: MinHash, tile_rows: int) -> DataFrame:
     """Per row: its ``identity``, its ``n_shingles``, and as ``leader`` the least identity of its group."""
     texts = documents.select(_identity().alias("identity"), "text")
-    sketches = materialize(texts.select("identity", method.sketch(F.col("text")).alias("of")).select("identity", "of.*"))
+    sketches = materialize(texts.withColumn("sketch", method.sketch(F.col("text"))).select("identity", "sketch.*"))
     alike = (F.first(name).alias(name) for name in ("n_shingles", "signature", "bands"))
     nodes = materialize(
         sketches.where(F.col("digest").isNotNull())
@@ -79,11 +79,12 @@ def _with_leaders(documents: DataFrame, method: MinHash, tile_rows: int) -> Data
     payloads = materialize(suspect_texts.select("node", F.col("text").cast("binary").alias("payload")).distinct())
     confirmed = link_members(suspects.select("group", "node", "load"), payloads, method.similar_texts)
 
-    linked = suspects.join(confirmed, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    of_links = linked.join(linked.groupBy("root").agg(F.min("identity").alias("leader")), "root")
+    linked = materialize(suspects.join(confirmed, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    of_links = lookup(linked, linked.groupBy("root").agg(F.min("identity").alias("leader")), ["root"])
     of_copies = nodes.where("copies > 1").select("digest", "identity")
-    leaders = of_links.select("digest", "leader").union(of_copies).groupBy("digest").agg(F.min("leader").alias("leader"))
-    found = lookup(sketches.select("identity", "n_shingles", "digest"), materialize(leaders), ["digest"])
+    proposed = of_links.select("digest", "leader").union(of_copies)
+    leaders = materialize(proposed.groupBy("digest").agg(F.min("leader").alias("leader")))
+    found = lookup(sketches.select("identity", "n_shingles", "digest"), leaders, ["digest"])
     return found.withColumn("leader", F.coalesce("leader", "identity"))
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll import settings
 from tillroll.llm.near_duplicates.components import connected_components
+from tillroll.operators.lookup import lookup
 from tillroll.scratch import materialize
 
 # Takes the payloads of a tile and the positions of its probes; tells for each probe which payloads are
@@ -33,8 +34,8 @@ def link_members(members: DataFrame, payloads: DataFrame, similar: Similar) -> D
     ``members`` has ``group``, ``node`` and ``load``, the share of a tile that the node fills. ``payloads``
     has one row per ``node`` with the binary ``payload`` that is compared. Both should be stored tables.
     """
-    groups = members.groupBy("group").agg(_block_count().alias("blocks"), F.count("*").alias("size"))
-    placed = materialize(members.join(groups.where("size > 1").drop("size"), "group"))
+    groups = members.groupBy("group").agg(F.ceil(F.sum("load")).alias("blocks"), F.count("*").alias("size"))
+    placed = _members_of(members, groups.where("size > 1").drop("size"))
 
     home = _dealt("blocks", seed=0)
     second = F.when(_dealt(F.lit(VISITOR_SPACING), seed=1) == 0, _dealt("blocks", seed=2)).otherwise(home)
@@ -70,15 +71,16 @@ def _stray_tiles(members: DataFrame, roots: DataFrame, payloads: DataFrame) -> D
     as_stray = tiles(_dealt(stray_blocks, seed=3) * blocks, blocks, F.lit(1), probe=True)
     visited = F.when(F.col("root") == F.col("bulk"), as_member).otherwise(F.concat(as_member, as_stray))
     return (
-        rooted.join(unsettled, "group")
+        _members_of(rooted, unsettled)
         .join(payloads, "node")
         .select("group", "root", "payload", F.inline(visited))
         .select("group", "tile", "root", "probe", "payload")
     )
 
 
-def _block_count() -> Column:
-    return F.ceil(F.sum("load"))
+def _members_of(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The stored members of some ``groups``, with their group's columns. A group may be hot."""
+    return materialize(lookup(members, materialize(groups), ["group"]).dropna())
 
 
 def _dealt(count: Column | str, seed: int) -> Column:
