@@ -16,6 +16,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words_of,
 )
+from tests.meter import work_of
 from tillroll.frames import small_table
 from tillroll.llm.near_duplicates.components import connected_components
 from tillroll.llm.near_duplicates.groups import drop_near_duplicates, near_duplicate_groups
@@ -71,6 +72,18 @@ def test_groups_around_the_threshold_equal_brute_force(spark, tile_rows, as_if_h
     assert sorted(found.collect()) == brute_force(dict(enumerate(texts)), 85)
 
 
+def test_texts_that_only_share_a_passage_cost_linear_work_and_hide_no_near_copy(spark):
+    draw, shuffled = random.Random(20), []
+    passage = prose(draw, 100)
+    for count in (300, 1_200):
+        texts = [" ".join([passage, *(f"own{number}-{word}" for word in range(15))]) for number in range(count)]
+        corpus, found = numbered(spark, [*texts, f"{texts[7]} more"]), []
+        work = work_of(spark, lambda: found.extend(near_duplicate_groups(corpus, tile_rows=16).collect()))
+        assert [(row.doc_id, row.component_id) for row in found if not row.kept] == [(count, 7)]
+        shuffled.append(work.shuffled_rows)
+    assert shuffled[1] < 5 * shuffled[0]
+
+
 def test_a_pair_at_the_very_threshold_is_linked_and_one_just_below_is_not():
     words = [f"w{number}" for number in range(104)]
     texts = [" ".join(words[:length]).encode() for length in (104, 89, 88)]

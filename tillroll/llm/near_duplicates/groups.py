@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.llm.near_duplicates.crowds import able_to_link
 from tillroll.llm.near_duplicates.minhash import MinHash, agreeing_signatures
 from tillroll.llm.near_duplicates.tiles import link_members
 from tillroll.llm.tables import broadcast_if_small, packed, unpacked
@@ -64,10 +65,20 @@ def _with_leaders(documents: DataFrame, method: MinHash, tile_rows: int) -> Data
         .withColumn("node", F.monotonically_increasing_id())
     )
 
+    def texts_of(some: DataFrame) -> DataFrame:
+        found = texts.join(broadcast_if_small(some.select("identity", "node")), "identity")
+        return found.select("node", "text").distinct()
+
+    def thin_out(members: DataFrame) -> DataFrame:
+        present = materialize(nodes.select("node", "identity", "n_shingles").join(members, "node", "left_semi"))
+        sized = members.join(present.drop("identity"), "node")
+        return able_to_link(sized, texts_of(present), method).drop("n_shingles")
+
     clusters = link_members(
         nodes.select(F.explode("bands").alias("group"), "node", F.lit(1 / tile_rows).alias("load")),
         nodes.select("node", F.col("signature").alias("payload")),
         partial(agreeing_signatures, method.least_agreement()),
+        thin_out,
     )
     rows_taken = F.least(F.ceil(F.col("n_shingles") / SHINGLES_PER_ROW), F.lit(tile_rows / 2))
     suspects = materialize(
@@ -75,9 +86,8 @@ def _with_leaders(documents: DataFrame, method: MinHash, tile_rows: int) -> Data
         .join(nodes, "node")
         .select(F.col("root").alias("group"), "node", (rows_taken / tile_rows).alias("load"), "identity", "digest")
     )
-    suspect_texts = texts.join(broadcast_if_small(suspects.select("identity", "node")), "identity")
-    payloads = materialize(suspect_texts.select("node", F.col("text").cast("binary").alias("payload")).distinct())
-    confirmed = link_members(suspects.select("group", "node", "load"), payloads, method.similar_texts)
+    payloads = materialize(texts_of(suspects).select("node", F.col("text").cast("binary").alias("payload")))
+    confirmed = link_members(suspects.select("group", "node", "load"), payloads, method.similar_texts, thin_out)
 
     linked = materialize(suspects.join(confirmed, "node", "left").withColumn("root", F.coalesce("root", "node")))
     of_links = lookup(linked, linked.groupBy("root").agg(F.min("identity").alias("leader")), ["root"])

@@ -63,6 +63,16 @@ class MinHash:
             for _, own, found in zip(texts, words_of, shingles_of)
         ]
 
+    def shingles(self, text: Column) -> Column:
+        """The hashes of a text's distinct shingles."""
+
+        @F.arrow_udf("array<bigint>")
+        def shingle_hashes(texts: pa.Array) -> pa.Array:
+            sets = [own.view(np.int64) for part in text_slices(texts) for own in self.shingle_sets(part)]
+            return pa.array(sets, pa.list_(pa.int64()))
+
+        return shingle_hashes(text)
+
     def minima(self, sets: list[np.ndarray]) -> np.ndarray:
         """Per set, its least value under each hash ``a * x + b`` modulo 2³². Empty sets get zeros."""
         sizes = np.array([len(shingles) for shingles in sets], np.intp)

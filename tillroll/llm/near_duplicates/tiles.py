@@ -3,7 +3,8 @@
 Members meet in *tiles* of bounded size. A tile compares them as a matrix and returns one edge per member
 at most. A small group is one tile. A large group is dealt into overlapping blocks, which joins up the bulk
 of it in linear time if its members are alike. Whatever is then outside the group's largest component, the
-*strays*, is compared with every member, so no link is lost.
+*strays*, is compared with every member, so no link is lost. That is quadratic for a *crowd*, a group with
+many blocks of strays, so the members of a crowd that provably link with nothing are taken out first.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from tillroll import settings
 from tillroll.llm.near_duplicates.components import connected_components
 from tillroll.operators.lookup import lookup
+from tillroll.operators.skew import Transform
 from tillroll.scratch import materialize
 
 # Takes the payloads of a tile and the positions of its probes; tells for each probe which payloads are
@@ -25,14 +27,16 @@ from tillroll.scratch import materialize
 Similar = Callable[[list[bytes], np.ndarray], np.ndarray]
 
 VISITOR_SPACING = 4  # One member in so many also joins a second block.
+CROWD_BLOCKS = 2
 _EDGES_PER_BATCH = 100_000
 
 
-def link_members(members: DataFrame, payloads: DataFrame, similar: Similar) -> DataFrame:
+def link_members(members: DataFrame, payloads: DataFrame, similar: Similar, thin_out: Transform) -> DataFrame:
     """``node`` and ``root`` of the graph that links all nodes that share a group and are similar.
 
     ``members`` has ``group``, ``node`` and ``load``, the share of a tile that the node fills. ``payloads``
     has one row per ``node`` with the binary ``payload`` that is compared. Both should be stored tables.
+    ``thin_out`` gets the members of crowds, and may drop any that are similar to no other of their group.
     """
     groups = members.groupBy("group").agg(F.ceil(F.sum("load")).alias("blocks"), F.count("*").alias("size"))
     placed = _members_of(members, groups.where("size > 1").drop("size"))
@@ -44,23 +48,36 @@ def link_members(members: DataFrame, payloads: DataFrame, similar: Similar) -> D
     )
     roots = connected_components(_spanning_edges(blocks, similar))
 
-    large = placed.where("blocks > 1")
+    large = placed.where("blocks > 1").drop("blocks")
     if large.isEmpty():
         return roots
-    return connected_components(roots.union(_spanning_edges(_stray_tiles(large, roots, payloads), similar)))
+    rooted = materialize(large.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    unsettled, in_crowd = _in_unsettled_groups(rooted), F.col("stray_blocks") > CROWD_BLOCKS
+    if not unsettled.where(in_crowd).isEmpty():
+        crowds, others = (unsettled.where(part).select(*rooted.columns) for part in (in_crowd, ~in_crowd))
+        unsettled = _in_unsettled_groups(materialize(others.unionByName(thin_out(crowds))))
+    if unsettled.isEmpty():
+        return roots
+    return connected_components(roots.union(_spanning_edges(_stray_tiles(unsettled, payloads), similar)))
 
 
-def _stray_tiles(members: DataFrame, roots: DataFrame, payloads: DataFrame) -> DataFrame:
-    """A tile for each block of a group's strays with each block of the group. Nodes go by their roots."""
-    rooted = materialize(members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
-    stray_load = F.sum("load") - F.max("load")
-    unsettled = (
+def _in_unsettled_groups(rooted: DataFrame) -> DataFrame:
+    """The members of the groups that have several roots, with the root of the ``bulk`` and the numbers of blocks."""
+    groups = (
         rooted.groupBy("group", "root")
         .agg(F.sum("load").alias("load"))
         .groupBy("group")
-        .agg(F.max(F.struct("load", "root"))["root"].alias("bulk"), F.ceil(stray_load).alias("stray_blocks"))
-        .where("stray_blocks > 0")
+        .agg(
+            F.max(F.struct("load", "root"))["root"].alias("bulk"),
+            F.ceil(F.sum("load")).alias("blocks"),
+            F.ceil(F.sum("load") - F.max("load")).alias("stray_blocks"),
+        )
     )
+    return _members_of(rooted, groups.where("stray_blocks > 0"))
+
+
+def _stray_tiles(members: DataFrame, payloads: DataFrame) -> DataFrame:
+    """A tile for each block of a group's strays with each block of the group. Nodes go by their roots."""
     blocks, stray_blocks = F.col("blocks"), F.col("stray_blocks")
 
     def tiles(first: Column, count: Column, step: Column, probe: bool) -> Column:
@@ -71,8 +88,7 @@ def _stray_tiles(members: DataFrame, roots: DataFrame, payloads: DataFrame) -> D
     as_stray = tiles(_dealt(stray_blocks, seed=3) * blocks, blocks, F.lit(1), probe=True)
     visited = F.when(F.col("root") == F.col("bulk"), as_member).otherwise(F.concat(as_member, as_stray))
     return (
-        _members_of(rooted, unsettled)
-        .join(payloads, "node")
+        members.join(payloads, "node")
         .select("group", "root", "payload", F.inline(visited))
         .select("group", "tile", "root", "probe", "payload")
     )
