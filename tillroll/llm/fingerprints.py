@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.batches import batch_function
 from tillroll.llm.words import combine, scramble, text_slices
 
 TUPLE_BYTES = 2
@@ -35,7 +36,7 @@ class OrderMinHash:
     def fingerprint(self, text: Column) -> Column:
         """The binary fingerprint of a whole text. A null text has that of the empty text."""
 
-        @F.arrow_udf("binary")
+        @batch_function("binary")
         def order_min_hash(texts: pa.Array) -> pa.Array:
             return pa.array([self.of_text(text) for part in text_slices(texts) for text in part], pa.binary())
 

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.batches import batch_function, use_small_batches
 from tillroll.llm.tables import label_sample
 from tillroll.llm.words import AS_WRITTEN, Hashes, Words, ngrams, text_slices
 from tillroll.operators.ordered import look_back_in_blocks, total_before
@@ -68,7 +69,7 @@ class ImportanceModel:
         """Add ``n_ngrams`` and ``log_weight``. A text that is null or has no words has a null weight."""
         log_ratios = self.log_ratios
 
-        @F.arrow_udf("n_ngrams bigint, log_weight double")
+        @batch_function("n_ngrams bigint, log_weight double")
         def importance(texts: pa.Array) -> pa.Array:
             counts, sums = [], []
             for part in text_slices(texts):
@@ -89,6 +90,7 @@ def fit_importance(documents: DataFrame, targets: DataFrame, max_targets: int =
     The raw model covers all documents, and the target model a fixed sample of up to ``max_targets``.
     Buckets with few counts are drawn towards a ratio of 1, so without any target all weights are equal.
     """
+    use_small_batches(documents.sparkSession)
     chosen = label_sample(targets.select("doc_id", F.lit(1).alias("target")), "target", max_targets)
     marked = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left")
 

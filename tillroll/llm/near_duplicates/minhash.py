@@ -8,8 +8,8 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
+from tillroll.llm.batches import batch_function
 from tillroll.llm.words import ASCII_FOLDED, Words, combine, distinct, ngrams, scramble, text_slices
 
 _MATRIX_CELLS = 1 << 22
@@ -66,7 +66,7 @@ class MinHash:
     def shingles(self, text: Column) -> Column:
         """The hashes of a text's distinct shingles."""
 
-        @F.arrow_udf("array<bigint>")
+        @batch_function("array<bigint>")
         def shingle_hashes(texts: pa.Array) -> pa.Array:
             sets = [own.view(np.int64) for part in text_slices(texts) for own in self.shingle_sets(part)]
             return pa.array(sets, pa.list_(pa.int64()))
@@ -103,7 +103,7 @@ class MinHash:
             }
             return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
-        @F.arrow_udf("n_shingles bigint, digest binary, signature binary, bands array<bigint>")
+        @batch_function("n_shingles bigint, digest binary, signature binary, bands array<bigint>")
         def min_hash(texts: pa.Array) -> pa.Array:
             return pa.concat_arrays([sketches(part) for part in text_slices(texts)])
 

@@ -15,6 +15,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tillroll.errors import TillrollError
 from tillroll.filesystem import escape_glob
+from tillroll.llm.batches import batch_function
 from tillroll.llm.pieces.viterbi import StreamingViterbi
 from tillroll.llm.pieces.vocabulary import read_vocabulary
 from tillroll.llm.words import text_slices
@@ -69,7 +70,7 @@ class PieceTokenizer:
         """
         decoder = BatchDecoder(self.model)
 
-        @F.arrow_udf("string")
+        @batch_function("string")
         def decode_pieces(rows: pa.Array) -> pa.Array:
             return decoder.decode(rows)
 
@@ -79,7 +80,7 @@ class PieceTokenizer:
         # A Python worker keeps a broadcast value from task to task, and with it all that its encoder remembers.
         model, per_worker = self.model, SparkSession.active().sparkContext.broadcast([])
 
-        @F.arrow_udf(kind)
+        @batch_function(kind)
         def encode_pieces(texts: pa.Array) -> pa.Array:
             if not per_worker.value:
                 per_worker.value.append(BatchEncoder(model))

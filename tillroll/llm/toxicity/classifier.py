@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.batches import batch_function, use_small_batches
 from tillroll.llm.tables import label_sample
 from tillroll.llm.toxicity.features import all_features, known_features
 from tillroll.llm.toxicity.identities import IDENTITY_TERMS, IdentitySwapper
@@ -51,7 +52,7 @@ class ToxicityModel:
     def score(self, text: Column) -> Column:
         """The chance, from 0 to 1, that a whole text is toxic. A null text scores as an empty one."""
 
-        @F.arrow_udf("double")
+        @batch_function("double")
         def toxicity(texts: pa.Array) -> pa.Array:
             logits = [self.weights[found].sum() for found in known_features(texts, self.features)]
             return pa.array(sigmoid(self.bias + np.array(logits)))
@@ -70,6 +71,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = T
 
     Equal texts count once, as toxic if any of them is. Without examples, every text scores 0.1.
     """
+    use_small_batches(documents.sparkSession)
     chosen = label_sample(labels, "toxic", training.max_examples)
     examples = materialize(
         documents.select("doc_id", F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
