@@ -3,6 +3,7 @@
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache, lru_cache
 from posixpath import basename
 
 from pyspark.sql import SparkSession
@@ -21,14 +22,13 @@ class FileSystem:
     """The few Hadoop file system calls that the jobs need."""
 
     def __init__(self, spark: SparkSession):
-        self._jvm = spark._jvm
+        # Every call into the JVM is a round trip, so classes and the last few paths are looked up once.
+        self._hadoop = cache(lambda name: getattr(spark._jvm, f"org.apache.hadoop.{name}"))
+        self._resolve = lru_cache(maxsize=128)(self._locate)
         self._path = self._hadoop("fs.Path")
         self._configuration = spark._jsc.hadoopConfiguration()
 
-    def _hadoop(self, name: str):
-        return getattr(self._jvm, f"org.apache.hadoop.{name}")
-
-    def _resolve(self, path: str):
+    def _locate(self, path: str):
         location = self._path(path)
         store = location.getFileSystem(self._configuration)
         # The local file system cannot name the checksum file of a name with a colon.

@@ -16,6 +16,7 @@ from posixpath import basename
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll import settings
 from tillroll.errors import RefusedFileError
 from tillroll.filesystem import FileSystem, escape_glob
 from tillroll.frames import small_table
@@ -24,7 +25,7 @@ from tillroll.scratch import scratch_folder
 log = logging.getLogger(__name__)
 
 CSV_SUFFIX = ".csv"
-CONCURRENT_OPENS = 32
+CONCURRENT_OPENS = 16
 
 _PIECE_NUMBER = "^part-([0-9]{1,9})"
 _HEADER_FIELD = re.compile(r',(?:"((?:[^"]|"")*+)"(?=,|\Z)|([^,]*))')
@@ -151,7 +152,11 @@ def _scan(spark: SparkSession, opened: Mapping[str, _OpenFile]) -> DataFrame:
             checksum = -1 if place else zlib.crc32(file.header)
             pieces.append((uri, len(pieces), path, file.header.endswith(b"\r"), checksum))
     locations = [escape_glob(piece) for file in opened.values() for piece in file.pieces.values()]
-    lines = spark.read.text(locations, lineSep="\n").selectExpr(
+    # Spark would start one task per file just to learn its size.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": settings.task_count(spark)}
+    with settings.overridden(spark, listing if len(opened) > 1 else {}):
+        values = spark.read.text(locations, lineSep="\n")
+    lines = values.selectExpr(
         "_metadata.file_path AS uri",
         "_metadata.file_block_start AS split_start",
         f"monotonically_increasing_id() & {_ROW_IN_TASK} AS row",
