@@ -29,6 +29,17 @@ def test_held_out_documents_are_kept_or_rejected_as_labelled(spark, shop_data):
     assert selected[1] >= 0.99 and selected[0] <= 0.05
 
 
+def test_a_long_text_on_a_rare_topic_does_not_give_way_to_a_few_words_of_junk(spark):
+    # The junk is made up for the test.
+    draw = random.Random(21)
+    usual = [prose(draw, 300) for _ in range(200)]
+    book = " ".join(f"{prose(draw, 9)} {draw.choice(('quasar', 'pulsar', 'nebula'))}" for _ in range(1_000))
+    corpus = numbered(spark, [*usual, book, *["WIN!!! $$$"] * 100])
+    judged = judge_quality(corpus, fit_importance(corpus, ids(spark, 200))).orderBy("doc_id").collect()
+    assert judged[200].log_weight < 0
+    assert [row.selected for row in judged] == [True] * 201 + [False] * 100
+
+
 def test_exactly_the_highest_keys_are_selected(spark, at_any_size):
     draw = random.Random(6)
     corpus = numbered(spark, [prose(draw, 5) for _ in range(100)] + ["one text that ties"] * 100)

@@ -4,6 +4,10 @@ Two generative models are counted over hashed n-grams, one of the target text an
 corpus. A document's weight is the ratio of its likelihoods under the two. Adding Gumbel noise to the log
 weights and taking the top k draws k documents without replacement in proportion to their weights.
 
+The method compares passages of one length. Summed over whole documents, log ratios would rank a book on a
+rare topic below three words of junk. So all n-grams of a document are read, and it is weighed as a passage
+of the standard length that has the same mix of them.
+
 Besides words and word pairs, the models count runs of word *shapes*. Those tell shouting, symbol litter,
 menus and stuttering from prose in any language, even if the target is only a few dozen documents.
 """
@@ -28,6 +32,7 @@ FAMILY_BITS = 13  # Words and shapes each have so many bits of buckets to themse
 BUCKETS = 2 << FAMILY_BITS
 PRIOR_NGRAMS = 8.0
 PLAUSIBLE_RATIO = 0.5
+PASSAGE_NGRAMS = 512  # About 128 words.
 
 # Log ratios are whole multiples of this, so a document's sum does not depend on the order of adding.
 _STEP = 2.0**-16
@@ -66,7 +71,7 @@ class ImportanceModel:
     log_ratios: np.ndarray
 
     def weigh(self, documents: DataFrame) -> DataFrame:
-        """Add ``n_ngrams`` and ``log_weight``. A text that is null or has no words has a null weight."""
+        """Add ``n_ngrams`` and the ``log_weight`` per passage, which is null if a text is null or has no words."""
         log_ratios = self.log_ratios
 
         @batch_function("n_ngrams bigint, log_weight double")
@@ -77,7 +82,8 @@ class ImportanceModel:
                 counts.append(sum(np.bincount(owners, minlength=len(part)) for _, owners in found))
                 sums.append(sum(np.bincount(owners, log_ratios[buckets], len(part)) for buckets, owners in found))
             count = np.concatenate(counts)
-            weight = pa.array(np.concatenate(sums), pa.float64(), mask=count == 0)
+            per_passage = np.concatenate(sums) * PASSAGE_NGRAMS / np.maximum(count, 1)
+            weight = pa.array(per_passage, pa.float64(), mask=count == 0)
             return pa.StructArray.from_arrays([pa.array(count), weight], ["n_ngrams", "log_weight"])
 
         result = importance(F.col("text"))
@@ -125,7 +131,7 @@ def gumbel_key(seed: int = 0) -> Column:
 
 def plausible_count(weights: DataFrame, ratio: float = PLAUSIBLE_RATIO) -> int:
     """How many documents read like the target: their mean n-gram is at least ``ratio`` times as likely there."""
-    return weights.where(F.col("log_weight") >= F.col("n_ngrams") * log(ratio)).count()
+    return weights.where(F.col("log_weight") >= PASSAGE_NGRAMS * log(ratio)).count()
 
 
 def among_top(weights: DataFrame, count: int | None = None, seed: int = 0) -> Column:
