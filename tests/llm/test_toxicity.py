@@ -1,7 +1,11 @@
 """The insults and the sentences about groups of people here are made up for the tests."""
 
 import random
+from collections import Counter
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +14,7 @@ from tillroll.frames import small_table
 from tillroll.llm.queries import toxicity_scores
 from tillroll.llm.tables import read_table
 from tillroll.llm.toxicity.classifier import Training, fit_toxicity, with_toxicity
+from tillroll.llm.toxicity.features import all_features, known_features
 from tillroll.llm.toxicity.identities import IdentitySwapper
 
 INSULTS = ("vermin", "morons", "filth", "idiots")
@@ -57,6 +62,22 @@ def test_null_repeated_and_missing_labels_still_give_a_model(spark):
     assert scores(spark, untrained, "a") == [pytest.approx(0.1)] and with_toxicity(empty, untrained).collect() == []
 
 
+def plain_features(text: str) -> set[tuple]:
+    words = text.encode().split()
+    stems = [("stem", word[:-ending]) for word in words for ending in (1, 2, 3) if len(word) - ending >= 4]
+    counts = Counter([*words, *pairwise(words), *stems])
+    return {(feature, times) for feature, count in counts.items() for times in (1, 2) if count >= times}
+
+
+def test_texts_share_the_words_pairs_stems_and_recurrences_that_counting_finds():
+    draw = random.Random(22)
+    texts = ["", "moron", "morons moronic", "moron moron moron", *(prose(draw, 60) for _ in range(20))]
+    expected = list(map(plain_features, texts))
+    for known, own in zip(all_features(pa.array(texts)), expected, strict=True):
+        assert (known == np.unique(known)).all()
+        assert list(map(len, known_features(pa.array(texts), known))) == [len(own & other) for other in expected]
+
+
 def test_only_whole_identity_terms_are_swapped():
     swapper = IdentitySwapper([("men", "women", "boys")])
     assert list(swapper.variants("men mend; women", 2, draw=0)) == ["women mend; boys", "boys mend; men"]

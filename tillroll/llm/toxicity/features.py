@@ -1,7 +1,8 @@
-"""What the classifier sees of a text: which words, word pairs and word beginnings occur in it.
+"""What the classifier sees of a text: which words, word pairs and stems occur in it, and which of them recur.
 
 Features are present or absent, never averaged, so one insult weighs as much in a book as in a sentence.
-Beginnings let the forms of a word share what is learnt about any of them.
+Stems let the forms of a word share what is learnt about any of them. Recurring is a feature of its own,
+which tells a tirade from a chance likeness to a slur.
 """
 
 from collections.abc import Iterator
@@ -12,7 +13,8 @@ import pyarrow.compute as pc
 
 from tillroll.llm.words import Hashes, Words, distinct, ngrams, text_slices
 
-PREFIX_BYTES = (5, 6, 7)
+ENDING_BYTES = (1, 2, 3)
+SHORTEST_STEM = 4
 _FILTER_BITS = 20
 _ONLY_ALPHANUMERIC = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
 _OTHER_PUNCTUATION = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
@@ -24,21 +26,23 @@ def _occurrences(texts: pa.Array) -> Iterator[tuple[int, Hashes]]:
     for part in text_slices(pc.replace_substring_regex(pc.utf8_lower(valid), _OTHER_PUNCTUATION, " ")):
         words = Words(part, _ONLY_ALPHANUMERIC)
         tokens = words.hashes()
-        kinds = [tokens, ngrams(tokens, 2), *map(words.prefixes, PREFIX_BYTES)]
+        kinds = [tokens, ngrams(tokens, 2), *(words.stems(ending, SHORTEST_STEM) for ending in ENDING_BYTES)]
         yield len(part), Hashes(*map(np.concatenate, zip(*kinds)))
 
 
-def _per_text(values: np.ndarray, owners: np.ndarray, count: int) -> list[np.ndarray]:
-    """The distinct ``values`` of each of ``count`` owners."""
+def _per_text(hashes: np.ndarray, owners: np.ndarray, count: int) -> Iterator[np.ndarray]:
+    """The features of each of ``count`` owners: its hashes with the last bit clear, and also set if they recur."""
     order = np.argsort(owners, kind="stable")
-    parts = np.split(values[order], np.searchsorted(owners[order], np.arange(1, count)))
-    return [distinct(part) for part in parts[:count]]
+    parts = np.split(hashes.view(np.int64)[order] & ~1, np.searchsorted(owners[order], np.arange(1, count)))
+    for own in map(np.sort, parts[:count]):
+        own[1:] |= own[1:] == own[:-1]
+        yield distinct(own)
 
 
 def all_features(texts: pa.Array) -> Iterator[np.ndarray]:
     """Per text, the hashes of its distinct features. A null text has none."""
     for count, (values, owners) in _occurrences(texts):
-        yield from _per_text(values.view(np.int64), owners, count)
+        yield from _per_text(values, owners, count)
 
 
 def known_features(texts: pa.Array, known: np.ndarray) -> Iterator[np.ndarray]:
@@ -47,7 +51,6 @@ def known_features(texts: pa.Array, known: np.ndarray) -> Iterator[np.ndarray]:
     maybe_known[known.view(np.uint64) >> (64 - _FILTER_BITS)] = True
     for count, (values, owners) in _occurrences(texts):
         likely = np.flatnonzero(maybe_known[values >> (64 - _FILTER_BITS)])
-        candidates = values[likely].view(np.int64)
-        places = np.searchsorted(known, candidates).astype(np.int32)
-        found = known.take(places, mode="clip") == candidates
-        yield from _per_text(places[found], owners[likely[found]], count)
+        for candidates in _per_text(values[likely], owners[likely], count):
+            places = known.searchsorted(candidates).astype(np.int32)
+            yield places[known.take(places, mode="clip") == candidates]

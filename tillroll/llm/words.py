@@ -62,10 +62,10 @@ class Words:
     def hashes(self) -> Hashes:
         return self._hash(slice(None), self.ends)
 
-    def prefixes(self, length: int) -> Hashes:
-        """The first ``length`` bytes of the words that have as many. A prefix never hashes like a word."""
-        chosen = np.flatnonzero(self.ends - self.starts >= length)
-        values, texts = self._hash(chosen, self.starts[chosen] + length)
+    def stems(self, ending: int, shortest: int) -> Hashes:
+        """The words without their last ``ending`` bytes, if ``shortest`` remain. A stem never hashes like a word."""
+        chosen = np.flatnonzero(self.ends - self.starts >= shortest + ending)
+        values, texts = self._hash(chosen, self.ends[chosen] - ending)
         return Hashes(~values, texts)
 
     def _hash(self, chosen: slice | np.ndarray, ends: np.ndarray) -> Hashes:
