@@ -108,6 +108,14 @@ def test_one_row_of_each_group_stays_whatever_its_ids(spark):
     assert drop_near_duplicates(numbered(spark, [])).collect() == []
 
 
+def test_a_few_copies_are_dropped_without_shuffling_the_other_texts(spark):
+    draw = random.Random(23)
+    texts = [prose(draw, 30) for _ in range(50)]
+    kept, found = drop_near_duplicates(numbered(spark, texts + texts[:5])), []
+    assert work_of(spark, lambda: found.extend(kept.collect())).shuffled_rows == 0
+    assert sorted(row.doc_id for row in found) == list(range(50))
+
+
 def test_chains_stars_and_tangles_become_components(spark):
     draw = random.Random(10)
     links = [

@@ -39,12 +39,29 @@ def near_duplicate_groups(documents: DataFrame, method: MinHash = MinHash(), til
 
 
 def drop_near_duplicates(documents: DataFrame, method: MinHash = MinHash(), tile_rows: int = TILE_ROWS) -> DataFrame:
-    """Exactly one row of each group of :func:`near_duplicate_groups`: one with its smallest id."""
-    followers = _with_leaders(documents, method, tile_rows).where("identity != leader").select("identity")
+    """Exactly one row of each group of :func:`near_duplicate_groups`: one with its smallest id.
+
+    Only rows that repeat in both id and text are ranked. The others pass through one anti-join, which moves
+    no text if the list of copies is small enough to broadcast.
+    """
+    not_alone = materialize(
+        _with_leaders(documents, method, tile_rows)
+        .groupBy("identity", (F.col("identity") == F.col("leader")).alias("leads"))
+        .count()
+        .where("NOT leads OR count > 1")
+    )
     rows = packed(documents, identity=_identity())
-    leaders = rows.join(broadcast_if_small(materialize(followers.distinct())), "identity", "left_anti")
+    kept = rows.join(broadcast_if_small(not_alone.select("identity")), "identity", "left_anti")
+    repeated = not_alone.where("leads").select("identity")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(_one_of_each(rows.join(broadcast_if_small(repeated), "identity", "left_semi")))
+    return unpacked(kept)
+
+
+def _one_of_each(rows: DataFrame) -> DataFrame:
+    """One row per identity, the same on every run. Each task keeps only its own first before the shuffle."""
     among_repeats = Window.partitionBy("identity").orderBy(F.xxhash64(F.col("row").cast("string")))
-    return unpacked(leaders.withColumn("place", F.row_number().over(among_repeats)).where("place = 1"))
+    return rows.withColumn("place", F.row_number().over(among_repeats)).where("place = 1").drop("place")
 
 
 def _identity() -> Column:
