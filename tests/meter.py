@@ -11,7 +11,7 @@ class Work(NamedTuple):
     written_rows: int
 
 
-def work_of(spark: SparkSession, job: Callable[[], object]) -> Work:
+def stages_of(spark: SparkSession, job: Callable[[], object]) -> list:
     context = spark.sparkContext._jsc.sc()
 
     def newest_stage() -> int:
@@ -21,5 +21,9 @@ def work_of(spark: SparkSession, job: Callable[[], object]) -> Work:
 
     before = newest_stage()
     job()
-    stages = [context.statusStore().lastStageAttempt(number) for number in range(before + 1, newest_stage() + 1)]
+    return [context.statusStore().lastStageAttempt(number) for number in range(before + 1, newest_stage() + 1)]
+
+
+def work_of(spark: SparkSession, job: Callable[[], object]) -> Work:
+    stages = stages_of(spark, job)
     return Work(sum(stage.shuffleWriteRecords() for stage in stages), sum(stage.outputRecords() for stage in stages))

@@ -15,9 +15,9 @@ def differences(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def with_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
-    """``rows`` after any number of :func:`differences`. If those are few, ``rows`` is not shuffled."""
-    net = _net(changes)
-    kept = _join_whole(rows, net.where(F.col(SIGN) < 0).select(*rows.columns), "left_anti", fits_broadcast(changes))
+    """``rows`` after any number of :func:`differences`. If those remove few, ``rows`` is not shuffled."""
+    net, fits = _net(changes), fits_broadcast(changes.where(F.col(SIGN) < 0))
+    kept = _join_whole(rows, net.where(F.col(SIGN) < 0).select(*rows.columns), "left_anti", fits)
     return kept.unionByName(net.where(F.col(SIGN) > 0).drop(SIGN))
 
 

@@ -15,10 +15,17 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.times import gap_micros, micros
+from tillroll.functions.times import gap_micros, micros, shifted, utc_day
 from tillroll.operators.lookup import lookup
 from tillroll.operators.ordered import Step, look_back_in_blocks, look_back_whole, previous
-from tillroll.operators.skew import HotKeys, find_hot_keys, repeat_rows, split_by_key_size
+from tillroll.operators.skew import (
+    NO_HOT_KEYS,
+    HotKeys,
+    find_hot_keys,
+    in_bounded_tasks,
+    repeat_rows,
+    split_by_key_size,
+)
 from tillroll.schemas import EVENT_KEY
 from tillroll.scratch import materialize
 
@@ -106,6 +113,32 @@ def deduplicate_by(events: DataFrame, by: Sequence[str], rule: RepeatRule = ONE_
     return _kept(_compare_in_window(events.repartition(*by), finer), rule)
 
 
+def deduplicate_by_day(events: DataFrame, rule: RepeatRule = ONE_SECOND, hot_keys: HotKeys | None = None) -> DataFrame:
+    """As :func:`deduplicate` for the rows with a time, in a shuffle that leaves each task few UTC days.
+
+    A row within the tolerance before midnight is also sent to the next day, only to be compared with.
+    """
+    timed = with_time(events, rule)
+    hot_keys = find_hot_keys(timed, rule.keys) if hot_keys is None else hot_keys
+    own_day, last_day = (F.unix_date(utc_day(time)) for time in (rule.time, shifted(rule.time, rule.tolerance)))
+    daily = replace(rule, keys=("_day", *rule.keys))
+
+    def within_days(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("_day", F.explode(F.sequence(own_day, last_day)))
+        rows = in_bounded_tasks(rows, daily.keys, hot_keys.row_count, by_range=True)
+        return deduplicate(rows, daily, NO_HOT_KEYS).where(F.col("_day") == own_day).drop("_day")
+
+    def in_blocks(rows: DataFrame) -> DataFrame:
+        return regrouped_by_day(_kept(_compare_in_blocks(rows, rule), rule).drop(COPIES), rule)
+
+    return split_by_key_size(timed, hot_keys, ordinary=within_days, hot=in_blocks)
+
+
+def regrouped_by_day(events: DataFrame, rule: RepeatRule = ONE_SECOND) -> DataFrame:
+    """The same rows with few UTC days in each task. A large day is still split over tasks."""
+    return events.withColumn("_day", utc_day(rule.time)).hint("rebalance", "_day").drop("_day")
+
+
 def with_time(events: DataFrame, rule: RepeatRule = ONE_SECOND) -> DataFrame:
     return events.where(F.isnotnull(rule.time))
 

@@ -3,7 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.dedup import ONE_SECOND, RepeatRule, deduplicate, deduplicate_by
+from tillroll.operators.dedup import (
+    ONE_SECOND,
+    RepeatRule,
+    deduplicate,
+    deduplicate_by,
+    deduplicate_by_day,
+    regrouped_by_day,
+    with_time,
+)
 from tillroll.operators.items import item_versions, unique_items
 from tillroll.operators.lookup import fits_broadcast, lookup, salted
 from tillroll.operators.skew import HotKeys, Transform, find_hot_keys, split_by_key_size
@@ -30,6 +38,7 @@ def deduplicate_and_enrich(
     hot_keys: HotKeys | None = None,
     *,
     watch: Transform = lambda kept: kept,
+    by_day: bool = False,
 ) -> DataFrame:
     """``enrich(deduplicate(events), catalog)`` with one shuffle of the events, whatever the catalogue's size.
 
@@ -37,13 +46,16 @@ def deduplicate_and_enrich(
     with the event keys of best-sellers salted over many tasks, and the join reuses both.
 
     The kept rows pass through ``watch``, in one part or two, on their way to the join. Pass the rule's
-    ``hot_keys`` if they are known.
+    ``hot_keys`` if they are known. With ``by_day`` the rows are those of :func:`deduplicate_by_day` and lie
+    as it leaves them, which takes a second shuffle if the catalogue is large.
     """
+    events = with_time(events, rule) if by_day else events
     events, items = events.drop(*ITEM_ATTRIBUTES), unique_items(catalog)
     fits, hot_events = _items_fit(catalog), find_hot_keys(events, rule.keys) if hot_keys is None else hot_keys
 
     def one_after_the_other(rows: DataFrame) -> DataFrame:
-        return lookup(watch(deduplicate(rows, rule, hot_events)), items, _PRODUCT, skewed_like=events, fits=fits)
+        kept = (deduplicate_by_day if by_day and fits else deduplicate)(rows, rule, hot_events)
+        return lookup(watch(kept), items, _PRODUCT, skewed_like=events, fits=fits)
 
     def in_one_shuffle(rows: DataFrame) -> DataFrame:
         best_sellers = find_hot_keys(events, _PRODUCT)
@@ -52,8 +64,10 @@ def deduplicate_and_enrich(
         return joined.select(*events.columns, *ITEM_ATTRIBUTES)
 
     if fits or "product_id" not in rule.keys:
-        return one_after_the_other(events)
-    return split_by_key_size(events, hot_events, ordinary=in_one_shuffle, hot=one_after_the_other)
+        enriched = one_after_the_other(events)
+    else:
+        enriched = split_by_key_size(events, hot_events, ordinary=in_one_shuffle, hot=one_after_the_other)
+    return regrouped_by_day(enriched, rule) if by_day and not fits else enriched
 
 
 def _items_fit(catalog: DataFrame) -> bool:

@@ -26,10 +26,14 @@ FAN_OUT = 4_096
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The largest values of ``keys``: at most ``MAX_LISTED_KEYS`` hashes, each with its share of the rows."""
+    """The largest values of ``keys``: at most ``MAX_LISTED_KEYS`` hashes, each with its share of the rows.
+
+    ``row_count`` is the sample's estimate of all rows, or 0 if they are few.
+    """
 
     keys: tuple[str, ...]
     shares: Mapping[int, float]
+    row_count: int = 0
 
     def __bool__(self) -> bool:
         return bool(self.shares)
@@ -69,8 +73,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     has several, they are sampled first, and that usually settles it.
     """
     ids = [key for key in keys if isinstance(rows.schema[key].dataType, IntegralType)]
-    if 1 < len(ids) < len(keys) and not _sample_hot_keys(rows, ids):
-        return NO_HOT_KEYS
+    if 1 < len(ids) < len(keys) and not (hot_ids := _sample_hot_keys(rows, ids)):
+        return HotKeys(tuple(keys), {}, hot_ids.row_count)
     return _sample_hot_keys(rows, keys)
 
 
@@ -93,7 +97,18 @@ def _sample_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         return NO_HOT_KEYS
     everything, *candidates = largest
     hot_rows = min(always_hot, everything.rows / settings.task_count(spark) / 2)
-    return HotKeys(tuple(keys), {key.hash: key.rows / everything.rows for key in candidates if key.rows >= hot_rows})
+    shares = {key.hash: key.rows / everything.rows for key in candidates if key.rows >= hot_rows}
+    return HotKeys(tuple(keys), shares, round(everything.rows))
+
+
+def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], row_count: int, *, by_range: bool = False) -> DataFrame:
+    """Shuffle about ``row_count`` rows by ``keys``, so that more rows make more tasks and not larger ones.
+
+    Spark sizes tasks by compressed bytes, which say little about the memory of the steps that follow.
+    """
+    spark, repartition = rows.sparkSession, rows.repartitionByRange if by_range else rows.repartition
+    tasks, cores = ceil(row_count / settings.task_rows(spark)), spark.sparkContext.defaultParallelism
+    return repartition(ceil(tasks / cores) * cores, *keys) if tasks > 1 else repartition(*keys)
 
 
 def split_by_key_size(rows: DataFrame, hot_keys: HotKeys, *, ordinary: Transform, hot: Transform) -> DataFrame:

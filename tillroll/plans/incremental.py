@@ -21,12 +21,12 @@ from tillroll.errors import RefusedFileError
 from tillroll.frames import union_all
 from tillroll.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, shifted, utc_day
 from tillroll.operators.changes import SIGN, KeyFilter, differences
-from tillroll.operators.dedup import ONE_SECOND, deduplicate, with_time
+from tillroll.operators.dedup import ONE_SECOND, deduplicate, deduplicate_by_day, with_time
 from tillroll.operators.enrich import deduplicate_and_enrich, enrich
 from tillroll.plans.ingest import store_quarantine
 from tillroll.schemas import EVENT_COLUMNS, EVENT_KEY
 from tillroll.scratch import materialize, scratch_scope
-from tillroll.sinks.warehouse import SORTED_BY, Warehouse, in_few_files
+from tillroll.sinks.warehouse import SORTED_BY, Warehouse
 from tillroll.sources.csv_files import read_text
 from tillroll.sources.csv_parser import EVENT_FILE, good_rows, parse_lines
 
@@ -124,13 +124,14 @@ class CleanEventTable:
         """Keep a copy of the sources by day and time, so that a merge reads only the hours of its rows.
 
         That pays off for frequent merges. The copy is used while the sources are as they were when it was made.
+        A source holds few days, so its tasks write to them directly, without a shuffle.
         """
         self.warehouse.recover(self.name)
         if not self._is_indexed():
             sources = self.warehouse.read_all(self._sources())
             events = with_time(union_all(table.select(*EVENT_COLUMNS) for table in sources.values()))
             notes = {"versions": self.warehouse.versions(list(sources)), SORTED_BY: ["event_time"]}
-            by_day = in_few_files(_with_day(events), DAY, "event_time")
+            by_day = _with_day(events).sortWithinPartitions(DAY, "event_time")
             self.warehouse.replace(self.name + INDEX, by_day, partition_by=DAY, notes=notes)
 
     def merge(self, events: DataFrame, *, list_changes: bool = False, defer: bool = False) -> None:
@@ -220,9 +221,11 @@ class CleanEventTable:
         return union_all(table.select(*EVENT_COLUMNS) for table in tables)
 
     def _cleaned(self, raw: DataFrame, items: str | None) -> DataFrame:
-        timed = with_time(raw)
-        events = deduplicate_and_enrich(timed, self.warehouse.read(items)) if items else deduplicate(timed)
-        return in_few_files(_with_day(events), DAY, "event_time")
+        if items:
+            events = deduplicate_and_enrich(raw, self.warehouse.read(items), by_day=True)
+        else:
+            events = deduplicate_by_day(raw)
+        return _with_day(events).sortWithinPartitions(DAY, "event_time")
 
     def _changes(self, stored: DataFrame, clean: DataFrame, new: DataFrame) -> DataFrame:
         """The differences that turn some ``stored`` rows into the ``clean`` events. Only inserts are enriched."""

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 HOT_KEY_ROWS = "spark.tillroll.hotKeyRows"
+TASK_ROWS = "spark.tillroll.taskRows"
 BROADCAST_BYTES = "spark.tillroll.broadcastBytes"
 PENDING_BATCHES = "spark.tillroll.pendingBatches"
 DATABASE_CONNECTIONS = "spark.tillroll.database.connections"
@@ -19,6 +20,11 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, "2000000"))
 
 
+def task_rows(spark: SparkSession) -> int:
+    """About how many rows a task gets where it holds them in memory, to group or sort them."""
+    return int(spark.conf.get(TASK_ROWS, "500000"))
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured, uncompressed size of a table that is copied to every executor."""
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024 * 1024)))
