@@ -1,12 +1,14 @@
 """What the jobs shuffle, write, hold in one task and broadcast. All rows are made up for the tests."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tests.meter import work_of
 from tests.rows import DAY, counted, events_at, items, seconds_of
 from tillroll import settings
 from tillroll.operators.changes import differences, with_changes
 from tillroll.operators.dedup import deduplicate_by_day
+from tillroll.plans.customers import deduplicate_table
 from tillroll.plans.incremental import CleanEventTable
 from tillroll.scratch import materialize
 
@@ -46,3 +48,12 @@ def test_many_pending_inserts_do_not_make_a_read_shuffle_the_table(spark, config
     rows = with_changes(visits(spark), materialize(differences(visits(spark, 5), visits(spark, 1_000, ROWS))))
     assert work_of(spark, lambda: materialize(rows)).shuffled_rows < ROWS / 4
     assert counted(rows) == counted(visits(spark, ROWS + 995, 5))
+
+
+def test_a_deduplicated_table_keeps_each_session_together(spark, warehouse, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    warehouse.replace("customers", visits(spark))
+    assert deduplicate_table(warehouse).rows_after == ROWS
+    stored = warehouse.read("customers")
+    pieces = stored.select("user_session", F.input_file_name()).distinct().count()
+    assert pieces < ROWS / 8 + len(stored.inputFiles())

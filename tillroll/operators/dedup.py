@@ -73,16 +73,24 @@ ONE_SECOND = RepeatRule()
 
 
 def with_previous_time(
-    events: DataFrame, rule: RepeatRule = ONE_SECOND, hot_keys: HotKeys | None = None
+    events: DataFrame, rule: RepeatRule = ONE_SECOND, hot_keys: HotKeys | None = None, *, clustered: bool = False
 ) -> DataFrame:
     """Every row, with the time of the preceding row of its key as ``rule.previous_time``.
 
     Pass ``hot_keys`` if they are known, also from a larger table; otherwise ``events`` is sampled.
+
+    With ``clustered``, tasks get ranges of keys, which costs one more pass over ``events``. A session's rows
+    then stay together, so the shuffle and any files written from it compress far better.
     """
+    hot_keys = find_hot_keys(events, rule.keys) if hot_keys is None else hot_keys
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        return in_bounded_tasks(rows, rule.keys, hot_keys.row_count, by_range=True) if clustered else rows
+
     return split_by_key_size(
         events,
-        find_hot_keys(events, rule.keys) if hot_keys is None else hot_keys,
-        ordinary=lambda rows: _compare_in_window(rows, rule),
+        hot_keys,
+        ordinary=lambda rows: _compare_in_window(dealt(rows), rule),
         hot=lambda rows: repeat_rows(_compare_in_blocks(rows, rule), COPIES),
     )
 
@@ -99,9 +107,11 @@ def counted_with_previous_time(
     )
 
 
-def deduplicate(events: DataFrame, rule: RepeatRule = ONE_SECOND, hot_keys: HotKeys | None = None) -> DataFrame:
-    """The rows that are not repeats, with all their columns."""
-    return _kept(with_previous_time(events, rule, hot_keys), rule)
+def deduplicate(
+    events: DataFrame, rule: RepeatRule = ONE_SECOND, hot_keys: HotKeys | None = None, *, clustered: bool = False
+) -> DataFrame:
+    """The rows that are not repeats, with all their columns. Rows to be stored are best ``clustered``."""
+    return _kept(with_previous_time(events, rule, hot_keys, clustered=clustered), rule)
 
 
 def deduplicate_by(events: DataFrame, by: Sequence[str], rule: RepeatRule = ONE_SECOND) -> DataFrame:

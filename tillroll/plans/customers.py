@@ -130,7 +130,7 @@ def deduplicate_table(warehouse: Warehouse, table: str = CUSTOMERS, rule: Repeat
     events = warehouse.read(table)
     rows_before, hot_keys = events.count(), find_hot_keys(events, rule.keys)
     notes = _notes_after(warehouse, table, DEDUPLICATED, repr(rule))
-    with warehouse.rewriting(table, deduplicate(events, rule, hot_keys), notes=notes) as staged:
+    with warehouse.rewriting(table, deduplicate(events, rule, hot_keys, clustered=True), notes=notes) as staged:
         audit = audit_duplicates(staged, rule, hot_keys)
     return _logged(table, DedupReport(rows_before, audit.row_count, rows_before - audit.row_count, audit))
 
