@@ -27,3 +27,9 @@ def stages_of(spark: SparkSession, job: Callable[[], object]) -> list:
 def work_of(spark: SparkSession, job: Callable[[], object]) -> Work:
     stages = stages_of(spark, job)
     return Work(sum(stage.shuffleWriteRecords() for stage in stages), sum(stage.outputRecords() for stage in stages))
+
+
+def rows_per_task(spark: SparkSession, job: Callable[[], object]) -> float:
+    """How many rows a task gets, on average, from the job's largest shuffle."""
+    largest = max(stages_of(spark, job), key=lambda stage: stage.shuffleReadRecords())
+    return largest.shuffleReadRecords() / largest.numTasks()

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.meter import work_of
+from tests.meter import rows_per_task, work_of
 from tests.rows import DAY, counted, events_at, items, seconds_of
 from tillroll import settings
+from tillroll.analytics.products import transitions
 from tillroll.operators.changes import differences, with_changes
 from tillroll.operators.dedup import deduplicate_by_day
 from tillroll.plans.customers import deduplicate_table
@@ -57,3 +58,8 @@ def test_a_deduplicated_table_keeps_each_session_together(spark, warehouse, conf
     stored = warehouse.read("customers")
     pieces = stored.select("user_session", F.input_file_name()).distinct().count()
     assert pieces < ROWS / 8 + len(stored.inputFiles())
+
+
+def test_neighbouring_products_are_found_in_tasks_of_bounded_size(spark, configure):
+    configure(settings.TASK_ROWS, 1_000)
+    assert rows_per_task(spark, lambda: materialize(transitions(visits(spark, products=5), "user_session"))) < 1_600

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillroll import settings
-from tillroll.operators.skew import find_hot_keys, small_key_rows, split_by_key_size
+from tillroll.operators.skew import find_hot_keys, in_bounded_tasks, small_key_rows, split_by_key_size
 from tillroll.scratch import materialize
 
 BLOCKS_PER_TASK = 8
@@ -135,10 +135,11 @@ def per_key(rows: DataFrame, keys: Sequence[str], step: Step) -> DataFrame:
     Ordinary keys are shuffled once, and every grouping and look-back of ``step`` that includes
     ``keys`` reuses that shuffle. Hot keys are aggregated before each shuffle and cut into blocks.
     """
+    hot_keys = find_hot_keys(rows, keys)
     return split_by_key_size(
         rows,
-        find_hot_keys(rows, keys),
-        ordinary=lambda part: step(part.repartition(*keys), look_back_whole),
+        hot_keys,
+        ordinary=lambda part: step(in_bounded_tasks(part, keys, hot_keys.row_count), look_back_whole),
         hot=lambda part: step(part, look_back_in_blocks),
     )
 
