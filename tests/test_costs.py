@@ -63,3 +63,22 @@ def test_a_deduplicated_table_keeps_each_session_together(spark, warehouse, conf
 def test_neighbouring_products_are_found_in_tasks_of_bounded_size(spark, configure):
     configure(settings.TASK_ROWS, 1_000)
     assert rows_per_task(spark, lambda: materialize(transitions(visits(spark, products=5), "user_session"))) < 1_600
+
+
+def test_a_large_merge_moves_its_rows_only_a_few_times(spark, warehouse, configure):
+    configure(settings.BROADCAST_BYTES, 10_000)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    warehouse.replace("source", visits(spark, 100))
+    (table := CleanEventTable(warehouse, "clean")).build(["source"])
+    work = work_of(spark, lambda: table.merge(visits(spark, 2_000, 50), defer=True))
+    assert work.shuffled_rows < 5 * 2_000 and work.written_rows < 7 * 2_000
+    assert counted(table.read()) == counted(visits(spark, 2_050))
+
+
+def test_a_merge_of_whole_hours_sees_the_second_before_them_and_leaves_it_alone(spark, warehouse, configure):
+    configure(settings.BROADCAST_BYTES, -1)
+    warehouse.replace("source", events_at(spark, -1.5, -0.75, 0, 7_198.5, 7_199.25, 7_200))
+    (table := CleanEventTable(warehouse, "clean")).build(["source"])
+    table.index_sources()
+    table.merge(events_at(spark, 100, 100, 7_300))
+    assert seconds_of(table.read()) == [-1.5, 100, 7_198.5, 7_300]

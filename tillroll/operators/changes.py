@@ -9,9 +9,14 @@ from tillroll.scratch import materialize
 SIGN = "tillroll_sign"
 
 
+def signed(removed: DataFrame, added: DataFrame) -> DataFrame:
+    """The :func:`differences` of two sets of distinct rows that have none in common, without a shuffle."""
+    return removed.withColumn(SIGN, F.lit(-1)).unionByName(added.withColumn(SIGN, F.lit(1)))
+
+
 def differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """The rows that only ``new`` has, with a ``SIGN`` of 1, and those that only ``old`` has, with -1."""
-    return _net(old.withColumn(SIGN, F.lit(-1)).unionByName(new.withColumn(SIGN, F.lit(1))))
+    return _net(signed(old, new))
 
 
 def with_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """A table of clean events that follows changes of its sources without being rebuilt.
 
 Whether an event is clean depends only on the otherwise equal raw rows of the second before it, removed
-ones included. So merging new rows recomputes just their keys in the seconds around them, and replacing a
-source recomputes just the days that it touches. The result always equals a full rebuild, and repeating a
-change, for instance after a stop, does no harm.
+ones included. So merging new rows recomputes just their keys in the seconds around them, or their hours if
+they are many, and replacing a source recomputes just the days that it touches. The result always equals a
+full rebuild, and repeating a change, for instance after a stop, does no harm.
 """
 
 import logging
@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from tillroll.errors import RefusedFileError
 from tillroll.frames import union_all
 from tillroll.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, shifted, utc_day
-from tillroll.operators.changes import SIGN, KeyFilter, differences
+from tillroll.operators.changes import SIGN, KeyFilter, differences, signed
 from tillroll.operators.dedup import ONE_SECOND, deduplicate, deduplicate_by_day, with_time
 from tillroll.operators.enrich import deduplicate_and_enrich, enrich
+from tillroll.operators.lookup import fits_broadcast
 from tillroll.plans.ingest import store_quarantine
 from tillroll.schemas import EVENT_COLUMNS, EVENT_KEY
 from tillroll.scratch import materialize, scratch_scope
@@ -42,6 +43,12 @@ def _period(time: Column, seconds: int) -> Column:
     return F.floor(F.unix_seconds(time) / seconds)
 
 
+def _period_is_among(periods: Collection[int], seconds: int, ahead: int = 0) -> Column:
+    """True for the rows whose time, moved ``ahead`` by so many seconds, lies in one of these periods."""
+    listed = ", ".join(map(str, sorted(periods)))
+    return F.expr(f"floor((unix_seconds(event_time) + {ahead}) / {seconds}) IN ({listed})") if listed else F.lit(False)
+
+
 def _in_periods(periods: Collection[int], seconds: int) -> Column:
     """True for the rows in these periods or in the second before one.
 
@@ -57,8 +64,7 @@ def _in_periods(periods: Collection[int], seconds: int) -> Column:
         time.between(F.timestamp_seconds(F.lit(first * seconds - 1)), F.timestamp_seconds(F.lit((last + 1) * seconds)))
         for first, last in zip(bounds[::2], bounds[1::2], strict=True)
     )
-    listed = ", ".join(map(str, ordered))
-    exact = (F.expr(f"floor((unix_seconds(event_time) + {ahead}) / {seconds}) IN ({listed})") for ahead in (0, 1))
+    exact = (_period_is_among(periods, seconds, ahead) for ahead in (0, 1))
     return reduce(or_, ranges) & reduce(or_, exact)
 
 
@@ -67,29 +73,37 @@ def _with_day(events: DataFrame) -> DataFrame:
 
 
 class _Surroundings:
-    """Finds the rows that have the key of one of some ``new`` events and lie within a few seconds of it."""
+    """Finds the rows that have the key of one of some ``new`` events and lie within a few seconds of it.
+
+    If the keys are too many to broadcast, all rows of their hours are taken. Picking among those would
+    shuffle them and the keys, which costs more than recomputing them.
+    """
 
     def __init__(self, new: DataFrame):
         second = _period(F.col("event_time"), 1)
         around = new.select(*EVENT_KEY, F.posexplode(F.sequence(second - 1, second + 1)).alias("place", "_second"))
-        cells = materialize(around.groupBy(*EVENT_KEY, "_second").agg((F.max("place") > 0).alias("affected")))
-        hours = cells.select(F.floor(F.col("_second") / SECONDS_PER_HOUR)).distinct()
+        hours = around.select(F.floor(F.col("_second") / SECONDS_PER_HOUR)).distinct()
         self._hours = {hour for (hour,) in hours.collect()}
-        self._deciding = KeyFilter(cells.drop("affected"))
-        self._affected = KeyFilter(cells.where("affected").drop("affected"))
+        self._deciding = self._affected = None
+        if fits_broadcast(around):
+            cells = materialize(around.groupBy(*EVENT_KEY, "_second").agg((F.max("place") > 0).alias("affected")))
+            self._deciding = KeyFilter(cells.drop("affected"))
+            self._affected = KeyFilter(cells.where("affected").drop("affected"))
 
     def affected(self, rows: DataFrame) -> DataFrame:
         """The rows in a new event's second or the next, which it may turn into repeats."""
-        return self._matching(rows, self._affected)
+        return self._matching(rows.where(_period_is_among(self._hours, SECONDS_PER_HOUR)), self._affected)
 
     def deciding(self, rows: DataFrame) -> DataFrame:
         """Those and the rows of the second before, on which their fate depends."""
         return self._matching(rows, self._deciding)
 
-    def _matching(self, rows: DataFrame, cells: KeyFilter) -> DataFrame:
+    def _matching(self, rows: DataFrame, cells: KeyFilter | None) -> DataFrame:
         if DAY in rows.columns:
-            rows = rows.where(F.unix_date(DAY).isin({hour // 24 for hour in self._hours}))
+            rows = rows.where(F.unix_date(DAY).isin({(hour - back) // 24 for hour in self._hours for back in (0, 1)}))
         rows = rows.where(_in_periods(self._hours, SECONDS_PER_HOUR))
+        if cells is None:
+            return rows
         return cells(rows.withColumn("_second", _period(F.col("event_time"), 1))).drop("_second")
 
 
@@ -148,13 +162,13 @@ class CleanEventTable:
         warehouse.ensure(self.arrivals, raw_schema, DAY)
 
         with scratch_scope():
-            new = materialize(_with_day(with_time(events)).to(raw_schema.schema).distinct())
+            new = materialize(_with_day(with_time(events)).to(raw_schema.schema))
             near = _Surroundings(new)
             arrived = materialize(warehouse.read(self.arrivals, near.deciding))
             known = [arrived, *(warehouse.read(source, near.deciding) for source in sources)]
-            raw = materialize(union_all(rows.select(*EVENT_COLUMNS) for rows in (new, *known)).distinct())
+            raw = materialize(union_all(rows.select(*EVENT_COLUMNS) for rows in (new, *known)))
             clean = near.affected(deduplicate(raw))
-            changes = materialize(self._changes(warehouse.read(self.name, near.affected), clean, new))
+            changes = materialize(self._changes(warehouse.read(self.name, near.affected), clean))
             if list_changes:
                 kind = F.when(F.col(SIGN) > 0, "insert").otherwise("delete")
                 warehouse.replace(self.changes, changes.select(kind.alias("change_type"), *EVENT_COLUMNS))
@@ -227,11 +241,12 @@ class CleanEventTable:
             events = deduplicate_by_day(raw)
         return _with_day(events).sortWithinPartitions(DAY, "event_time")
 
-    def _changes(self, stored: DataFrame, clean: DataFrame, new: DataFrame) -> DataFrame:
+    def _changes(self, stored: DataFrame, clean: DataFrame) -> DataFrame:
         """The differences that turn some ``stored`` rows into the ``clean`` events. Only inserts are enriched."""
-        stored, clean = materialize(stored), materialize(clean)
-        inserts = clean.subtract(stored.select(*EVENT_COLUMNS))
-        deletes = stored.join(clean, [stored[name].eqNullSafe(clean[name]) for name in EVENT_COLUMNS], "left_anti")
+        stored = materialize(stored)
+        changed = materialize(differences(stored.select(*EVENT_COLUMNS).distinct(), clean))
+        inserts = changed.where(F.col(SIGN) > 0).drop(SIGN)
+        deletes = KeyFilter(changed.where(F.col(SIGN) < 0).drop(SIGN))(stored)
         if items := self.warehouse.notes(self.name)["items"]:
-            inserts = enrich(inserts, KeyFilter(new.select("product_id"))(self.warehouse.read(items)))
-        return differences(deletes, _with_day(inserts))
+            inserts = enrich(inserts, KeyFilter(inserts.select("product_id"))(self.warehouse.read(items)))
+        return signed(deletes, _with_day(inserts))
