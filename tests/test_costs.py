@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.meter import rows_per_task, work_of
+from tests.meter import rows_per_task, stages_of, work_of
 from tests.rows import DAY, counted, events_at, items, seconds_of
 from tillroll import settings
 from tillroll.analytics.products import transitions
 from tillroll.operators.changes import differences, with_changes
 from tillroll.operators.dedup import deduplicate_by_day
+from tillroll.operators.graph import page_rank
 from tillroll.plans.customers import deduplicate_table
 from tillroll.plans.incremental import CleanEventTable
 from tillroll.scratch import materialize
@@ -82,3 +83,13 @@ def test_a_merge_of_whole_hours_sees_the_second_before_them_and_leaves_it_alone(
     table.index_sources()
     table.merge(events_at(spark, 100, 100, 7_300))
     assert seconds_of(table.read()) == [-1.5, 100, 7_198.5, 7_300]
+
+
+def test_page_rank_does_not_collect_the_ranks_of_each_step(spark):
+    def collected_bytes(nodes: int) -> int:
+        ring = spark.range(nodes).selectExpr(
+            "xxhash64(id) AS source", f"xxhash64((id + 1) % {nodes}) AS target", "1L AS weight"
+        )
+        return sum(stage.resultSize() for stage in stages_of(spark, lambda: page_rank(ring)))
+
+    assert collected_bytes(100_000) - collected_bytes(100) < 50 * 100_000

@@ -67,8 +67,7 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     if not 0 < damping < 1 or not 0 < tolerance < 1:
         raise ValueError("damping and tolerance lie between 0 and 1")
     flows, nodes = _flows(materialize(links))
-    fits = fits_broadcast(nodes)  # Every table of ranks has one narrow row per node, as this one has.
-    hubs = None if fits else find_hot_keys(flows, ["source"])
+    hubs = find_hot_keys(flows, ["source"])
     ranks = nodes.select("node", F.lit(1.0).alias("rank"), "dangling", F.lit(1.0).alias("change"))
     stored = Generations()
 
@@ -80,8 +79,9 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
             return ranks.select("node", (F.col("rank") / (mass or 1.0)).alias("score"))
         base = ((1 - damping) * mass + damping * stranded) / node_count
         for _ in range(STEPS_PER_PASS):
-            senders = ranks.select(F.col("node").alias("source"), "rank")
-            ranks = _next_ranks(lookup(flows, senders, ["source"], skewed_like=hubs, fits=fits), base, damping)
+            # A broadcast would collect all ranks in one process, in every step.
+            senders = ranks.select(F.col("node").alias("source"), "rank").hint("shuffle_hash")
+            ranks = _next_ranks(lookup(flows, senders, ["source"], skewed_like=hubs, fits=False), base, damping)
         ranks = stored.next(ranks)
 
 
@@ -102,8 +102,9 @@ def _flows(links: DataFrame) -> tuple[DataFrame, DataFrame]:
     loops = nodes.select(
         F.col("node").alias("source"), F.col("node").alias("target"), F.lit(0.0).alias("share"), "dangling"
     )
-    # Stored by target, a node's inflow is summed within few tasks, and each step shuffles little.
-    return materialize(shares.unionByName(loops, allowMissingColumns=True).hint("rebalance", "target")), nodes
+    # Stored by source, the flows compress well in the shuffle that brings them to their source's rank.
+    flows = shares.unionByName(loops, allowMissingColumns=True).hint("rebalance", "source")
+    return materialize(flows.sortWithinPartitions("source")), nodes
 
 
 def _next_ranks(sent: DataFrame, base: float, damping: float) -> DataFrame:
