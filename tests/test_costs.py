@@ -7,6 +7,7 @@ from tests.meter import rows_per_task, stages_of, work_of
 from tests.rows import DAY, counted, events_at, items, seconds_of
 from tillroll import settings
 from tillroll.analytics.products import transitions
+from tillroll.models.automation import score_users
 from tillroll.operators.changes import differences, with_changes
 from tillroll.operators.dedup import deduplicate_by_day
 from tillroll.operators.graph import page_rank
@@ -93,3 +94,8 @@ def test_page_rank_does_not_collect_the_ranks_of_each_step(spark):
         return sum(stage.resultSize() for stage in stages_of(spark, lambda: page_rank(ring)))
 
     assert collected_bytes(100_000) - collected_bytes(100) < 50 * 100_000
+
+
+def test_users_are_scored_in_tasks_of_bounded_size(spark, configure):
+    configure(settings.TASK_ROWS, 1_000)
+    assert rows_per_task(spark, lambda: materialize(score_users(visits(spark)))) < 1_600

@@ -9,6 +9,7 @@ from tillroll.functions.times import gap_seconds, utc_day, utc_hour
 from tillroll.operators.dedup import ONE_SECOND
 from tillroll.operators.ordered import LookBack, per_key, previous
 from tillroll.schemas import EVENT_COLUMNS
+from tillroll.scratch import materialize
 
 RAPID_STEP = timedelta(seconds=2)
 PAUSE = timedelta(minutes=30)
@@ -38,7 +39,8 @@ def score_users(events: DataFrame) -> DataFrame:
     from a score of 0.5.
     """
     timed = events.select(*EVENT_COLUMNS).dropna(subset=["user_id", "event_time"])
-    users = per_key(timed, ["user_id"], _pace).join(_endurance(timed), "user_id")
+    # Stored first, so that the tasks which hold the events do not hold both sides of the join as well.
+    users = materialize(per_key(timed, ["user_id"], _pace)).join(_endurance(timed), "user_id")
 
     strengths = {name: _between(F.col(name), human, machine) for name, (human, machine) in SIGNS.items()}
     innocence = F.lit(1.0)
