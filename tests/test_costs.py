@@ -1,5 +1,6 @@
 """What the jobs shuffle, write, hold in one task and broadcast. All rows are made up for the tests."""
 
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,11 +8,14 @@ from tests.meter import rows_per_task, stages_of, work_of
 from tests.rows import DAY, counted, events_at, items, seconds_of
 from tillroll import settings
 from tillroll.analytics.products import transitions
+from tillroll.frames import small_table
 from tillroll.models.automation import score_users
 from tillroll.operators.changes import differences, with_changes
 from tillroll.operators.dedup import deduplicate_by_day
 from tillroll.operators.graph import page_rank
+from tillroll.operators.lookup import lookup, packed_lookup
 from tillroll.plans.customers import deduplicate_table
+from tillroll.plans.erasure import erase_users
 from tillroll.plans.incremental import CleanEventTable
 from tillroll.scratch import materialize
 
@@ -99,3 +103,28 @@ def test_page_rank_does_not_collect_the_ranks_of_each_step(spark):
 def test_users_are_scored_in_tasks_of_bounded_size(spark, configure):
     configure(settings.TASK_ROWS, 1_000)
     assert rows_per_task(spark, lambda: materialize(score_users(visits(spark)))) < 1_600
+
+
+@pytest.mark.parametrize("largest", [2**31 - 1, 2**63 - 1])
+def test_a_packed_lookup_equals_a_plain_one(spark, largest):
+    listed = [(0, 1, None, "x"), (1, 1, "x", None), (2, None, None, None), (-3, 1, None, "x"), (None, 2, "", "")]
+    dimension = items(spark, *listed, (largest, 2**62 + 1, "a", "X "))
+    keys = [0, 0, 1, 2, -3, 4, None, largest, 2**32, 2**32 + 1, -(2**63)]
+    facts = small_table(spark, enumerate(keys), "line int, product_id bigint")
+    packed, plain = packed_lookup(dimension, "product_id")(facts), lookup(facts, dimension, ["product_id"])
+    assert packed.dtypes == plain.dtypes and counted(packed) == counted(plain)
+
+
+def test_too_many_keys_or_distinct_values_are_not_packed(spark, configure):
+    configure(settings.BROADCAST_BYTES, 10_000)
+    assert packed_lookup(spark.range(2_000).selectExpr("id", "'x' AS brand"), "id") is None
+    assert packed_lookup(spark.range(500).selectExpr("id", "string(id) AS brand"), "id") is None
+
+
+def test_a_long_list_of_users_is_erased_without_shuffling_the_table(spark, warehouse, configure):
+    configure(settings.BROADCAST_BYTES, 20_000)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    warehouse.replace("customers", visits(spark))
+    users = spark.range(1_000).toDF("user_id")
+    assert work_of(spark, lambda: erase_users(warehouse, ["customers"], users)).shuffled_rows < ROWS / 4
+    assert counted(warehouse.read("customers")) == counted(visits(spark, ROWS - 8_000, 8_000))

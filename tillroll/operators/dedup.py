@@ -153,9 +153,9 @@ def with_time(events: DataFrame, rule: RepeatRule = ONE_SECOND) -> DataFrame:
     return events.where(F.isnotnull(rule.time))
 
 
-def clean_events(events: DataFrame, rule: RepeatRule = ONE_SECOND) -> DataFrame:
+def clean_events(events: DataFrame, rule: RepeatRule = ONE_SECOND, *, clustered: bool = False) -> DataFrame:
     """The events that analyses count: those with a time that are not repeats."""
-    return deduplicate(with_time(events, rule), rule)
+    return deduplicate(with_time(events, rule), rule, clustered=clustered)
 
 
 def summarize_clean_events(

@@ -4,16 +4,20 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegralType, StringType, StructType
 
 from tillroll import settings
 from tillroll.frames import quoted
-from tillroll.operators.skew import HotKeys, find_hot_keys
+from tillroll.operators.skew import HotKeys, Transform, find_hot_keys
+from tillroll.scratch import materialize
 
 WORD_BYTES = 8
 SALTS_PER_TASK = 16  # Salts fall into tasks at random, so it takes several per task to fill them evenly.
+KEYS_PER_BUCKET = 32
+BUCKET_BYTES = 64
+NUMBERING_SHARDS = 64
 
 
 def _bytes(value: Column, kind: DataType) -> Column:
@@ -74,6 +78,47 @@ def lookup(
     return facts.join(dimension, reduce(and_, conditions), "left").select(*result)
 
 
+def packed_lookup(dimension: DataFrame, key: str) -> Transform | None:
+    """A :func:`lookup` that shuffles no facts, in a stored ``dimension`` that is too large to broadcast as it is.
+
+    The ``key`` is a unique integer. Each distinct set of the other values is broadcast once, under a number,
+    and the keys as small maps to those numbers, at 10 to 14 bytes a key. None if either is still too large.
+    """
+    if not isinstance(dimension.schema[key].dataType, IntegralType):
+        return None
+    attributes = [quoted(name) for name in dimension.columns if name != key]
+    rows = dimension.where(F.isnotnull(key)).select(key, F.struct(*attributes).alias("_values"))
+    key_count, short_keys = rows.agg(F.count("*"), F.count(F.col(key).try_cast("int"))).first()
+    key_type, entry_bytes = ("int", 8) if short_keys == key_count else ("bigint", 12)
+    bucket_count = key_count // KEYS_PER_BUCKET + 1
+    if key_count * entry_bytes + bucket_count * BUCKET_BYTES > settings.broadcast_bytes(dimension.sparkSession):
+        return None
+
+    shard = F.pmod(F.hash("_values"), F.lit(NUMBERING_SHARDS))
+    number = F.row_number().over(Window.partitionBy(shard).orderBy("_values")) * NUMBERING_SHARDS + shard
+    values = materialize(rows.select("_values").distinct().withColumn("_number", number))
+    if not fits_broadcast(values):
+        return None
+
+    packed_key = F.col(key).try_cast(key_type)
+    bucket = F.pmod(F.xxhash64(packed_key), F.lit(bucket_count))
+    numbers = F.map_from_entries(F.collect_list(F.struct(packed_key, "_number"))).alias("_numbers")
+    buckets = materialize(rows.join(F.broadcast(values), "_values").groupBy(bucket.alias("_bucket")).agg(numbers))
+
+    def join(facts: DataFrame) -> DataFrame:
+        if not isinstance(facts.schema[key].dataType, IntegralType):
+            return lookup(facts, dimension, [key], fits=False)
+        return (
+            facts.withColumn("_bucket", bucket)
+            .join(F.broadcast(buckets), "_bucket", "left")
+            .withColumn("_number", F.try_element_at("_numbers", packed_key))
+            .join(F.broadcast(values), "_number", "left")
+            .select(*map(quoted, facts.columns), "_values.*")
+        )
+
+    return join
+
+
 def salted(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], hot_keys: HotKeys, scatter: Column
 ) -> tuple[DataFrame, DataFrame, list[str]]:

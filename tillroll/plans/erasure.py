@@ -3,12 +3,14 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.errors import RowCountError
-from tillroll.operators.lookup import fits_broadcast, lookup
+from tillroll.operators.lookup import fits_broadcast, lookup, packed_lookup
+from tillroll.operators.skew import Transform
 from tillroll.plans.incremental import ARRIVALS, CHANGES, INDEX
 from tillroll.scratch import materialize, scratch_scope
 from tillroll.sinks.warehouse import BACKUP, Warehouse
@@ -47,13 +49,12 @@ def erase_users(warehouse: Warehouse, tables: Sequence[str], users: DataFrame) -
     with scratch_scope():
         listed = materialize(users.select("user_id").dropna().distinct().withColumn("_listed", F.lit(True)))
         fits = fits_broadcast(listed)
-        return [_erase_from(warehouse, name, listed, fits) for name in names]
+        packed = None if fits else packed_lookup(listed, "user_id")
+        marked = packed or partial(lookup, dimension=listed, keys=["user_id"], fits=fits)
+        return [_erase_from(warehouse, name, marked) for name in names]
 
 
-def _erase_from(warehouse: Warehouse, table: str, listed: DataFrame, fits: bool) -> ErasureReceipt:
-    def marked(rows: DataFrame) -> DataFrame:
-        return lookup(rows, listed, ["user_id"], fits=fits)
-
+def _erase_from(warehouse: Warehouse, table: str, marked: Transform) -> ErasureReceipt:
     def tally(rows: DataFrame) -> tuple[int, int, int]:
         users = F.count_distinct(F.when(F.col("_listed"), F.col("user_id")))
         return tuple(marked(rows.select("user_id")).agg(F.count("*"), F.count("_listed"), users).first())
