@@ -12,12 +12,14 @@ from tillroll.frames import small_table
 from tillroll.models.automation import score_users
 from tillroll.operators.changes import differences, with_changes
 from tillroll.operators.dedup import deduplicate_by_day
+from tillroll.operators.enrich import deduplicate_and_enrich, enrich
 from tillroll.operators.graph import page_rank
 from tillroll.operators.lookup import lookup, packed_lookup
 from tillroll.plans.customers import deduplicate_table
 from tillroll.plans.erasure import erase_users
 from tillroll.plans.incremental import CleanEventTable
 from tillroll.scratch import materialize
+from tillroll.sinks.csv_export import export_csv, read_export
 
 ROWS = 24_000
 
@@ -128,3 +130,32 @@ def test_a_long_list_of_users_is_erased_without_shuffling_the_table(spark, wareh
     users = spark.range(1_000).toDF("user_id")
     assert work_of(spark, lambda: erase_users(warehouse, ["customers"], users)).shuffled_rows < ROWS / 4
     assert counted(warehouse.read("customers")) == counted(visits(spark, ROWS - 8_000, 8_000))
+
+
+@pytest.fixture
+def wide_catalog(spark, configure) -> DataFrame:
+    """Too large to broadcast as it is, but with few distinct items."""
+    configure(settings.BROADCAST_BYTES, 20_000)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    return items(spark, *((product, product % 7, "garden.tools", None) for product in range(1_000)))
+
+
+def test_a_catalogue_of_few_distinct_items_is_joined_without_shuffling_events(spark, wide_catalog):
+    events = visits(spark, products=1_100)
+    expected = counted(lookup(events, wide_catalog, ["product_id"], fits=True))
+    assert work_of(spark, lambda: materialize(enrich(events, wide_catalog))).shuffled_rows < ROWS / 4
+    assert counted(enrich(events, wide_catalog)) == expected
+
+
+@pytest.mark.parametrize("limit", [20_000, -1])
+def test_events_are_enriched_by_day_whether_or_not_the_catalogue_can_be_packed(spark, configure, wide_catalog, limit):
+    configure(settings.BROADCAST_BYTES, limit)
+    rows = deduplicate_and_enrich(events_at(spark, -1, 0, 5, None, None), wide_catalog, by_day=True)
+    assert counted(rows) == counted(lookup(events_at(spark, -1, 5), wide_catalog, ["product_id"], fits=True))
+
+
+def test_an_export_does_not_hold_its_rows_in_memory(spark, tmp_path):
+    rows = visits(spark, first=-ROWS // 3)
+    stages = stages_of(spark, lambda: export_csv(rows, str(tmp_path)))
+    assert [stage.peakExecutionMemory() for stage in stages if stage.outputRecords() == ROWS] == [0]
+    assert counted(read_export(spark, str(tmp_path), rows.schema)) == counted(rows)

@@ -13,7 +13,7 @@ from tillroll.operators.dedup import (
     with_time,
 )
 from tillroll.operators.items import item_versions, unique_items
-from tillroll.operators.lookup import fits_broadcast, lookup, salted
+from tillroll.operators.lookup import fits_broadcast, lookup, packed_lookup, salted
 from tillroll.operators.skew import HotKeys, Transform, find_hot_keys, split_by_key_size
 from tillroll.schemas import ITEM_ATTRIBUTES, ITEM_COLUMNS
 from tillroll.scratch import materialize
@@ -28,7 +28,8 @@ def enrich(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
     Null and unlisted products get nulls.
     """
-    return lookup(events.drop(*ITEM_ATTRIBUTES), unique_items(catalog), _PRODUCT, fits=_items_fit(catalog))
+    events, join_in_place = events.drop(*ITEM_ATTRIBUTES), _broadcast_join(catalog)
+    return join_in_place(events) if join_in_place else lookup(events, unique_items(catalog), _PRODUCT, fits=False)
 
 
 def deduplicate_and_enrich(
@@ -42,20 +43,21 @@ def deduplicate_and_enrich(
 ) -> DataFrame:
     """``enrich(deduplicate(events), catalog)`` with one shuffle of the events, whatever the catalogue's size.
 
-    A small catalogue is broadcast. For a large one the deduplication shuffles and sorts by product,
+    The catalogue is broadcast, packed if need be. If it is too large, the deduplication shuffles and sorts by product,
     with the event keys of best-sellers salted over many tasks, and the join reuses both.
 
     The kept rows pass through ``watch``, in one part or two, on their way to the join. Pass the rule's
     ``hot_keys`` if they are known. With ``by_day`` the rows are those of :func:`deduplicate_by_day` and lie
-    as it leaves them, which takes a second shuffle if the catalogue is large.
+    as it leaves them, which takes a second shuffle if the catalogue is too large.
     """
     events = with_time(events, rule) if by_day else events
     events, items = events.drop(*ITEM_ATTRIBUTES), unique_items(catalog)
-    fits, hot_events = _items_fit(catalog), find_hot_keys(events, rule.keys) if hot_keys is None else hot_keys
+    hot_events = find_hot_keys(events, rule.keys) if hot_keys is None else hot_keys
+    if join_in_place := _broadcast_join(catalog):
+        return join_in_place(watch((deduplicate_by_day if by_day else deduplicate)(events, rule, hot_events)))
 
     def one_after_the_other(rows: DataFrame) -> DataFrame:
-        kept = (deduplicate_by_day if by_day and fits else deduplicate)(rows, rule, hot_events)
-        return lookup(watch(kept), items, _PRODUCT, skewed_like=events, fits=fits)
+        return lookup(watch(deduplicate(rows, rule, hot_events)), items, _PRODUCT, skewed_like=events, fits=False)
 
     def in_one_shuffle(rows: DataFrame) -> DataFrame:
         best_sellers = find_hot_keys(events, _PRODUCT)
@@ -63,11 +65,19 @@ def deduplicate_and_enrich(
         joined = watch(deduplicate_by(rows, by, rule)).join(salted_items, by, "left")
         return joined.select(*events.columns, *ITEM_ATTRIBUTES)
 
-    if fits or "product_id" not in rule.keys:
+    if "product_id" not in rule.keys:
         enriched = one_after_the_other(events)
     else:
         enriched = split_by_key_size(events, hot_events, ordinary=in_one_shuffle, hot=one_after_the_other)
-    return regrouped_by_day(enriched, rule) if by_day and not fits else enriched
+    return regrouped_by_day(enriched, rule) if by_day else enriched
+
+
+def _broadcast_join(catalog: DataFrame) -> Transform | None:
+    """What adds the item columns without moving an event, unless the catalogue is too large even when packed."""
+    items = unique_items(catalog)
+    if _items_fit(catalog):
+        return lambda events: lookup(events, items, _PRODUCT, fits=True)
+    return packed_lookup(materialize(items), "product_id")
 
 
 def _items_fit(catalog: DataFrame) -> bool:

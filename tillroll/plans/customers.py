@@ -21,6 +21,7 @@ from tillroll.plans.ingest import LoadReport, load_each, load_file
 from tillroll.quality.duplicate_audit import DuplicateAudit, audit_duplicates
 from tillroll.quality.enrichment import EnrichmentAudit, audit_enrichment
 from tillroll.quality.row_counts import RowTally, count_each
+from tillroll.scratch import scratch_scope
 from tillroll.sinks.warehouse import Warehouse
 from tillroll.sources.csv_files import list_csv_files
 from tillroll.sources.csv_parser import EVENT_FILE, ITEM_FILE
@@ -144,7 +145,7 @@ def enrich_table(warehouse: Warehouse, table: str = CUSTOMERS, items: str = ITEM
     events, catalog = warehouse.read_all([table, items]).values()
     counts = count_each({"events": events, "items": catalog, "products": catalog.select("product_id").distinct()})
     notes = {**_notes_after(warehouse, table, ENRICHED, warehouse.versions([items])), "items": items}
-    with warehouse.rewriting(table, enrich(events, catalog), keep_backup=True, notes=notes) as staged:
+    with scratch_scope(), warehouse.rewriting(table, enrich(events, catalog), keep_backup=True, notes=notes) as staged:
         audit = audit_enrichment(staged)
         _require_rows(table, counts["events"], audit.event_rows)
     return _logged(table, EnrichReport(counts["items"], counts["products"], audit))

@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillroll import settings
 from tillroll.errors import RowCountError
 from tillroll.filesystem import FileSystem, escape_glob
 from tillroll.functions.times import utc_month
 
 CURRENT, MANIFEST, MONTH = "current", "manifest", "month"
 RECORDS_PER_FILE = 2_000_000
+OPEN_FILES_PER_TASK = 32
 
 _DIALECT = {
     "header": True,
@@ -44,7 +46,9 @@ def export_csv(events: DataFrame, folder: str) -> ExportReport:
     staging, current = f"{folder}/_staging-{version}", f"{folder}/{CURRENT}"
     month = F.coalesce(F.date_format(utc_month("event_time"), "yyyy-MM"), F.lit("none"))
     writer = events.withColumn(MONTH, month).write.options(**_DIALECT, maxRecordsPerFile=RECORDS_PER_FILE)
-    writer.partitionBy(MONTH).csv(f"{staging}/data")
+    # With a file open for each month, a task need not sort its rows, and so cannot spill them.
+    with settings.overridden(spark, {"spark.sql.maxConcurrentOutputFileWriters": OPEN_FILES_PER_TASK}):
+        writer.partitionBy(MONTH).csv(f"{staging}/data")
 
     name = F.substring_index("_metadata.file_path", "/", -3).alias("file")
     counted = _records(spark, staging, events.schema).select(name).groupBy("file").agg(F.count("*").alias("records"))
