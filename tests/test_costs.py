@@ -10,6 +10,7 @@ from tillroll import settings
 from tillroll.analytics.products import transitions
 from tillroll.frames import small_table
 from tillroll.models.automation import score_users
+from tillroll.models.purchase import session_behaviour
 from tillroll.operators.changes import differences, with_changes
 from tillroll.operators.dedup import deduplicate_by_day
 from tillroll.operators.enrich import deduplicate_and_enrich, enrich
@@ -159,3 +160,8 @@ def test_an_export_does_not_hold_its_rows_in_memory(spark, tmp_path):
     stages = stages_of(spark, lambda: export_csv(rows, str(tmp_path)))
     assert [stage.peakExecutionMemory() for stage in stages if stage.outputRecords() == ROWS] == [0]
     assert counted(read_export(spark, str(tmp_path), rows.schema)) == counted(rows)
+
+
+def test_sessions_are_described_in_tasks_of_bounded_size(spark, configure):
+    configure(settings.TASK_ROWS, 1_000)
+    assert rows_per_task(spark, lambda: materialize(session_behaviour(visits(spark)))) < 1_600

@@ -114,13 +114,16 @@ def deduplicate(
     return _kept(with_previous_time(events, rule, hot_keys, clustered=clustered), rule)
 
 
-def deduplicate_by(events: DataFrame, by: Sequence[str], rule: RepeatRule = ONE_SECOND) -> DataFrame:
+def deduplicate_by(
+    events: DataFrame, by: Sequence[str], rule: RepeatRule = ONE_SECOND, row_count: int = 0
+) -> DataFrame:
     """As :func:`deduplicate`, in a shuffle on ``by`` that a following join or grouping can reuse.
 
-    ``by`` depends on the rule's keys alone, and ``events`` has no hot value of it.
+    ``by`` depends on the rule's keys alone, and ``events`` has no hot value of it. An estimated ``row_count``
+    bounds the size of the tasks.
     """
     finer = replace(rule, keys=tuple(dict.fromkeys([*by, *rule.keys])))
-    return _kept(_compare_in_window(events.repartition(*by), finer), rule)
+    return _kept(_compare_in_window(in_bounded_tasks(events, by, row_count), finer), rule)
 
 
 def deduplicate_by_day(events: DataFrame, rule: RepeatRule = ONE_SECOND, hot_keys: HotKeys | None = None) -> DataFrame:
@@ -166,10 +169,11 @@ def summarize_clean_events(
     Equal to ``per_key(clean_events(events), by, step)``, but cleaning and summarizing share a shuffle.
     """
     timed = with_time(events, rule)
+    hot_keys = find_hot_keys(timed, by)
     return split_by_key_size(
         timed,
-        find_hot_keys(timed, by),
-        ordinary=lambda rows: step(deduplicate_by(rows, by, rule), look_back_whole),
+        hot_keys,
+        ordinary=lambda rows: step(deduplicate_by(rows, by, rule, hot_keys.row_count), look_back_whole),
         hot=lambda rows: step(_kept(_compare_in_blocks(rows, rule), rule).drop(COPIES), look_back_in_blocks),
     )
 
