@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.meter import rows_per_task, stages_of, work_of
-from tests.rows import DAY, counted, events_at, items, seconds_of
+from tests.rows import DAY, MIDNIGHT, counted, events_at, items, seconds_of
 from tillroll import settings
 from tillroll.analytics.products import transitions
 from tillroll.frames import small_table
 from tillroll.models.automation import score_users
 from tillroll.models.purchase import session_behaviour
+from tillroll.models.recommend import recommend
 from tillroll.operators.changes import differences, with_changes
 from tillroll.operators.dedup import deduplicate_by_day
 from tillroll.operators.enrich import deduplicate_and_enrich, enrich
@@ -165,3 +166,8 @@ def test_an_export_does_not_hold_its_rows_in_memory(spark, tmp_path):
 def test_sessions_are_described_in_tasks_of_bounded_size(spark, configure):
     configure(settings.TASK_ROWS, 1_000)
     assert rows_per_task(spark, lambda: materialize(session_behaviour(visits(spark)))) < 1_600
+
+
+def test_offers_are_grouped_in_tasks_of_bounded_size(spark, configure):
+    configure(settings.TASK_ROWS, 1_000)
+    assert rows_per_task(spark, lambda: recommend(visits(spark, 3_000, products=500), MIDNIGHT)) < 1_600

@@ -19,6 +19,7 @@ from tillroll.functions.measures import total
 from tillroll.operators.lookup import lookup
 from tillroll.operators.ordered import look_back_in_blocks, total_before
 from tillroll.operators.ranking import top_per_key
+from tillroll.operators.skew import in_bounded_tasks
 from tillroll.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -52,23 +53,27 @@ def recommend(events: DataFrame, cutoff: datetime, count: int = 10, neighbours:
     history = materialize(past.select("user_id", "product_id").distinct())
     users = materialize(history.groupBy("user_id").agg(F.count("*").alias("known_products")))
     products = materialize(_by_popularity(history))
+    user_count = users.count()
+    offer_count = history.count() * (neighbours + 1) + user_count * count
 
     offers = union_all(
         [
             history.withColumn("known", F.lit(True)),
-            lookup(history, _neighbours(past, products, neighbours), ["product_id"])
+            lookup(history, _neighbours(past, products, neighbours), ["product_id"], result_rows=offer_count)
             .where(F.isnotnull("neighbour"))
             .select("user_id", F.col("neighbour").alias("product_id"), "affinity"),
             _popular_offers(history, users, products, count),
         ],
         fill_missing=True,
     )
+    # Offers seldom repeat, so grouping them before the shuffle would fill a task's memory and save little.
     candidates = (
-        offers.groupBy("user_id", "product_id")
+        in_bounded_tasks(offers, ["user_id", "product_id"], offer_count)
+        .groupBy("user_id", "product_id")
         .agg(F.max("known").alias("known"), total("affinity").alias("affinity"))
         .where(F.isnull("known"))
     )
-    score = F.col("users") / max(users.count(), 1) + AFFINITY_WEIGHT * F.col("affinity")
+    score = F.col("users") / max(user_count, 1) + AFFINITY_WEIGHT * F.col("affinity")
     scored = lookup(candidates, products, ["product_id"], skewed_like=history).withColumn("score", score)
     best = top_per_key(scored, ["user_id"], [F.desc("score"), F.asc("place")], count, "pick_rank")
     picks = materialize(best.select("user_id", "pick_rank", "product_id"))
@@ -125,6 +130,7 @@ def _hits(picks: DataFrame, history: DataFrame, products: DataFrame, future: Dat
     later = lookup(future.select(*pair), products, ["product_id"]).where(F.isnotnull("place"))
     kinds = {"known": history, "picked": picks, "met": later}
     marked = tagged({kind: rows.select(*pair) for kind, rows in kinds.items()}, "kind")
+    marked = in_bounded_tasks(marked, pair, history.count() + picks.count() + future.count())
     pairs = marked.groupBy(*pair).agg(*(F.some(F.col("kind") == kind).alias(kind) for kind in kinds))
     users = pairs.groupBy("user_id").agg(
         (F.some("known") & F.some(F.col("met") & ~F.col("known"))).alias("testable"),

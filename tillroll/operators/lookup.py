@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegralType, Str
 
 from tillroll import settings
 from tillroll.frames import quoted
-from tillroll.operators.skew import HotKeys, Transform, find_hot_keys
+from tillroll.operators.skew import HotKeys, Transform, find_hot_keys, in_bounded_tasks
 from tillroll.scratch import materialize
 
 WORD_BYTES = 8
@@ -48,6 +48,7 @@ def lookup(
     where: Column | None = None,
     skewed_like: DataFrame | HotKeys | None = None,
     fits: bool | None = None,
+    result_rows: int = 0,
 ) -> DataFrame:
     """Left join: the columns of ``facts``, then the other columns of ``dimension``.
 
@@ -56,7 +57,8 @@ def lookup(
 
     ``where`` is a further join condition. ``skewed_like`` saves computing derived facts twice: it is
     a table to sample for hot keys in their place, or the hot keys themselves. ``fits`` saves measuring
-    the dimension: it is what :func:`fits_broadcast` said of a table that is at least as large.
+    the dimension: it is what :func:`fits_broadcast` said of a table that is at least as large. Where the
+    join multiplies the facts, an estimate of its ``result_rows`` bounds what one task of the shuffle makes.
     """
     attributes = [name for name in dimension.columns if name not in keys]
     result = [quoted(name) for name in (*facts.columns, *attributes)]
@@ -70,6 +72,8 @@ def lookup(
         scatter = F.hash(F.struct("*"), F.spark_partition_id())
         hot_keys = skewed_like if isinstance(skewed_like, HotKeys) else find_hot_keys(skewed_like or facts, keys)
         facts, dimension, keys = salted(facts, dimension, keys, hot_keys, scatter)
+        if result_rows:
+            facts = in_bounded_tasks(facts, keys, result_rows)
 
     conditions = [F.col(key) == F.col(f"_dimension_{key}") for key in keys]
     if where is not None:
