@@ -17,7 +17,7 @@ from tillroll.operators.dedup import deduplicate_by_day
 from tillroll.operators.enrich import deduplicate_and_enrich, enrich
 from tillroll.operators.graph import page_rank
 from tillroll.operators.lookup import lookup, packed_lookup
-from tillroll.plans.customers import deduplicate_table
+from tillroll.plans.customers import deduplicate_table, enrich_table
 from tillroll.plans.erasure import erase_users
 from tillroll.plans.incremental import CleanEventTable
 from tillroll.scratch import materialize
@@ -171,3 +171,18 @@ def test_sessions_are_described_in_tasks_of_bounded_size(spark, configure):
 def test_offers_are_grouped_in_tasks_of_bounded_size(spark, configure):
     configure(settings.TASK_ROWS, 1_000)
     assert rows_per_task(spark, lambda: recommend(visits(spark, 3_000, products=500), MIDNIGHT)) < 1_600
+
+
+def test_enriching_and_rolling_back_shuffle_no_events_and_store_them_compactly(spark, warehouse, wide_catalog):
+    warehouse.replace("customers", visits(spark))
+    warehouse.replace("items", wide_catalog)
+    assert work_of(spark, lambda: (enrich_table(warehouse), warehouse.roll_back("customers"))).shuffled_rows < ROWS / 4
+    tables = warehouse.read_all(["customers", "customers_old"]).values()
+    assert [(len(table.columns), table.count()) for table in tables] == [(6, ROWS), (9, ROWS)]
+    assert all(file.endswith(".zstd.parquet") for table in tables for file in table.inputFiles())
+
+
+def test_a_codec_that_the_session_names_is_used(spark, warehouse, configure):
+    configure("spark.sql.parquet.compression.codec", "snappy")
+    for stored in (warehouse.replace("customers", visits(spark, 8)), materialize(visits(spark, 8))):
+        assert all(file.endswith(".snappy.parquet") for file in stored.inputFiles())

@@ -8,6 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll import settings
 from tillroll.errors import TillrollError
 from tillroll.filesystem import FileSystem
 
@@ -63,7 +64,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def _stored(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
+    rows.write.parquet(f"{folder}/rows", compression=settings.parquet_codec(rows.sparkSession))
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 

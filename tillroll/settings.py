@@ -40,6 +40,11 @@ def database_connections(spark: SparkSession) -> int:
     return int(spark.conf.get(DATABASE_CONNECTIONS, "8"))
 
 
+def parquet_codec(spark: SparkSession) -> str:
+    """The session's codec if it names one. Snappy, Spark's default, leaves hexadecimal ids as long as they are."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks keep the whole cluster busy."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

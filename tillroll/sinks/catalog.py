@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillroll import settings
 from tillroll.frames import literal, quoted
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -43,9 +44,13 @@ class Catalog:
 
     def create(self, name: str, schema: StructType, partition_by: str | None, properties: Mapping) -> None:
         clauses = [f"CREATE TABLE {self.qualified(name)} ({schema.toNullable().toDDL()}) USING parquet"]
+        codec = f"compression {literal(settings.parquet_codec(self._spark))}"
         if partition_by:
-            # Without this option, overwriting one partition would empty all the others.
-            clauses.append(f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({quoted(partition_by)})")
+            # Without this mode, overwriting one partition would empty all the others.
+            clauses.append(f"OPTIONS ({codec}, partitionOverwriteMode 'dynamic')")
+            clauses.append(f"PARTITIONED BY ({quoted(partition_by)})")
+        else:
+            clauses.append(f"OPTIONS ({codec})")
         if properties:
             clauses.append(_properties_clause(properties))
         self._spark.sql(" ".join(clauses))
