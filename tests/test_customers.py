@@ -1,11 +1,15 @@
+from datetime import timedelta
 from itertools import count
+from unittest.mock import patch
 
 import pytest
 
+from tests.meter import work_of
 from tests.odd_data import ITEM_HEADER
 from tests.rows import DAY, counted, event, events, events_at, items, line, seconds_of, write_csv
-from tests.stops import stopped_before
+from tests.stops import Stopped, stopped_before
 from tillroll.errors import MissingTableError, RefusedFileError, RowCountError
+from tillroll.operators.dedup import RepeatRule
 from tillroll.plans import customers
 
 MONTHS = ["oct", "nov"]
@@ -87,6 +91,62 @@ def test_a_build_that_is_stopped_again_and_again_runs_each_stage_once(shop):
     assert customers.build_in_stages(shop, MONTHS) == []
 
 
+def stop_deduplication_in_its_audit(shop, error: type[BaseException] = Stopped) -> None:
+    with patch.object(customers, "audit_duplicates", side_effect=error), pytest.raises(error):
+        customers.deduplicate_table(shop)
+
+
+@pytest.mark.parametrize("times", [(), (0, 0, 1, 5, None, None, None)])
+def test_a_restart_audits_and_publishes_deduplicated_rows_without_writing_them_again(
+    spark, warehouse, at_any_size, times
+):
+    rows = events(spark, (row for time in times for row in (event(time), event(time, None, None, None, None, None))))
+    for name in ("customers", "uninterrupted"):
+        warehouse.replace(name, rows)
+    stop_deduplication_in_its_audit(warehouse)
+    assert counted(warehouse.read("customers")) == counted(rows)
+
+    with patch.object(customers, "deduplicate", side_effect=AssertionError("deduplicated twice")):
+        report = customers.deduplicate_table(warehouse)
+    assert report == customers.deduplicate_table(warehouse, "uninterrupted")
+    assert counted(warehouse.read("customers")) == counted(warehouse.read("uninterrupted"))
+    assert warehouse.notes("customers") == warehouse.notes("uninterrupted")
+    assert warehouse.tables() == ["customers", "uninterrupted"]
+
+
+def test_a_staged_build_takes_up_deduplicated_rows_or_clears_them_away(shop):
+    customers.merge_tables(shop, MONTHS)
+    for enriched_rows in (3, 0):
+        stop_deduplication_in_its_audit(shop)
+        assert work_of(shop.spark, lambda: customers.build_in_stages(shop, MONTHS)).written_rows == enriched_rows
+        assert seconds_of(shop.read("customers")) == seconds_of(shop.read("customers_old")) == [-9, -1, 7]
+        assert shop.tables() == ["customers", "customers_old", "items", "nov", "oct"]
+
+
+def test_rows_staged_from_another_version_or_rule_are_not_published(spark, shop):
+    customers.merge_tables(shop, MONTHS)
+    stop_deduplication_in_its_audit(shop)
+    shop.catalog.insert("customers", events_at(spark, 50))
+    customers.deduplicate_table(shop)
+    assert seconds_of(shop.read("customers")) == [-9, -1, 7, 50]
+
+    stop_deduplication_in_its_audit(shop)
+    customers.deduplicate_table(shop, rule=RepeatRule(tolerance=timedelta(seconds=10)))
+    assert seconds_of(shop.read("customers")) == [-9, 50]
+
+
+def test_rows_that_may_be_incomplete_or_whose_audit_broke_off_are_not_taken_up(spark, shop):
+    customers.merge_tables(shop, MONTHS)
+    assert stopped_before(0, lambda: customers.deduplicate_table(shop))
+    shop.catalog.insert("customers__staged", events_at(spark, -9), overwrite=True)
+    customers.deduplicate_table(shop)
+    assert seconds_of(shop.read("customers")) == [-9, -1, 7]
+
+    stop_deduplication_in_its_audit(shop)
+    stop_deduplication_in_its_audit(shop, OSError)
+    assert "customers__staged" not in shop.tables()
+
+
 def test_files_are_built_into_customers_only_when_all_are_good(warehouse, tmp_path):
     folder = tmp_path / "events"
     write_csv(folder / "oct.csv", line(-1))

resume_customers_build: reuse rows written before a stop

Symptom: A build that stopped after writing its deduplicated rows threw them away on restart, then read, shuffled and wrote the whole table again.
Fix: Completely written rows are marked with the table version and rule they came from. A restart that finds both unchanged audits and publishes them; anything else is discarded as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1761 -> 1427 s, shuffle 7.60 -> 6.37 GB, spill 0.00 -> 0.00 GB, read 14.08 -> 11.53 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 6807 -> 5218 s, shuffle 45.59 -> 38.31 GB, spill 9.70 -> 4.85 GB, read 83.37 -> 68.80 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 1861 -> 1284 s, shuffle 7.86 -> 6.59 GB, spill 0.00 -> 0.00 GB, read 14.02 -> 11.60 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -16,7 +16,7 @@ from tillroll.frames import tagged, union_all
 from tillroll.functions.times import utc_month
 from tillroll.operators.dedup import ONE_SECOND, RepeatRule, deduplicate
 from tillroll.operators.enrich import deduplicate_and_enrich, enrich
-from tillroll.operators.skew import find_hot_keys
+from tillroll.operators.skew import NO_HOT_KEYS, find_hot_keys
 from tillroll.plans.ingest import LoadReport, load_each, load_file
 from tillroll.quality.duplicate_audit import DuplicateAudit, audit_duplicates
 from tillroll.quality.enrichment import EnrichmentAudit, audit_enrichment
@@ -126,13 +126,25 @@ def store_by_month(warehouse: Warehouse, sources: Sequence[str], table: str) ->
 
 
 def deduplicate_table(warehouse: Warehouse, table: str = CUSTOMERS, rule: RepeatRule = ONE_SECOND) -> DedupReport:
-    """Rewrite ``table`` without its repeats, keeping its columns and its layout, and audit what was stored."""
-    warehouse.settle(table)
-    events = warehouse.read(table)
-    rows_before, hot_keys = events.count(), find_hot_keys(events, rule.keys)
-    notes = _notes_after(warehouse, table, DEDUPLICATED, repr(rule))
-    with warehouse.rewriting(table, deduplicate(events, rule, hot_keys, clustered=True), notes=notes) as staged:
-        audit = audit_duplicates(staged, rule, hot_keys)
+    """Rewrite ``table`` without its repeats, keeping its columns and its layout, and audit what was stored.
+
+    If a stopped run has written all its rows, from the same table and rule, they are only audited and published.
+    """
+    progress = warehouse.staged_progress(table)
+    if progress.get("rule") == repr(rule):
+        rows_before = progress["rows_before"]
+        with warehouse.resuming(table) as staged:
+            hot_keys = find_hot_keys(staged, rule.keys) if progress["has_hot_keys"] else NO_HOT_KEYS
+            audit = audit_duplicates(staged, rule, hot_keys)
+    else:
+        warehouse.settle(table)
+        events = warehouse.read(table)
+        rows_before, hot_keys = events.count(), find_hot_keys(events, rule.keys)
+        notes = _notes_after(warehouse, table, DEDUPLICATED, repr(rule))
+        progress = {"rule": repr(rule), "rows_before": rows_before, "has_hot_keys": bool(hot_keys)}
+        with warehouse.rewriting(table, deduplicate(events, rule, hot_keys, clustered=True), notes=notes) as staged:
+            warehouse.mark_written(table, progress)
+            audit = audit_duplicates(staged, rule, hot_keys)
     return _logged(table, DedupReport(rows_before, audit.row_count, rows_before - audit.row_count, audit))
 
 
@@ -197,7 +209,8 @@ def build_in_stages(
     build loses at most one stage. A changed source or rule starts afresh, and a changed catalogue enriches again.
     """
     warehouse.require(*sources, items)
-    warehouse.recover(table)
+    if not warehouse.staged_progress(table):
+        warehouse.recover(table)
     stages = {
         MERGED: lambda: merge_tables(warehouse, sources, table),
         DEDUPLICATED: lambda: deduplicate_table(warehouse, table, rule),
@@ -207,7 +220,9 @@ def build_in_stages(
     done = warehouse.notes(table).get(STAGE_INPUTS, {}) if warehouse.exists(table) else {}
     if done.get(MERGED) != wanted[MERGED] or done.get(DEDUPLICATED) not in (None, wanted[DEDUPLICATED]):
         done = {}
-    return [run() for stage, run in stages.items() if done.get(stage) != wanted[stage]]
+    reports = [run() for stage, run in stages.items() if done.get(stage) != wanted[stage]]
+    warehouse.recover(table)  # Staged rows are still there if no stage was due.
+    return reports
 
 
 def build_from_files(

@@ -8,6 +8,7 @@ Plain Parquet tables have no transactions, so a replacement goes through two wor
 
 :meth:`Warehouse.recover` discards a staged table and finishes a ready one; every write starts with
 it. A table has one writer at a time, and :meth:`Warehouse.read` refuses it for the moment of step 3.
+A job whose rows are costly to make can mark them as written, and resume at their check after a stop.
 
 Small changes to a large partitioned table can wait in ``<name>__pending``, so that they cost what they
 bring. :meth:`Warehouse.read` applies them, and :meth:`Warehouse.settle` folds them into the table's files.
@@ -38,7 +39,7 @@ SORTED_BY = "sorted_by"
 
 _BATCH, _FIRST_BATCH = "tillroll_batch", "before-all-batches"
 _APPENDED, _LAST_FOLDED = "appended_batches", "last_folded_batches"
-_NOTES, _PUBLICATION = "tillroll.notes", "tillroll.publication"
+_NOTES, _PUBLICATION, _WRITTEN = "tillroll.notes", "tillroll.publication", "tillroll.written"
 
 
 @dataclass(frozen=True)
@@ -189,6 +190,28 @@ class Warehouse:
             rows = in_few_files(rows, column, *notes.get(SORTED_BY, ()))
         return self.replacing(name, rows, partition_by=column, keep_backup=keep_backup, notes=notes)
 
+    def mark_written(self, name: str, progress: Mapping) -> None:
+        """Inside :meth:`rewriting`, record that the staged rows are complete, with what a restart must know."""
+        self.catalog.set_property(name + STAGED, _WRITTEN, {"made_from": self.versions([name]), "progress": progress})
+
+    def staged_progress(self, name: str) -> dict:
+        """What a stopped job gave to :meth:`mark_written`. Empty if its rows are gone or the table has changed."""
+        mark = self.catalog.get_property(name + STAGED, _WRITTEN) if self.exists(name + STAGED) else {}
+        return mark["progress"] if mark and mark["made_from"] == self.versions([name]) else {}
+
+    @contextmanager
+    def resuming(self, name: str) -> Iterator[DataFrame]:
+        """As :meth:`rewriting`, for the rows that a stopped job staged and left :meth:`staged_progress` of."""
+        if not self.staged_progress(name):
+            raise MissingTableError(f"{name} has no completely written rows to resume with")
+        try:
+            yield self.catalog.read(name + STAGED)
+        except Exception:
+            self.catalog.drop(name + STAGED)
+            raise
+        self.catalog.rename(name + STAGED, name + READY)
+        self._publish(name)
+
     def replace_partitions(
         self, name: str, rows: DataFrame, column: str, values: Sequence[str], *, notes: Mapping | None = None
     ) -> None:
