@@ -1,4 +1,4 @@
-"""Counting the rows that a job shuffles and writes, from Spark's own task metrics."""
+"""Counting the rows that a job reads, shuffles and writes, from Spark's own task metrics."""
 
 from collections.abc import Callable
 from typing import NamedTuple
@@ -29,6 +29,10 @@ def work_of(spark: SparkSession, job: Callable[[], object]) -> Work:
     return Work(sum(stage.shuffleWriteRecords() for stage in stages), sum(stage.outputRecords() for stage in stages))
 
 
+def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    return sum(stage.inputRecords() for stage in stages_of(spark, job))
+
+
 def rows_per_task(spark: SparkSession, job: Callable[[], object]) -> float:
     """How many rows a task gets, on average, from the job's largest shuffle."""
     largest = max(stages_of(spark, job), key=lambda stage: stage.shuffleReadRecords())

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.meter import rows_per_task, stages_of, work_of
+from tests.meter import rows_per_task, rows_read, stages_of, work_of
 from tests.rows import DAY, MIDNIGHT, counted, events_at, items, seconds_of
 from tillroll import settings
 from tillroll.analytics.products import transitions
@@ -134,6 +134,16 @@ def test_a_long_list_of_users_is_erased_without_shuffling_the_table(spark, wareh
     assert counted(warehouse.read("customers")) == counted(visits(spark, ROWS - 8_000, 8_000))
 
 
+def test_an_erasure_totals_rows_as_it_checks_them_and_counts_all_tables_against_one_list(spark, warehouse):
+    tables, listed, kept = ["oct", "nov", "dec"], 1_000, ROWS - 8_000
+    for name in tables:
+        warehouse.replace(name, visits(spark))
+    users = spark.range(listed).toDF("user_id")
+    read = rows_read(spark, lambda: erase_users(warehouse, tables, users, totals={"price": F.sum}))
+    # The list is stored, measured and counted against; then each table's rewrite and check read it.
+    assert read <= 3 * listed + len(tables) * (2 * ROWS + kept + 2 * listed)
+
+
 @pytest.fixture
 def wide_catalog(spark, configure) -> DataFrame:
     """Too large to broadcast as it is, but with few distinct items."""

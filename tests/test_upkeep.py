@@ -2,14 +2,17 @@
 
 import csv
 from collections import Counter
+from dataclasses import astuple
+from decimal import Decimal
 from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.rows import DAY, counted, event, events, events_at, items, line, seconds_of, write_csv
 from tests.stops import stopped_before
-from tillroll.errors import MissingTableError
+from tillroll.errors import MissingTableError, RowCountError
 from tillroll.frames import small_table
 from tillroll.functions.times import utc_day
 from tillroll.plans.compaction import compact_table
@@ -68,6 +71,37 @@ def test_neither_a_roll_back_nor_a_rebuild_brings_an_erased_user_back(spark, war
         assert counted(table.read().select("user_id")) == Counter([(2,), (None,)])
 
 
+def test_receipts_total_the_remaining_rows_of_any_table(spark, warehouse, at_any_size):
+    tables = {
+        "mixed": [event(0), event(0), event(None, user=None), event(None, user=None), event(0, price=None, user=2)],
+        "emptied": [event(0), event(None, user=7)],
+        "untouched": [event(0, user=2)],
+        "empty": [],
+    }
+    files = {name: warehouse.replace(name, events(spark, rows)).inputFiles() for name, rows in tables.items()}
+    users = small_table(spark, [(1,), (1,), (7,), (None,)], "user_id bigint")
+    receipts = erase_users(warehouse, list(tables), users, totals={"price": F.sum, "category_id": F.count})
+    assert list(map(astuple, receipts)) == [
+        ("mixed", 5, 2, 3, 1, {"price": Decimal("19.98")}),
+        ("emptied", 2, 2, 0, 2, {"price": None}),
+        ("untouched", 1, 0, 1, 0, {"price": Decimal("9.99")}),
+        ("empty", 0, 0, 0, 0, {"price": None}),
+    ]
+    assert warehouse.read("untouched").inputFiles() == files["untouched"]
+
+
+@pytest.mark.parametrize("written_users", [(2,), (1, 2)])
+def test_an_erasure_that_loses_rows_or_keeps_a_listed_user_is_not_published(
+    spark, warehouse, monkeypatch, written_users
+):
+    before = counted(warehouse.replace("t", events(spark, (event(0, user=user) for user in (1, 2, 3)))))
+    insert, wrong_rows = warehouse.catalog.insert, events(spark, (event(0, user=user) for user in written_users))
+    monkeypatch.setattr(warehouse.catalog, "insert", lambda name, _rows: insert(name, wrong_rows))
+    with pytest.raises(RowCountError):
+        erase_users(warehouse, ["t"], events_at(spark, 0))
+    assert counted(warehouse.read("t")) == before and warehouse.tables() == ["t"]
+
+
 def test_users_are_not_erased_from_files_that_are_only_attached(spark, warehouse, tmp_path):
     events_at(spark, 0).write.parquet(path := str(tmp_path / "data"))
     warehouse.attach("t", path)

@@ -1,19 +1,20 @@
 """Erasing users from every stored copy of their events."""
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import astuple, dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.errors import RowCountError
+from tillroll.frames import tagged
 from tillroll.operators.lookup import fits_broadcast, lookup, packed_lookup
 from tillroll.operators.skew import Transform
 from tillroll.plans.incremental import ARRIVALS, CHANGES, INDEX
 from tillroll.scratch import materialize, scratch_scope
-from tillroll.sinks.warehouse import BACKUP, Warehouse
+from tillroll.sinks.warehouse import BACKUP, PENDING, Warehouse
 from tillroll.streaming.runs import SET_ASIDE
 
 log = logging.getLogger(__name__)
@@ -21,6 +22,8 @@ log = logging.getLogger(__name__)
 # What the jobs keep beside a table, and from which a roll-back or a rebuild could bring rows back.
 _COMPANIONS = (BACKUP, ARRIVALS, CHANGES, INDEX, SET_ASIDE)
 
+Totals = Mapping[str, Callable[[str], Column]]
+
 
 @dataclass(frozen=True)
 class ErasureReceipt:
@@ -31,12 +34,22 @@ class ErasureReceipt:
     users_erased: int
 
 
-def erase_users(warehouse: Warehouse, tables: Sequence[str], users: DataFrame) -> list[ErasureReceipt]:
+@dataclass(frozen=True)
+class ReceiptWithTotals(ErasureReceipt):
+    totals: dict[str, object]
+
+
+def erase_users(
+    warehouse: Warehouse, tables: Sequence[str], users: DataFrame, *, totals: Totals | None = None
+) -> list[ErasureReceipt]:
     """Remove all rows of the ``user_id``s in ``users`` from ``tables`` and from the copies kept beside them.
 
     Each table is checked and then replaced whole, without a backup, and one that has no such row is left
     alone. So a stopped erasure is finished by running it again. An attached table is refused before anything
     changes, because its files are not the warehouse's to remove. Quarantined CSV lines are not searched.
+
+    ``totals`` are aggregates by column, such as ``{"price": F.sum}``. Each receipt then has them for its table's
+    remaining rows, as far as the table has those columns, which saves reading a rewritten table once more.
     """
     names = list(dict.fromkeys(table + suffix for table in tables for suffix in ("", *_COMPANIONS)))
     for name in names:
@@ -51,21 +64,50 @@ def erase_users(warehouse: Warehouse, tables: Sequence[str], users: DataFrame) -
         fits = fits_broadcast(listed)
         packed = None if fits else packed_lookup(listed, "user_id")
         marked = packed or partial(lookup, dimension=listed, keys=["user_id"], fits=fits)
-        return [_erase_from(warehouse, name, marked) for name in names]
+        counted = _count_listed(warehouse, [name for name in names if not warehouse.exists(name + PENDING)], marked)
+        # Unless the list is broadcast, the check would have to shuffle the totalled columns too.
+        totals_in_check = totals if totals and (fits or packed) else {}
+
+        def erase(name: str) -> ErasureReceipt:
+            warehouse.settle(name)
+            receipt = counted.get(name) or _count_listed(warehouse, [name], marked)[name]
+            found = _erase_from(warehouse, receipt, marked, totals_in_check) if receipt.rows_erased else {}
+            log.info("%s", receipt)
+            if not totals:
+                return receipt
+            return ReceiptWithTotals(*astuple(receipt), found or _totals_of(warehouse.read(name), totals))
+
+        return [erase(name) for name in names]
+
 
+def _count_listed(warehouse: Warehouse, tables: Sequence[str], marked: Transform) -> dict[str, ErasureReceipt]:
+    """What erasing would remove from each table. They are counted in one job, which broadcasts the list once."""
 
-def _erase_from(warehouse: Warehouse, table: str, marked: Transform) -> ErasureReceipt:
-    def tally(rows: DataFrame) -> tuple[int, int, int]:
+    def tally(rows: DataFrame) -> DataFrame:
         users = F.count_distinct(F.when(F.col("_listed"), F.col("user_id")))
-        return tuple(marked(rows.select("user_id")).agg(F.count("*"), F.count("_listed"), users).first())
-
-    warehouse.settle(table)
-    stored = warehouse.read(table)
-    rows_before, rows_erased, users_erased = tally(stored)
-    receipt = ErasureReceipt(table, rows_before, rows_erased, rows_before - rows_erased, users_erased)
-    if rows_erased:
-        with warehouse.rewriting(table, marked(stored).where(F.isnull("_listed")).drop("_listed")) as staged:
-            if tally(staged) != (receipt.rows_after, 0, 0):
-                raise RowCountError(f"{table} was not published: it lost other rows, or kept some of a listed user")
-    log.info("%s", receipt)
-    return receipt
+        return marked(rows.select("user_id")).agg(F.count("*"), F.count("_listed"), users)
+
+    tallies = {name: tally(rows) for name, rows in warehouse.read_all(tables).items()}
+    found = tagged(tallies).collect() if tallies else []
+    return {name: ErasureReceipt(name, rows, erased, rows - erased, users) for name, rows, erased, users in found}
+
+
+def _erase_from(warehouse: Warehouse, receipt: ErasureReceipt, marked: Transform, totals: Totals) -> dict:
+    """Rewrite the table of ``receipt``. One scan checks the written rows against it and gives their ``totals``."""
+    table, stored = receipt.table, warehouse.read(receipt.table)
+    wanted = _aggregates(stored, totals)
+    with warehouse.rewriting(table, marked(stored).where(F.isnull("_listed")).drop("_listed")) as staged:
+        written = marked(staged.select(*dict.fromkeys(["user_id", *wanted])))
+        rows, listed_rows, *values = written.agg(F.count("*"), F.count("_listed"), *wanted.values()).first()
+        if (rows, listed_rows) != (receipt.rows_after, 0):
+            raise RowCountError(f"{table} was not published: it lost other rows, or kept some of a listed user")
+    return dict(zip(wanted, values, strict=True))
+
+
+def _totals_of(rows: DataFrame, totals: Totals) -> dict:
+    wanted = _aggregates(rows, totals)
+    return rows.agg(*wanted.values()).first().asDict() if wanted else {}
+
+
+def _aggregates(rows: DataFrame, totals: Totals) -> dict[str, Column]:
+    return {name: aggregate(name).alias(name) for name, aggregate in totals.items() if name in rows.columns}
