@@ -81,10 +81,20 @@ def test_a_large_merge_moves_its_rows_only_a_few_times(spark, warehouse, configu
     warehouse.replace("source", visits(spark, 100))
     (table := CleanEventTable(warehouse, "clean")).build(["source"])
     work = work_of(spark, lambda: table.merge(visits(spark, 2_000, 50), defer=True))
-    assert work.shuffled_rows < 5 * 2_000 and work.written_rows < 7 * 2_000
+    assert work.shuffled_rows < 5 * 2_000 and work.written_rows < 5.5 * 2_000
     assert counted(table.read()) == counted(visits(spark, 2_050))
 
 
+def test_a_small_merge_reads_the_catalogue_once_and_does_not_measure_its_keys_again(spark, warehouse, monkeypatch):
+    warehouse.replace("source", visits(spark, 100))
+    warehouse.replace("items", items(spark, *((product % 12_000, 10, "a", "x") for product in range(ROWS))).coalesce(1))
+    (table := CleanEventTable(warehouse, "clean")).build(["source"], "items")
+    with monkeypatch.context() as patched:
+        patched.setattr("tillroll.operators.changes.fits_broadcast", lambda _keys: pytest.fail("measured again"))
+        assert rows_read(spark, lambda: table.merge(visits(spark, 10, 100), defer=True)) < 1.1 * ROWS
+    assert counted(table.read()) == counted(enrich(visits(spark, 110), warehouse.read("items")))
+
+
 def test_a_merge_of_whole_hours_sees_the_second_before_them_and_leaves_it_alone(spark, warehouse, configure):
     configure(settings.BROADCAST_BYTES, -1)
     warehouse.replace("source", events_at(spark, -1.5, -0.75, 0, 7_198.5, 7_199.25, 7_200))

@@ -6,11 +6,12 @@ import pytest
 
 from tests.meter import work_of
 from tests.odd_data import odd_events
-from tests.rows import DAY, at, counted, events, events_at, items, line, seconds_of, write_csv
+from tests.rows import DAY, at, counted, event, events, events_at, items, line, seconds_of, write_csv
 from tests.stops import stopped_before
 from tillroll.errors import RefusedFileError
 from tillroll.frames import small_table
 from tillroll.operators.dedup import clean_events
+from tillroll.operators.enrich import enrich
 from tillroll.plans.customers import enrich_table
 from tillroll.plans.incremental import CleanEventTable
 from tillroll.plans.item_table import ItemTable
@@ -58,6 +59,19 @@ def test_any_batches_give_the_table_of_a_full_rebuild(spark, warehouse, at_any_s
     assert counted(table.read()) == rebuilt and "clean__pending" not in warehouse.tables()
 
 
+def test_empty_batches_copies_and_null_keys_are_merged_into_an_enriched_table(spark, warehouse, at_any_size):
+    def blank(seconds: float | None) -> tuple:
+        return event(seconds, None, None, None, None, None)
+
+    warehouse.replace("nov", events(spark, [event(0), blank(0), blank(0)]))
+    catalog = warehouse.replace("items", items(spark, (1, 10, "a", "y"), (1, 10, "a", "x"), (None, 20, "b", None)))
+    (table := CleanEventTable(warehouse, "clean")).build(["nov"], "items")
+    kept = [event(-1), blank(-0.5), event(0, product=2)]
+    for batch in ([], [*kept, *kept, blank(1), blank(None)]):
+        table.merge(events(spark, batch), defer=True)
+    assert counted(table.read()) == counted(enrich(events(spark, kept), catalog))
+
+
 def test_a_merge_that_is_stopped_again_and_again_ends_right(spark, warehouse):
     table = built_from(warehouse, nov=events_at(spark, 0, 100))
     for moment in count(0, 2):

@@ -27,10 +27,13 @@ def with_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 class KeyFilter:
-    """Picks the rows that match a row of the stored ``keys``, nulls included. Few keys take no shuffle."""
+    """Picks the rows that match a row of the stored ``keys``, nulls included. Few keys take no shuffle.
 
-    def __init__(self, keys: DataFrame):
-        self._fits = fits_broadcast(keys)
+    Keys that are ``known_to_fit`` a broadcast, because a larger table does, are not measured again.
+    """
+
+    def __init__(self, keys: DataFrame, *, known_to_fit: bool = False):
+        self._fits = known_to_fit or fits_broadcast(keys)
         self._keys = keys if self._fits else materialize(keys.distinct())
 
     def __call__(self, rows: DataFrame) -> DataFrame:

@@ -34,6 +34,11 @@ def _bytes(value: Column, kind: DataType) -> Column:
     return F.coalesce(content, F.lit(0)) + 2 * WORD_BYTES
 
 
+def row_bytes(table: DataFrame) -> Column:
+    """A row's share of what :func:`fits_broadcast` measures, for a job that reads ``table`` anyway."""
+    return _bytes(F.struct("*"), table.schema)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure ``table`` and tell whether every executor can hold a copy."""
     size = table.agg(F.sum(_bytes(F.struct("*"), table.schema))).first()[0] or 0

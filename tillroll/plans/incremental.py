@@ -17,15 +17,16 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll import settings
 from tillroll.errors import RefusedFileError
 from tillroll.frames import union_all
 from tillroll.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, shifted, utc_day
 from tillroll.operators.changes import SIGN, KeyFilter, differences, signed
 from tillroll.operators.dedup import ONE_SECOND, deduplicate, deduplicate_by_day, with_time
 from tillroll.operators.enrich import deduplicate_and_enrich, enrich
-from tillroll.operators.lookup import fits_broadcast
+from tillroll.operators.lookup import row_bytes
 from tillroll.plans.ingest import store_quarantine
-from tillroll.schemas import EVENT_COLUMNS, EVENT_KEY
+from tillroll.schemas import EVENT_COLUMNS, EVENT_KEY, ITEM_COLUMNS
 from tillroll.scratch import materialize, scratch_scope
 from tillroll.sinks.warehouse import SORTED_BY, Warehouse
 from tillroll.sources.csv_files import read_text
@@ -82,13 +83,15 @@ class _Surroundings:
     def __init__(self, new: DataFrame):
         second = _period(F.col("event_time"), 1)
         around = new.select(*EVENT_KEY, F.posexplode(F.sequence(second - 1, second + 1)).alias("place", "_second"))
-        hours = around.select(F.floor(F.col("_second") / SECONDS_PER_HOUR)).distinct()
-        self._hours = {hour for (hour,) in hours.collect()}
+        by_hour = around.groupBy(F.floor(F.col("_second") / SECONDS_PER_HOUR))
+        bytes_by_hour = dict(by_hour.agg(F.sum(row_bytes(around))).collect())
+        self._hours = set(bytes_by_hour)
+        self.fits = sum(bytes_by_hour.values()) <= settings.broadcast_bytes(new.sparkSession)
         self._deciding = self._affected = None
-        if fits_broadcast(around):
+        if self.fits:
             cells = materialize(around.groupBy(*EVENT_KEY, "_second").agg((F.max("place") > 0).alias("affected")))
-            self._deciding = KeyFilter(cells.drop("affected"))
-            self._affected = KeyFilter(cells.where("affected").drop("affected"))
+            self._deciding = KeyFilter(cells.drop("affected"), known_to_fit=True)
+            self._affected = KeyFilter(cells.where("affected").drop("affected"), known_to_fit=True)
 
     def affected(self, rows: DataFrame) -> DataFrame:
         """The rows in a new event's second or the next, which it may turn into repeats."""
@@ -165,10 +168,10 @@ class CleanEventTable:
             new = materialize(_with_day(with_time(events)).to(raw_schema.schema))
             near = _Surroundings(new)
             arrived = materialize(warehouse.read(self.arrivals, near.deciding))
-            known = [arrived, *(warehouse.read(source, near.deciding) for source in sources)]
-            raw = materialize(union_all(rows.select(*EVENT_COLUMNS) for rows in (new, *known)))
+            logged = union_all(warehouse.read(source, near.deciding).select(*EVENT_COLUMNS) for source in sources)
+            raw = union_all(rows.select(*EVENT_COLUMNS) for rows in (new, arrived, materialize(logged)))
             clean = near.affected(deduplicate(raw))
-            changes = materialize(self._changes(warehouse.read(self.name, near.affected), clean))
+            changes = materialize(self._changes(warehouse.read(self.name, near.affected), clean, few=near.fits))
             if list_changes:
                 kind = F.when(F.col(SIGN) > 0, "insert").otherwise("delete")
                 warehouse.replace(self.changes, changes.select(kind.alias("change_type"), *EVENT_COLUMNS))
@@ -241,12 +244,17 @@ class CleanEventTable:
             events = deduplicate_by_day(raw)
         return _with_day(events).sortWithinPartitions(DAY, "event_time")
 
-    def _changes(self, stored: DataFrame, clean: DataFrame) -> DataFrame:
-        """The differences that turn some ``stored`` rows into the ``clean`` events. Only inserts are enriched."""
+    def _changes(self, stored: DataFrame, clean: DataFrame, *, few: bool) -> DataFrame:
+        """The differences that turn some ``stored`` rows into the ``clean`` events. Only inserts are enriched.
+
+        A key has at most one clean event a second. So if the keys and seconds are ``few`` enough to
+        broadcast, the deletes and the inserts are too.
+        """
         stored = materialize(stored)
         changed = materialize(differences(stored.select(*EVENT_COLUMNS).distinct(), clean))
         inserts = changed.where(F.col(SIGN) > 0).drop(SIGN)
-        deletes = KeyFilter(changed.where(F.col(SIGN) < 0).drop(SIGN))(stored)
+        deletes = KeyFilter(changed.where(F.col(SIGN) < 0).drop(SIGN), known_to_fit=few)(stored)
         if items := self.warehouse.notes(self.name)["items"]:
-            inserts = enrich(inserts, KeyFilter(inserts.select("product_id"))(self.warehouse.read(items)))
+            of_new_products = KeyFilter(inserts.select("product_id"), known_to_fit=few)
+            inserts = enrich(inserts, materialize(of_new_products(self.warehouse.read(items)).select(*ITEM_COLUMNS)))
         return signed(deletes, _with_day(inserts))
